@@ -1,0 +1,49 @@
+"""Standardizing features by mean and population standard deviation.
+
+Spark's `StandardScaler` divides by the sample deviation, which would shift the penalized optimum.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+def sql_double(number: float) -> str:
+    """A double as an SQL literal that keeps every bit."""
+    return f"({float(number)!r}D)"
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """Means and scales of features, and the number of rows that they were taken from."""
+
+    features: tuple[str, ...]
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
+    row_count: int
+
+    @classmethod
+    def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
+        """Measure the features in one pass. A constant one gets the scale 1 and so becomes 0."""
+        values = [f"double({feature})" for feature in features]
+        # Constancy is judged by the extremes: a deviation computed in parts is seldom exactly 0.
+        moments = (
+            f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(nvl(min({x}), 0), 1))"
+            for x in values
+        )
+        row_count, *pairs = frame.selectExpr("count(*)", *moments).first()
+        means, scales = zip(*pairs)
+        return cls(tuple(features), means, scales, row_count)
+
+    def expressions(self) -> list[str]:
+        """The standardized features as SQL expressions."""
+        return [
+            f"((double({feature}) - {sql_double(mean)}) / {sql_double(scale)})"
+            for feature, mean, scale in zip(self.features, self.means, self.scales)
+        ]
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add `z_<feature>` for each feature."""
+        named = (f"{z} AS z_{feature}" for z, feature in zip(self.expressions(), self.features))
+        return frame.selectExpr("*", *named)
