@@ -9,6 +9,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark import schemas
+from tillmark.functions.literals import empty_frame
 from tillmark.operators import cleaning, increments, revenue, rfm, sales, segment_reports
 from tillmark.operators.keys import require_unique
 from tillmark.operators.scoring import score
@@ -24,6 +26,13 @@ DAILY_REVENUE = "daily_revenue"
 MIGRATION = "reports/segment_migration"
 
 
+def take_in(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Do everything that a delivery calls for, and return how customers moved between segments."""
+    merge(warehouse, raw)
+    restate_daily_revenue(warehouse)
+    return refresh_segments(warehouse)
+
+
 def merge(warehouse: Warehouse, raw: DataFrame) -> int:
     """Clean a delivery, store the lines that are not stored yet, and return how many they are."""
     lines = warehouse.lines
@@ -74,7 +83,8 @@ def restate_daily_revenue(warehouse: Warehouse) -> DataFrame:
 
 def refresh_segments(warehouse: Warehouse) -> DataFrame:
     """Score and segment the up-to-date values, and return how customers moved between segments."""
-    before = warehouse.read(SEGMENTS)
+    nobody = empty_frame(warehouse.spark, schemas.SEGMENTS)
+    before = warehouse.read(SEGMENTS) if warehouse.has(SEGMENTS) else nobody
     is_current = Coverage(warehouse, VALUES).is_current()
     values = warehouse.read(VALUES) if is_current else update_values(warehouse).drop("change_type")
     scores = score(values)

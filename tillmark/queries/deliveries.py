@@ -44,14 +44,15 @@ def rfm_values_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RFM_VALUES_UPSERT_SQL = f"""
+WITH earlier AS ({RFM_VALUES_SQL}),
+     later AS ({over_lines(RFM_VALUES_SQL, MERGE_NEW_TRANSACTIONS_SQL)})
 SELECT later.*,
        CASE WHEN earlier.customer_id IS NULL THEN 'inserted'
             WHEN later.frequency = earlier.frequency AND later.monetary = earlier.monetary
              AND later.last_purchase_date IS NOT DISTINCT FROM earlier.last_purchase_date
                 THEN 'kept'
             ELSE 'updated' END AS change_type
-FROM ({over_lines(RFM_VALUES_SQL, MERGE_NEW_TRANSACTIONS_SQL)}) AS later
-LEFT JOIN ({RFM_VALUES_SQL}) AS earlier USING (customer_id)"""
+FROM later LEFT JOIN earlier USING (customer_id)"""
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +64,13 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_MIGRATION_SQL = f"""
+WITH earlier AS ({CUSTOMER_SEGMENTS_SQL}),
+     later AS ({over_lines(CUSTOMER_SEGMENTS_SQL, MERGE_NEW_TRANSACTIONS_SQL)})
 SELECT coalesce(earlier.segment, 'Unsegmented') AS from_segment,
        coalesce(later.segment, 'Unsegmented') AS to_segment, count(*) AS customer_count,
        coalesce(sum(earlier.monetary), 0)::DECIMAL(18, 2) AS monetary_before,
        coalesce(sum(later.monetary), 0)::DECIMAL(18, 2) AS monetary_after
-FROM ({CUSTOMER_SEGMENTS_SQL}) AS earlier
-FULL JOIN ({over_lines(CUSTOMER_SEGMENTS_SQL, MERGE_NEW_TRANSACTIONS_SQL)}) AS later
-USING (customer_id) GROUP BY ALL"""
+FROM earlier FULL JOIN later USING (customer_id) GROUP BY ALL"""
 
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

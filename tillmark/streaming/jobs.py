@@ -187,3 +187,6 @@ class SegmentRevenue(_SalesTotals):
     @property
     def _pinned_segments(self) -> str:
         return f"{self.folder}/{SEGMENTS}"
+
+
+STREAM_JOBS = {job.name: job for job in (CleanIngest, CustomerValues, DailyRevenue, SegmentRevenue)}
