@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,12 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def as_pandas(rows: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
+    """A result indexed and sorted by its key."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().set_index(list(key)).sort_index()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillmark import schemas
+from tillmark.operators.rfm import with_segment
+from tillmark.operators.scoring import score
 from tillmark.sources.export_files import HEADER
+from tillmark.sources.scratch import stage
 
 SCHEMAS = {
     "loaded_transactions": schemas.STORED_LINES,
@@ -69,6 +73,29 @@ def numbered(lines: list[dict]) -> list[dict]:
     return [row | {"line_id": 3 * index - 30} for index, row in enumerate(lines)]
 
 
+def values(spark: SparkSession, recency, frequency, monetary) -> DataFrame:
+    """Customer values numbered from 1, from three sequences of equal length."""
+    rows = [
+        {"customer_id": i, "recency": int(r), "frequency": int(f), "monetary": Decimal(f"{m:.2f}")}
+        for i, (r, f, m) in enumerate(zip(recency, frequency, monetary, strict=True), start=1)
+    ]
+    return frame(spark, rows, schemas.VALUES)
+
+
+def segments(spark: SparkSession, recency, frequency, monetary) -> DataFrame:
+    return with_segment(score(stage(values(spark, recency, frequency, monetary))))
+
+
+def lopsided_segments(spark: SparkSession, size: int) -> DataFrame:
+    """Heavy-tailed customers, one of whom has a third of all orders and spend."""
+    chance = np.random.default_rng(size)
+    frequency = np.ceil(chance.pareto(1.5, size))
+    recency = 1 + 700 * chance.random(size) ** frequency.clip(max=5)
+    monetary = frequency * chance.lognormal(4, 1, size)
+    frequency[0], monetary[0] = frequency.sum() // 2, monetary.sum() / 2
+    return segments(spark, recency, frequency, monetary)
+
+
 def awkward_lines() -> list[dict]:
     """A hundred customers, one with a third of the lines, and a case of every oddity."""
     chance, lines = random.Random(1), []

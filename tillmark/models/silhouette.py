@@ -5,16 +5,17 @@ the distances. Here Spark reduces each group to a bounded grid of cells that are
 group's own spread, and cells stand in for their customers. No customer is left out.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import literal_frame
-from tillmark.models.points import AXES, Cells, Grid, squared_distances
+from tillmark.models.points import AXES, Cells, Grid, squared_distances, summarize
 
 _RESOLUTION = 3
+_FEW_CELLS = 50
 # Errors of single cells do not average out in a small group, so its cells hold single points.
 _SMALL_GROUP = 500
 _SMALL_GROUP_RESOLUTION = 1e6
@@ -50,6 +51,17 @@ def measure_grids(points: DataFrame) -> dict[Hashable, Grid]:
     }
 
 
+def group_cells(points: DataFrame, grids: Mapping[Hashable, Grid]) -> dict[Hashable, Cells]:
+    """Each group's cells. A group that an outlier has squeezed into few cells gets finer ones."""
+    cells = summarize(points, grids)
+    finer = {
+        group: grid._replace(resolution=4 * grid.resolution)
+        for group, grid in grids.items()
+        if len(cells[group].weights) < _FEW_CELLS and cells[group].scatter.any()
+    }
+    return cells | group_cells(points, finer) if finer else cells
+
+
 def silhouette_sums(groups: Sequence[Cells]) -> list[float]:
     """The summed silhouette of each group's members. Alone, or without a rival group, it is 0."""
     sizes = np.array([group.weights.sum() for group in groups])

@@ -9,6 +9,8 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.002
 
 _BYTES_PER_FIELD = 16
+# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
+_SALTS_PER_PARTITION = 32
 
 
 def lookup_join(
@@ -33,7 +35,7 @@ def lookup_join(
     # One pass that returns at most 1 / HOT_KEY_SHARE keys, among them all that are this frequent.
     hot_keys = facts.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
     is_hot = F.array_contains(literal(hot_keys, f"ARRAY<{dict(facts.dtypes)[key]}>"), F.col(key))
-    salts = F.when(~is_hot, 1).otherwise(partitions)
+    salts = F.when(~is_hot, 1).otherwise(partitions * _SALTS_PER_PARTITION)
     spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [key, "salt"], how).drop("salt")

@@ -1,6 +1,7 @@
 """The warehouse's tables in the Spark catalog, for those who work in SQL."""
 
 import re
+from urllib.parse import unquote
 
 from tillmark.errors import ConfigurationError
 from tillmark.sources import line_table
@@ -20,7 +21,7 @@ def create_database(warehouse: Warehouse) -> str:
     spark, database, root = warehouse.spark, database_name(warehouse), warehouse.root.absolute()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(root)}")
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE DATABASE `{database}`").collect()}
-    if details["Location"] != root:
+    if unquote(details["Location"]) != root:
         raise ConfigurationError(f"the database {database} already lies in {details['Location']}")
 
     for table, schema in {LINES: line_table.SCHEMA, **CUSTOMER_TABLES}.items():
