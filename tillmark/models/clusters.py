@@ -13,7 +13,7 @@ from tillmark.functions.literals import literal, literal_frame
 from tillmark.functions.segments import EVERYONE
 from tillmark.models import kmeans, silhouette
 from tillmark.models.metrics import Contingency
-from tillmark.models.points import AXES, with_points, with_principal_components
+from tillmark.models.points import AXES, summarize, with_points, with_principal_components
 from tillmark.models.seeding import starting_centres
 from tillmark.operators.sampling import SEED
 from tillmark.operators.scoring import METRICS, SCORE_COLUMNS
@@ -198,7 +198,7 @@ def _judge(points: DataFrame, partitions: dict[int, kmeans.Partition]) -> list[T
         for k, p in partitions.items()
         for cluster, size in enumerate(p.sizes)
     }
-    cells = silhouette.group_cells(placed.selectExpr(f"k * {stride} + cluster AS group", *AXES), grids)
+    cells = summarize(placed.selectExpr(f"k * {stride} + cluster AS group", *AXES), grids)
     trials = []
     for k, partition in sorted(partitions.items()):
         sums = silhouette.silhouette_sums([cells[k * stride + cluster] for cluster in range(k)])

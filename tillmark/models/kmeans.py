@@ -8,20 +8,23 @@ one row per cluster.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import product
 from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal_rows
 from tillmark.models.points import AXES
+from tillmark.models.scaling import sql_double
 
 MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 MISPLACED_SHARE = 0.005
 
 _POINTS_PER_TASK = 100_000
+# Smaller sets of centres are filled up with centres that are never the nearest.
+_OUT_OF_REACH = 1e100
 
 CentreSets = Mapping[int, np.ndarray]
 
@@ -52,31 +55,29 @@ def with_nearest(points: DataFrame, **named_sets: CentreSets) -> DataFrame:
 
     A set called `cluster` adds `cluster` and `cluster_distance`. Ties go to the lower number.
     """
-    rows: dict[int, dict] = {}
-    distances = {}
-    for name, sets in named_sets.items():
-        for k, centres in sets.items():
-            coordinates = {f"{name}_{c}_{i}": float(x) for (c, i), x in np.ndenumerate(centres)}
-            rows.setdefault(k, {"k": k}).update(coordinates)
-        # Smaller sets leave their last centres null, and `array_min` skips those.
-        distances[name] = ", ".join(
-            " + ".join(f"pow({axis} - {name}_{c}_{i}, 2D)" for i, axis in enumerate(AXES))
-            for c in range(max(sets))
-        )
-    coordinates = (f"{column} DOUBLE" for column in rows[max(rows)] if column != "k")
-    nearest = (
-        expression
-        for name in named_sets
-        for expression in (
-            f"int(array_position({name}, array_min({name}))) - 1 AS {name}",
-            f"sqrt(array_min({name})) AS {name}_distance",
+    counts = sorted(next(iter(named_sets.values())))
+    slots = range(max(counts))
+
+    def constants(k: int) -> str:
+        padded = np.full((len(named_sets), len(slots), len(AXES)), _OUT_OF_REACH)
+        padded[:, :k] = [sets[k] for sets in named_sets.values()]
+        return f"struct({k}, {', '.join(map(sql_double, padded.flat))})"
+
+    def distances(name: str) -> str:
+        squares = (
+            " + ".join(f"pow({axis} - {name}_{slot}_{axis}, 2D)" for axis in AXES) for slot in slots
         )
-    )
-    kept = points.columns
+        return f"array({', '.join(squares)}) AS {name}"
+
+    # Centres that come out of a generator are data, not code, so every iteration reuses one class.
+    coordinates = ("_".join(map(str, parts)) for parts in product(named_sets, slots, AXES))
+    centres = f"inline(array({', '.join(map(constants, counts))})) AS (k, {', '.join(coordinates)})"
+    numbers = (f"int(array_position({name}, array_min({name}))) - 1 AS {name}" for name in named_sets)
+    lengths = (f"sqrt(array_min({name})) AS {name}_distance" for name in named_sets)
     return (
-        points.select("*", literal_rows(rows.values(), ", ".join(["k INT", *coordinates])))
-        .selectExpr(*kept, "k", *(f"array({sums}) AS {name}" for name, sums in distances.items()))
-        .selectExpr(*kept, "k", *nearest)
+        points.selectExpr("*", centres)
+        .selectExpr(*points.columns, "k", *map(distances, named_sets))
+        .selectExpr(*points.columns, "k", *numbers, *lengths)
     )
 
 

@@ -37,9 +37,9 @@ class Scaler:
         return cls(tuple(features), means, scales, row_count)
 
     def expressions(self) -> list[str]:
-        """The standardized features as SQL expressions."""
+        """The standardized features as SQL expressions. A missing value counts as the mean."""
         return [
-            f"((double({feature}) - {sql_double(mean)}) / {sql_double(scale)})"
+            f"coalesce((double({feature}) - {sql_double(mean)}) / {sql_double(scale)}, 0D)"
             for feature, mean, scale in zip(self.features, self.means, self.scales)
         ]
 

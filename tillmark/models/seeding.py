@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tillmark.models.points import AXES, Cells, Grid, squared_distances, summarize
 
-_RESOLUTIONS = tuple(8 * 4**step for step in range(24))
-_HIDDEN_INERTIA_SHARE = 0.25
+_RESOLUTIONS = tuple(12 * 4**step for step in range(24))
+# How much of the best inertia may lie hidden inside the cells. While cells are few, a finer grid
+# costs less than the passes over all points that it saves, so the demand is stricter.
+_MANY_CELLS = 500
+_HIDDEN_SHARE, _HIDDEN_SHARE_OF_FEW_CELLS = 0.25, 0.01
 _RESTARTS = 5
 _CANDIDATES = 4
 _ITERATIONS = 100
@@ -34,7 +37,8 @@ def starting_centres(points: DataFrame, counts: Sequence[int], seed: int) -> dic
         fits = {k: _best_fit(cells, k, seed) for k in counts if k < len(cells.weights)}
         centres = {k: found for k, (_, found) in fits.items()}
         lowest = min(inertia for inertia, _ in fits.values()) if len(fits) == len(counts) else 0
-        if cells.weights @ cells.scatter <= _HIDDEN_INERTIA_SHARE * lowest:
+        share = _HIDDEN_SHARE if len(cells.weights) >= _MANY_CELLS else _HIDDEN_SHARE_OF_FEW_CELLS
+        if cells.weights @ cells.scatter <= share * lowest:
             break
     return centres
 

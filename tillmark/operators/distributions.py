@@ -53,9 +53,9 @@ def histograms(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     statistics, layouts = OrderStatistics(rows), []
     for series, (q1, _, q3) in statistics.quantiles(QUARTILES).items():
-        span = statistics.series[series]
-        bins = automatic_bin_count(span.size, Fraction(span.high) - Fraction(span.low), q3 - q1)
-        layouts.append({"series": series, "low": span.low, "high": span.high, "bin_count": bins})
+        size, low, high = statistics.series[series]
+        bins = automatic_bin_count(size, Fraction(high) - Fraction(low), q3 - q1)
+        layouts.append({"series": series, "low": low, "high": high, "bin_count": bins})
     layout = literal_frame(
         frame.sparkSession, layouts, f"series STRING, low {kind}, high {kind}, bin_count BIGINT"
     )

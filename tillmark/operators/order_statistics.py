@@ -1,35 +1,33 @@
 """Exact quantiles and ranks of very many values, without sorting or shuffling them.
 
 Spark's exact `percentile` holds all distinct values of a group in one task. Here each pass only
-counts rows in about a thousand equal slots per range of interest, combined on the map side, and
-keeps the slots that hold a wanted position. Once those are small they are sorted. A range that
-consists of one repeated value is cut by the tiebreak instead, so ties cannot overload a task.
+counts rows per slot of values, combined on the map side, and the next pass looks closer at the
+slots that hold a wanted position. Once those are small they are sorted. A slot that consists of
+one repeated value is cut by the tiebreak instead, so ties cannot overload a task.
 """
 
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from fractions import Fraction
+from itertools import chain
 from math import ceil, floor
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import literal_frame
 
-SLOTS = 1024
+# No task sorts more rows than this, and a narrowing pass collects about this many slots at most.
 SORT_LIMIT = 100_000
+SLOTS_PER_PASS = 32_768
+
+# The first slots need no knowledge of the values: each is about 6% wider than the one before.
+_FIRST_SLOT = "floor(16 * signum(value) * log1p(abs(double(value))))"
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 MEDIAN = Fraction(1, 2)
 
-_EXTENT = (
-    "count(*) AS size",
-    "min(value) AS low",
-    "max(value) AS high",
-    "min(tiebreak) AS low_tie",
-    "max(tiebreak) AS high_tie",
-)
-
 
 class Key(NamedTuple):
     """What a row is ordered by."""
@@ -38,18 +36,34 @@ class Key(NamedTuple):
     tiebreak: int
 
 
-class Span(NamedTuple):
-    """A run of consecutive rows of a sorted series, and the positions that are wanted from it."""
+class Extent(NamedTuple):
+    """The number of rows of a series, and its smallest and largest value."""
+
+    size: int
+    low: int | float
+    high: int | float
+
+
+class Slot(NamedTuple):
+    """Consecutive rows of a sorted series: all those within a range of values and of tiebreaks."""
 
     series: Hashable
+    start: int
     size: int
     low: int | float
     high: int | float
     low_tie: int
     high_tie: int
-    start: int = 0
     wanted: Sequence[int] = ()
 
+    @property
+    def end(self) -> int:
+        return self.start + self.size
+
+
+# Slots in their order, under the series and start of the larger slot that they divide.
+Slots = dict[tuple[Hashable, int], list[Slot]]
+
 
 class OrderStatistics:
     """The sorted positions of a few series of values.
@@ -64,22 +78,30 @@ class OrderStatistics:
         self._rows = rows.selectExpr("series", "value", tiebreak)
         self._types = dict(self._rows.dtypes)
         self._sort_limit = sort_limit
-        extents = self._rows.groupBy("series").agg(*map(F.expr, _EXTENT)).collect()
-        self.series: dict[Hashable, Span] = {row.series: Span(*row) for row in extents}
+        self._first_slots = _count_slots(self._rows.withColumn("start", F.lit(0)), _FIRST_SLOT)
+        self.series = {
+            series: Extent(sum(slot.size for slot in slots), slots[0].low, slots[-1].high)
+            for (series, _), slots in self._first_slots.items()
+        }
 
-    def at(self, positions: Mapping[Hashable, Iterable[int]]) -> dict[Hashable, dict[int, Key]]:
+    def at(self, positions: Mapping[Hashable, Collection[int]]) -> dict[Hashable, dict[int, Key]]:
         """The keys at the given zero-based positions of each series."""
         found = {series: {} for series in positions}
-        spans = [self.series[s]._replace(wanted=sorted(set(p))) for s, p in positions.items()]
-        sortable = []
-        while spans:
+        slots, sortable = self._first_slots, []
+        while slots:
             large = []
-            for span in spans:
-                if not span.wanted or (span.low, span.low_tie) == (span.high, span.high_tie):
-                    found[span.series] |= dict.fromkeys(span.wanted, Key(span.low, span.low_tie))
+            for slot in chain.from_iterable(slots.values()):
+                asked = set(positions.get(slot.series, ()))
+                wanted = [place for place in asked if slot.start <= place < slot.end]
+                if not wanted:
+                    continue
+                if (slot.low, slot.low_tie) == (slot.high, slot.high_tie):
+                    found[slot.series] |= dict.fromkeys(wanted, Key(slot.low, slot.low_tie))
+                elif slot.size > self._sort_limit:
+                    large.append(slot)
                 else:
-                    (large if span.size > self._sort_limit else sortable).append(span)
-            spans = self._narrow(large) if large else []
+                    sortable.append(slot._replace(wanted=wanted))
+            slots = self._narrow(large) if large else {}
         for row in self._sort(sortable) if sortable else ():
             found[row.series][row.position] = Key(row.value, row.tiebreak)
         return found
@@ -88,8 +110,8 @@ class OrderStatistics:
         """The keys on both sides of the given quantile levels of each series."""
         return self.at(
             {
-                series: [side(p * (span.size - 1)) for p in levels for side in (floor, ceil)]
-                for series, span in self.series.items()
+                series: [side(p * (extent.size - 1)) for p in levels for side in (floor, ceil)]
+                for series, extent in self.series.items()
             }
         )
 
@@ -100,12 +122,12 @@ class OrderStatistics:
             for series, keys in self.around(levels).items()
         }
 
-    def _rows_within(self, spans: list[Span]) -> DataFrame:
-        """Join rows to the span they lie in. There is at most one span per wanted position."""
+    def _rows_within(self, slots: list[Slot]) -> DataFrame:
+        """Join rows to the slot they lie in. There is at most one slot per wanted position."""
         value = self._types["value"]
         table = literal_frame(
             self._rows.sparkSession,
-            (span._asdict() for span in spans),
+            (slot._asdict() for slot in slots),
             f"series {self._types['series']}, low {value}, high {value}, low_tie BIGINT, "
             "high_tie BIGINT, start BIGINT, wanted ARRAY<BIGINT>",
         )
@@ -113,44 +135,40 @@ class OrderStatistics:
             "value BETWEEN low AND high AND tiebreak BETWEEN low_tie AND high_tie"
         )
 
-    def _narrow(self, spans: list[Span]) -> list[Span]:
-        """Cut spans into slots and return the slots that hold a wanted position."""
-        value_slot = _slot("value", "low", "high", self._types["value"])
-        tie_slot = _slot("tiebreak", "low_tie", "high_tie", "bigint")
-        slots = (
-            self._rows_within(spans)
-            .groupBy("series", "start", F.expr(f"if(low < high, {value_slot}, {tie_slot}) AS slot"))
-            .agg(*map(F.expr, _EXTENT))
-        )
-        wanted = literal_frame(
-            self._rows.sparkSession,
-            (span._asdict() for span in spans),
-            f"series {self._types['series']}, start BIGINT, wanted ARRAY<BIGINT>",
-        )
-        start = "start + sum(size) OVER (PARTITION BY series, start ORDER BY slot) - size"
-        kept = (
-            slots.join(F.broadcast(wanted), ["series", "start"])
-            .withColumn("start", F.expr(start))
-            .withColumn("wanted", F.expr("filter(wanted, p -> p >= start AND p < start + size)"))
-            .where("size(wanted) > 0")
-        )
-        return [Span(*row) for row in kept.select(*Span._fields).collect()]
+    def _narrow(self, slots: list[Slot]) -> Slots:
+        """Cut slots into equal parts: by value or, where all values are equal, by tiebreak."""
+        needed = 64 * max(slot.size for slot in slots) // self._sort_limit
+        parts = max(16, min(needed, SLOTS_PER_PASS // len(slots)))
+        by_value = _part("value", "low", "high", parts, self._types["value"])
+        by_tiebreak = _part("tiebreak", "low_tie", "high_tie", parts, "bigint")
+        return _count_slots(self._rows_within(slots), f"if(low < high, {by_value}, {by_tiebreak})")
 
-    def _sort(self, spans: list[Span]) -> list:
+    def _sort(self, slots: list[Slot]) -> list[Row]:
         rank = "row_number() OVER (PARTITION BY series, start ORDER BY value, tiebreak)"
         return (
-            self._rows_within(spans)
+            self._rows_within(slots)
             .selectExpr("series", "value", "tiebreak", "wanted", f"start + {rank} - 1 AS position")
             .where("array_contains(wanted, position)")
             .collect()
         )
 
 
-def _slot(column: str, low: str, high: str, kind: str) -> str:
-    """A slot number that never decreases with the column and differs between its two ends."""
+def _part(column: str, low: str, high: str, parts: int, kind: str) -> str:
+    """A number that never decreases with the column, and differs between its two ends."""
     if kind == "double":
-        return f"floor(({column} - {low}) / ({high} - {low}) * {SLOTS})"
-    return f"{column} DIV greatest({high} DIV {SLOTS} - {low} DIV {SLOTS}, 1)"
+        return f"floor(({column} - {low}) / ({high} - {low}) * {parts})"
+    return f"{column} DIV greatest({high} DIV {parts} - {low} DIV {parts}, 1)"
+
+
+def _count_slots(rows: DataFrame, slot_number: str) -> Slots:
+    counted = rows.groupBy("series", "start", F.expr(slot_number)).agg(
+        F.expr("struct(count(*), min(value), max(value), min(tiebreak), max(tiebreak))")
+    )
+    slots = defaultdict(list)
+    for series, start, _, extent in sorted(counted.collect()):
+        earlier = slots[series, start]
+        earlier.append(Slot(series, earlier[-1].end if earlier else start, *extent))
+    return slots
 
 
 def interpolate(keys: Mapping[int, Key], position: Fraction) -> Fraction:

@@ -1,14 +1,13 @@
 """Random draws of an exact size that do not depend on row order or partitioning.
 
-Every row draws a ticket, the hash of its key and the seed, and the lowest tickets win. Only the
-last winning ticket has to be found; choosing the rows is then a filter.
+Every row draws a ticket, the hash of its key and the seed, and the lowest tickets win.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, floor, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.order_statistics import OrderStatistics
@@ -21,8 +20,15 @@ HOLDOUT_SHARE = Fraction(1, 5)
 def exact_sample(
     frame: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer. `key` is a unique bigint column."""
-    return frame.where(_draw(frame, key, "0", seed, lambda sizes: dict.fromkeys(sizes, size)))
+    """Exactly `size` rows, or all if there are fewer. `key` is a unique column."""
+    population = frame.count()
+    if population <= size:
+        return frame
+    # Only a few more rows than needed enter the sort. Twelve standard deviations of margin make
+    # the chance of too few less than 1e-30.
+    chance = min(1, Fraction(ceil(size + 12 * sqrt(size) + 144), population))
+    ticket = F.expr(_ticket(key, seed))
+    return frame.where(ticket <= ceil(chance * 2**64) - 2**63 - 1).orderBy(ticket, key).limit(size)
 
 
 def with_holdout(
@@ -34,10 +40,22 @@ def with_holdout(
 ) -> DataFrame:
     """Add `is_test`, true for `share` of the rows, rounded up.
 
-    `stratum` names a column of a few whole-number classes that each get their part of them.
+    `stratum` names a column of a few whole-number classes that each get their part of them. Only
+    each class's last winning ticket has to be found; marking the rows then needs no shuffle.
     """
-    drawn = _draw(frame, key, stratum or "0", seed, lambda sizes: apportion(sizes, share))
-    return frame.withColumn("is_test", drawn)
+    ticket, stratum = _ticket(key, seed), stratum or "0"
+    tickets = OrderStatistics(
+        frame.selectExpr(f"{stratum} AS series", f"{ticket} AS value", f"{key} AS tiebreak")
+    )
+    quotas = apportion({name: extent.size for name, extent in tickets.series.items()}, share)
+    last_winners = tickets.at({name: [quota - 1] for name, quota in quotas.items() if quota})
+    wins = (
+        f"{stratum} = {name} AND ({ticket} < {last.value}L "
+        f"OR {ticket} = {last.value}L AND {key} <= {last.tiebreak}L)"
+        for name, keys in last_winners.items()
+        for last in keys.values()
+    )
+    return frame.withColumn("is_test", F.expr(" OR ".join(wins) or "false"))
 
 
 def apportion(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
@@ -49,26 +67,5 @@ def apportion(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
-def _draw(
-    frame: DataFrame,
-    key: str,
-    stratum: str,
-    seed: int,
-    quotas_for: Callable[[dict[int, int]], dict[int, int]],
-) -> Column:
-    """The condition under which a row is among its stratum's quota of lowest tickets."""
-    ticket = f"xxhash64({int(seed)}L, {key})"
-    tickets = OrderStatistics(
-        frame.selectExpr(f"{stratum} AS series", f"{ticket} AS value", f"{key} AS tiebreak")
-    )
-    sizes = {name: span.size for name, span in tickets.series.items()}
-    quotas = quotas_for(sizes)
-    wins = [f"{stratum} = {name}" for name in sizes if quotas[name] >= sizes[name]]
-    contested = {name: [quotas[name] - 1] for name in sizes if 0 < quotas[name] < sizes[name]}
-    for name, keys in tickets.at(contested).items():
-        (last,) = keys.values()
-        wins.append(
-            f"{stratum} = {name} AND ({ticket} < {last.value}L "
-            f"OR {ticket} = {last.value}L AND {key} <= {last.tiebreak}L)"
-        )
-    return F.expr(" OR ".join(wins) or "false")
+def _ticket(key: str, seed: int) -> str:
+    return f"xxhash64({int(seed)}L, {key})"

@@ -4,6 +4,7 @@ A score only depends on which side of four cuts a customer lies. The cuts are fo
 selection and put into the plan as constants, so scoring needs neither a sort nor a join.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
@@ -13,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal, literal_frame
+from tillmark.functions.literals import literal_frame
 from tillmark.functions.money import to_cents
 from tillmark.functions.segments import score_digits
-from tillmark.operators.order_statistics import Key, OrderStatistics, Span, interpolate
+from tillmark.operators.order_statistics import Extent, Key, OrderStatistics, interpolate
 
 METRICS = ("recency", "frequency", "monetary")
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
@@ -41,15 +42,16 @@ class Quintiles(NamedTuple):
     cuts: list[Key]
 
     @classmethod
-    def of(cls, span: Span, keys: Mapping[int, Key]) -> "Quintiles":
+    def of(cls, extent: Extent, keys: Mapping[int, Key]) -> "Quintiles":
         """With six different edges equal values share a bin; otherwise ids split them evenly."""
-        positions = [level * (span.size - 1) for level in _LEVELS]
-        edges = [Fraction(span.low), *(interpolate(keys, p) for p in positions), Fraction(span.high)]
+        size, low, high = extent
+        positions = [level * (size - 1) for level in _LEVELS]
+        edges = [Fraction(low), *(interpolate(keys, p) for p in positions), Fraction(high)]
         uses_rank = len(set(edges)) < len(edges)
         cuts = [keys[floor(position)] for position in positions]
         if not uses_rank:
             cuts = [Key(cut.value, _AFTER_EVERY_ID) for cut in cuts]
-        return cls(span.size, edges, uses_rank, cuts)
+        return cls(size, edges, uses_rank, cuts)
 
 
 def scorable(values: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def score(values: DataFrame, period: str | None = None) -> DataFrame:
 
     `period` names a column that numbers snapshots from 0; each is scored on its own.
     """
-    quintiles = _find_quintiles(values, period or "0")
+    quintiles = _find_quintiles(values, period)
     cuts = {series: found.cuts for series, found in quintiles.items()}
-    return _apply_cuts(values, cuts, period or "0")
+    return _apply_cuts(values, cuts, period)
 
 
 def score_approximately(values: DataFrame, accuracy: int = APPROXIMATE_ACCURACY) -> DataFrame:
@@ -77,7 +79,7 @@ def score_approximately(values: DataFrame, accuracy: int = APPROXIMATE_ACCURACY)
         for series, found in enumerate(edges)
         if found
     }
-    return _apply_cuts(values, cuts, "0")
+    return _apply_cuts(values, cuts)
 
 
 def quintile_edges(values: DataFrame) -> DataFrame:
@@ -90,24 +92,19 @@ def quintile_edges(values: DataFrame) -> DataFrame:
             **{name: Decimal(int(edge * 10)).scaleb(-3) for name, edge in zip(names, found.edges)},
             "uses_rank": found.uses_rank,
         }
-        for series, found in sorted(_find_quintiles(values, "0").items())
+        for series, found in sorted(_find_quintiles(values).items())
     ]
     edges = ", ".join(f"{name} DECIMAL(19, 3)" for name in names)
     columns = f"metric STRING, customer_count BIGINT, {edges}, uses_rank BOOLEAN"
     return literal_frame(values.sparkSession, rows, columns)
 
 
-def _series(period: str, metric_no: int | str) -> str:
-    """Series are numbered by period, and within a period by metric."""
-    return f"{period} * {len(METRICS)} + {metric_no}"
-
-
-def _find_quintiles(values: DataFrame, period: str) -> dict[int, Quintiles]:
+def _find_quintiles(values: DataFrame, period: str | None = None) -> dict[int, Quintiles]:
+    """Quintiles by series. Series are numbered by period, and within a period by metric."""
     metrics = F.posexplode(F.array(*map(to_cents, METRICS))).alias("metric_no", "value")
+    series = f"{period or 0} * {len(METRICS)} + metric_no AS series"
     statistics = OrderStatistics(
-        scorable(values)
-        .select("*", metrics)
-        .selectExpr(f"{_series(period, 'metric_no')} AS series", "value", "customer_id AS tiebreak")
+        scorable(values).select("*", metrics).selectExpr(series, "value", "customer_id AS tiebreak")
     )
     return {
         series: Quintiles.of(statistics.series[series], keys)
@@ -115,25 +112,41 @@ def _find_quintiles(values: DataFrame, period: str) -> dict[int, Quintiles]:
     }
 
 
-def _apply_cuts(values: DataFrame, cuts: Mapping[int, Sequence[Key]], period: str) -> DataFrame:
-    table = [[cut._asdict() for cut in cuts.get(s, ())] for s in range(max(cuts, default=0) + 1)]
+def _apply_cuts(
+    values: DataFrame, cuts: Mapping[int, Sequence[Key]], period: str | None = None
+) -> DataFrame:
+    """Give each row its period's cuts as columns, and count those that lie below it."""
+    cut_names = {metric: [f"{metric}_cut_{i}" for i in range(len(_LEVELS))] for metric in METRICS}
+    columns = [f"{cut}_{part}" for names in cut_names.values() for cut in names for part in Key._fields]
+    periods = defaultdict(lambda: dict.fromkeys(columns, 0))
+    for series, keys in cuts.items():
+        period_no, metric_no = divmod(series, len(METRICS))
+        for cut, key in zip(cut_names[METRICS[metric_no]], keys):
+            periods[period_no] |= {f"{cut}_value": key.value, f"{cut}_tiebreak": key.tiebreak}
+
+    rows = scorable(values).withColumns({f"{metric}_value": to_cents(metric) for metric in METRICS})
+    if period:
+        table = literal_frame(
+            values.sparkSession,
+            (own | {period: period_no} for period_no, own in periods.items()),
+            ", ".join([f"{period} INT", *(f"{column} BIGINT" for column in columns)]),
+        )
+        rows = rows.join(F.broadcast(table), period)
+    else:
+        rows = rows.selectExpr("*", *(f"{value}L AS {name}" for name, value in periods[0].items()))
 
     def cuts_below(metric: str) -> str:
-        row = f"named_struct('value', {metric}_hundredths, 'tiebreak', customer_id)"
-        own_cuts = f"get(cuts, {_series(period, METRICS.index(metric))})"
-        return " + ".join(f"int({row} > get({own_cuts}, {i}))" for i in range(len(_LEVELS)))
-
-    helpers = {f"{metric}_hundredths": to_cents(metric) for metric in METRICS}
-    helpers["cuts"] = literal(table, "ARRAY<ARRAY<STRUCT<value BIGINT, tiebreak BIGINT>>>")
-    scores = (
-        scorable(values)
-        .withColumns(helpers)
-        .selectExpr(
-            *values.columns,
-            f"5 - ({cuts_below('recency')}) AS r_score",
-            f"1 + {cuts_below('frequency')} AS f_score",
-            f"1 + {cuts_below('monetary')} AS m_score",
+        return " + ".join(
+            f"if({metric}_value > {cut}_value "
+            f"OR {metric}_value = {cut}_value AND customer_id > {cut}_tiebreak, 1, 0)"
+            for cut in cut_names[metric]
         )
+
+    scores = rows.selectExpr(
+        *values.columns,
+        f"5 - ({cuts_below('recency')}) AS r_score",
+        f"1 + {cuts_below('frequency')} AS f_score",
+        f"1 + {cuts_below('monetary')} AS m_score",
     )
     return scores.withColumns(
         {"rfm_score": score_digits(), "rfm_total": F.expr(" + ".join(SCORE_COLUMNS))}

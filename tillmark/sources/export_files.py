@@ -84,7 +84,10 @@ def judge_lines(file_lines: DataFrame) -> DataFrame:
     )
     # The generator keeps Catalyst from copying the split into every filter on its result.
     split = decoded.select("*", F.explode(F.array(_fields(F.col("text")))).alias("fields"))
-    fields = {name: _unquote(f"fields[{i}]") for i, name in enumerate(schemas.RAW_LINES.names)}
+    fields = {
+        name: F.expr(f"nullif(fields[{index}], '')")
+        for index, name in enumerate(schemas.RAW_LINES.names)
+    }
     quantity = "try_cast(quantity AS INT)"
     customer = "try_cast(substring_index(customer_id, '.', 1) AS BIGINT)"
     verdict = f"""
@@ -104,15 +107,15 @@ def judge_lines(file_lines: DataFrame) -> DataFrame:
 
 
 def _fields(text: Column) -> Column:
-    """A record's fields, still in their quotes; null if the text is not a record."""
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT}),"))
-    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    """A record's fields without their quotes; null if the text is not a record."""
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT}),"))
+    fields = F.when(text.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(text, ","))
     return F.when(text.rlike(_RECORD), fields)
 
 
-def _unquote(field: str) -> Column:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def records(judged: DataFrame) -> DataFrame:
