@@ -30,7 +30,8 @@ def test_salted_join_equals_a_plain_one_and_spreads_hot_keys(shuffling, how, as_
     key = as_key.format("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN NULL ELSE id END")
     facts = shuffling.range(9000).selectExpr("id", f"{key} AS key")
     dimension = shuffling.range(0, 9000, 2).selectExpr(f"{as_key.format('id')} AS key", "-id AS fact")
-    joined = lookup_join(facts, dimension, "key", how, spread_by="id", broadcast_bytes=0)
+    limits = {"broadcast_bytes": 0, "rows_per_salt": 10}
+    joined = lookup_join(facts, dimension, "key", how, spread_by="id", **limits)
     assert_same_rows(joined, facts.join(dimension, "key", how))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.15 * sum(sizes)

@@ -4,6 +4,9 @@ Invoice times are wall-clock times without a zone. Nothing here passes them thro
 time zone, so results are the same wherever the cluster runs.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,15 @@ def parse_invoice_time(text: Column) -> Column:
     return iso_text.try_cast("timestamp_ntz")
 
 
+def is_one_of(day: str, days: Collection[date | None]) -> Column:
+    """Whether the SQL expression `day` is among the dates, where None stands for null."""
+    dated = ", ".join(f"DATE '{each}'" for each in days if each)
+    tests = [f"{day} IS NOT NULL AND {day} IN ({dated})"] if dated else []
+    if None in days:
+        tests.append(f"{day} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

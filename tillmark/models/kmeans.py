@@ -22,7 +22,7 @@ MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4
 MISPLACED_SHARE = 0.005
 
-_POINTS_PER_TASK = 100_000
+_POINTS_PER_TASK = 25_000
 # Smaller sets of centres are filled up with centres that are never the nearest.
 _OUT_OF_REACH = 1e100
 
@@ -64,9 +64,8 @@ def with_nearest(points: DataFrame, **named_sets: CentreSets) -> DataFrame:
         return f"struct({k}, {', '.join(map(sql_double, padded.flat))})"
 
     def distances(name: str) -> str:
-        squares = (
-            " + ".join(f"pow({axis} - {name}_{slot}_{axis}, 2D)" for axis in AXES) for slot in slots
-        )
+        gaps = ([f"({axis} - {name}_{slot}_{axis})" for axis in AXES] for slot in slots)
+        squares = (" + ".join(f"{gap} * {gap}" for gap in own) for own in gaps)
         return f"array({', '.join(squares)}) AS {name}"
 
     # Centres that come out of a generator are data, not code, so every iteration reuses one class.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import year_month
 from tillmark.functions.money import percentage, ratio, rounded_mean, total
 from tillmark.operators import sales as S
-from tillmark.operators.ranking import number_rows, summary_total, top
+from tillmark.operators.ranking import in_order, number_rows, summary_total, top
 from tillmark.operators.scoring import METRICS
 
 
@@ -48,15 +48,11 @@ def retention_cohorts(sales: DataFrame) -> DataFrame:
     # After the distinct a customer has one row per month, so the window is small for everyone.
     active = S.dated(sales).select("customer_id", "order_month").distinct()
     first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
-    return (
-        active.withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", "order_month")
-        .count()
-        .selectExpr(
-            "CAST(cohort_month AS STRING) AS cohort_month",
-            "CAST(order_month AS STRING) AS order_month",
-            "count AS customer_count",
-        )
+    cohorts = active.withColumn("cohort_month", first_month).groupBy("cohort_month", "order_month")
+    return in_order(cohorts.count(), "cohort_month", "order_month").selectExpr(
+        "CAST(cohort_month AS STRING) AS cohort_month",
+        "CAST(order_month AS STRING) AS order_month",
+        "count AS customer_count",
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark import schemas
+from tillmark.functions.dates import is_one_of
 from tillmark.operators import revenue, rfm
 from tillmark.operators import sales as S
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import fits_broadcast
 from tillmark.operators.ranking import number_rows
 
 _TOTALS = ("frequency", "monetary", "last_purchase_date")
@@ -21,11 +22,15 @@ def days_of(lines: DataFrame) -> list[date | None]:
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The cleaned lines that no stored line equals in every column, nulls included."""
-    # Structs compare their nulls as equal. The distinct merges a line's many copies on the map
-    # side, and leaves the stored side partitioned as the join needs it.
-    line = F.struct(*schemas.CLEAN_LINES.names).alias("line")
-    known = stored.select(line).distinct()
-    return delivery.select(line).join(known, "line", "left_anti").select("line.*")
+    # Most of a delivery falls on days that have no stored line, and needs no comparing.
+    may_be_known = is_one_of("to_date(invoice_date)", days_of(stored))
+    # Structs compare their nulls as equal, and the hash before them makes the join's sort cheap.
+    line = F.struct(*schemas.CLEAN_LINES.names)
+    key = F.xxhash64(line).alias("hash"), line.alias("line")
+    # The distinct merges a line's many copies on the map side and partitions as the join needs.
+    known = stored.select(*key).distinct()
+    compared = delivery.where(may_be_known).select(*key).join(known, known.columns, "left_anti")
+    return delivery.where(~may_be_known).unionByName(compared.select("line.*"))
 
 
 def with_line_ids(lines: DataFrame, after: int = 0) -> DataFrame:
@@ -47,7 +52,10 @@ def updated_values(values: DataFrame, lines: DataFrame, new_lines: DataFrame) ->
     known invoice or a repeated run cannot count twice. Everyone else only grows older.
     """
     buyers = new_lines.select("customer_id").distinct()
-    theirs = lookup_join(lines, buyers, "customer_id", "inner", spread_by="line_id")
+    # With too many buyers to filter at the scan, computing everyone is cheaper than a join.
+    theirs = lines
+    if fits_broadcast(buyers):
+        theirs = lines.join(F.broadcast(buyers), "customer_id", "left_semi")
     fresh = rfm.customer_totals(S.of_lines(theirs))
     change = """CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated'
                 ELSE 'kept' END AS change_type"""

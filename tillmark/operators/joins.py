@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal
+from tillmark.sources.scratch import stage
 
 BROADCAST_BYTES = 64 * 2**20
-HOT_KEY_SHARE = 0.002
+ROWS_PER_SALT = 50_000
 
+# A key beyond the most frequent ten thousand has under a ten-thousandth of the rows, and is
+# joined like any other.
+_HOT_KEYS = 10_000
+_SALTS = 2**20
 _BYTES_PER_FIELD = 16
-# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
-_SALTS_PER_PARTITION = 32
+
+
+def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether the rows would take up at most `limit` bytes in a hash table."""
+    texts = [f"coalesce(octet_length({c}), 0)" for c, kind in frame.dtypes if kind == "string"]
+    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])
+    return frame.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= limit
 
 
 def lookup_join(
@@ -21,28 +30,29 @@ def lookup_join(
     *,
     spread_by: str,
     broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join facts to a dimension, `left` or `inner`, without overloading a task.
 
     The dimension is measured first and broadcast if it is small. Otherwise both sides are
-    shuffled, and the facts of a frequent or null key are spread over all partitions by their
-    `spread_by` column, with a copy of the key's dimension rows in each.
+    shuffled, and the facts of a frequent or null key are split by their `spread_by` column into
+    parts of about `rows_per_salt`, each of which meets its own copy of the key's dimension rows.
     """
-    if _size_in_bytes(dimension) <= broadcast_bytes:
+    if fits_broadcast(dimension, broadcast_bytes):
         return facts.join(F.broadcast(dimension), key, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # One pass that returns at most 1 / HOT_KEY_SHARE keys, among them all that are this frequent.
-    hot_keys = facts.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.array_contains(literal(hot_keys, f"ARRAY<{dict(facts.dtypes)[key]}>"), F.col(key))
-    salts = F.when(~is_hot, 1).otherwise(partitions * _SALTS_PER_PARTITION)
-    spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), salts))
-    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "salt"], how).drop("salt")
+    sizes = facts.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {rows_per_salt}")
+    hot_keys = stage(
+        sizes.orderBy(F.desc("count"))
+        .limit(_HOT_KEYS)
+        .selectExpr(key, f"int(least(ceil(count / {rows_per_salt}), {_SALTS})) AS salts")
+    )
 
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        salts = f"coalesce(salts, if({key} IS NULL, {_SALTS}, 1))"
+        marked = side.join(F.broadcast(hot_keys), key, "left")
+        return marked.withColumn("salt", F.expr(salt.format(salts=salts))).drop("salts")
 
-def _size_in_bytes(frame: DataFrame) -> int:
-    """Roughly what the rows take up in a hash table."""
-    texts = [f"coalesce(octet_length({c}), 0)" for c, kind in frame.dtypes if kind == "string"]
-    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])
-    return frame.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    spread = with_salt(facts, f"pmod(hash({spread_by}), {{salts}})")
+    copied = with_salt(dimension.dropna(subset=key), "explode(sequence(0, {salts} - 1))")
+    return spread.join(copied, [key, "salt"], how).drop("salt")

@@ -24,6 +24,11 @@ def summary_total(column: Column | str) -> Column:
     return F.sum(column).over(Window.partitionBy())
 
 
+def in_order(summary: DataFrame, *order: Column | str) -> DataFrame:
+    """A summary that the calendar or the segments bound, sorted into one readable file."""
+    return summary.coalesce(1).sortWithinPartitions(*order)
+
+
 def top(frame: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     """The first rows in the given order, after `rank_no`. Each task keeps only `limit` rows."""
     return frame.orderBy(*order).limit(limit).select(summary_rank(*order), "*")

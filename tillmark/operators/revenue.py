@@ -8,7 +8,7 @@ from tillmark.functions.literals import literal_frame
 from tillmark.functions.money import from_cents, ratio, to_cents
 from tillmark.operators import sales as S
 from tillmark.operators.joins import lookup_join
-from tillmark.operators.ranking import top
+from tillmark.operators.ranking import in_order, top
 
 HOME_COUNTRY = "United Kingdom"
 
@@ -18,12 +18,14 @@ SKETCH_PRECISION = 14
 
 def by_day(sales: DataFrame) -> DataFrame:
     """Revenue and orders of each day that has a sale."""
-    return S.dated(sales).groupBy("order_date").agg(S.revenue(), S.order_count())
+    days = S.dated(sales).groupBy("order_date").agg(S.revenue(), S.order_count())
+    return in_order(days, "order_date")
 
 
 def by_month(sales: DataFrame) -> DataFrame:
     """Revenue, orders and buyers of each month that has a sale."""
-    return S.revenue_orders_customers(S.dated(sales), "order_month").select(
+    months = S.revenue_orders_customers(S.dated(sales), "order_month")
+    return in_order(months, "order_month").select(
         year_month("order_month").alias("year_month"),
         F.year("order_month").alias("order_year"),
         F.month("order_month").alias("order_month"),
@@ -57,7 +59,8 @@ def trend(sales: DataFrame) -> DataFrame:
     }
     days = S.roll_up(S.dated(sales), "order_date").withColumns(starts)
     periods = days.unpivot(["cents", "line_count"], list(starts), "grain", "period_start")
-    return periods.groupBy("grain", "period_start").agg(S.revenue(), S.line_count())
+    totals = periods.groupBy("grain", "period_start").agg(S.revenue(), S.line_count())
+    return in_order(totals, "grain", "period_start")
 
 
 def by_country(sales: DataFrame) -> DataFrame:

@@ -30,11 +30,10 @@ def with_buyer_segment(
     return joined.withColumn("segment", or_unsegmented())
 
 
-def monthly_revenue(sales: DataFrame, segments: DataFrame) -> DataFrame:
-    """Revenue, orders and buyers per month for each of today's segments."""
-    orders = S.roll_up(S.dated(sales), "customer_id", "invoice_no", "order_month")
+def monthly_revenue(orders: DataFrame, segments: DataFrame) -> DataFrame:
+    """Revenue, orders and buyers per month for each of today's segments, from rolled-up sales."""
     return (
-        with_buyer_segment(orders, segments, spread_by="invoice_no")
+        with_buyer_segment(S.dated(orders), segments, spread_by="invoice_no")
         .groupBy("segment", "order_month")
         .agg(S.revenue(), S.order_count(), S.customer_count())
         .withColumn("order_month", year_month("order_month"))

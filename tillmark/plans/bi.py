@@ -41,14 +41,11 @@ def export(warehouse: Warehouse) -> DataFrame:
 
 def _export(snapshot: Snapshot, name: str) -> dict:
     warehouse, folder = snapshot.warehouse, f"{EXPORT_FOLDER}/{name}"
-    dataset = EXPORTS[name](snapshot).persist()
-    try:
-        is_written = not dataset.isEmpty()
-        # An empty dataset gets no folder, but must not leave an earlier export's rows behind.
-        if is_written or warehouse.has(folder):
-            warehouse.replace_csv(folder, dataset)
-    finally:
-        dataset.unpersist()
+    dataset = EXPORTS[name](snapshot)
+    is_written = not dataset.isEmpty()
+    # An empty dataset gets no folder, but must not leave an earlier export's rows behind.
+    if is_written or warehouse.has(folder):
+        warehouse.replace_csv(folder, dataset)
     entry = {"dataset_name": name, "is_written": is_written, "row_count": 0}
     if not is_written:
         return entry

@@ -18,9 +18,11 @@ class Coverage:
         self._origin, self._last_load = warehouse.lines.origin(), warehouse.lines.last_load()
 
     def last_load(self) -> int | None:
-        """The latest load in the table; None if it is missing or the lines were loaded anew."""
-        origin, _, load_no = self._note.read_text().rpartition("\n")
-        return int(load_no) if origin == self._origin and self._warehouse.has(self._name) else None
+        """The latest load in the table; None if the table or the lines were replaced since."""
+        if not self._warehouse.has(self._name):
+            return None
+        subject, _, load_no = self._note.read_text().rpartition("\n")
+        return int(load_no) if subject == self._subject() else None
 
     def is_current(self) -> bool:
         return self.last_load() == self._last_load
@@ -29,4 +31,7 @@ class Coverage:
         """Store the table as reflecting every load that there was when this object was made."""
         self._note.write_text("")
         self._warehouse.replace(self._name, table)
-        self._note.write_text(f"{self._origin}\n{self._last_load}")
+        self._note.write_text(f"{self._subject()}\n{self._last_load}")
+
+    def _subject(self) -> str:
+        return f"{self._origin}\n{self._warehouse.version(self._name)}"

@@ -15,10 +15,10 @@ from tillmark.operators import cleaning, increments, revenue, rfm, sales, segmen
 from tillmark.operators.keys import require_unique
 from tillmark.operators.scoring import score
 from tillmark.plans.coverage import Coverage
-from tillmark.plans.segmentation import store_values
+from tillmark.plans.segmentation import publish_scores, publish_segments, store_values
 from tillmark.session import together
 from tillmark.sources.scratch import stage
-from tillmark.sources.warehouse import LINES, SCORES, SEGMENTS, VALUES, Warehouse
+from tillmark.sources.warehouse import LINES, SEGMENTS, VALUES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ def refresh_segments(warehouse: Warehouse) -> DataFrame:
     warehouse.replace(MIGRATION, segment_reports.migration(before, after))
     together(
         warehouse.spark,
-        lambda: warehouse.replace(SCORES, scores),
-        lambda: warehouse.replace(SEGMENTS, after),
+        lambda: publish_scores(warehouse, scores),
+        lambda: publish_segments(warehouse, after),
     )
     return warehouse.read(MIGRATION)

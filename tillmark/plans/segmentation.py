@@ -1,5 +1,6 @@
 """The three customer tables: values, scores and segments, and the check that they add up."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,30 +31,45 @@ def store_scores(warehouse: Warehouse) -> DataFrame:
     values = warehouse.read(VALUES)
     if values.isEmpty():
         raise EmptyInputError(f"{VALUES} is empty, so no scores were written")
-    warehouse.replace(SCORES, score(values))
-    scores = warehouse.read(SCORES)
-    _publish(warehouse, SCORES, "Customers per score", segment_reports.score_distribution(scores))
-    return scores
+    return publish_scores(warehouse, score(values))
 
 
 def store_segments(warehouse: Warehouse) -> DataFrame:
     """Give every stored score its segment."""
-    warehouse.replace(SEGMENTS, rfm.with_segment(warehouse.read(SCORES)))
-    segments = warehouse.read(SEGMENTS)
-    sizes = segment_reports.distribution(segments).select("segment", "customer_count", "percentage")
-    _publish(warehouse, SEGMENTS, "Customers per segment", sizes)
-    return segments
+    return publish_segments(warehouse, rfm.with_segment(warehouse.read(SCORES)))
 
 
-def _publish(warehouse: Warehouse, name: str, title: str, summary: DataFrame) -> None:
-    """Check a stored customer table, copy it to CSV and log its summary."""
-    table = warehouse.read(name)
+def publish_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
+    """Replace the scores table and its CSV copy, and log the customers per score."""
+    summarize = segment_reports.score_distribution
+    return _publish(warehouse, SCORES, scores, "Customers per score", summarize)
+
+
+def publish_segments(warehouse: Warehouse, segments: DataFrame) -> DataFrame:
+    """Replace the segments table and its CSV copy, and log the size of each segment."""
+
+    def sizes(stored: DataFrame) -> DataFrame:
+        return segment_reports.distribution(stored)["segment", "customer_count", "percentage"]
+
+    return _publish(warehouse, SEGMENTS, segments, "Customers per segment", sizes)
+
+
+def _publish(
+    warehouse: Warehouse,
+    name: str,
+    table: DataFrame,
+    title: str,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    warehouse.replace(name, table)
+    stored = warehouse.read(name)
     together(
         warehouse.spark,
-        partial(require_unique, table, "customer_id", name),
-        partial(warehouse.replace_csv, f"csv/{name}", table),
-        partial(report, title, summary),
+        lambda: require_unique(stored, "customer_id", name),
+        lambda: warehouse.replace_csv(f"csv/{name}", stored),
+        lambda: report(title, summarize(stored)),
     )
+    return stored
 
 
 def reconcile(tables: dict[str, DataFrame]) -> DataFrame:

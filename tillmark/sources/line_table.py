@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tillmark import schemas
 from tillmark.errors import ConfigurationError, MissingInputError
-from tillmark.functions.dates import month_start
+from tillmark.functions.dates import is_one_of, month_start
 from tillmark.sources.locations import Location
 from tillmark.sources.tables import read_table
 
@@ -65,8 +65,8 @@ class LineTable:
         months = {day and day.replace(day=1) for day in days}
         return (
             self._read_partitioned()
-            .where(_is_one_of("order_month", months))
-            .where(_is_one_of("to_date(invoice_date)", days))
+            .where(is_one_of("order_month", months))
+            .where(is_one_of("to_date(invoice_date)", days))
             .drop(*PARTITIONS.names)
         )
 
@@ -135,10 +135,3 @@ def _write(lines: DataFrame, folder: Location, partitions: list[str]) -> tuple[i
     )
     measures = seen.get
     return measures["count"], measures["highest_id"]
-
-
-def _is_one_of(expression: str, days: Collection[date | None]) -> str:
-    tests = [f"{expression} IS NULL"] if None in days else ["false"]
-    if dated := ", ".join(f"DATE '{day}'" for day in days if day):
-        tests.append(f"{expression} IN ({dated})")
-    return " OR ".join(tests)

@@ -60,17 +60,19 @@ def new_sales(raw: DataFrame, distinct: Sequence[str]) -> DataFrame:
     combination of the `distinct` columns gives a row with a `first_count` of 1, unless the last of
     these columns, the one being counted, is null.
     """
-    rows = cleaning.valid_rows(raw).withColumn("raw_row", F.struct(*schemas.RAW_LINES.names))
+    # The row itself is not needed again, so the state remembers only its SHA-256 digest.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.RAW_LINES.names)), 256))
+    rows = cleaning.valid_rows(raw).withColumn("digest", digest)
     day = F.to_date("invoice_date")
     lines = cleaning.typed_lines(rows).withColumns(
         {"order_date": day, "order_month": month_start(day), "cents": to_cents("total_price")}
     )
     sightings = lines.selectExpr("*", "explode(array(true, false)) AS is_line").selectExpr(
         *distinct,
-        "if(is_line, raw_row, NULL) AS raw_row",
+        "if(is_line, digest, NULL) AS digest",
         "if(is_line, cents, 0) AS cents",
         "if(is_line, order_date, NULL) AS last_day",
         "bigint(is_line) AS line_count",
         f"bigint(NOT is_line AND {distinct[-1]} IS NOT NULL) AS first_count",
     )
-    return first_sightings(sightings).drop("raw_row")
+    return first_sightings(sightings).drop("digest")
