@@ -25,7 +25,9 @@ def ridge_predictions(features: np.ndarray, target: np.ndarray, train: np.ndarra
     return design @ np.linalg.solve(seen.T @ seen + penalty, seen.T @ target[train])
 
 
-def logistic_probabilities(features: np.ndarray, label: np.ndarray, train: np.ndarray) -> np.ndarray:
+def logistic_probabilities(
+    features: np.ndarray, label: np.ndarray, train: np.ndarray
+) -> np.ndarray:
     design, penalty = _design(features, train)
     seen, weights = design[train], np.zeros(design.shape[1])
     for _ in range(200):

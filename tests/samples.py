@@ -26,8 +26,9 @@ SCHEMAS = {
     "search_requests": schemas.SEARCH_REQUESTS,
 }
 
-AWKWARD_TEXTS = [None, "", " ", " mug ", "a,b", '7" pot', '"', "\\", "two\nlines", "cr\r\nlf", "é™", "#"]
-COUNTRIES = ["United Kingdom"] * 6 + ["united kingdom", "Oravelle", "Østrevik", "Tavoria", "", None]
+AWKWARD_TEXTS = [None, "", " ", " mug ", "a,b", '7" pot', '"', "\\", "a\nb", "c\r\nd", "é™", "#"]
+ABROAD = ["united kingdom", "Oravelle", "Østrevik", "Tavoria", "", None]
+COUNTRIES = ["United Kingdom"] * 6 + ABROAD
 
 
 def table(rows: list[dict], schema: StructType) -> pa.Table:
@@ -104,7 +105,8 @@ def awkward_lines() -> list[dict]:
         moment = datetime(2024, 9, 1) + timedelta(hours=chance.randrange(24 * 190))
         country = chance.choice(COUNTRIES)
         for _ in range(chance.randint(1, 3)):
-            quantity, price = chance.choice([1, 1, 2, 12]), Decimal(chance.choice([0, 85, 250])) / 100
+            quantity = chance.choice([1, 1, 2, 12])
+            price = Decimal(chance.choice([0, 85, 250])) / 100
             lines.append(
                 line(
                     invoice_no=chance.choice([str(order)] * 20 + [None, "", "shared"]),
@@ -156,8 +158,8 @@ def awkward_raw_rows() -> list[dict]:
         "",
         None,
     ]
-    prices = [None, float("nan"), float("inf"), -0.0, 0.0, -1.0, 1e-9, 0.001, 1.005, 1.0049995, 2.675]
-    prices += [99999999.994, 99999999.995, 5012345678900.0, 1e300]
+    prices = [None, float("nan"), float("inf"), -0.0, 0.0, -1.0, 1e-9, 0.001]
+    prices += [1.005, 1.0049995, 2.675, 99999999.994, 99999999.995, 5012345678900.0, 1e300]
     rows = [raw_row(invoice_date=text) for text in dates]
     rows += [raw_row(unit_price=price, customer_id=20) for price in prices]
     rows += [raw_row(quantity=quantity, unit_price=4.66) for quantity in (None, 0, -3, 2**31 - 1)]

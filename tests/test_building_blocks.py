@@ -29,7 +29,7 @@ def shuffling(spark):
 def test_salted_join_equals_a_plain_one_and_spreads_hot_keys(shuffling, how, as_key):
     key = as_key.format("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN NULL ELSE id END")
     facts = shuffling.range(9000).selectExpr("id", f"{key} AS key")
-    dimension = shuffling.range(0, 9000, 2).selectExpr(f"{as_key.format('id')} AS key", "-id AS fact")
+    dimension = shuffling.range(0, 9000, 2).selectExpr(f"{as_key.format('id')} AS key", "-id AS x")
     limits = {"broadcast_bytes": 0, "rows_per_salt": 10}
     joined = lookup_join(facts, dimension, "key", how, spread_by="id", **limits)
     assert_same_rows(joined, facts.join(dimension, "key", how))
@@ -42,8 +42,10 @@ def test_row_numbers_and_running_totals_equal_a_global_window(shuffling):
     order = [F.desc("size"), "id"]
     numbered = number_rows(rows, order, running=["size"])
     whole = Window.orderBy(*order)
-    expected = rows.withColumns(
-        {"row_no": F.row_number().over(whole).cast("long"), "running_size": F.sum("size").over(whole)}
+    expected = rows.select(
+        "*",
+        F.row_number().over(whole).cast("long").alias("row_no"),
+        F.sum("size").over(whole).alias("running_size"),
     )
     assert_same_rows(numbered.rows, expected)
     assert (numbered.count, numbered.totals) == (5000, {"size": sum(i % 7 for i in range(5000))})
@@ -64,7 +66,8 @@ def test_sample_is_exact_even_and_repeatable(spark):
 
 
 def test_a_small_table_is_its_own_sample(spark, awkward_data):
-    assert_same_rows(transactions_sample(spark, awkward_data), DataFolder(spark, awkward_data).lines())
+    lines = DataFolder(spark, awkward_data).lines()
+    assert_same_rows(transactions_sample(spark, awkward_data), lines)
 
 
 def test_classes_get_their_share_of_a_holdout():

@@ -2,6 +2,7 @@ import pytest
 
 from tests import samples
 from tillmark.cli import main
+from tillmark.queries.inputs import DataFolder
 from tillmark.sources.warehouse import LINES, SEGMENTS
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -15,10 +16,10 @@ def test_a_warehouse_is_built_step_by_step_and_then_takes_a_delivery(
     assert main(["clean", root, str(files)]) == 0
     for command in ("load", "score", "segment"):
         assert main([command, root]) == 0
-    before = warehouse.read(LINES).count(), warehouse.read(SEGMENTS).count()
+    before = {name: warehouse.read(name).count() for name in (LINES, SEGMENTS)}
 
     assert main(["merge", root, f"{awkward_data}/raw_transactions.parquet"]) == 0
-    assert warehouse.read(LINES).count() > before[0] and warehouse.read(SEGMENTS).count() > before[1]
+    assert all(warehouse.read(name).count() > size for name, size in before.items())
     assert main(["reconcile", root]) == 0
     assert main(["reports", root, "top_products"]) == 0
     capsys.readouterr()
@@ -43,3 +44,11 @@ def test_queries_are_listed_and_run(small_data, tmp_path, capsys):
     assert "weekday_revenue" in capsys.readouterr().out
     assert main(["query", "weekday_revenue", small_data, "--output", str(tmp_path / "out")]) == 0
     assert "7,Saturday,0.00,0,0" in "".join(p.read_text() for p in (tmp_path / "out").glob("*.csv"))
+
+
+def test_models_can_store_the_data_of_their_charts(spark, awkward_data):
+    shop = DataFolder(spark, awkward_data).segmented_warehouse()
+    arguments = [shop.root.uri, "--history", shop.lines.history.uri, "--diagnostics"]
+    assert main(["profiles", *arguments]) == 0
+    for name in ("churn_roc_curve", "clv_residual_density", "kmeans_cluster_map"):
+        assert not shop.read(f"diagnostics/{name}").isEmpty()

@@ -64,7 +64,8 @@ def test_too_few_distinct_points_make_one_average_cluster(spark, spend):
 
 def test_clusters_do_not_depend_on_row_order(spark):
     segments = samples.lopsided_segments(spark, 300)
-    assert_same_rows(*(clusters.train(s).assignments() for s in (segments, segments.repartition(3))))
+    first, second = (clusters.train(s).assignments() for s in (segments, segments.repartition(3)))
+    assert_same_rows(first, second)
 
 
 def test_a_centre_without_points_is_given_some(spark):
@@ -73,11 +74,10 @@ def test_a_centre_without_points_is_given_some(spark):
     assert kmeans.fit(places, {3: start})[3].sizes.all()
 
 
-def test_a_grid_with_too_many_cells_is_made_coarser(spark, monkeypatch):
-    monkeypatch.setattr(points, "CELLS_PER_GROUP", 30)
+def test_a_grid_with_too_many_cells_is_made_coarser(spark):
     places = points.with_points(samples.values(spark, range(1, 201), [1] * 200, [5] * 200))
     grids = {0: points.Grid(np.zeros(3), 1.0, 40)}
-    cells = points.summarize(places.selectExpr("*", "int(frequency - 1) AS group"), grids)[0]
+    cells = points.summarize(places.selectExpr("*", "0 AS group"), grids, 30)[0]
     assert 10 < len(cells.weights) <= 30 and cells.weights.sum() == 200
 
 
@@ -139,7 +139,7 @@ def test_agreement_matches_a_count_of_all_pairs(spark, medium_data, members):
 
 
 @pytest.mark.parametrize("query", [queries.rfm_principal_components, queries.kmeans_cluster_map])
-def test_principal_components_match_a_singular_value_decomposition(spark, medium_data, members, query):
+def test_principal_components_match_the_singular_vectors(spark, medium_data, members, query):
     axes = np.linalg.svd(points_of(members), full_matrices=False).Vh[:2]
     axes *= np.sign(axes[range(2), np.abs(axes).argmax(axis=1)])[:, None]
     found = as_pandas(query(spark, medium_data), "customer_id")

@@ -7,9 +7,10 @@ from tests.comparison import assert_same_rows, run_sql
 from tillmark import schemas
 from tillmark.plans import deliveries, segmentation
 from tillmark.queries.deliveries import MERGE_NEW_TRANSACTIONS_SQL
-from tillmark.queries.inputs import DataFolder, over_lines
+from tillmark.queries.inputs import DataFolder
 from tillmark.queries.revenue import DAILY_REVENUE_SQL
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
+from tillmark.queries.sql_helpers import over_lines
 from tillmark.sources.locations import Location
 from tillmark.sources.warehouse import LINES, SEGMENTS, VALUES, Warehouse
 

@@ -15,7 +15,8 @@ from tillmark.queries.segmentation import RFM_SCORES_SQL
 
 EXACT_COUNTS = """
 SELECT ['month_country', 'month', 'country', 'total'][1 + grouping(year_month, country)] AS grain,
-       year_month, country, sum(total_price), count(DISTINCT customer_id), count(DISTINCT invoice_no)
+       year_month, country, sum(total_price), count(DISTINCT customer_id),
+       count(DISTINCT invoice_no)
 FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS year_month FROM loaded_transactions)
 WHERE year_month IS NOT NULL AND country IS NOT NULL
 GROUP BY CUBE (year_month, country) HAVING count(*) > 0"""
@@ -59,13 +60,22 @@ def test_density_curves_when_the_grid_is_coarser_than_the_bandwidth(spark):
 
 
 def test_a_constant_metric_has_no_curve(spark):
-    curves = distributions.density_curves(samples.values(spark, [1, 9], [2, 2], [0.1, 0.1]), METRICS)
+    values = samples.values(spark, [1, 9], [2, 2], [0.1, 0.1])
+    curves = distributions.density_curves(values, METRICS)
     assert {row.metric for row in curves.collect()} == {"recency"}
 
 
 @pytest.mark.parametrize(
     ("size", "extent", "quartile_range", "bins"),
-    [(5, 0, 0, 1), (8, 10, 0, 4), (9, 10, 0, 5), (1000, 10, 1, 50), (1001, 10, 1, 51), (8, 3, 3, 4)],
+    [
+        (5, 0, 0, 1),
+        (8, 10, 0, 4),
+        (9, 10, 0, 5),
+        (1000, 10, 1, 50),
+        (1001, 10, 1, 51),
+        (8, 3, 3, 4),
+    ],
 )
 def test_bin_counts_are_exact_at_the_boundaries(size, extent, quartile_range, bins):
-    assert distributions.automatic_bin_count(size, Fraction(extent), Fraction(quartile_range)) == bins
+    found = distributions.automatic_bin_count(size, Fraction(extent), Fraction(quartile_range))
+    assert found == bins

@@ -27,7 +27,7 @@ def finished(spark, tmp_path_factory, delivery):
 
 
 def stages_that_run(warehouse, delivery) -> list[str]:
-    return [name for name in full_run.STAGE_NAMES if full_run.run_stage(warehouse, name, [delivery])]
+    return [s for s in full_run.STAGE_NAMES if full_run.run_stage(warehouse, s, [delivery])]
 
 
 def test_files_give_the_same_segments_as_the_table_of_their_lines(finished, awkward_data):
@@ -54,7 +54,9 @@ def test_a_second_run_has_nothing_to_do(finished, delivery):
     assert stages_that_run(finished, delivery) == []
 
 
-def test_a_run_stopped_in_mid_load_resumes_there(warehouse, finished, delivery, monkeypatch, caplog):
+def test_a_run_stopped_in_mid_load_resumes_there(
+    warehouse, finished, delivery, monkeypatch, caplog
+):
     def stop(_):
         raise InterruptedError
 

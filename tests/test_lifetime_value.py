@@ -82,7 +82,8 @@ def test_residual_histogram_matches_numpy(spark, medium_data, residuals):
 
 def test_residual_density_matches_the_full_sum(spark, medium_data, residuals):
     curve = as_pandas(queries.clv_residual_density(spark, medium_data), "point_no")
-    exact = brute_force.density(residuals.to_numpy(), curve.grid_value.to_numpy(), curve.bandwidth[1])
+    grid = curve.grid_value.to_numpy()
+    exact = brute_force.density(residuals.to_numpy(), grid, curve.bandwidth[1])
     assert np.abs(curve.density - exact).max() < 0.002 * exact.max()
 
 
@@ -123,6 +124,6 @@ def test_without_training_customers_there_are_no_predictions(spark, size):
 @pytest.mark.parametrize("size", [2, 10])
 def test_identical_customers_are_all_predicted_exactly(spark, size):
     result = train_on(spark, [samples.line(customer_id=number) for number in range(size)])
-    assert {(row.predicted_clv, row.clv_tier) for row in result.with_tiers().collect()} == {(5, "High")}
+    assert set(result.with_tiers().select("predicted_clv", "clv_tier").collect()) == {(5, "High")}
     assert result.accuracy().first().r2 is None
     assert [row.bin_count for row in result.residual_histogram().collect()] == [1]

@@ -11,7 +11,8 @@ SIZE = 3000
 
 
 def series_table(series: dict[str, np.ndarray], tiebreaks: np.ndarray | None = None) -> pa.Table:
-    columns = {"series": np.repeat(list(series), SIZE), "value": np.concatenate(list(series.values()))}
+    values = np.concatenate(list(series.values()))
+    columns = {"series": np.repeat(list(series), SIZE), "value": values}
     if tiebreaks is not None:
         columns["tiebreak"] = np.tile(tiebreaks, len(series))
     return pa.table(columns)

@@ -44,7 +44,8 @@ def test_value_at_risk_weighs_value_by_probability(spark, awkward_data, predicti
 
 
 def test_risk_is_unknown_without_models(spark, tmp_path):
-    data_dir = samples.write_folder(tmp_path, loaded_transactions=samples.numbered([samples.line()]))
+    one_line = samples.numbered([samples.line()])
+    data_dir = samples.write_folder(tmp_path, loaded_transactions=one_line)
     (row,) = queries.churn_risk_by_segment(spark, data_dir).collect()
     assert row[1:] == (1, 0, 5, None, None, None)
 

@@ -42,7 +42,7 @@ def test_each_stored_report_holds_its_query(shop, data):
 
 
 def test_a_failing_report_is_logged_and_stops_no_other(shop, monkeypatch, caplog):
-    monkeypatch.setitem(reports.REPORTS, "top_countries", lambda data: data.lines().select("nothing"))
+    monkeypatch.setitem(reports.REPORTS, "top_countries", lambda data: data.lines().select("typo"))
     outcomes = reports.run_reports(shop, ["weekday_revenue", "top_countries"]).collect()
     assert outcomes == [(2, "top_countries", "failed", None), (11, "weekday_revenue", "ok", 7)]
     assert "reports/top_countries failed" in caplog.text
@@ -129,7 +129,7 @@ def test_a_job_without_segments_says_so(data, job):
 
 
 def test_a_script_splits_only_at_real_semicolons():
-    script = "-- it's; a note\nSELECT 'a;\\'', `b;` /* c; */ FROM t;;\n/* d; */ SELECT \"e;\"; -- end;"
+    script = "-- it's; x\nSELECT 'a;\\'', `b;` /* c; */ FROM t;;\n/* d; */ SELECT \"e;\"; -- end;"
     assert sql_script.statements(script) == ["SELECT 'a;\\'', `b;` /* c; */ FROM t", 'SELECT "e;"']
 
 

@@ -17,7 +17,8 @@ def results(request, spark):
     def run(name: str, data_dir: str):
         return QUERIES[name].run(spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["data"]): pool.submit(

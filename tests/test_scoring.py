@@ -1,6 +1,5 @@
 from collections import Counter
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -68,7 +67,8 @@ def assert_edges_are_near_the_quintiles(scores: pd.DataFrame):
         for fifth in range(1, 5):
             edge = values[bins <= fifth].max()
             assert ((values <= edge) == (bins <= fifth)).all()
-            assert (values < edge).sum() - slack < fifth * size / 5 <= (values <= edge).sum() + slack
+            below, up_to = (values < edge).sum(), (values <= edge).sum()
+            assert below - slack < fifth * size / 5 <= up_to + slack
 
 
 def test_approximate_scores(spark, medium_data):

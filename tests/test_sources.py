@@ -55,7 +55,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     ("changes", "expected"),
     [
         ({"unit_price": 0.001, "quantity": 5}, {"unit_price": 0, "total_price": Decimal("0.01")}),
-        ({"unit_price": 1.0049995}, {"unit_price": Decimal("1.01"), "total_price": Decimal("2.01")}),
+        ({"unit_price": 1.0049995}, {"unit_price": Decimal("1.01")}),
+        ({"unit_price": 1.0049995}, {"total_price": Decimal("2.01")}),
         ({"invoice_date": "3/9/2025 2:30"}, {"invoice_date": datetime(2025, 3, 9, 2, 30)}),
         ({"invoice_date": "2/29/2025 2:30"}, {"invoice_date": None}),
         ({"invoice_no": " C1"}, {"invoice_no": " C1"}),

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from tillmark.plans import (
 )
 from tillmark.queries.registry import all_queries
 from tillmark.session import build_session
+from tillmark.sources import scratch
 from tillmark.sources.csv_files import csv_writer
 from tillmark.sources.locations import first_existing
 from tillmark.sources.tables import read_table
@@ -36,7 +38,7 @@ log = logging.getLogger(__name__)
 ROWS_SHOWN = 150
 
 Options = argparse.Namespace
-Job = Callable[[Warehouse, Options], DataFrame | None]
+Job = Callable[..., DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,86 +57,105 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillmark", description="Customer analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    commands = _Commands(parser)
+    _add_loading(commands)
+    _add_publishing(commands)
+    _add_models(commands)
+    _add_queries(commands)
+    return parser
+
+
+class _Commands:
+    """Adds subcommands to a parser."""
 
-    def command(name: str, purpose: str, handler: Callable[[Options], None]):
-        sub = commands.add_parser(name, help=purpose, description=purpose)
-        sub.set_defaults(handler=handler)
-        return sub
+    def __init__(self, parser: argparse.ArgumentParser):
+        self._parsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def job(name: str, purpose: str, run: Job, *, show: bool = False):
-        sub = command(name, purpose, _run_job)
-        sub.add_argument("warehouse", help="the folder of the warehouse")
-        sub.add_argument("--history", help="a Parquet table of lines to use in place, read-only")
-        sub.set_defaults(job=run, show=show)
-        return sub
+    def add(
+        self, name: str, purpose: str, handler: Callable[[Options], None]
+    ) -> argparse.ArgumentParser:
+        command = self._parsers.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(handler=handler)
+        return command
 
-    def plain(run: Callable[[Warehouse], DataFrame]) -> Job:
-        return lambda warehouse, _: run(warehouse)
+    def job(self, name: str, purpose: str, run: Job, show: bool = False) -> argparse.ArgumentParser:
+        """A command on a warehouse. Its further arguments are passed to `run` by name."""
+        command = self.add(name, purpose, partial(_run_job, run, show))
+        command.add_argument("warehouse", help="the folder of the warehouse")
+        command.add_argument("--history", help="a Parquet table of lines to read in place")
+        return command
 
-    def seeded(run: Callable[[Warehouse, int], DataFrame]) -> Job:
-        return lambda warehouse, options: run(warehouse, options.seed)
 
-    run = job("run", "go from delivered CSV files to segments, charts and exports", _run_chain)
+def _add_loading(commands: _Commands) -> None:
+    run = commands.job("run", "go from CSV files to segments, charts and exports", _run_chain)
     run.add_argument("inputs", nargs="*", help="places of the files; the first that exists is read")
     run.add_argument("--stage", choices=full_run.STAGE_NAMES, help="run only this stage, afresh")
 
-    for name, purpose, handler in (
+    for name, purpose, job in (
         ("clean", "clean a delivery, and keep the rejected rows for review", _clean),
         ("merge", "add a delivery, then update values, daily revenue and segments", _merge),
     ):
-        delivery = job(name, purpose, handler, show=True)
-        delivery.add_argument("delivery", help="CSV files, or a .parquet table of raw rows")
+        command = commands.job(name, purpose, job, show=True)
+        command.add_argument("delivery", help="CSV files, or a .parquet table of raw rows")
+
+    commands.job("load", "load the cleaned lines and compute the values", ingest.load, show=True)
+    commands.job("values", "recompute the customer values", segmentation.store_values)
+    commands.job("score", "score the customer values", segmentation.store_scores)
+    commands.job("segment", "assign the segments", segmentation.store_segments)
+    commands.job("reconcile", "check keys and totals across the tables", _reconcile, show=True)
+
+    stream = commands.job("stream", "keep a table current as raw rows arrive", _stream)
+    stream.add_argument("table", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in which Parquet files of raw rows arrive")
+    stream.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
 
-    job("load", "load the cleaned lines and compute the values", plain(ingest.load), show=True)
-    job("values", "recompute the customer values", plain(segmentation.store_values))
-    job("score", "score the customer values", plain(segmentation.store_scores))
-    job("segment", "assign the segments", plain(segmentation.store_segments))
-    job("reconcile", "check keys and totals across the tables", _reconcile, show=True)
 
-    batch = job("reports", "store the standard reports", _reports)
+def _add_publishing(commands: _Commands) -> None:
+    batch = commands.job("reports", "store the standard reports", _reports)
     batch.add_argument("names", nargs="*", help="the reports to run; all by default")
-    job("sql", "run a file of SQL statements", _sql).add_argument("script")
-    job("charts", "store the data of the exploration charts", _charts)
-    job("export", "write the CSV datasets for a BI tool", plain(bi.export), show=True)
-    star = job("star", "store the star schema", _star)
+    commands.job("sql", "run a file of SQL statements", _sql).add_argument("script")
+    commands.job("charts", "store the data of the exploration charts", _charts)
+    commands.job("export", "write the CSV datasets for a BI tool", bi.export, show=True)
+    star = commands.job("star", "store the star schema", _star)
     star.add_argument("regions", help="a Parquet table of country and region_name")
-    job("dashboard", "precompute the dashboard", plain(dashboard.refresh))
+    commands.job("dashboard", "precompute the dashboard", dashboard.refresh)
 
-    page = job("search", "show a page of the customer table", _search, show=True)
+    page = commands.job("search", "show a page of the customer table", _search, show=True)
     page.add_argument("--text", default="", help="part of a customer number")
     page.add_argument("--segment", default=EVERYONE, choices=(EVERYONE, *SEGMENT_NAMES))
     page.add_argument("--sort", default=search.DEFAULT_SORT, choices=search.TABLE_COLUMNS)
     page.add_argument("--ascending", action="store_true")
 
-    for name, purpose, model in (
+
+def _add_models(commands: _Commands) -> None:
+    for name, purpose, job in (
         ("churn", "train the churn model and score every customer", modelling.predict_churn),
         ("lifetime-value", "predict values and tiers", modelling.predict_lifetime_value),
         ("clusters", "cluster the customers", modelling.cluster_customers),
         ("profiles", "run the three models and store one profile each", modelling.build_profiles),
     ):
-        job(name, purpose, seeded(model)).add_argument("--seed", type=int, default=SEED)
+        command = commands.job(name, purpose, job)
+        command.add_argument("--seed", type=int, default=SEED)
+        command.add_argument("--diagnostics", action="store_true", help="also store chart data")
 
-    stream = job("stream", "keep a table current as Parquet files of raw rows arrive", _stream)
-    stream.add_argument("table", choices=STREAM_JOBS)
-    stream.add_argument("inbox", help="the folder in which the files arrive")
-    stream.add_argument("--every", help="keep running, such as '1 minute'; else stop when caught up")
 
-    command("queries", "list the queries", _list_queries)
-    query = command("query", "run one query on a folder of Parquet tables", _query)
+def _add_queries(commands: _Commands) -> None:
+    commands.add("queries", "list the queries", _list_queries)
+    query = commands.add("query", "run one query on a folder of Parquet tables", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result as CSV; else it is shown")
-    return parser
 
 
 def _session(options: Options) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
-def _run_job(options: Options) -> None:
-    result = options.job(Warehouse(_session(options), options.warehouse, options.history), options)
-    if options.show:
+def _run_job(job: Job, show: bool, options: Options) -> None:
+    warehouse = Warehouse(_session(options), options.warehouse, options.history)
+    common = ("master", "handler", "warehouse", "history")
+    result = job(warehouse, **{k: v for k, v in vars(options).items() if k not in common})
+    if show:
         _show(result)
 
 
@@ -149,58 +170,58 @@ def _show_outcomes(outcomes: DataFrame, has_failed: str) -> None:
         raise IncompleteOutputError(f"{failures} of {outcomes.count()} failed; see the log above")
 
 
-def _run_chain(warehouse: Warehouse, options: Options) -> None:
-    if options.stage:
-        full_run.run_stage(warehouse, options.stage, options.inputs, again=True)
+def _run_chain(warehouse: Warehouse, inputs: list[str], stage: str | None) -> None:
+    if stage:
+        full_run.run_stage(warehouse, stage, inputs, again=True)
     else:
-        full_run.run_all(warehouse, options.inputs)
+        full_run.run_all(warehouse, inputs)
 
 
 def _raw_rows(warehouse: Warehouse, delivery: str) -> DataFrame:
     if delivery.rstrip("/").endswith(".parquet"):
         return read_table(warehouse.spark, delivery, schemas.RAW_LINES)
-    return ingest.read_delivery(warehouse, [delivery])
+    return scratch.stage(ingest.read_delivery(warehouse, [delivery]))
 
 
-def _clean(warehouse: Warehouse, options: Options) -> DataFrame:
-    raw = _raw_rows(warehouse, options.delivery)
+def _clean(warehouse: Warehouse, delivery: str) -> DataFrame:
+    raw = _raw_rows(warehouse, delivery)
     ingest.store_cleaned(warehouse, raw)
     rejected = ingest.store_rejected(warehouse, raw)
     return rejected.groupBy("reason").sum("removed_rows").toDF("reason", "removed_rows")
 
 
-def _merge(warehouse: Warehouse, options: Options) -> DataFrame:
-    return deliveries.take_in(warehouse, _raw_rows(warehouse, options.delivery))
+def _merge(warehouse: Warehouse, delivery: str) -> DataFrame:
+    return deliveries.take_in(warehouse, _raw_rows(warehouse, delivery))
 
 
-def _reconcile(warehouse: Warehouse, _: Options) -> DataFrame:
-    return segmentation.reconcile({name: warehouse.read(name) for name in (LINES, *CUSTOMER_TABLES)})
+def _reconcile(warehouse: Warehouse) -> DataFrame:
+    tables = {name: warehouse.read(name) for name in (LINES, *CUSTOMER_TABLES)}
+    return segmentation.reconcile(tables)
 
 
-def _reports(warehouse: Warehouse, options: Options) -> None:
-    _show_outcomes(reports.run_reports(warehouse, options.names), "status = 'failed'")
+def _stream(warehouse: Warehouse, table: str, inbox: str, every: str | None) -> None:
+    STREAM_JOBS[table](warehouse).start(inbox, every).awaitTermination()
 
 
-def _sql(warehouse: Warehouse, options: Options) -> None:
-    script = first_existing(warehouse.spark, [options.script]).read_text()
-    _show_outcomes(sql_script.run_script(warehouse, script), "status = 'failed'")
+def _reports(warehouse: Warehouse, names: list[str]) -> None:
+    _show_outcomes(reports.run_reports(warehouse, names), "status = 'failed'")
 
 
-def _charts(warehouse: Warehouse, _: Options) -> None:
-    _show_outcomes(charts.store_charts(warehouse), "row_count IS NULL")
+def _sql(warehouse: Warehouse, script: str) -> None:
+    text = first_existing(warehouse.spark, [script]).read_text()
+    _show_outcomes(sql_script.run_script(warehouse, text), "status = 'failed'")
 
 
-def _star(warehouse: Warehouse, options: Options) -> None:
-    bi.build_star(warehouse, read_table(warehouse.spark, options.regions, schemas.COUNTRY_REGIONS))
+def _charts(warehouse: Warehouse) -> None:
+    _show_outcomes(charts.store_charts(warehouse), "row_count IS NULL")
 
 
-def _search(warehouse: Warehouse, options: Options) -> DataFrame:
-    settings = options.text, options.segment, options.sort, options.ascending
-    return search.customer_page(warehouse.read(SEGMENTS), *settings)
+def _star(warehouse: Warehouse, regions: str) -> None:
+    bi.build_star(warehouse, read_table(warehouse.spark, regions, schemas.COUNTRY_REGIONS))
 
 
-def _stream(warehouse: Warehouse, options: Options) -> None:
-    STREAM_JOBS[options.table](warehouse).start(options.inbox, options.every).awaitTermination()
+def _search(warehouse: Warehouse, text: str, segment: str, sort: str, ascending: bool) -> DataFrame:
+    return search.customer_page(warehouse.read(SEGMENTS), text, segment, sort, ascending)
 
 
 def _list_queries(_: Options) -> None:

@@ -1,11 +1,11 @@
 """Small Python values, such as model parameters, as constants in a plan.
 
-They travel as one JSON text that Catalyst folds into a literal. Unlike `createDataFrame` this
-starts no Python workers, and unlike inlined numbers it leaves the generated code the same when
-the values change, so an iterative job compiles once.
+They travel as one JSON text that Catalyst folds into a literal. Unlike `createDataFrame`, this
+starts no Python workers. Columns are declared as in `name STRING, size INT`.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -19,16 +19,26 @@ def literal(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
 
 
-def literal_rows(rows: Iterable[Mapping[str, Any]], columns: str) -> Column:
-    """A generator of the given rows; `columns` declares them as in `name STRING, size INT`."""
-    return F.inline(literal(list(rows), f"ARRAY<STRUCT<{columns}>>"))
-
-
 def literal_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str
 ) -> DataFrame:
-    """A frame holding the given rows."""
-    return spark.range(1, numPartitions=1).select(literal_rows(rows, columns))
+    """A frame holding the given rows. A column that a row leaves out is null."""
+    table = literal(list(rows), f"ARRAY<STRUCT<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def join_literals(
+    frame: DataFrame, key: str, rows: Iterable[Mapping[str, Any]], columns: str
+) -> DataFrame:
+    """An inner join that adds `columns` from a few given rows, without a job to broadcast them."""
+    by_key = defaultdict(list)
+    for row in rows:
+        by_key[row[key]].append(row)
+    entries = literal(
+        [{"key": value, "rows": own} for value, own in by_key.items()],
+        f"ARRAY<STRUCT<key {dict(frame.dtypes)[key]}, rows ARRAY<STRUCT<{columns}>>>>",
+    )
+    return frame.select("*", F.inline(F.map_from_entries(entries)[F.col(key)]))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -41,10 +41,11 @@ class ChurnResult:
         """One row: churn rate, holdout accuracy and ROC area, and the strongest features."""
         auc = self.roc_curve().where("point_no = 0").select("auc")
         strongest = self.model.strongest_first()[:FEATURES_REPORTED] if self.model else ()
+        is_right = F.when(F.col("is_test"), F.expr("int(churned_predicted = churned_actual)"))
         return self.predictions.agg(
             F.count("*").alias("total_customers"),
             percentage(F.sum("churned_actual"), F.count("*")).alias("churn_percentage"),
-            F.expr("avg(int(churned_predicted = churned_actual)) FILTER (WHERE is_test) AS accuracy"),
+            F.avg(is_right).alias("accuracy"),
         ).withColumns({"auc": auc.scalar(), "strongest_features": F.lit(", ".join(strongest))})
 
 

@@ -12,7 +12,7 @@ from itertools import product
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.models.points import AXES
@@ -71,8 +71,8 @@ def with_nearest(points: DataFrame, **named_sets: CentreSets) -> DataFrame:
     # Centres that come out of a generator are data, not code, so every iteration reuses one class.
     coordinates = ("_".join(map(str, parts)) for parts in product(named_sets, slots, AXES))
     centres = f"inline(array({', '.join(map(constants, counts))})) AS (k, {', '.join(coordinates)})"
-    numbers = (f"int(array_position({name}, array_min({name}))) - 1 AS {name}" for name in named_sets)
-    lengths = (f"sqrt(array_min({name})) AS {name}_distance" for name in named_sets)
+    numbers = (f"int(array_position({s}, array_min({s}))) - 1 AS {s}" for s in named_sets)
+    lengths = (f"sqrt(array_min({s})) AS {s}_distance" for s in named_sets)
     return (
         points.selectExpr("*", centres)
         .selectExpr(*points.columns, "k", *map(distances, named_sets))
@@ -136,17 +136,21 @@ def _step(
         )
         .collect()
     )
-    steps = {}
-    for k, centres in current.items():
-        own = [row for row in rows if row.k == k]
-        sizes, means, radii = np.zeros(k, dtype=np.int64), centres.copy(), np.zeros(k)
-        for row in own:
-            sizes[row.cluster], means[row.cluster], radii[row.cluster] = row.size, row.mean, row.radius
-        # The cost around the means is that around the centres, less the way between the two.
-        inertia = sum(row.cost for row in own) - sizes @ ((means - centres) ** 2).sum(axis=1)
-        partition = Partition(centres, sizes, means, radii, max(float(inertia), 0.0))
-        steps[k] = partition, sum(row.changed for row in own)
-    return steps
+    by_count = {k: [row for row in rows if row.k == k] for k in current}
+    return {
+        k: (_partition(current[k], clusters), sum(row.changed for row in clusters))
+        for k, clusters in by_count.items()
+    }
+
+
+def _partition(centres: np.ndarray, clusters: list[Row]) -> Partition:
+    sizes, radii = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
+    means = centres.copy()
+    for row in clusters:
+        sizes[row.cluster], means[row.cluster], radii[row.cluster] = row.size, row.mean, row.radius
+    # The cost around the means is that around the centres, less the way between the two.
+    inertia = sum(row.cost for row in clusters) - sizes @ ((means - centres) ** 2).sum(axis=1)
+    return Partition(centres, sizes, means, radii, max(float(inertia), 0.0))
 
 
 def _refill(points: DataFrame, partition: Partition) -> np.ndarray:

@@ -73,8 +73,8 @@ class ValueResult:
     def with_tiers(self) -> DataFrame:
         """The predictions with `clv_tier`: the top quarter is High and the bottom one Low."""
         tier = _tier(self.predictions) if self.model else F.expr("string(NULL)")
-        return self.predictions.select(
-            "customer_id", "is_test", "actual_clv", "predicted_clv", tier.alias("clv_tier"), "segment"
+        return self.predictions.withColumn("clv_tier", tier).select(
+            "customer_id", "is_test", "actual_clv", "predicted_clv", "clv_tier", "segment"
         )
 
     def holdout(self) -> DataFrame:

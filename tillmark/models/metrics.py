@@ -3,13 +3,11 @@
 from fractions import Fraction
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal_frame
-from tillmark.operators.ranking import number_rows
-
-CLASSES = (0, 1)
+from tillmark.functions.money import ratio
+from tillmark.operators.ranking import in_order, number_rows, summary_total
 
 
 def classification_report(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -17,50 +15,42 @@ def classification_report(rows: DataFrame, actual: str, predicted: str) -> DataF
 
     A quotient with nothing to divide by counts as 0.
     """
-    counts = rows.groupBy(actual, predicted).count().collect()
-    matrix = {(a, p): 0 for a in CLASSES for p in CLASSES} | {(a, p): n for a, p, n in counts}
-    size = sum(matrix.values())
-
-    def class_row(label: int) -> dict:
-        hits = matrix[label, label]
-        support = sum(matrix[label, p] for p in CLASSES)
-        claimed = sum(matrix[a, label] for a in CLASSES)
-        return {
-            "class_label": str(label),
-            "support": support,
-            **{f"predicted_{p}": matrix[label, p] for p in CLASSES},
-            "precision_score": _share(hits, claimed),
-            "recall_score": _share(hits, support),
-            "f1_score": _share(2 * hits, support + claimed),
-        }
-
-    classes = [class_row(label) for label in CLASSES]
-    sums = ("support", "predicted_0", "predicted_1")
-    scores = ("precision_score", "recall_score", "f1_score")
-
-    def average_row(name: str, weights: list[int]) -> dict:
-        return {
-            "class_label": name,
-            **{column: sum(row[column] for row in classes) for column in sums},
-            **{
-                column: _share(sum(w * row[column] for w, row in zip(weights, classes)), sum(weights))
-                for column in scores
-            },
-        }
-
-    report = [
-        *classes,
-        average_row("macro avg", [1 for _ in classes]),
-        average_row("weighted avg", [row["support"] for row in classes]),
-    ]
-    accuracy = _share(sum(matrix[label, label] for label in CLASSES), size)
-    columns = ["class_label STRING", *(f"{c} BIGINT" for c in sums), *(f"{c} DOUBLE" for c in scores)]
-    table = literal_frame(rows.sparkSession, report, ", ".join(columns))
-    return table.withColumn("accuracy", F.lit(accuracy))
+    matrix = rows.selectExpr(
+        *(
+            f"count_if({actual} = {a} AND {predicted} = {p}) AS is_{a}_called_{p}"
+            for a in (0, 1)
+            for p in (0, 1)
+        )
+    )
+    classes = matrix.selectExpr(
+        "stack(2, '0', is_0_called_0, is_0_called_1, is_0_called_0, is_1_called_0, "
+        "'1', is_1_called_0, is_1_called_1, is_1_called_1, is_0_called_1) "
+        "AS (own_label, predicted_0, predicted_1, hits, false_alarms)"
+    ).withColumn("support", F.expr("predicted_0 + predicted_1"))
+    accuracy = _share(summary_total("hits"), summary_total("support"))
+    # Each class counts in its own row and in both averages, with the weight that each gives it.
+    weighted = classes.withColumn("accuracy", accuracy).selectExpr(
+        "*",
+        "stack(3, own_label, 1L, 'macro avg', 1L, 'weighted avg', support) "
+        "AS (class_label, weight)",
+    )
+    hits, support, weight = F.col("hits"), F.col("support"), F.col("weight")
+    claimed = hits + F.col("false_alarms")
+    scores = {
+        "precision_score": _share(hits, claimed),
+        "recall_score": _share(hits, support),
+        "f1_score": _share(2 * hits, support + claimed),
+    }
+    report = weighted.groupBy("class_label").agg(
+        *(F.sum(count).alias(count) for count in ("support", "predicted_0", "predicted_1")),
+        *(_share(F.sum(weight * s), F.sum(weight)).alias(name) for name, s in scores.items()),
+        F.max("accuracy").alias("accuracy"),
+    )
+    return in_order(report, "class_label")
 
 
-def _share(part: float, whole: float) -> float:
-    return part / whole if whole else 0.0
+def _share(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(ratio(part, whole))
 
 
 def roc_curve(rows: DataFrame, actual: str, probability: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Customers as points in standardized recency, frequency and spend, and summaries of such points."""
+"""Customers as points in standardized recency, frequency and spend, and summaries of them."""
 
 from collections.abc import Hashable, Mapping
 from typing import NamedTuple
@@ -7,14 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal_frame
+from tillmark.functions.literals import join_literals
 from tillmark.models.scaling import Scaler, sql_double
 from tillmark.operators.scoring import METRICS
 
 AXES = tuple(f"z_{metric}" for metric in METRICS)
 
-# No grid summary has more cells per group than this, however many customers there are.
-CELLS_PER_GROUP = 20_000
+# No grid summary has more cells than this, however many customers there are.
+CELL_LIMIT = 100_000
 
 
 def with_points(customers: DataFrame) -> DataFrame:
@@ -53,27 +53,24 @@ class Cells(NamedTuple):
     scatter: np.ndarray
 
 
-def summarize(points: DataFrame, grids: Mapping[Hashable, Grid]) -> dict[Hashable, Cells]:
+def summarize(
+    points: DataFrame, grids: Mapping[Hashable, Grid], limit: int = CELL_LIMIT
+) -> dict[Hashable, Cells]:
     """Reduce the points of each `group` to the cells of its grid; every point counts.
 
-    Grids that turn out to have too many occupied cells are made coarser.
+    Grids that turn out to have more than `limit` occupied cells are made coarser.
     """
-    table = literal_frame(
-        points.sparkSession,
-        (
-            {"group": group, "centre": centre.tolist(), "radius": radius or 1.0, "steps": resolution}
-            for group, (centre, radius, resolution) in grids.items()
-        ),
-        f"group {dict(points.dtypes)['group']}, centre ARRAY<DOUBLE>, radius DOUBLE, steps DOUBLE",
+    table = (
+        {"group": group, "centre": centre.tolist(), "radius": radius or 1.0, "steps": steps}
+        for group, (centre, radius, steps) in grids.items()
     )
     cell = (
         F.expr(f"rint(steps * asinh(({axis} - centre[{i}]) / radius)) AS cell_{i}")
         for i, axis in enumerate(AXES)
     )
     scatter = " + ".join(f"if(min({axis}) < max({axis}), var_pop({axis}), 0)" for axis in AXES)
-    limit = CELLS_PER_GROUP * len(grids)
     found = (
-        points.join(F.broadcast(table), "group")
+        join_literals(points, "group", table, "centre ARRAY<DOUBLE>, radius DOUBLE, steps DOUBLE")
         .groupBy("group", *cell)
         .agg(
             F.count("*").alias("weight"),
@@ -85,7 +82,7 @@ def summarize(points: DataFrame, grids: Mapping[Hashable, Grid]) -> dict[Hashabl
     )
     if found.num_rows > limit:
         coarser = {g: grid._replace(resolution=grid.resolution / 2) for g, grid in grids.items()}
-        return summarize(points, coarser)
+        return summarize(points, coarser, limit)
 
     cells = found.to_pandas().sort_values([f"cell_{i}" for i in range(len(AXES))])
     return {

@@ -18,6 +18,7 @@ _RESOLUTIONS = tuple(12 * 4**step for step in range(24))
 # costs less than the passes over all points that it saves, so the demand is stricter.
 _MANY_CELLS = 500
 _HIDDEN_SHARE, _HIDDEN_SHARE_OF_FEW_CELLS = 0.25, 0.01
+_CELL_LIMIT = 20_000
 _RESTARTS = 5
 _CANDIDATES = 4
 _ITERATIONS = 100
@@ -28,10 +29,11 @@ def starting_centres(points: DataFrame, counts: Sequence[int], seed: int) -> dic
 
     The grid is refined until the scatter hidden in its cells is small beside the best inertia.
     """
-    grouped = points.withColumn("group", F.expr(f"int(isnan({AXES[0]}))"))
+    grouped = points.withColumn("group", F.lit(0))
     centres = {}
     for resolution in _RESOLUTIONS:
-        cells = summarize(grouped, {0: Grid(np.zeros(len(AXES)), 1.0, resolution)}).get(0)
+        grid = Grid(np.zeros(len(AXES)), 1.0, resolution)
+        cells = summarize(grouped, {0: grid}, _CELL_LIMIT).get(0)
         if cells is None:
             break
         fits = {k: _best_fit(cells, k, seed) for k in counts if k < len(cells.weights)}

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal_frame
+from tillmark.functions.literals import join_literals
 from tillmark.models.points import AXES, Cells, Grid, squared_distances, summarize
 
 _RESOLUTION = 3
@@ -31,20 +31,14 @@ def grid_for(centre: np.ndarray, radius: float, size: int) -> Grid:
 
 def measure_grids(points: DataFrame) -> dict[Hashable, Grid]:
     """The grid for each of the few values of `group`, from two passes over the points."""
-    centre = F.array(*map(F.avg, AXES)).alias("centre")
-    means = points.groupBy("group").agg(centre)
-    centres = {row.group: row.centre for row in means.collect()}
-    table = literal_frame(
-        points.sparkSession,
-        ({"group": group, "centre": centre} for group, centre in centres.items()),
-        means.schema.toNullable().toDDL(),
-    )
+    means = points.groupBy("group").agg(F.array(*map(F.avg, AXES)).alias("centre")).collect()
     squares = " + ".join(f"pow({axis} - centre[{i}], 2)" for i, axis in enumerate(AXES))
     spreads = (
-        points.join(F.broadcast(table), "group")
+        join_literals(points, "group", (row.asDict() for row in means), "centre ARRAY<DOUBLE>")
         .groupBy("group")
         .agg(F.expr(f"avg(sqrt({squares}))"), F.count("*"))
     )
+    centres = dict(means)
     return {
         group: grid_for(np.array(centres[group]), radius, size)
         for group, radius, size in spreads.collect()

@@ -9,7 +9,7 @@ from math import ceil, floor, pi, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal_frame
+from tillmark.functions.literals import join_literals, literal_frame
 from tillmark.functions.money import to_cents, total
 from tillmark.functions.segments import EVERYONE, segment_and_everyone
 from tillmark.operators.order_statistics import QUARTILES, OrderStatistics, as_series
@@ -56,15 +56,12 @@ def histograms(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         size, low, high = statistics.series[series]
         bins = automatic_bin_count(size, Fraction(high) - Fraction(low), q3 - q1)
         layouts.append({"series": series, "low": low, "high": high, "bin_count": bins})
-    layout = literal_frame(
-        frame.sparkSession, layouts, f"series STRING, low {kind}, high {kind}, bin_count BIGINT"
-    )
 
     bin_no = F.expr(f"if(value = high, bin_count, least({bins_below} + 1, bin_count)) AS bin_no")
     edge = f"(low + double(high - low) * ({{}}) / bin_count) / {unit}"
     return (
-        rows.join(F.broadcast(layout), "series")
-        .groupBy(*layout.columns, bin_no)
+        join_literals(rows, "series", layouts, f"low {kind}, high {kind}, bin_count BIGINT")
+        .groupBy("series", "low", "high", "bin_count", bin_no)
         .count()
         .selectExpr(
             "series AS metric",
@@ -77,7 +74,9 @@ def histograms(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def density_curves(frame: DataFrame, columns: Sequence[str], points: int = GRID_POINTS) -> DataFrame:
+def density_curves(
+    frame: DataFrame, columns: Sequence[str], points: int = GRID_POINTS
+) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth, on a grid over each column's range.
 
     Values are first merged into narrow bins; each bin then adds to the grid points near it.
@@ -91,15 +90,13 @@ def density_curves(frame: DataFrame, columns: Sequence[str], points: int = GRID_
         "bandwidth": "stddev_samp(value) * pow(count(*), -0.2)",
     }
     measured = rows.groupBy("series").agg(*(F.expr(f"{sql} AS {n}") for n, sql in grid.items()))
-    grids = literal_frame(
-        frame.sparkSession,
-        (row.asDict() for row in measured.where("step > 0").collect()),
-        ", ".join(["series STRING", *(f"{name} DOUBLE" for name in grid)]),
-    )
+    grids = [row.asDict() for row in measured.where("step > 0").collect()]
+    grid_columns = ", ".join(f"{name} DOUBLE" for name in grid)
 
+    narrow_bin = F.expr(f"floor((value - low) / bandwidth * {_BINS_PER_BANDWIDTH})")
     bins = (
-        rows.join(F.broadcast(grids), "series")
-        .groupBy(*grids.columns, F.expr(f"floor((value - low) / bandwidth * {_BINS_PER_BANDWIDTH})"))
+        join_literals(rows, "series", grids, grid_columns)
+        .groupBy("series", *grid, narrow_bin)
         .agg(F.count("*").alias("weight"), F.avg("value").alias("value"))
     )
     first = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - low) / step), 0)"
@@ -111,7 +108,8 @@ def density_curves(frame: DataFrame, columns: Sequence[str], points: int = GRID_
         .agg(F.expr(f"sum(weight / size * {kernel} / bandwidth) AS density"))
     )
     return (
-        grids.selectExpr("*", f"explode(sequence(0L, {points - 1})) AS point")
+        literal_frame(frame.sparkSession, grids, f"series STRING, {grid_columns}")
+        .selectExpr("*", f"explode(sequence(0L, {points - 1})) AS point")
         .join(F.broadcast(densities), ["series", "point"], "left")
         .selectExpr(
             "series AS metric",
@@ -125,9 +123,9 @@ def density_curves(frame: DataFrame, columns: Sequence[str], points: int = GRID_
 
 def spend_boxes(segments: DataFrame) -> DataFrame:
     """Box-plot statistics of spend per segment, ranked by median, with the chart's axis limit."""
-    cents = to_cents("monetary").alias("value")
-    spend = OrderStatistics(segments.select(segment_and_everyone().alias("series"), cents))
-    quantiles = spend.quantiles((*QUARTILES, AXIS_LEVEL))
+    cents = to_cents("monetary")
+    spend = segments.select(segment_and_everyone().alias("series"), cents.alias("value"))
+    quantiles = OrderStatistics(spend).quantiles((*QUARTILES, AXIS_LEVEL))
     boxes = [
         {
             "segment": segment,
@@ -142,16 +140,12 @@ def spend_boxes(segments: DataFrame) -> DataFrame:
         if segment != EVERYONE
     ]
     amounts = ("q1", "q2", "q3", "axis_limit")
-    columns = ", ".join(f"{name} DECIMAL(20, 4)" for name in amounts)
-    table = literal_frame(
-        segments.sparkSession, boxes, f"segment STRING, {columns}, low_fence LONG, high_fence LONG"
-    )
+    columns = [*(f"{name} DECIMAL(20, 4)" for name in amounts), "low_fence LONG, high_fence LONG"]
 
-    inside = F.when(F.expr("value BETWEEN low_fence AND high_fence"), F.col("monetary"))
+    inside = F.when(cents.between(F.col("low_fence"), F.col("high_fence")), F.col("monetary"))
     spreads = (
-        segments.select("segment", "monetary", cents)
-        .join(F.broadcast(table), "segment")
-        .groupBy("segment")
+        join_literals(segments, "segment", boxes, ", ".join(columns))
+        .groupBy("segment", *amounts)
         .agg(
             F.count("*").alias("customer_count"),
             F.min(inside).alias("lowest"),
@@ -159,7 +153,7 @@ def spend_boxes(segments: DataFrame) -> DataFrame:
             F.count_if(inside.isNull()).alias("outlier_count"),
         )
     )
-    return spreads.join(F.broadcast(table), "segment").select(
+    return spreads.select(
         "segment",
         summary_rank("q2", "segment"),
         "customer_count",

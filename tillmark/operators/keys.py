@@ -26,5 +26,6 @@ def fail_on_duplicates(duplicates: int, key: str, table: str) -> None:
 def _all_numbers_differ(frame: DataFrame, key: str) -> bool:
     """An exact test that shuffles one bit mask per 64 neighbouring ids instead of every id."""
     bits = f"bit_or(shiftleft(1L, int(nvl({key}, 0) & 63)))"
-    blocks = frame.groupBy(F.shiftright(key, 6)).agg(F.expr(f"count(*) - bit_count({bits}) AS surplus"))
+    surplus = F.expr(f"count(*) - bit_count({bits}) AS surplus")
+    blocks = frame.groupBy(F.shiftright(key, 6)).agg(surplus)
     return not blocks.agg(F.max("surplus")).first()[0]

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import literal_frame
+from tillmark.functions.literals import join_literals
 
 # No task sorts more rows than this, and a narrowing pass collects about this many slots at most.
 SORT_LIMIT = 100_000
@@ -76,7 +76,7 @@ class OrderStatistics:
     def __init__(self, rows: DataFrame, sort_limit: int = SORT_LIMIT):
         tiebreak = "tiebreak" if "tiebreak" in rows.columns else "0L AS tiebreak"
         self._rows = rows.selectExpr("series", "value", tiebreak)
-        self._types = dict(self._rows.dtypes)
+        self._kind = dict(self._rows.dtypes)["value"]
         self._sort_limit = sort_limit
         self._first_slots = _count_slots(self._rows.withColumn("start", F.lit(0)), _FIRST_SLOT)
         self.series = {
@@ -124,14 +124,11 @@ class OrderStatistics:
 
     def _rows_within(self, slots: list[Slot]) -> DataFrame:
         """Join rows to the slot they lie in. There is at most one slot per wanted position."""
-        value = self._types["value"]
-        table = literal_frame(
-            self._rows.sparkSession,
-            (slot._asdict() for slot in slots),
-            f"series {self._types['series']}, low {value}, high {value}, low_tie BIGINT, "
-            "high_tie BIGINT, start BIGINT, wanted ARRAY<BIGINT>",
+        columns = (
+            f"low {self._kind}, high {self._kind}, low_tie BIGINT, high_tie BIGINT, "
+            "start BIGINT, wanted ARRAY<BIGINT>"
         )
-        return self._rows.join(F.broadcast(table), "series").where(
+        return join_literals(self._rows, "series", map(Slot._asdict, slots), columns).where(
             "value BETWEEN low AND high AND tiebreak BETWEEN low_tie AND high_tie"
         )
 
@@ -139,7 +136,7 @@ class OrderStatistics:
         """Cut slots into equal parts: by value or, where all values are equal, by tiebreak."""
         needed = 64 * max(slot.size for slot in slots) // self._sort_limit
         parts = max(16, min(needed, SLOTS_PER_PASS // len(slots)))
-        by_value = _part("value", "low", "high", parts, self._types["value"])
+        by_value = _part("value", "low", "high", parts, self._kind)
         by_tiebreak = _part("tiebreak", "low_tie", "high_tie", parts, "bigint")
         return _count_slots(self._rows_within(slots), f"if(low < high, {by_value}, {by_tiebreak})")
 

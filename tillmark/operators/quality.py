@@ -46,7 +46,8 @@ def double_loads(lines: DataFrame) -> DataFrame:
 def table_totals(table: DataFrame, name: str) -> DataFrame:
     """One row of control totals for a table of lines or of customers."""
     is_lines = "total_price" in table.columns
-    amount, day = ("total_price", "invoice_date") if is_lines else ("monetary", "last_purchase_date")
+    amount = "total_price" if is_lines else "monetary"
+    day = "invoice_date" if is_lines else "last_purchase_date"
     return table.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),

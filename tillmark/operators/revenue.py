@@ -9,12 +9,19 @@ from tillmark.functions.money import from_cents, ratio, to_cents
 from tillmark.operators import sales as S
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import in_order, top
+from tillmark.session import setting
+from tillmark.sources.scratch import stage
 
 HOME_COUNTRY = "United Kingdom"
 
 # Sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# Beyond 128 groups of sketches in a task, Spark would sort the task's sales. Full, this many
+# groups take 128 MB.
+_GROUPS_BEFORE_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_SKETCHED_GROUPS_PER_TASK = 4096
+
 
 def by_day(sales: DataFrame) -> DataFrame:
     """Revenue and orders of each day that has a sale."""
@@ -129,7 +136,9 @@ def approximate_reach(sales: DataFrame, precision: int = SKETCH_PRECISION) -> Da
             F.hll_sketch_agg(invoice, precision).alias("orders"),
         )
     )
-    levels = cells.cube("order_month", "country").agg(
+    with setting(sales.sparkSession, _GROUPS_BEFORE_SORTING, str(_SKETCHED_GROUPS_PER_TASK)):
+        sketches = stage(cells)
+    levels = sketches.cube("order_month", "country").agg(
         _grain({0: "month_country", 1: "month", 2: "country", 3: "total"}),
         F.sum("cents").alias("cents"),
         F.hll_union_agg("customers").alias("customers"),

@@ -37,7 +37,8 @@ def staged_orders(lines: DataFrame) -> DataFrame:
 
 def dated(sales: DataFrame) -> DataFrame:
     """The sales that have a date, with the first day of its month as `order_month`."""
-    return sales.where("order_date IS NOT NULL").withColumn("order_month", month_start("order_date"))
+    with_date = sales.where("order_date IS NOT NULL")
+    return with_date.withColumn("order_month", month_start("order_date"))
 
 
 def revenue(name: str = "revenue") -> Column:

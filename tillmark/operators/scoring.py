@@ -1,7 +1,8 @@
 """Quintile scores from 1 to 5 for recency, frequency and monetary value.
 
 A score only depends on which side of four cuts a customer lies. The cuts are found by exact
-selection and put into the plan as constants, so scoring needs neither a sort nor a join.
+selection and handed to every task, so scoring neither sorts nor shuffles the customers. To compare
+exactly, all three metrics are held as whole hundredths.
 """
 
 from collections import defaultdict
@@ -28,13 +29,12 @@ APPROXIMATE_ACCURACY = 10_000
 
 _LEVELS = tuple(Fraction(fifth, 5) for fifth in range(1, 5))
 _AFTER_EVERY_ID = 2**63 - 1
+# Without customers there are no cuts, and any will do.
+_ANY_CUTS = (Key(0, 0),) * len(_LEVELS)
 
 
 class Quintiles(NamedTuple):
-    """How one metric divides the customers. All metrics are held in hundredths, as whole numbers.
-
-    Each of the four cuts is the last (value, customer) of a bin.
-    """
+    """How one metric divides the customers. Each cut is the last (value, customer) of a bin."""
 
     customer_count: int
     edges: list[Fraction]
@@ -59,95 +59,103 @@ def scorable(values: DataFrame) -> DataFrame:
     return values.where("recency IS NOT NULL")
 
 
-def score(values: DataFrame, period: str | None = None) -> DataFrame:
-    """Add the scores to the customers that have a recency.
+def score(values: DataFrame) -> DataFrame:
+    """Add the three scores, their digits and their sum to customer values."""
+    cuts = _cuts_of(_find_quintiles(values)[0])
+    return _with_scores(_with_constant_cuts(values, cuts), values.columns)
+
 
-    `period` names a column that numbers snapshots from 0; each is scored on its own.
-    """
-    quintiles = _find_quintiles(values, period)
-    cuts = {series: found.cuts for series, found in quintiles.items()}
-    return _apply_cuts(values, cuts, period)
+def score_by_period(values: DataFrame, period: str) -> DataFrame:
+    """Score each snapshot on its own. The int column `period` numbers months or the like from 0."""
+    rows = (
+        {period: number, **_cut_columns(_cuts_of(quintiles))}
+        for number, quintiles in _find_quintiles(values, period).items()
+    )
+    columns = ", ".join([f"{period} INT", *(f"{name} BIGINT" for name in _cut_columns({}))])
+    cuts = literal_frame(values.sparkSession, rows, columns)
+    return _with_scores(values.join(F.broadcast(cuts), period), values.columns)
 
 
 def score_approximately(values: DataFrame, accuracy: int = APPROXIMATE_ACCURACY) -> DataFrame:
-    """Add scores from sketched edges, in one pass. Equal values always share a score."""
+    """Add scores from sketched edges, found in one pass. Equal values always share a score."""
     levels = [float(level) for level in _LEVELS]
     sketches = (F.percentile_approx(to_cents(metric), levels, accuracy) for metric in METRICS)
-    edges = scorable(values).agg(*sketches).first()
     cuts = {
-        series: [Key(edge, _AFTER_EVERY_ID) for edge in found]
-        for series, found in enumerate(edges)
-        if found
+        metric: [Key(edge, _AFTER_EVERY_ID) for edge in edges]
+        for metric, edges in zip(METRICS, scorable(values).agg(*sketches).first())
+        if edges
     }
-    return _apply_cuts(values, cuts)
+    return _with_scores(_with_constant_cuts(values, cuts), values.columns)
 
 
 def quintile_edges(values: DataFrame) -> DataFrame:
     """The six edges of each metric, and whether ties made ranks replace them."""
-    names = [f"edge_{index}" for index in range(6)]
     rows = [
         {
-            "metric": METRICS[series],
+            "metric": metric,
             "customer_count": found.customer_count,
-            **{name: Decimal(int(edge * 10)).scaleb(-3) for name, edge in zip(names, found.edges)},
+            **{f"edge_{i}": Decimal(int(edge * 10)) / 1000 for i, edge in enumerate(found.edges)},
             "uses_rank": found.uses_rank,
         }
-        for series, found in sorted(_find_quintiles(values).items())
+        for metric, found in _find_quintiles(values)[0].items()
     ]
-    edges = ", ".join(f"{name} DECIMAL(19, 3)" for name in names)
+    edges = ", ".join(f"edge_{i} DECIMAL(19, 3)" for i in range(len(_LEVELS) + 2))
     columns = f"metric STRING, customer_count BIGINT, {edges}, uses_rank BOOLEAN"
     return literal_frame(values.sparkSession, rows, columns)
 
 
-def _find_quintiles(values: DataFrame, period: str | None = None) -> dict[int, Quintiles]:
-    """Quintiles by series. Series are numbered by period, and within a period by metric."""
+def _find_quintiles(values: DataFrame, period: str = "0") -> dict[int, dict[str, Quintiles]]:
+    """The quintiles of every period and metric, all from the same few passes."""
     metrics = F.posexplode(F.array(*map(to_cents, METRICS))).alias("metric_no", "value")
-    series = f"{period or 0} * {len(METRICS)} + metric_no AS series"
+    series = f"{period} * {len(METRICS)} + metric_no AS series"
     statistics = OrderStatistics(
         scorable(values).select("*", metrics).selectExpr(series, "value", "customer_id AS tiebreak")
     )
+    found = defaultdict(dict)
+    for number, keys in statistics.around(_LEVELS).items():
+        period_no, metric_no = divmod(number, len(METRICS))
+        found[period_no][METRICS[metric_no]] = Quintiles.of(statistics.series[number], keys)
+    return found
+
+
+def _cuts_of(quintiles: Mapping[str, Quintiles]) -> dict[str, list[Key]]:
+    return {metric: found.cuts for metric, found in quintiles.items()}
+
+
+def _cut_columns(cuts: Mapping[str, Sequence[Key]]) -> dict[str, int]:
+    """The cuts under column names such as `recency_0_value` and `recency_0_tiebreak`."""
     return {
-        series: Quintiles.of(statistics.series[series], keys)
-        for series, keys in statistics.around(_LEVELS).items()
+        f"{metric}_{index}_{part}": number
+        for metric in METRICS
+        for index, cut in enumerate(cuts.get(metric, _ANY_CUTS))
+        for part, number in cut._asdict().items()
     }
 
 
-def _apply_cuts(
-    values: DataFrame, cuts: Mapping[int, Sequence[Key]], period: str | None = None
-) -> DataFrame:
-    """Give each row its period's cuts as columns, and count those that lie below it."""
-    cut_names = {metric: [f"{metric}_cut_{i}" for i in range(len(_LEVELS))] for metric in METRICS}
-    columns = [f"{cut}_{part}" for names in cut_names.values() for cut in names for part in Key._fields]
-    periods = defaultdict(lambda: dict.fromkeys(columns, 0))
-    for series, keys in cuts.items():
-        period_no, metric_no = divmod(series, len(METRICS))
-        for cut, key in zip(cut_names[METRICS[metric_no]], keys):
-            periods[period_no] |= {f"{cut}_value": key.value, f"{cut}_tiebreak": key.tiebreak}
-
-    rows = scorable(values).withColumns({f"{metric}_value": to_cents(metric) for metric in METRICS})
-    if period:
-        table = literal_frame(
-            values.sparkSession,
-            (own | {period: period_no} for period_no, own in periods.items()),
-            ", ".join([f"{period} INT", *(f"{column} BIGINT" for column in columns)]),
-        )
-        rows = rows.join(F.broadcast(table), period)
-    else:
-        rows = rows.selectExpr("*", *(f"{value}L AS {name}" for name, value in periods[0].items()))
-
-    def cuts_below(metric: str) -> str:
-        return " + ".join(
-            f"if({metric}_value > {cut}_value "
-            f"OR {metric}_value = {cut}_value AND customer_id > {cut}_tiebreak, 1, 0)"
-            for cut in cut_names[metric]
-        )
-
-    scores = rows.selectExpr(
-        *values.columns,
-        f"5 - ({cuts_below('recency')}) AS r_score",
-        f"1 + {cuts_below('frequency')} AS f_score",
-        f"1 + {cuts_below('monetary')} AS m_score",
+def _with_constant_cuts(values: DataFrame, cuts: Mapping[str, Sequence[Key]]) -> DataFrame:
+    constants = (f"{number}L AS {name}" for name, number in _cut_columns(cuts).items())
+    return values.selectExpr("*", *constants)
+
+
+def _with_scores(with_cuts: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The kept columns and the scores of rows that carry their cuts. Low recency scores high."""
+    hundredths = {f"{metric}_value": to_cents(metric) for metric in METRICS}
+    scores = (
+        f"5 - ({_cuts_below('recency')}) AS r_score",
+        f"1 + {_cuts_below('frequency')} AS f_score",
+        f"1 + {_cuts_below('monetary')} AS m_score",
     )
-    return scores.withColumns(
-        {"rfm_score": score_digits(), "rfm_total": F.expr(" + ".join(SCORE_COLUMNS))}
+    return (
+        scorable(with_cuts)
+        .withColumns(hundredths)
+        .selectExpr(*kept, *scores)
+        .withColumns({"rfm_score": score_digits(), "rfm_total": F.expr(" + ".join(SCORE_COLUMNS))})
+    )
+
+
+def _cuts_below(metric: str) -> str:
+    return " + ".join(
+        f"if({metric}_value > {metric}_{i}_value "
+        f"OR {metric}_value = {metric}_{i}_value AND customer_id > {metric}_{i}_tiebreak, 1, 0)"
+        for i in range(len(_LEVELS))
     )

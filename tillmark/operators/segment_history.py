@@ -10,7 +10,7 @@ from tillmark.functions.literals import literal
 from tillmark.functions.money import from_cents, total
 from tillmark.operators import sales as S
 from tillmark.operators.rfm import values_as_of, with_segment
-from tillmark.operators.scoring import score
+from tillmark.operators.scoring import score_by_period
 from tillmark.sources.scratch import stage
 
 
@@ -27,7 +27,7 @@ def monthly_segments(sales: DataFrame) -> DataFrame:
 
     values = values_as_of(_snapshots(states, last_days), last_day)
     return (
-        with_segment(score(values, period="period"))
+        with_segment(score_by_period(values, "period"))
         .groupBy("period", "segment")
         .agg(F.count("*").alias("customer_count"), total("monetary").alias("total_revenue"))
         .withColumn("period", year_month(last_day))

@@ -84,12 +84,12 @@ def kpi_measures(segments: DataFrame) -> DataFrame:
 
 def score_distribution(scores: DataFrame) -> DataFrame:
     """For each score from 1 to 5, how many customers have it for recency, frequency and spend."""
-    counts = {
-        value: [f"count_if({column} = {value})" for column in SCORE_COLUMNS] for value in SCORE_RANGE
-    }
-    rows = ", ".join(f"{value}, {', '.join(row)}" for value, row in counts.items())
+    rows = ", ".join(
+        ", ".join([str(value), *(f"count_if({column} = {value})" for column in SCORE_COLUMNS)])
+        for value in SCORE_RANGE
+    )
     return scores.selectExpr(
-        f"stack({len(counts)}, {rows}) AS (score, r_customers, f_customers, m_customers)"
+        f"stack({len(SCORE_RANGE)}, {rows}) AS (score, r_customers, f_customers, m_customers)"
     )
 
 

@@ -37,4 +37,5 @@ def store_charts(warehouse: Warehouse) -> DataFrame:
         {"chart_no": chart_no, "dataset_name": name, "row_count": counts[name]}
         for chart_no, name in enumerate(CHARTS, start=1)
     )
-    return literal_frame(warehouse.spark, rows, "chart_no INT, dataset_name STRING, row_count BIGINT")
+    columns = "chart_no INT, dataset_name STRING, row_count BIGINT"
+    return literal_frame(warehouse.spark, rows, columns)

@@ -1,6 +1,5 @@
-"""The whole chain from delivered files to segments, charts and exports, restartable at any point."""
+"""The whole chain from delivered files to segments, charts and exports. It resumes if stopped."""
 
-import logging
 import os
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -14,8 +13,6 @@ from tillmark.plans.resume import run_unless_finished
 from tillmark.sources.locations import first_existing
 from tillmark.sources.warehouse import LINES, SCORES, SEGMENTS, VALUES, Warehouse
 
-log = logging.getLogger(__name__)
-
 CHART_MANIFEST = "manifests/charts"
 EXPORT_MANIFEST = "manifests/bi_export"
 
@@ -65,7 +62,11 @@ def run_all(warehouse: Warehouse, inputs: Sequence[str | os.PathLike]) -> DataFr
 
 
 def run_stage(
-    warehouse: Warehouse, name: str, inputs: Sequence[str | os.PathLike] = (), *, again: bool = False
+    warehouse: Warehouse,
+    name: str,
+    inputs: Sequence[str | os.PathLike] = (),
+    *,
+    again: bool = False,
 ) -> bool:
     """Run one stage, even a finished one if `again` is set, and return whether it ran.
 
@@ -86,4 +87,6 @@ def run_stage(
         )
     stage = _LATER_STAGES[name]
     versions = [warehouse.version(dataset) for dataset in stage.inputs]
-    return run_unless_finished(warehouse, name, lambda: stage.job(warehouse), versions, stage.outputs)
+    return run_unless_finished(
+        warehouse, name, lambda: stage.job(warehouse), versions, stage.outputs
+    )

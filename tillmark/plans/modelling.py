@@ -1,5 +1,9 @@
-"""Training the three models on the stored segments, and publishing what they predict."""
+"""Training the three models on the stored segments, and publishing what they predict.
 
+With `diagnostics`, a job also stores the data behind its model's charts.
+"""
+
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,49 +20,67 @@ CHURN = "churn_predictions"
 LIFETIME_VALUE = "clv_predictions"
 CLUSTERS = "kmeans_clusters"
 PROFILES = "customer_profiles"
+DIAGNOSTICS = "diagnostics"
+
+Datasets = Mapping[str, Callable[[], DataFrame]]
 
 
-def predict_churn(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
+def predict_churn(warehouse: Warehouse, seed: int = SEED, diagnostics: bool = False) -> DataFrame:
     """Store every customer's churn probability and log how the model did on its holdout."""
     result = churn.train(warehouse.read(SEGMENTS), seed)
-    stored, *_ = together(
-        warehouse.spark,
-        lambda: _publish(warehouse, CHURN, result.predictions),
-        lambda: report("Churn model on its holdout", result.classification_report()),
-        lambda: report("Churn model in short", result.summary()),
-    )
-    return stored
+    summaries = {
+        "Churn model on its holdout": result.classification_report,
+        "Churn model in short": result.summary,
+    }
+    charts = {
+        "churn_roc_curve": result.roc_curve,
+        "churn_classification_report": result.classification_report,
+        "churn_feature_importance": result.importance,
+    }
+    return _publish(warehouse, CHURN, result.predictions, summaries, charts if diagnostics else {})
 
 
-def predict_lifetime_value(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
+def predict_lifetime_value(
+    warehouse: Warehouse, seed: int = SEED, diagnostics: bool = False
+) -> DataFrame:
     """Store every customer's predicted value and tier, and log accuracy and segment means."""
     result = lifetime_value.train(warehouse.read(SEGMENTS), warehouse.read(LINES), seed)
     tiers = result.with_tiers()
-    stored, *_ = together(
-        warehouse.spark,
-        lambda: _publish(warehouse, LIFETIME_VALUE, tiers),
-        lambda: report("Lifetime value model on its holdout", result.accuracy()),
-        lambda: report("Value tiers per segment", lifetime_value.tier_crosstab(tiers)),
-        lambda: report("Predicted value per segment", lifetime_value.segment_ranking(tiers)),
-    )
-    return stored
+    summaries = {
+        "Lifetime value model on its holdout": result.accuracy,
+        "Value tiers per segment": partial(lifetime_value.tier_crosstab, tiers),
+        "Predicted value per segment": partial(lifetime_value.segment_ranking, tiers),
+    }
+    charts = {
+        "clv_actual_vs_predicted": result.holdout,
+        "clv_feature_importance": result.importance,
+        "clv_residual_histogram": result.residual_histogram,
+        "clv_residual_density": result.residual_density,
+    }
+    return _publish(warehouse, LIFETIME_VALUE, tiers, summaries, charts if diagnostics else {})
 
 
-def cluster_customers(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
+def cluster_customers(
+    warehouse: Warehouse, seed: int = SEED, diagnostics: bool = False
+) -> DataFrame:
     """Store every customer's cluster, and log the trials, the profiles and the agreement."""
     result = clusters.train(warehouse.read(SEGMENTS), seed=seed)
+    summaries = {
+        "Numbers of clusters tried": result.selection,
+        "Cluster profiles": result.profiles,
+        "Agreement of clusters and segments": result.segment_agreement,
+    }
+    charts = {
+        "kmeans_k_selection": result.selection,
+        "kmeans_cluster_map": result.map,
+        "kmeans_cluster_centres": result.centres,
+        "kmeans_segment_crosstab": result.segment_crosstab,
+    }
     assignments = result.assignments()
-    stored, *_ = together(
-        warehouse.spark,
-        lambda: _publish(warehouse, CLUSTERS, assignments),
-        lambda: report("Numbers of clusters tried", result.selection()),
-        lambda: report("Cluster profiles", result.profiles()),
-        lambda: report("Agreement of clusters and segments", result.segment_agreement()),
-    )
-    return stored
+    return _publish(warehouse, CLUSTERS, assignments, summaries, charts if diagnostics else {})
 
 
-def build_profiles(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
+def build_profiles(warehouse: Warehouse, seed: int = SEED, diagnostics: bool = False) -> DataFrame:
     """Run the models that have not finished on these segments, and store one profile each."""
     models = {
         CHURN: (predict_churn, [SEGMENTS]),
@@ -68,8 +90,9 @@ def build_profiles(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
 
     def predictions(name: str) -> DataFrame:
         job, inputs = models[name]
-        versions = [f"seed {seed}", *map(warehouse.version, inputs)]
-        run_unless_finished(warehouse, name, partial(job, warehouse, seed), versions, [name])
+        versions = [f"{seed=} {diagnostics=}", *map(warehouse.version, inputs)]
+        step = partial(job, warehouse, seed, diagnostics)
+        run_unless_finished(warehouse, name, step, versions, [name])
         return warehouse.read(name)
 
     segments = warehouse.read(SEGMENTS)
@@ -80,8 +103,22 @@ def build_profiles(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
     return stored
 
 
-def _publish(warehouse: Warehouse, name: str, predictions: DataFrame) -> DataFrame:
-    warehouse.replace(name, predictions)
-    stored = warehouse.read(name)
-    warehouse.replace_csv(f"csv/{name}", stored)
-    return stored
+def _publish(
+    warehouse: Warehouse, name: str, predictions: DataFrame, summaries: Datasets, charts: Datasets
+) -> DataFrame:
+    """Store predictions as a table and as CSV, log the summaries and store the charts' data."""
+
+    def log_summary(title: str) -> None:
+        report(title, summaries[title]())
+
+    def store_chart(chart: str) -> None:
+        warehouse.replace(f"{DIAGNOSTICS}/{chart}", charts[chart]())
+
+    together(
+        warehouse.spark,
+        partial(warehouse.replace, name, predictions),
+        partial(warehouse.replace_csv, f"csv/{name}", predictions),
+        *(partial(log_summary, title) for title in summaries),
+        *(partial(store_chart, chart) for chart in charts),
+    )
+    return warehouse.read(name)

@@ -29,7 +29,7 @@ REPORTS: dict[str, Dataset] = {
 
 
 def run_reports(warehouse: Warehouse, names: Collection[str] = ()) -> DataFrame:
-    """Store all reports, or the named ones, and return how each went. One failure stops no other."""
+    """Store all reports or the named ones, and return how each went. A failure stops no other."""
     if unknown := sorted(set(names) - set(REPORTS)):
         raise ConfigurationError(f"no report {', '.join(unknown)}; there are {', '.join(REPORTS)}")
     chosen = {name: report for name, report in REPORTS.items() if not names or name in names}

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.models import churn
 from tillmark.operators.scoring import scorable
 from tillmark.plans import modelling
-from tillmark.queries.customers import rounded_sql
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import RFM_SCORES_SQL
+from tillmark.queries.sql_helpers import rounded_sql
 
 
 def churn_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:

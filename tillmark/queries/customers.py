@@ -5,11 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators import customers
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import RFM_VALUES_SQL
-
-
-def rounded_sql(dividend: str, divisor: str, kind: str) -> str:
-    """A quotient rounded half up to two decimals, in whole-number arithmetic."""
-    return f"((({dividend} * 1000)::HUGEINT // nullif({divisor}, 0) + 5) // 10 * 0.01)::{kind}"
+from tillmark.queries.sql_helpers import rounded_sql
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

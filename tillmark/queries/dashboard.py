@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import search
 from tillmark.plans import dashboard
-from tillmark.queries.customers import rounded_sql
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, SCORE_DISTRIBUTION_SQL
+from tillmark.queries.sql_helpers import rounded_sql
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark import schemas
 from tillmark.plans import deliveries, segmentation
 from tillmark.queries.ingest import CLEAN_TRANSACTIONS_SQL
-from tillmark.queries.inputs import DataFolder, over_lines
+from tillmark.queries.inputs import DataFolder
 from tillmark.queries.revenue import DAILY_REVENUE_SQL
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
+from tillmark.queries.sql_helpers import over_lines
 
 
 def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from tillmark.errors import EmptyInputError
 from tillmark.functions.literals import empty_frame
 from tillmark.operators import cleaning, quality
 from tillmark.plans import full_run, ingest
-from tillmark.queries.inputs import DataFolder, over_lines
+from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
+from tillmark.queries.sql_helpers import over_lines
 from tillmark.sources import export_files
 
 _RECORD = ",".join(["""("(?:[^"]|"")*"|[^",][^,]*|)"""] * 8)
@@ -31,7 +32,8 @@ WITH decoded AS (
            f[8] AS country
     FROM split
 )
-SELECT *, is_record AND (f[4] IS NULL) = (quantity IS NULL) AND (f[6] IS NULL) = (unit_price IS NULL)
+SELECT *, is_record AND (f[4] IS NULL) = (quantity IS NULL)
+          AND (f[6] IS NULL) = (unit_price IS NULL)
           AND (f[7] IS NULL) = (customer_id IS NULL) AS well_formed
 FROM typed"""
 

@@ -21,7 +21,7 @@ class DataFolder:
         return f"{self.data_dir}/{table}.parquet"
 
     def deliveries(self) -> list[str]:
-        """Where delivered CSV files may be: as a table of their lines, or as the files themselves."""
+        """Where delivered CSV files may be: as a table of their lines, or as a folder."""
         return [self.path("export_file_lines"), f"{self.data_dir}/export_files"]
 
     def raw(self) -> DataFrame:
@@ -61,8 +61,3 @@ class DataFolder:
             steps.append(lambda: warehouse.replace(VALUES, values))
         together(self.spark, *steps)
         return warehouse
-
-
-def over_lines(sql: str, lines_sql: str) -> str:
-    """An SQL statement on the loaded lines, applied to the result of another instead."""
-    return sql.replace("loaded_transactions", f"({lines_sql})")

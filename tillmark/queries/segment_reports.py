@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import rfm, sales, segment_reports, segment_sales
-from tillmark.queries.customers import rounded_sql
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.revenue import TOP_PRODUCTS_SQL
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL
+from tillmark.queries.sql_helpers import rounded_sql
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

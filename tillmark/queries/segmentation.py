@@ -185,8 +185,8 @@ WITH entries(step, key, customer_id, amount) AS (
            count(DISTINCT key) FILTER (holders > 1) AS duplicate_keys,
            coalesce(sum(amount), 0)::DECIMAL(18, 2) AS total_amount
     FROM steps
-    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY step, key) AS holders FROM entries) USING (step)
-    GROUP BY ALL
+    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY step, key) AS holders FROM entries)
+    USING (step) GROUP BY ALL
 )
 SELECT * EXCLUDE (step), lag(customer_count) OVER earlier - customer_count AS customers_dropped,
        (lag(total_amount) OVER earlier - total_amount)::DECIMAL(18, 2) AS amount_dropped

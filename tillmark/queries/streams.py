@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.queries.ingest import CLEAN_TRANSACTIONS_SQL
-from tillmark.queries.inputs import DataFolder, over_lines
+from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
+from tillmark.queries.sql_helpers import over_lines
 from tillmark.streaming import jobs
 
 

@@ -42,7 +42,7 @@ class StreamJob(ABC):
         interval: str | None = None,
         bytes_per_batch: int = arrivals.BYTES_PER_BATCH,
     ) -> StreamingQuery:
-        """Look for files every `interval`, such as `1 minute`; without one, take those there now."""
+        """Look for files every `interval`, such as `1 minute`, or only take those there now."""
         session = side_session(self.warehouse.spark, STATE_SETTINGS)
         raw = arrivals.read_raw_stream(session, inbox, bytes_per_batch)
         checkpoint = self.warehouse.location(f"{self.folder}/checkpoint")

@@ -53,11 +53,13 @@ class RunningTable:
     def read(self) -> DataFrame:
         """The totals after the latest finished batch."""
         finished = [int(text) for turn in (0, 1) if (text := self._batch_note(turn).read_text())]
-        return self._after(max(finished)) if finished else empty_frame(self._warehouse.spark, self._schema)
+        if not finished:
+            return empty_frame(self._warehouse.spark, self._schema)
+        return self._after(max(finished))
 
     def _after(self, batch_id: int) -> DataFrame:
         if self._batch_note(batch_id).read_text() != str(batch_id):
-            raise MissingInputError(f"{self._name} lacks batch {batch_id} of its stream's checkpoint")
+            raise MissingInputError(f"{self._name} lacks the totals after batch {batch_id}")
         return self._warehouse.read(self._copy(batch_id))
 
     def _copy(self, batch_id: int) -> str:
