@@ -49,7 +49,8 @@ def publish_segments(warehouse: Warehouse, segments: DataFrame) -> DataFrame:
     """Replace the segments table and its CSV copy, and log the size of each segment."""
 
     def sizes(stored: DataFrame) -> DataFrame:
-        return segment_reports.distribution(stored)["segment", "customer_count", "percentage"]
+        ranked = segment_reports.distribution(stored)
+        return ranked.select("rank_no", "segment", "customer_count", "percentage")
 
     return _publish(warehouse, SEGMENTS, segments, "Customers per segment", sizes)
 

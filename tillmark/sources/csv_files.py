@@ -1,5 +1,7 @@
 """CSV that reads back exactly as it was written: UTF-8, a header, quotes doubled, ISO dates."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,9 +13,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a quoted empty text as null unless another text is declared to mean null. U+FFFF is
-# a Unicode noncharacter, so no real field equals it.
-_NEVER_A_FIELD = "￿"
+# Spark reads a quoted empty text as null unless another text is declared to mean null.
+_NEVER_A_FIELD = uuid.uuid4().hex
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
