@@ -31,13 +31,13 @@ def test_no_input_is_a_clear_error(spark, tmp_path):
         export_files.read_file_lines(spark, [tmp_path / "first", tmp_path / "second"])
 
 
-def judged(spark, lines: list[bytes]):
+def parsed(spark, lines: list[bytes]):
     rows = samples.file_lines({"a.csv": [b"header", *lines]})
-    return export_files.judge_lines(samples.frame(spark, rows, schemas.FILE_LINES))
+    return export_files.parse_lines(samples.frame(spark, rows, schemas.FILE_LINES))
 
 
 def test_fields_are_unquoted_and_typed(spark):
-    records = export_files.records(judged(spark, samples.AWKWARD_FILE_LINES[2:6]))
+    records = export_files.records(parsed(spark, samples.AWKWARD_FILE_LINES[2:6]))
     assert sorted(row[1:] for row in records.collect()) == [
         ("2", "B", "all, quoted", 3, "7/2/2025 9:00", 2.0, 101, "Peñalura"),
         ("3", "B", '7" pot', 7, "7/3/2025 9:00", 0.001, -4, "\\"),
@@ -48,7 +48,7 @@ def test_fields_are_unquoted_and_typed(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = b'1,A,"' + b'x"",' * 50_000 + b'",1,,1,1,'
-    assert export_files.records(judged(spark, [line])).first().description == 'x",' * 50_000
+    assert export_files.records(parsed(spark, [line])).first().description == 'x",' * 50_000
 
 
 @pytest.mark.parametrize(
@@ -93,6 +93,12 @@ def test_a_dataset_cannot_lie_outside_its_own_subfolder(spark, warehouse, name):
         warehouse.replace(name, spark.range(1))
 
 
+def test_a_folder_with_other_files_is_not_taken_as_a_warehouse(spark, tmp_path):
+    (tmp_path / LINES).mkdir()
+    with pytest.raises(ConfigurationError, match="neither a warehouse nor an empty folder"):
+        Warehouse(spark, tmp_path)
+
+
 def test_a_dataset_that_failed_halfway_counts_as_missing(spark, warehouse):
     with pytest.raises(Exception, match="stopped"):
         warehouse.replace("numbers", spark.range(9).where("id < 8 OR raise_error('stopped')"))

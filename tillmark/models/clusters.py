@@ -182,17 +182,18 @@ def train(
     customers = with_points(segments)
     with kmeans.held_in_memory(customers) as points:
         partitions = kmeans.fit(points, starting_centres(points, counts, seed))
-        trials = _judge(points, partitions) if partitions else []
+        trials = _evaluate(points, partitions) if partitions else []
     best = best_trial(trials)
     centres = partitions[best.k].centres if best else np.zeros((1, len(AXES)))
-    members = kmeans.with_nearest(customers, cluster_id={len(centres): centres})
+    members = kmeans.with_nearest(customers, centres).withColumnRenamed("cluster", "cluster_id")
     return ClusterResult(trials, members)
 
 
-def _judge(points: DataFrame, partitions: dict[int, kmeans.Partition]) -> list[Trial]:
+def _evaluate(points: DataFrame, partitions: dict[int, kmeans.Partition]) -> list[Trial]:
     """The silhouettes of all partitions, from one pass."""
     stride = max(partitions)
-    placed = kmeans.with_nearest(points, cluster={k: p.centres for k, p in partitions.items()})
+    centres = {k: partition.centres for k, partition in partitions.items()}
+    placed = kmeans.with_nearest_per_k(points, cluster=centres)
     grids = {
         k * stride + cluster: silhouette.grid_for(p.means[cluster], p.radii[cluster], size)
         for k, p in partitions.items()
@@ -230,10 +231,10 @@ def settle_segments(segments: DataFrame) -> DataFrame:
         means = np.array([mean for _, *mean in starts] or np.zeros((1, len(AXES))))
         centres, iterations = kmeans.settle(points, means)
     names = literal([start.segment for start in starts], "ARRAY<STRING>")
-    return kmeans.with_nearest(customers, centre={len(centres): centres}).select(
+    return kmeans.with_nearest(customers, centres).select(
         "customer_id",
         "segment",
-        F.get(names, "centre").alias("cluster_name"),
-        "centre_distance",
+        F.get(names, "cluster").alias("cluster_name"),
+        F.col("cluster_distance").alias("centre_distance"),
         F.lit(iterations).alias("rounds_run"),
     )

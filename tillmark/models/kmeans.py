@@ -50,36 +50,48 @@ def held_in_memory(points: DataFrame, *labels: str) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
-def with_nearest(points: DataFrame, **named_sets: CentreSets) -> DataFrame:
+def with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add `cluster`, the number of the nearest centre, and `cluster_distance`, the way to it."""
+    return with_nearest_per_k(points, cluster={len(centres): centres})
+
+
+def with_nearest_per_k(points: DataFrame, **named_sets: CentreSets) -> DataFrame:
     """Repeat each point for every `k`, with the number of its nearest centre in each named set.
 
     A set called `cluster` adds `cluster` and `cluster_distance`. Ties go to the lower number.
     """
-    counts = sorted(next(iter(named_sets.values())))
-    slots = range(max(counts))
-
-    def constants(k: int) -> str:
-        padded = np.full((len(named_sets), len(slots), len(AXES)), _OUT_OF_REACH)
-        padded[:, :k] = [sets[k] for sets in named_sets.values()]
-        return f"struct({k}, {', '.join(map(sql_double, padded.flat))})"
-
-    def distances(name: str) -> str:
-        gaps = ([f"({axis} - {name}_{slot}_{axis})" for axis in AXES] for slot in slots)
-        squares = (" + ".join(f"{gap} * {gap}" for gap in own) for own in gaps)
-        return f"array({', '.join(squares)}) AS {name}"
-
-    # Centres that come out of a generator are data, not code, so every iteration reuses one class.
-    coordinates = ("_".join(map(str, parts)) for parts in product(named_sets, slots, AXES))
-    centres = f"inline(array({', '.join(map(constants, counts))})) AS (k, {', '.join(coordinates)})"
+    size = max(max(sets) for sets in named_sets.values())
+    squares = (f"{_squared_distances(name, size)} AS {name}" for name in named_sets)
     numbers = (f"int(array_position({s}, array_min({s}))) - 1 AS {s}" for s in named_sets)
     lengths = (f"sqrt(array_min({s})) AS {s}_distance" for s in named_sets)
     return (
-        points.selectExpr("*", centres)
-        .selectExpr(*points.columns, "k", *map(distances, named_sets))
+        points.selectExpr("*", _centre_columns(named_sets, size))
+        .selectExpr(*points.columns, "k", *squares)
         .selectExpr(*points.columns, "k", *numbers, *lengths)
     )
 
 
+def _centre_columns(named_sets: Mapping[str, CentreSets], size: int) -> str:
+    """A generator of one row per `k`, with coordinates in columns like `cluster_0_z_recency`.
+
+    Out of a generator the centres are data rather than code, so iterations share compiled code.
+    """
+    rows = []
+    for k in next(iter(named_sets.values())):
+        padded = np.full((len(named_sets), size, len(AXES)), _OUT_OF_REACH)
+        padded[:, :k] = [sets[k] for sets in named_sets.values()]
+        rows.append(f"struct({k}, {', '.join(map(sql_double, padded.flat))})")
+    columns = (f"{name}_{i}_{axis}" for name, i, axis in product(named_sets, range(size), AXES))
+    return f"inline(array({', '.join(rows)})) AS (k, {', '.join(columns)})"
+
+
+def _squared_distances(name: str, size: int) -> str:
+    """An array of a point's squared distances to the centres of one set."""
+    gaps = ([f"({axis} - {name}_{i}_{axis})" for axis in AXES] for i in range(size))
+    sums = (" + ".join(f"{gap} * {gap}" for gap in to_centre) for to_centre in gaps)
+    return f"array({', '.join(sums)})"
+
+
 def settle(
     points: DataFrame,
     centres: np.ndarray,
@@ -92,7 +104,7 @@ def settle(
     """
     for iteration in range(1, max_iterations + 1):
         moved = centres.copy()
-        clusters = with_nearest(points, cluster={len(centres): centres}).groupBy("cluster")
+        clusters = with_nearest(points, centres).groupBy("cluster")
         for cluster, *mean in clusters.avg(*AXES).collect():
             moved[cluster] = mean
         movement, centres = ((moved - centres) ** 2).sum(), moved
@@ -102,7 +114,11 @@ def settle(
 
 
 def fit(points: DataFrame, starts: CentreSets) -> dict[int, Partition]:
-    """Refine each start until no cluster is empty and nearly all points are nearest their mean."""
+    """Refine each start until no cluster is empty and nearly all points are nearest their mean.
+
+    A partition is accepted by the pass after its own, which counts the points that its means would
+    take from each other.
+    """
     fitted: dict[int, Partition] = {}
     pending = dict(starts)
     for _ in range(MAX_ITERATIONS):
@@ -125,7 +141,7 @@ def _step(
 ) -> dict[int, tuple[Partition, int]]:
     """Each k's partition under the current centres, and how many points changed cluster."""
     rows = (
-        with_nearest(points, cluster=current, former=former)
+        with_nearest_per_k(points, cluster=current, former=former)
         .groupBy("k", "cluster")
         .agg(
             F.expr("count(*) AS size"),
@@ -156,7 +172,7 @@ def _partition(centres: np.ndarray, clusters: list[Row]) -> Partition:
 def _refill(points: DataFrame, partition: Partition) -> np.ndarray:
     """Move a centre that lost all its points onto the point that lies farthest from any centre."""
     centres = partition.means.copy()
-    placed = with_nearest(points, cluster={len(centres): centres})
+    placed = with_nearest(points, centres)
     farthest = placed.orderBy(F.desc("cluster_distance"), *AXES).select(*AXES).first()
     centres[partition.sizes.argmin()] = tuple(farthest)
     return centres

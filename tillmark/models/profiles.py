@@ -10,7 +10,7 @@ from tillmark.operators.scoring import METRICS
 def customer_profiles(
     segments: DataFrame, churn: DataFrame, value: DataFrame, clusters: DataFrame
 ) -> DataFrame:
-    """One row per customer with the segment and the verdict of each model."""
+    """One row per customer with the segment and the result of each model."""
     return (
         segments.select("customer_id", *METRICS, "rfm_score", "segment")
         .join(churn.select("customer_id", "churned_actual", "churn_probability"), "customer_id")

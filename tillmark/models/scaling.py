@@ -27,7 +27,7 @@ class Scaler:
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
         """Measure the features in one pass. A constant one gets the scale 1 and so becomes 0."""
         values = [f"double({feature})" for feature in features]
-        # Constancy is judged by the extremes: a deviation computed in parts is seldom exactly 0.
+        # Constancy is told by the extremes: a deviation computed in parts is seldom exactly 0.
         moments = (
             f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(nvl(min({x}), 0), 1))"
             for x in values

@@ -51,7 +51,9 @@ def group_cells(points: DataFrame, grids: Mapping[Hashable, Grid]) -> dict[Hasha
     finer = {
         group: grid._replace(resolution=4 * grid.resolution)
         for group, grid in grids.items()
-        if len(cells[group].weights) < _FEW_CELLS and cells[group].scatter.any()
+        if grid.resolution < _SMALL_GROUP_RESOLUTION
+        and len(cells[group].weights) < _FEW_CELLS
+        and cells[group].scatter.any()
     }
     return cells | group_cells(points, finer) if finer else cells
 

@@ -40,7 +40,7 @@ def typed_lines(valid: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame) -> DataFrame:
-    """One typed line for each distinct valid raw row. Copies are judged before dates are read."""
+    """One typed line for each distinct valid raw row. Copies are found before dates are read."""
     return typed_lines(valid_rows(raw).distinct())
 
 

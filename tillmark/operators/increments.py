@@ -9,7 +9,7 @@ from tillmark import schemas
 from tillmark.functions.dates import is_one_of
 from tillmark.operators import revenue, rfm
 from tillmark.operators import sales as S
-from tillmark.operators.joins import fits_broadcast
+from tillmark.operators.joins import narrow_to
 from tillmark.operators.ranking import number_rows
 
 _TOTALS = ("frequency", "monetary", "last_purchase_date")
@@ -51,11 +51,7 @@ def updated_values(values: DataFrame, lines: DataFrame, new_lines: DataFrame) ->
     Customers with a new line are computed afresh from all their lines rather than added to, so a
     known invoice or a repeated run cannot count twice. Everyone else only grows older.
     """
-    buyers = new_lines.select("customer_id").distinct()
-    # With too many buyers to filter at the scan, computing everyone is cheaper than a join.
-    theirs = lines
-    if fits_broadcast(buyers):
-        theirs = lines.join(F.broadcast(buyers), "customer_id", "left_semi")
+    theirs = narrow_to(lines, new_lines.select("customer_id").distinct())
     fresh = rfm.customer_totals(S.of_lines(theirs))
     change = """CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated'
                 ELSE 'kept' END AS change_type"""

@@ -15,11 +15,14 @@ _SALTS = 2**20
 _BYTES_PER_FIELD = 16
 
 
-def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure whether the rows would take up at most `limit` bytes in a hash table."""
-    texts = [f"coalesce(octet_length({c}), 0)" for c, kind in frame.dtypes if kind == "string"]
-    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])
-    return frame.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= limit
+def narrow_to(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the given keys, or all rows if the keys are too many to broadcast.
+
+    It spares a later shuffle the rows that cannot matter, without costing a shuffle itself.
+    """
+    if not _fits_broadcast(keys):
+        return frame
+    return frame.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def lookup_join(
@@ -38,7 +41,7 @@ def lookup_join(
     shuffled, and the facts of a frequent or null key are split by their `spread_by` column into
     parts of about `rows_per_salt`, each of which meets its own copy of the key's dimension rows.
     """
-    if fits_broadcast(dimension, broadcast_bytes):
+    if _fits_broadcast(dimension, broadcast_bytes):
         return facts.join(F.broadcast(dimension), key, how)
 
     sizes = facts.groupBy(key).count().where(f"{key} IS NOT NULL AND count > {rows_per_salt}")
@@ -56,3 +59,10 @@ def lookup_join(
     spread = with_salt(facts, f"pmod(hash({spread_by}), {{salts}})")
     copied = with_salt(dimension.dropna(subset=key), "explode(sequence(0, {salts} - 1))")
     return spread.join(copied, [key, "salt"], how).drop("salt")
+
+
+def _fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether the rows would take up at most `limit` bytes in a hash table."""
+    texts = [f"coalesce(octet_length({c}), 0)" for c, kind in frame.dtypes if kind == "string"]
+    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])
+    return frame.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= limit

@@ -1,4 +1,4 @@
-"""Exact quantiles and ranks of very many values, without sorting or shuffling them.
+"""Exact quantiles and ranks of very many values, without sorting or shuffling them all.
 
 Spark's exact `percentile` holds all distinct values of a group in one task. Here each pass only
 counts rows per slot of values, combined on the map side, and the next pass looks closer at the

@@ -24,8 +24,8 @@ METRICS = ("recency", "frequency", "monetary")
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
 SCORE_RANGE = range(1, 6)
 
-# The rank error of approximate edges is at most the number of customers divided by this.
-APPROXIMATE_ACCURACY = 10_000
+# How far an approximate edge may lie from its true rank, as a share of the customers.
+RANK_ERROR = 0.0002
 
 _LEVELS = tuple(Fraction(fifth, 5) for fifth in range(1, 5))
 _AFTER_EVERY_ID = 2**63 - 1
@@ -76,13 +76,14 @@ def score_by_period(values: DataFrame, period: str) -> DataFrame:
     return _with_scores(values.join(F.broadcast(cuts), period), values.columns)
 
 
-def score_approximately(values: DataFrame, accuracy: int = APPROXIMATE_ACCURACY) -> DataFrame:
+def score_approximately(values: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
     """Add scores from sketched edges, found in one pass. Equal values always share a score."""
-    levels = [float(level) for level in _LEVELS]
-    sketches = (F.percentile_approx(to_cents(metric), levels, accuracy) for metric in METRICS)
+    hundredths = scorable(values).select(*(to_cents(metric).alias(metric) for metric in METRICS))
+    # Unlike the SQL function, this merges the tasks' sketches in a tree rather than in one task.
+    found = hundredths.approxQuantile(METRICS, [float(level) for level in _LEVELS], rank_error)
     cuts = {
-        metric: [Key(edge, _AFTER_EVERY_ID) for edge in edges]
-        for metric, edges in zip(METRICS, scorable(values).agg(*sketches).first())
+        metric: [Key(int(edge), _AFTER_EVERY_ID) for edge in edges]
+        for metric, edges in zip(METRICS, found)
         if edges
     }
     return _with_scores(_with_constant_cuts(values, cuts), values.columns)

@@ -17,6 +17,7 @@ from tillmark.operators.scoring import score
 from tillmark.plans.coverage import Coverage
 from tillmark.plans.segmentation import publish_scores, publish_segments, store_values
 from tillmark.session import together
+from tillmark.sources import catalog
 from tillmark.sources.scratch import stage
 from tillmark.sources.warehouse import LINES, SEGMENTS, VALUES, Warehouse
 
@@ -30,7 +31,9 @@ def take_in(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Do everything that a delivery calls for, and return how customers moved between segments."""
     merge(warehouse, raw)
     restate_daily_revenue(warehouse)
-    return refresh_segments(warehouse)
+    migration = refresh_segments(warehouse)
+    catalog.refresh_database(warehouse)
+    return migration
 
 
 def merge(warehouse: Warehouse, raw: DataFrame) -> int:

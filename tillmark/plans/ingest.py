@@ -25,10 +25,10 @@ REJECTED = "quarantine/rejected_transactions"
 
 def read_delivery(warehouse: Warehouse, candidates: Iterable[str | os.PathLike]) -> DataFrame:
     """The records of the first input that exists. Its malformed lines go into quarantine."""
-    judged = export_files.judge_lines(export_files.read_file_lines(warehouse.spark, candidates))
-    malformed = warehouse.replace(MALFORMED, export_files.malformed_lines(judged))
+    parsed = export_files.parse_lines(export_files.read_file_lines(warehouse.spark, candidates))
+    malformed = warehouse.replace(MALFORMED, export_files.malformed_lines(parsed))
     log.info("%d malformed lines set aside in %s", malformed, warehouse.location(MALFORMED))
-    return export_files.records(judged)
+    return export_files.records(parsed)
 
 
 def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillmark.sources import export_files
 
 _RECORD = ",".join(["""("(?:[^"]|"")*"|[^",][^,]*|)"""] * 8)
 _FIELDS = ", ".join(f"regexp_extract(text, '^{_RECORD}$', {number})" for number in range(1, 9))
-_JUDGED_LINES_SQL = f"""
+_PARSED_LINES_SQL = f"""
 WITH decoded AS (
     SELECT file_name, line_no, coalesce(array_to_string(
         [chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(line_bytes), '..')], ''
@@ -37,7 +37,7 @@ SELECT *, is_record AND (f[4] IS NULL) = (quantity IS NULL)
           AND (f[7] IS NULL) = (customer_id IS NULL) AS well_formed
 FROM typed"""
 
-_JUDGED_ROWS_SQL = """
+_CHECKED_ROWS_SQL = """
 SELECT *, count(*) AS copies, try_cast(unit_price::VARCHAR AS DECIMAL(28, 6)) AS price,
        CASE WHEN customer_id IS NULL THEN 'no_customer'
             WHEN invoice_no LIKE 'C%' THEN 'cancelled'
@@ -61,13 +61,13 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_EXPORT_FILES_SQL = f"""
 SELECT file_name, invoice_no, stock_code, description, quantity, invoice_date, unit_price,
        customer_id, country
-FROM ({_JUDGED_LINES_SQL}) WHERE line_no != 1 AND well_formed"""
+FROM ({_PARSED_LINES_SQL}) WHERE line_no != 1 AND well_formed"""
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of each delivered file, to spot broken or empty deliveries."""
     file_lines = export_files.read_file_lines(spark, DataFolder(spark, data_dir).deliveries())
-    return export_files.audit_files(export_files.judge_lines(file_lines))
+    return export_files.audit_files(export_files.parse_lines(file_lines))
 
 
 EXPORT_FILE_AUDIT_SQL = f"""
@@ -76,7 +76,7 @@ SELECT file_name, bool_or(line_no = 1 AND text = '{export_files.HEADER}') AS hea
        count(*) FILTER (line_no != 1 AND text = '') AS empty_lines,
        count(*) FILTER (line_no != 1 AND text != '' AND NOT well_formed) AS malformed_lines,
        count(*) FILTER (line_no != 1 AND well_formed) AS well_formed_lines
-FROM ({_JUDGED_LINES_SQL}) GROUP BY file_name"""
+FROM ({_PARSED_LINES_SQL}) GROUP BY file_name"""
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ SELECT invoice_no, stock_code, description, quantity,
                 THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END AS invoice_date,
        round(price, 2)::DECIMAL(10, 2) AS unit_price, customer_id, country,
        round(quantity * price, 2)::DECIMAL(12, 2) AS total_price
-FROM ({_JUDGED_ROWS_SQL}) WHERE removed_rows < copies"""
+FROM ({_CHECKED_ROWS_SQL}) WHERE removed_rows < copies"""
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ WITH steps(step_no, step_name) AS (
            (5, 'duplicate')
 ), removed AS (
     SELECT step_no, step_name, coalesce(sum(removed_rows), 0)::BIGINT AS rows_removed
-    FROM steps LEFT JOIN ({_JUDGED_ROWS_SQL}) ON reason = step_name GROUP BY ALL
+    FROM steps LEFT JOIN ({_CHECKED_ROWS_SQL}) ON reason = step_name GROUP BY ALL
 ), remaining AS (
     SELECT *, ((SELECT count(*) FROM raw_transactions)
                - sum(rows_removed) OVER (ORDER BY step_no))::BIGINT AS rows_out
@@ -125,7 +125,7 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTED_TRANSACTIONS_SQL = f"""
-SELECT * EXCLUDE (copies, price) FROM ({_JUDGED_ROWS_SQL}) WHERE removed_rows > 0"""
+SELECT * EXCLUDE (copies, price) FROM ({_CHECKED_ROWS_SQL}) WHERE removed_rows > 0"""
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Spark sessions, and running several Spark jobs of one session side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full run generates a few hundred classes; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond the default of 128 groups of sketches in a task, Spark would sort the task's rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 CONCURRENT_JOBS = 6
@@ -41,17 +42,6 @@ def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None)
     return session
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for a while. Other threads see it too, so it may only affect speed."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that small jobs do not leave the cluster idle.
 

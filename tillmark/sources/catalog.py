@@ -37,8 +37,10 @@ def create_database(warehouse: Warehouse) -> str:
 
 
 def refresh_database(warehouse: Warehouse) -> None:
-    """Make the catalog see the files that jobs have written since it last looked."""
+    """If the catalog has the database, make it see the files written since it last looked."""
     spark, database = warehouse.spark, database_name(warehouse)
+    if not spark.catalog.databaseExists(f"`{database}`"):
+        return
     spark.sql(f"MSCK REPAIR TABLE `{database}`.{LINES} SYNC PARTITIONS")
     for table in CUSTOMER_TABLES:
         spark.catalog.refreshTable(f"`{database}`.{table}")

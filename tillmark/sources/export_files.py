@@ -1,7 +1,7 @@
 """Delivered CSV files: ISO-8859-1 text with a header and one invoice line per physical line.
 
 Spark's CSV reader repairs broken quoting and skips blank lines silently, whereas every delivered
-line has to be accounted for. So files are read as plain lines and judged by a strict pattern.
+line has to be accounted for. So files are read as plain lines and checked against a strict pattern.
 """
 
 import os
@@ -74,10 +74,10 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(file_lines: DataFrame) -> DataFrame:
-    """Add each line's `text`, its `verdict` and, where it is a record, its eight typed fields.
+def parse_lines(file_lines: DataFrame) -> DataFrame:
+    """Add each line's `text`, its `kind` and, where it is a record, its eight typed fields.
 
-    The verdict is `header`, `empty`, `malformed` or `well_formed`.
+    The kind is `header`, `empty`, `malformed` or `well_formed`.
     """
     decoded = file_lines.selectExpr(
         "file_name", "line_no", f"decode(line_bytes, '{ENCODING}') AS text"
@@ -90,7 +90,7 @@ def judge_lines(file_lines: DataFrame) -> DataFrame:
     }
     quantity = "try_cast(quantity AS INT)"
     customer = "try_cast(substring_index(customer_id, '.', 1) AS BIGINT)"
-    verdict = f"""
+    kind = f"""
         CASE WHEN line_no = 1 THEN 'header'
              WHEN text = '' THEN 'empty'
              WHEN fields IS NULL
@@ -98,7 +98,7 @@ def judge_lines(file_lines: DataFrame) -> DataFrame:
                OR customer_id IS NOT NULL AND {customer} IS NULL THEN 'malformed'
              ELSE 'well_formed' END"""
     typed = {
-        "verdict": F.expr(verdict),
+        "kind": F.expr(kind),
         "quantity": F.expr(quantity),
         "unit_price": F.expr("CAST(unit_price AS DOUBLE)"),
         "customer_id": F.expr(customer),
@@ -118,23 +118,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def records(judged: DataFrame) -> DataFrame:
+def records(parsed: DataFrame) -> DataFrame:
     """The well-formed lines as raw rows, with the name of their file."""
-    return judged.where("verdict = 'well_formed'").select("file_name", *schemas.RAW_LINES.names)
+    return parsed.where("kind = 'well_formed'").select("file_name", *schemas.RAW_LINES.names)
 
 
-def malformed_lines(judged: DataFrame) -> DataFrame:
+def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are not records, with their place and original text."""
-    return judged.where("verdict = 'malformed'").select("file_name", "line_no", "text")
+    return parsed.where("kind = 'malformed'").select("file_name", "line_no", "text")
 
 
-def audit_files(judged: DataFrame) -> DataFrame:
-    """Per file, whether its header is right and how many lines got each verdict."""
-    return judged.groupBy("file_name").agg(
-        F.expr(f"bool_or(verdict = 'header' AND text = '{HEADER}') AS header_ok"),
-        F.expr("count_if(verdict != 'header') AS data_lines"),
+def audit_files(parsed: DataFrame) -> DataFrame:
+    """Per file, whether its header is right and how many lines are of each kind."""
+    return parsed.groupBy("file_name").agg(
+        F.expr(f"bool_or(kind = 'header' AND text = '{HEADER}') AS header_ok"),
+        F.expr("count_if(kind != 'header') AS data_lines"),
         *(
-            F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines")
-            for verdict in ("empty", "malformed", "well_formed")
+            F.expr(f"count_if(kind = '{kind}') AS {kind}_lines")
+            for kind in ("empty", "malformed", "well_formed")
         ),
     )

@@ -23,6 +23,7 @@ SCORES = "rfm_scores"
 SEGMENTS = "customer_segments"
 CUSTOMER_TABLES = {VALUES: schemas.VALUES, SCORES: schemas.SCORES, SEGMENTS: schemas.SEGMENTS}
 
+_MARK = "_WAREHOUSE"
 _DATASET_NAME = re.compile(r"[a-z]\w*(/[a-z]\w*)*")
 
 
@@ -39,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.lines = LineTable(self.location(LINES), history and Location(spark, history))
+        self._claim_root()
 
     def in_session(self, spark: SparkSession) -> "Warehouse":
         """The same warehouse, read and written through another session."""
@@ -88,6 +90,14 @@ class Warehouse:
         """A small text file in which a job records how far it has come."""
         return self.location(f"progress/{name}")
 
+    def _claim_root(self) -> None:
+        """Mark a new or empty folder as a warehouse. Any other might hold somebody's files."""
+        mark = self.root / _MARK
+        if not mark.exists():
+            if self.root.count("*"):
+                raise ConfigurationError(f"{self.root} is neither a warehouse nor an empty folder")
+            mark.write_text("")
+
     def _write(
         self, name: str, frame: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]
     ) -> int:

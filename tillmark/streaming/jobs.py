@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillmark import schemas
 from tillmark.functions.dates import year_month
 from tillmark.functions.money import from_cents
+from tillmark.operators.joins import narrow_to
 from tillmark.operators.rfm import values_as_of
 from tillmark.operators.segment_sales import with_buyer_segment
 from tillmark.session import side_session
@@ -180,9 +181,13 @@ class SegmentRevenue(_SalesTotals):
         return super()._select(raw)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        buyers = _add_up(batch, *self.distinct)
-        segments = self.warehouse.read(self._pinned_segments)
-        super()._write(with_buyer_segment(buyers, segments), batch_id)
+        buyers = _add_up(batch, *self.distinct).persist()
+        try:
+            everyone = self.warehouse.read(self._pinned_segments)
+            segments = narrow_to(everyone, buyers.select("customer_id"))
+            super()._write(with_buyer_segment(buyers, segments), batch_id)
+        finally:
+            buyers.unpersist()
 
     @property
     def _pinned_segments(self) -> str:
