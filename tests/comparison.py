@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 TABLES = (
     "loaded_transactions",
@@ -31,6 +31,11 @@ def as_pandas(rows: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
     return table.to_pandas().set_index(list(key)).sort_index()
 
 
+def only_row(table: pa.Table) -> Row:
+    (row,) = table.to_pylist()
+    return Row(**row)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -1,10 +1,13 @@
 import os
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests import samples
-from tillmark.session import build_session
+from tillmark.queries.registry import all_queries
+from tillmark.session import build_session, together
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -42,6 +45,20 @@ def empty_data(tmp_path_factory) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def results_of(spark, medium_data):
+    """Runs all queries of one module side by side, and gives their rows by name."""
+
+    def run(module) -> dict[str, pa.Table]:
+        def rows_of(name: str) -> pa.Table:
+            return getattr(module, name)(spark, medium_data).toArrow()
+
+        names = [name for name in all_queries() if hasattr(module, name)]
+        return dict(zip(names, together(spark, *(partial(rows_of, name) for name in names))))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / tmp_path.name)

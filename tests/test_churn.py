@@ -4,15 +4,20 @@ import numpy as np
 import pytest
 
 from tests import brute_force, samples
-from tests.comparison import as_pandas, assert_same_rows, run_sql
+from tests.comparison import as_pandas, assert_same_rows, only_row, run_sql
 from tillmark.models import churn, metrics
 from tillmark.queries import churn as queries
 from tillmark.queries.segmentation import RFM_SCORES_SQL
 
 
 @pytest.fixture(scope="module")
-def customers(spark, medium_data):
-    predictions = as_pandas(queries.churn_predictions(spark, medium_data), "customer_id")
+def results(results_of):
+    return results_of(queries)
+
+
+@pytest.fixture(scope="module")
+def customers(results, medium_data):
+    predictions = as_pandas(results["churn_predictions"], "customer_id")
     return as_pandas(run_sql(RFM_SCORES_SQL, medium_data), "customer_id").join(predictions)
 
 
@@ -56,8 +61,8 @@ def test_optimum_is_reached_when_one_customer_dwarfs_the_rest(spark):
     assert largest_error(as_pandas(segments.join(predictions, "customer_id"), "customer_id")) < 1e-4
 
 
-def test_classification_report_counts_the_holdout(spark, medium_data, holdout):
-    report = as_pandas(queries.churn_classification_report(spark, medium_data), "class_label")
+def test_classification_report_counts_the_holdout(results, holdout):
+    report = as_pandas(results["churn_classification_report"], "class_label")
     for label in (0, 1):
         actual, claimed = holdout.churned_actual == label, holdout.churned_predicted == label
         precision, recall = actual[claimed].mean(), claimed[actual].mean()
@@ -72,8 +77,8 @@ def test_classification_report_counts_the_holdout(spark, medium_data, holdout):
     assert accuracy > 0.6
 
 
-def test_roc_curve_has_a_point_for_every_probability(spark, medium_data, holdout):
-    curve = as_pandas(queries.churn_roc_curve(spark, medium_data), "point_no")
+def test_roc_curve_has_a_point_for_every_probability(results, holdout):
+    curve = as_pandas(results["churn_roc_curve"], "point_no")
     thresholds = np.unique(holdout.churn_probability)[::-1]
     above = holdout.churn_probability.to_numpy() >= thresholds[:, None]
     assert list(curve.index) == list(range(len(thresholds) + 1))
@@ -90,8 +95,8 @@ def test_roc_rates_of_an_absent_class_are_null(spark):
     assert [(p.true_positives, p.fpr, p.auc) for p in curve] == [(n, None, None) for n in (0, 1, 3)]
 
 
-def test_importance_reproduces_the_probabilities(spark, medium_data, customers):
-    model = as_pandas(queries.churn_feature_importance(spark, medium_data), "rank_no")
+def test_importance_reproduces_the_probabilities(results, customers):
+    model = as_pandas(results["churn_feature_importance"], "rank_no")
     features = brute_force.matrix(customers, model.feature)
     scaled = (features - model.train_mean.to_numpy()) / model.train_scale.to_numpy()
     rebuilt = brute_force.sigmoid(scaled @ model.coefficient + model.intercept[1])
@@ -99,8 +104,8 @@ def test_importance_reproduces_the_probabilities(spark, medium_data, customers):
     assert model.coefficient.abs().is_monotonic_decreasing
 
 
-def test_summary_agrees_with_the_predictions(spark, medium_data, customers, holdout):
-    summary = queries.churn_summary(spark, medium_data).first()
+def test_summary_agrees_with_the_predictions(results, customers, holdout):
+    summary = only_row(results["churn_summary"])
     assert summary.total_customers == len(customers)
     assert float(summary.churn_percentage) == round(100 * customers.churned_actual.mean(), 2)
     assert summary.accuracy == (holdout.churned_actual == holdout.churned_predicted).mean()

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force, samples
-from tests.comparison import as_pandas, assert_same_rows
+from tests.comparison import as_pandas, assert_same_rows, only_row
 from tillmark.models import clusters, kmeans, points
 from tillmark.models.clusters import Trial
 from tillmark.operators.scoring import METRICS
@@ -11,8 +11,13 @@ from tillmark.queries import clusters as queries
 
 
 @pytest.fixture(scope="module")
-def members(spark, medium_data):
-    return as_pandas(queries.kmeans_clusters(spark, medium_data), "customer_id")
+def results(results_of):
+    return results_of(queries)
+
+
+@pytest.fixture(scope="module")
+def members(results):
+    return as_pandas(results["kmeans_clusters"], "customer_id")
 
 
 def points_of(members: pd.DataFrame) -> np.ndarray:
@@ -31,8 +36,8 @@ def assert_is_a_good_clustering(members: pd.DataFrame, trials: pd.DataFrame):
         assert inertia <= 1.3 * brute_force.lowest_inertia(places, count)
 
 
-def test_chosen_clustering_is_settled_and_near_the_best(spark, medium_data, members):
-    trials = as_pandas(queries.kmeans_k_selection(spark, medium_data), "k")
+def test_chosen_clustering_is_settled_and_near_the_best(results, members):
+    trials = as_pandas(results["kmeans_k_selection"], "k")
     assert list(trials.index) == list(range(2, 11)) and trials.is_elbow.sum() == 1
     assert_is_a_good_clustering(members, trials)
 
@@ -81,8 +86,8 @@ def test_a_grid_with_too_many_cells_is_made_coarser(spark):
     assert 10 < len(cells.weights) <= 30 and cells.weights.sum() == 200
 
 
-def test_profiles_and_centres_are_the_clusters_means(spark, medium_data, members):
-    profiles = as_pandas(queries.kmeans_cluster_profiles(spark, medium_data), "cluster_id")
+def test_profiles_and_centres_are_the_clusters_means(results, members):
+    profiles = as_pandas(results["kmeans_cluster_profiles"], "cluster_id")
     labels = members.cluster_id.to_numpy()
     means = brute_force.group_means(brute_force.matrix(members, METRICS), labels)
     centres = brute_force.group_means(points_of(members), labels)
@@ -90,7 +95,7 @@ def test_profiles_and_centres_are_the_clusters_means(spark, medium_data, members
     assert list(members.cluster_label) == list(profiles.cluster_label[labels])
     assert profiles.filter(like="avg_").to_numpy() == pytest.approx(means)
     assert profiles.filter(like="centre_").to_numpy() == pytest.approx(centres)
-    bars = as_pandas(queries.kmeans_cluster_centres(spark, medium_data), "cluster_id", "metric")
+    bars = as_pandas(results["kmeans_cluster_centres"], "cluster_id", "metric")
     assert bars.standardized_mean.unstack()[list(METRICS)].to_numpy() == pytest.approx(centres)
 
 
@@ -117,15 +122,15 @@ def test_elbow_is_farthest_below_the_chord(inertias, k):
     assert clusters.elbow([Trial(i + 2, inertia, 0) for i, inertia in enumerate(inertias)]) == k
 
 
-def test_crosstab_includes_empty_pairings(spark, medium_data, members):
-    found = as_pandas(queries.kmeans_segment_crosstab(spark, medium_data), "segment", "cluster_id")
+def test_crosstab_includes_empty_pairings(results, members):
+    found = as_pandas(results["kmeans_segment_crosstab"], "segment", "cluster_id")
     expected = pd.crosstab(members.segment, members.cluster_id).stack()
     assert found.customer_count.to_dict() == expected.to_dict()
     assert list(found.segment_total) == list(expected.groupby("segment").transform("sum"))
     assert list(found.cluster_total) == list(expected.groupby("cluster_id").transform("sum"))
 
 
-def test_agreement_matches_a_count_of_all_pairs(spark, medium_data, members):
+def test_agreement_matches_a_count_of_all_pairs(results, members):
     first, second = np.triu_indices(len(members), 1)
     segment, cluster = (
         labels[first] == labels[second]
@@ -133,24 +138,24 @@ def test_agreement_matches_a_count_of_all_pairs(spark, medium_data, members):
     )
     by_chance = segment.mean() * cluster.mean()
     index = ((segment & cluster).mean() - by_chance) / (np.mean([segment, cluster]) - by_chance)
-    found = queries.segment_cluster_agreement(spark, medium_data).first()
+    found = only_row(results["segment_cluster_agreement"])
     assert found[3:6] == (segment.sum(), cluster.sum(), (segment & cluster).sum())
     assert found.adjusted_rand == pytest.approx(index)
 
 
-@pytest.mark.parametrize("query", [queries.rfm_principal_components, queries.kmeans_cluster_map])
-def test_principal_components_match_the_singular_vectors(spark, medium_data, members, query):
+@pytest.mark.parametrize("query", ["rfm_principal_components", "kmeans_cluster_map"])
+def test_principal_components_match_the_singular_vectors(results, members, query):
     axes = np.linalg.svd(points_of(members), full_matrices=False).Vh[:2]
     axes *= np.sign(axes[range(2), np.abs(axes).argmax(axis=1)])[:, None]
-    found = as_pandas(query(spark, medium_data), "customer_id")
+    found = as_pandas(results[query], "customer_id")
     assert found[["pc1", "pc2"]].to_numpy() == pytest.approx(points_of(members) @ axes.T, abs=1e-9)
 
 
-def test_seeded_kmeans_follows_the_plain_iteration(spark, medium_data, members):
+def test_seeded_kmeans_follows_the_plain_iteration(results, members):
     places, segments = points_of(members), members.segment.to_numpy()
     centres, iterations = brute_force.lloyd(places, brute_force.group_means(places, segments), 1e-4)
     to_centres = brute_force.distances(places, centres)
-    found = as_pandas(queries.segment_seeded_kmeans(spark, medium_data), "customer_id")
+    found = as_pandas(results["segment_seeded_kmeans"], "customer_id")
     assert set(found.rounds_run) == {iterations}
     assert list(found.cluster_name) == list(np.unique(segments)[to_centres.argmin(axis=1)])
     assert list(found.centre_distance) == pytest.approx(to_centres.min(axis=1), abs=1e-9)
@@ -164,8 +169,8 @@ def assert_silhouettes_are_close(found, members: pd.DataFrame):
     assert found.customer_count.drop("All").to_dict() == members.segment.value_counts().to_dict()
 
 
-def test_segment_silhouettes_match_all_pairs(spark, medium_data, members):
-    assert_silhouettes_are_close(queries.segment_silhouette(spark, medium_data), members)
+def test_segment_silhouettes_match_all_pairs(results, members):
+    assert_silhouettes_are_close(results["segment_silhouette"], members)
 
 
 def test_segment_silhouettes_of_large_lopsided_segments(spark):

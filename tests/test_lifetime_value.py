@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force, samples
-from tests.comparison import as_pandas, run_sql
+from tests.comparison import as_pandas, only_row, run_sql
 from tillmark import schemas
 from tillmark.models import lifetime_value
 from tillmark.operators import rfm, sales
@@ -14,8 +14,13 @@ from tillmark.queries import lifetime_value as queries
 
 
 @pytest.fixture(scope="module")
-def customers(spark, medium_data):
-    predictions = as_pandas(queries.clv_predictions(spark, medium_data), "customer_id")
+def results(results_of):
+    return results_of(queries)
+
+
+@pytest.fixture(scope="module")
+def customers(results, medium_data):
+    predictions = as_pandas(results["clv_predictions"], "customer_id")
     features = as_pandas(run_sql(queries.CLV_FEATURES_SQL, medium_data), "customer_id")
     return features.join(predictions).astype({"actual_clv": float})
 
@@ -48,21 +53,21 @@ def test_tiers_split_at_the_quartiles(customers):
     assert list(customers.clv_tier) == list(tiers)
 
 
-def test_metrics_describe_the_holdout(spark, medium_data, customers, residuals):
-    found = queries.clv_model_metrics(spark, medium_data).first()
+def test_metrics_describe_the_holdout(results, customers, residuals):
+    found = only_row(results["clv_model_metrics"])
     both = customers.loc[customers.is_test, ["actual_clv", "predicted_clv"]].to_numpy()
     squared = (residuals**2).mean()
     expected = (1 - squared / both[:, 0].var(), residuals.abs().mean(), squared**0.5)
     assert found == pytest.approx((len(residuals), *expected, both.min(), both.max()))
 
 
-def test_holdout_points_carry_their_residuals(spark, medium_data, residuals):
-    points = as_pandas(queries.clv_actual_vs_predicted(spark, medium_data), "customer_id")
+def test_holdout_points_carry_their_residuals(results, residuals):
+    points = as_pandas(results["clv_actual_vs_predicted"], "customer_id")
     assert points.residual.to_dict() == pytest.approx(residuals.to_dict())
 
 
-def test_importance_reproduces_the_predictions(spark, medium_data, customers):
-    model = as_pandas(queries.clv_feature_importance(spark, medium_data), "rank_no")
+def test_importance_reproduces_the_predictions(results, customers):
+    model = as_pandas(results["clv_feature_importance"], "rank_no")
     features = brute_force.matrix(customers, model.feature)
     scaled = (features - model.train_mean.to_numpy()) / model.train_scale.to_numpy()
     rebuilt = scaled @ model.coefficient + model.intercept[1]
@@ -71,8 +76,8 @@ def test_importance_reproduces_the_predictions(spark, medium_data, customers):
     assert model.coefficient.abs().is_monotonic_decreasing
 
 
-def test_residual_histogram_matches_numpy(spark, medium_data, residuals):
-    bins = as_pandas(queries.clv_residual_histogram(spark, medium_data), "bin_no")
+def test_residual_histogram_matches_numpy(results, residuals):
+    bins = as_pandas(results["clv_residual_histogram"], "bin_no")
     count = max(len(np.histogram_bin_edges(residuals, rule)) - 1 for rule in ("sturges", "fd"))
     sizes, edges = np.histogram(residuals, count)
     assert set(bins.bin_count) == {count}
@@ -80,22 +85,22 @@ def test_residual_histogram_matches_numpy(spark, medium_data, residuals):
     assert list(bins.bin_upper) == pytest.approx(edges[bins.index])
 
 
-def test_residual_density_matches_the_full_sum(spark, medium_data, residuals):
-    curve = as_pandas(queries.clv_residual_density(spark, medium_data), "point_no")
+def test_residual_density_matches_the_full_sum(results, residuals):
+    curve = as_pandas(results["clv_residual_density"], "point_no")
     grid = curve.grid_value.to_numpy()
     exact = brute_force.density(residuals.to_numpy(), grid, curve.bandwidth[1])
     assert np.abs(curve.density - exact).max() < 0.002 * exact.max()
 
 
-def test_tier_crosstab_matches_pandas(spark, medium_data, customers):
-    found = as_pandas(queries.clv_tier_crosstab(spark, medium_data), "segment")
+def test_tier_crosstab_matches_pandas(results, customers):
+    found = as_pandas(results["clv_tier_crosstab"], "segment")
     expected = pd.crosstab(customers.segment, customers.clv_tier, margins=True).sort_index()
     assert list(found.index) == list(expected.index)
     assert (found.to_numpy() == expected[["High", "Medium", "Low", "All"]].to_numpy()).all()
 
 
-def test_segment_ranking_marks_both_ends(spark, medium_data, customers):
-    found = as_pandas(queries.clv_segment_ranking(spark, medium_data), "rank_no")
+def test_segment_ranking_marks_both_ends(results, customers):
+    found = as_pandas(results["clv_segment_ranking"], "rank_no")
     expected = customers.groupby("segment").predicted_clv.mean().sort_values(ascending=False)
     assert list(found.segment) == list(expected.index)
     assert list(found.avg_predicted_clv) == pytest.approx(list(expected))

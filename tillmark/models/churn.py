@@ -29,12 +29,15 @@ class ChurnResult:
         return self.predictions.where("is_test AND churn_probability IS NOT NULL")
 
     def classification_report(self) -> DataFrame:
+        """The confusion matrix and the scores that follow from it, on the holdout."""
         return metrics.classification_report(self.holdout(), "churned_actual", "churned_predicted")
 
     def roc_curve(self) -> DataFrame:
+        """The exact ROC curve on the holdout."""
         return metrics.roc_curve(self.holdout(), "churned_actual", "churn_probability")
 
     def importance(self) -> DataFrame:
+        """The signed coefficients, ranked by strength."""
         return linear.importance(self.predictions.sparkSession, self.model)
 
     def summary(self) -> DataFrame:

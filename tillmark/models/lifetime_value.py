@@ -84,15 +84,19 @@ class ValueResult:
         )
 
     def accuracy(self) -> DataFrame:
+        """One row of error measures on the holdout."""
         return metrics.regression_metrics(self.holdout(), "actual_clv", "predicted_clv")
 
     def residual_histogram(self) -> DataFrame:
+        """The holdout's residuals in automatically chosen bins."""
         return histograms(self.holdout(), ["residual"]).drop("metric")
 
     def residual_density(self) -> DataFrame:
+        """The density curve of the holdout's residuals."""
         return density_curves(self.holdout(), ["residual"]).drop("metric")
 
     def importance(self) -> DataFrame:
+        """The signed coefficients, ranked by strength."""
         return linear.importance(self.predictions.sparkSession, self.model)
 
 

@@ -25,6 +25,7 @@ class Coverage:
         return int(load_no) if subject == self._subject() else None
 
     def is_current(self) -> bool:
+        """Whether the table reflects every load."""
         return self.last_load() == self._last_load
 
     def replace(self, table: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import os
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A stream from an inbox of raw rows into one table of the warehouse."""
 
-    name: str
+    name: ClassVar[str]
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -96,10 +97,13 @@ class CleanIngest(StreamJob):
 
 
 class _SalesTotals(StreamJob):
-    """Keeps cents, lines, the last day and one exact distinct count for each value of the keys."""
+    """Keeps cents, lines, the last day and one exact distinct count for each value of `keys`.
 
-    keys: dict[str, str]
-    distinct: tuple[str, ...]
+    After every batch the totals are published in their final form as the dataset `current`.
+    """
+
+    keys: ClassVar[dict[str, str]]
+    distinct: ClassVar[tuple[str, ...]]
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -107,15 +111,26 @@ class _SalesTotals(StreamJob):
         schema = StructType.fromDDL(
             f"{keys}, cents BIGINT, line_count BIGINT, first_count BIGINT, last_day DATE"
         )
-        self._table = RunningTable(
+        self._totals = RunningTable(
             warehouse, f"{self.folder}/totals", schema, lambda rows: _add_up(rows, *self.keys)
         )
+        self._published = f"{self.folder}/current"
+
+    def read(self) -> DataFrame:
+        if self.warehouse.has(self._published):
+            return self.warehouse.read(self._published)
+        return self._present(self._totals.read())
 
     def _select(self, raw: DataFrame) -> DataFrame:
         return arrivals.new_sales(raw, self.distinct)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write(batch.drop(*set(self.distinct) - set(self.keys)), batch_id)
+        self._totals.write(batch.drop(*set(self.distinct) - set(self.keys)), batch_id)
+        self.warehouse.replace(self._published, self._present(self._totals.read()))
+
+    @abstractmethod
+    def _present(self, totals: DataFrame) -> DataFrame:
+        """The table that readers see."""
 
 
 def _add_up(sales: DataFrame, *keys: str) -> DataFrame:
@@ -130,15 +145,14 @@ class CustomerValues(_SalesTotals):
     keys = {"customer_id": "BIGINT"}
     distinct = ("customer_id", "invoice_no")
 
-    def read(self) -> DataFrame:
-        stored = self._table.read()
-        totals = stored.select(
+    def _present(self, totals: DataFrame) -> DataFrame:
+        customers = totals.select(
             "customer_id",
             F.col("first_count").alias("frequency"),
             from_cents("cents").alias("monetary"),
             F.col("last_day").alias("last_purchase_date"),
         )
-        return values_as_of(totals, stored.agg(F.max("last_day")).scalar())
+        return values_as_of(customers, totals.agg(F.max("last_day")).scalar())
 
 
 class DailyRevenue(_SalesTotals):
@@ -148,8 +162,8 @@ class DailyRevenue(_SalesTotals):
     keys = {"order_date": "DATE"}
     distinct = ("order_date", "invoice_no")
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("order_date IS NOT NULL").select(
+    def _present(self, totals: DataFrame) -> DataFrame:
+        return totals.where("order_date IS NOT NULL").select(
             "order_date",
             from_cents("cents").alias("revenue"),
             "line_count",
@@ -164,8 +178,8 @@ class SegmentRevenue(_SalesTotals):
     keys = {"order_month": "DATE", "segment": "STRING"}
     distinct = ("order_month", "customer_id")
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("order_month IS NOT NULL").select(
+    def _present(self, totals: DataFrame) -> DataFrame:
+        return totals.where("order_month IS NOT NULL").select(
             year_month("order_month").alias("year_month"),
             "segment",
             from_cents("cents").alias("revenue"),

@@ -18,9 +18,11 @@ class GrowingTable:
         self._spark, self._folder, self._schema = warehouse.spark, warehouse.location(name), schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
         rows.write.parquet((self._folder / f"batch_id={batch_id}").uri, mode="overwrite")
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         if not self._folder.exists():
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._folder.uri).drop("batch_id")
@@ -44,6 +46,7 @@ class RunningTable:
         self._warehouse, self._name, self._schema, self._combine = warehouse, name, schema, combine
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the totals after one batch."""
         if batch_id > 0:
             changes = changes.unionByName(self._after(batch_id - 1))
         self._batch_note(batch_id).write_text("")
