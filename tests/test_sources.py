@@ -31,14 +31,14 @@ def test_no_input_is_a_clear_error(spark, tmp_path):
         export_files.read_file_lines(spark, [tmp_path / "first", tmp_path / "second"])
 
 
-def parsed(spark, lines: list[bytes]):
+def records(spark, lines: list[bytes]):
     rows = samples.file_lines({"a.csv": [b"header", *lines]})
-    return export_files.parse_lines(samples.frame(spark, rows, schemas.FILE_LINES))
+    return export_files.records(samples.frame(spark, rows, schemas.FILE_LINES))
 
 
 def test_fields_are_unquoted_and_typed(spark):
-    records = export_files.records(parsed(spark, samples.AWKWARD_FILE_LINES[2:6]))
-    assert sorted(row[1:] for row in records.collect()) == [
+    found = records(spark, samples.AWKWARD_FILE_LINES[2:6])
+    assert sorted(row[1:] for row in found.collect()) == [
         ("2", "B", "all, quoted", 3, "7/2/2025 9:00", 2.0, 101, "Peñalura"),
         ("3", "B", '7" pot', 7, "7/3/2025 9:00", 0.001, -4, "\\"),
         ("4", "B", '7" pot \\"', 1, "never", 3.25, 102, " \x85"),
@@ -48,7 +48,7 @@ def test_fields_are_unquoted_and_typed(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = b'1,A,"' + b'x"",' * 50_000 + b'",1,,1,1,'
-    assert export_files.records(parsed(spark, [line])).first().description == 'x",' * 50_000
+    assert records(spark, [line]).first().description == 'x",' * 50_000
 
 
 @pytest.mark.parametrize(

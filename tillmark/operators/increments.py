@@ -10,7 +10,6 @@ from tillmark.functions.dates import is_one_of
 from tillmark.operators import revenue, rfm
 from tillmark.operators import sales as S
 from tillmark.operators.joins import narrow_to
-from tillmark.operators.ranking import number_rows
 
 _TOTALS = ("frequency", "monetary", "last_purchase_date")
 
@@ -21,7 +20,7 @@ def days_of(lines: DataFrame) -> list[date | None]:
 
 
 def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The cleaned lines that no stored line equals in every column, nulls included."""
+    """The delivered lines that no stored line equals in all but its id, nulls included."""
     # Most of a delivery falls on days that have no stored line, and needs no comparing.
     may_be_known = is_one_of("to_date(invoice_date)", days_of(stored))
     # Structs compare their nulls as equal, and the hash before them makes the join's sort cheap.
@@ -29,20 +28,9 @@ def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     key = F.xxhash64(line).alias("hash"), line.alias("line")
     # The distinct merges a line's many copies on the map side and partitions as the join needs.
     known = stored.select(*key).distinct()
-    compared = delivery.where(may_be_known).select(*key).join(known, known.columns, "left_anti")
-    return delivery.where(~may_be_known).unionByName(compared.select("line.*"))
-
-
-def with_line_ids(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Number lines by month, customer and content, starting above `after`.
-
-    The same lines get the same ids however they arrive, which keeps samples repeatable.
-    """
-    others = [name for name in schemas.CLEAN_LINES.names if name != "customer_id"]
-    order = [F.expr("trunc(to_date(invoice_date), 'month')"), "customer_id", *others]
-    return number_rows(lines, order).rows.select(
-        (F.col("row_no") + after).alias("line_id"), *schemas.CLEAN_LINES.names
-    )
+    doubtful = delivery.where(may_be_known).select("line_id", *key)
+    unknown = doubtful.join(known, known.columns, "left_anti").select("line_id", "line.*")
+    return delivery.where(~may_be_known).unionByName(unknown)
 
 
 def updated_values(values: DataFrame, lines: DataFrame, new_lines: DataFrame) -> DataFrame:

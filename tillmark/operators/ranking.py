@@ -43,19 +43,19 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], running: Sequence[str] = ()
+    frame: DataFrame, order: Sequence[Column | str] = (), running: Sequence[str] = ()
 ) -> Numbered:
     """Add `row_no` from 1 to a table of any size, and `running_<column>` for whole-number columns.
 
     Ranges of the order are sorted in parallel; only one row of sums per range is collected, to
-    become the ranges' offsets. Rows that tie are spread by the partition they came from.
+    become the ranges' offsets. Rows that tie are spread by the partition they came from. Without
+    an order, rows are numbered as they lie. The frame is computed here and read back from storage.
     """
-    ranges = stage(
-        frame.withColumn("part", F.spark_partition_id())
-        .repartitionByRange(*order, "part")
-        .sortWithinPartitions(*order)
-        .withColumns({"part": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
-    )
+    if order:
+        tagged = frame.withColumn("part", F.spark_partition_id())
+        frame = tagged.repartitionByRange(*order, "part").sortWithinPartitions(*order)
+    places = {"part": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    ranges = stage(frame.withColumns(places))
     sums = ranges.groupBy("part").agg(
         F.count("*").alias("row_no"), *(F.sum(column).alias(column) for column in running)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark import schemas
 from tillmark.functions.literals import empty_frame
-from tillmark.operators import cleaning, increments, revenue, rfm, sales, segment_reports
+from tillmark.operators import cleaning, increments, line_ids, revenue, rfm, sales, segment_reports
 from tillmark.operators.keys import require_unique
 from tillmark.operators.scoring import score
 from tillmark.plans.coverage import Coverage
@@ -39,12 +39,10 @@ def take_in(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def merge(warehouse: Warehouse, raw: DataFrame) -> int:
     """Clean a delivery, store the lines that are not stored yet, and return how many they are."""
     lines = warehouse.lines
-    delivery, highest_id = together(
-        warehouse.spark, lambda: stage(cleaning.clean(raw)), lines.highest_id
-    )
+    delivery = line_ids.as_they_come(cleaning.clean(raw), after=lines.highest_id())
     # A line can only equal a stored line of the same day, so other months are not even read.
     unseen = increments.unseen_lines(delivery, lines.read_days(increments.days_of(delivery)))
-    inserted = lines.append(increments.with_line_ids(unseen, after=highest_id))
+    inserted = lines.append(unseen)
     log.info("%d lines inserted; %s now holds %d", inserted, LINES, lines.read().count())
     return inserted
 

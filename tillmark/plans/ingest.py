@@ -7,8 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tillmark import schemas
-from tillmark.operators import cleaning
-from tillmark.operators.increments import with_line_ids
+from tillmark.operators import cleaning, line_ids
 from tillmark.operators.quality import table_totals
 from tillmark.plans.segmentation import store_values
 from tillmark.session import together
@@ -25,10 +24,10 @@ REJECTED = "quarantine/rejected_transactions"
 
 def read_delivery(warehouse: Warehouse, candidates: Iterable[str | os.PathLike]) -> DataFrame:
     """The records of the first input that exists. Its malformed lines go into quarantine."""
-    parsed = export_files.parse_lines(export_files.read_file_lines(warehouse.spark, candidates))
-    malformed = warehouse.replace(MALFORMED, export_files.malformed_lines(parsed))
+    file_lines = export_files.read_file_lines(warehouse.spark, candidates)
+    malformed = warehouse.replace(MALFORMED, export_files.malformed_lines(file_lines))
     log.info("%d malformed lines set aside in %s", malformed, warehouse.location(MALFORMED))
-    return export_files.records(parsed)
+    return export_files.records(file_lines)
 
 
 def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def load(warehouse: Warehouse) -> DataFrame:
     """Replace the lines by the cleaned CSV files, compute the values, and return control totals."""
     cleaned = warehouse.read_csv(CLEANED, schemas.CLEAN_LINES)
     catalog.create_database(warehouse)
-    log.info("%d lines loaded", warehouse.lines.replace(with_line_ids(cleaned)))
+    log.info("%d lines loaded", warehouse.lines.replace(line_ids.in_table_order(cleaned)))
     values = store_values(warehouse)
     catalog.refresh_database(warehouse)
     return table_totals(warehouse.read(LINES), LINES).union(table_totals(values, VALUES))

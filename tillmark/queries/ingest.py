@@ -67,7 +67,7 @@ FROM ({_PARSED_LINES_SQL}) WHERE line_no != 1 AND well_formed"""
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of each delivered file, to spot broken or empty deliveries."""
     file_lines = export_files.read_file_lines(spark, DataFolder(spark, data_dir).deliveries())
-    return export_files.audit_files(export_files.parse_lines(file_lines))
+    return export_files.audit_files(file_lines)
 
 
 EXPORT_FILE_AUDIT_SQL = f"""

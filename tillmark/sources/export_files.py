@@ -18,20 +18,15 @@ from tillmark.sources.tables import read_table
 ENCODING = "ISO-8859-1"
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
+# A field is either quoted as a whole, with inner quotes doubled, or runs to the next comma.
 _TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _NUMBERS = {
     "quantity": r"-?\d++",
     "unit_price": r"-?\d++(?:\.\d++)?",
     "customer_id": r"-?\d++(?:\.0)?",
 }
-
-
-def _field_pattern(column: str) -> str:
-    number = _NUMBERS.get(column)
-    return rf'(?:{number}|"(?:{number})?"|)' if number else _TEXT
-
-
-_RECORD = r"\A" + ",".join(map(_field_pattern, schemas.RAW_LINES.names)) + r"\z"
+# Whole numbers that are short enough to fit their types, whatever the digits.
+_SHORT_NUMBERS = {"quantity": r"-?\d{1,9}+", "customer_id": r"-?\d{1,18}+(?:\.0)?"}
 
 
 def read_file_lines(spark: SparkSession, candidates: Iterable[str | os.PathLike]) -> DataFrame:
@@ -74,63 +69,24 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(file_lines: DataFrame) -> DataFrame:
-    """Add each line's `text`, its `kind` and, where it is a record, its eight typed fields.
+def records(file_lines: DataFrame) -> DataFrame:
+    """The well-formed lines as typed raw rows, with the name of their file."""
+    well_formed = _classified(file_lines).where("kind = 'well_formed'")
+    split = well_formed.select("file_name", _fields(F.col("text")).alias("fields"))
+    columns = enumerate(schemas.RAW_LINES.names)
+    return split.select("file_name", *(_typed(split.fields[i], name) for i, name in columns))
 
-    The kind is `header`, `empty`, `malformed` or `well_formed`.
-    """
-    decoded = file_lines.selectExpr(
-        "file_name", "line_no", f"decode(line_bytes, '{ENCODING}') AS text"
-    )
-    # The generator keeps Catalyst from copying the split into every filter on its result.
-    split = decoded.select("*", F.explode(F.array(_fields(F.col("text")))).alias("fields"))
-    fields = {
-        name: F.expr(f"nullif(fields[{index}], '')")
-        for index, name in enumerate(schemas.RAW_LINES.names)
-    }
-    quantity = "try_cast(quantity AS INT)"
-    customer = "try_cast(substring_index(customer_id, '.', 1) AS BIGINT)"
-    kind = f"""
-        CASE WHEN line_no = 1 THEN 'header'
-             WHEN text = '' THEN 'empty'
-             WHEN fields IS NULL
-               OR quantity IS NOT NULL AND {quantity} IS NULL
-               OR customer_id IS NOT NULL AND {customer} IS NULL THEN 'malformed'
-             ELSE 'well_formed' END"""
-    typed = {
-        "kind": F.expr(kind),
-        "quantity": F.expr(quantity),
-        "unit_price": F.expr("CAST(unit_price AS DOUBLE)"),
-        "customer_id": F.expr(customer),
-    }
-    return split.withColumns(fields).withColumns(typed).drop("fields")
-
-
-def _fields(text: Column) -> Column:
-    """A record's fields without their quotes; null if the text is not a record."""
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT}),"))
-    fields = F.when(text.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(text, ","))
-    return F.when(text.rlike(_RECORD), fields)
 
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def records(parsed: DataFrame) -> DataFrame:
-    """The well-formed lines as raw rows, with the name of their file."""
-    return parsed.where("kind = 'well_formed'").select("file_name", *schemas.RAW_LINES.names)
-
-
-def malformed_lines(parsed: DataFrame) -> DataFrame:
+def malformed_lines(file_lines: DataFrame) -> DataFrame:
     """The lines that are not records, with their place and original text."""
-    return parsed.where("kind = 'malformed'").select("file_name", "line_no", "text")
+    malformed = _classified(file_lines).where("kind = 'malformed'")
+    return malformed.select("file_name", "line_no", "text")
 
 
-def audit_files(parsed: DataFrame) -> DataFrame:
+def audit_files(file_lines: DataFrame) -> DataFrame:
     """Per file, whether its header is right and how many lines are of each kind."""
-    return parsed.groupBy("file_name").agg(
+    files = _classified(file_lines).groupBy("file_name")
+    return files.agg(
         F.expr(f"bool_or(kind = 'header' AND text = '{HEADER}') AS header_ok"),
         F.expr("count_if(kind != 'header') AS data_lines"),
         *(
@@ -138,3 +94,52 @@ def audit_files(parsed: DataFrame) -> DataFrame:
             for kind in ("empty", "malformed", "well_formed")
         ),
     )
+
+
+def _classified(file_lines: DataFrame) -> DataFrame:
+    """Add each line's `text` and its `kind`: `header`, `empty`, `malformed` or `well_formed`."""
+    kind = (
+        F.when(F.col("line_no") == 1, "header")
+        .when(F.length("line_bytes") == 0, "empty")
+        .when(_is_record(F.col("text")), "well_formed")
+        .otherwise("malformed")
+    )
+    return file_lines.withColumn("text", F.decode("line_bytes", ENCODING)).withColumn("kind", kind)
+
+
+def _is_record(text: Column) -> Column:
+    """One match settles nearly every line. Only very long numbers have to be read to know."""
+    pattern = _record_pattern(_NUMBERS)
+    is_readable = text.rlike(pattern)
+    for column in _SHORT_NUMBERS:
+        field = F.regexp_extract(text, pattern, schemas.RAW_LINES.names.index(column) + 1)
+        digits = F.btrim(field, F.lit('"'))
+        is_readable &= (digits == "") | _typed(digits, column).isNotNull()
+    return text.rlike(_record_pattern(_NUMBERS | _SHORT_NUMBERS)) | is_readable
+
+
+def _record_pattern(numbers: dict[str, str]) -> str:
+    """The pattern of a whole line, with one group per field. Numbers may be quoted or empty."""
+    fields = {column: f'{number}|"(?:{number})?"|' for column, number in numbers.items()}
+    groups = (f"({fields.get(column, _TEXT)})" for column in schemas.RAW_LINES.names)
+    return r"\A" + ",".join(groups) + r"\z"
+
+
+def _fields(record: Column) -> Column:
+    """A record's fields without their quotes."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_TEXT}),"))
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _typed(field: Column, column: str) -> Column:
+    """A field as its column's type; null if it is empty or too large."""
+    value = F.nullif(field, F.lit(""))
+    if column == "customer_id":
+        value = F.substring_index(value, ".", 1)
+    return value.try_cast(schemas.RAW_LINES[column].dataType).alias(column)
