@@ -140,15 +140,16 @@ def test_a_script_goes_on_after_failures_and_can_fill_tables(spark, data, caplog
         """
         SELEKT 1;
         SELECT nothing FROM transactions;
+        INSERT OVERWRITE transactions SELECT * FROM transactions LIMIT 0;
         SELECT raise_error('while running') = 1 FROM transactions;
         SET spark.sql.shuffle.partitions = 3;
         INSERT OVERWRITE rfm_values SELECT DISTINCT customer_id, 1, 1, 1, NULL FROM transactions;
         SELECT recency, recency, NULL AS remark FROM rfm_values WHERE customer_id = 7
         """,
     ).collect()
-    assert [row.status for row in outcomes] == ["failed"] * 3 + ["ok"] * 3
-    assert all(f"statement {number} failed" in caplog.text for number in (1, 2, 3))
-    assert warehouse.read("sql_results/statement_6").collect() == [(1, 1, None)]
+    assert [row.status for row in outcomes] == ["failed"] * 4 + ["ok"] * 3
+    assert all(f"statement {number} failed" in caplog.text for number in (1, 2, 3, 4))
+    assert warehouse.read("sql_results/statement_7").collect() == [(1, 1, None)]
     assert warehouse.read(VALUES).count() == data.lines().select("customer_id").distinct().count()
     assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
     assert spark.catalog.currentDatabase() == "default"

@@ -1,6 +1,8 @@
 """However a stream is cut into batches and wherever it stops, it ends with the batch result."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,7 +30,10 @@ def deliver(inbox, *numbers: int):
     random.Random(3).shuffle(rows)
     for number in numbers:
         table = samples.table(rows[number::FILES], schemas.RAW_LINES)
-        pq.write_table(table, inbox / f"arrival_{number}.parquet")
+        path = inbox / f"arrival_{number}.parquet"
+        pq.write_table(table, path)
+        # Each file looks a month older than the one that came before it.
+        os.utime(path, (0, time.time() - number * 30 * 24 * 3600))
 
 
 @pytest.mark.parametrize("job", EXPECTED)

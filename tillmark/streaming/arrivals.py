@@ -30,7 +30,8 @@ def read_raw_stream(
         # The file source takes a folder or a pattern, so one file becomes a pattern of its name.
         path = "{}/{{{}}}".format(*path.rsplit("/", 1))
     reader = spark.readStream.schema(schemas.RAW_LINES)
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    # By default Spark would skip a file that is moved in a week after it was written.
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(path)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
