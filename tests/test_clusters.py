@@ -4,7 +4,7 @@ import pytest
 
 from tests import brute_force, samples
 from tests.comparison import as_pandas, assert_same_rows, only_row
-from tillmark.models import clusters, kmeans, points
+from tillmark.models import clusters, kmeans, points, segment_fit
 from tillmark.models.clusters import Trial
 from tillmark.operators.scoring import METRICS
 from tillmark.queries import clusters as queries
@@ -176,13 +176,13 @@ def test_segment_silhouettes_match_all_pairs(results, members):
 def test_segment_silhouettes_of_large_lopsided_segments(spark):
     segments = samples.lopsided_segments(spark, 12_000)
     members = as_pandas(segments, "customer_id")
-    assert_silhouettes_are_close(clusters.segment_silhouettes(segments), members)
+    assert_silhouettes_are_close(segment_fit.silhouettes(segments), members)
 
 
 @pytest.mark.parametrize("size", [0, 1, 8])
 def test_identical_customers_have_no_silhouette_and_settle_at_once(spark, size):
     segments = samples.segments(spark, [3] * size, [1] * size, [5] * size)
-    assert all(row.mean_silhouette == 0 for row in clusters.segment_silhouettes(segments).collect())
-    settled = clusters.settle_segments(segments).collect()
+    assert all(row.mean_silhouette == 0 for row in segment_fit.silhouettes(segments).collect())
+    settled = segment_fit.settle(segments).collect()
     first_name = min((row.segment for row in settled), default=None)
     assert [row[2:] for row in settled] == [(first_name, 0, 1)] * size

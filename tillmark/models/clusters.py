@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import literal, literal_frame
-from tillmark.functions.segments import EVERYONE
 from tillmark.models import kmeans, silhouette
 from tillmark.models.metrics import Contingency
 from tillmark.models.points import AXES, summarize, with_points, with_principal_components
@@ -205,36 +204,3 @@ def _evaluate(points: DataFrame, partitions: dict[int, kmeans.Partition]) -> lis
         sums = silhouette.silhouette_sums([cells[k * stride + cluster] for cluster in range(k)])
         trials.append(Trial(k, partition.inertia, sum(sums) / int(partition.sizes.sum())))
     return trials
-
-
-def segment_silhouettes(segments: DataFrame) -> DataFrame:
-    """How well separated each rule segment is, and all of them together."""
-    points = with_points(segments).selectExpr("segment AS group", *AXES)
-    cells = silhouette.group_cells(points, silhouette.measure_grids(points))
-    sizes = {segment: int(own.weights.sum()) for segment, own in cells.items()}
-    sums = dict(zip(cells, silhouette.silhouette_sums(list(cells.values()))))
-    if cells:
-        sizes[EVERYONE], sums[EVERYONE] = sum(sizes.values()), sum(sums.values())
-    rows = (
-        {"segment": segment, "customer_count": size, "mean_silhouette": sums[segment] / size}
-        for segment, size in sizes.items()
-    )
-    columns = "segment STRING, customer_count BIGINT, mean_silhouette DOUBLE"
-    return literal_frame(segments.sparkSession, rows, columns)
-
-
-def settle_segments(segments: DataFrame) -> DataFrame:
-    """Run k-means from the segments' means, to see who lies closer to another group."""
-    customers = with_points(segments).select("customer_id", "segment", *AXES)
-    with kmeans.held_in_memory(customers, "segment") as points:
-        starts = sorted(points.groupBy("segment").avg(*AXES).collect())
-        means = np.array([mean for _, *mean in starts] or np.zeros((1, len(AXES))))
-        centres, iterations = kmeans.settle(points, means)
-    names = literal([start.segment for start in starts], "ARRAY<STRING>")
-    return kmeans.with_nearest(customers, centres).select(
-        "customer_id",
-        "segment",
-        F.get(names, "cluster").alias("cluster_name"),
-        F.col("cluster_distance").alias("centre_distance"),
-        F.lit(iterations).alias("rounds_run"),
-    )

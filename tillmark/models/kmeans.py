@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.models.points import AXES
-from tillmark.models.scaling import sql_double
+from tillmark.operators.scaling import sql_double
 
 MAX_ITERATIONS = 300
 MOVEMENT_TOLERANCE = 1e-4

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import literal_frame
-from tillmark.models.scaling import Scaler, sql_double
+from tillmark.operators.scaling import Scaler, sql_double
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import join_literals
-from tillmark.models.scaling import Scaler, sql_double
+from tillmark.operators.scaling import Scaler, sql_double
 from tillmark.operators.scoring import METRICS
 
 AXES = tuple(f"z_{metric}" for metric in METRICS)

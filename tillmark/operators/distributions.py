@@ -6,7 +6,7 @@ from decimal import Decimal
 from fractions import Fraction
 from math import ceil, floor, pi, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import join_literals, literal_frame
@@ -14,6 +14,7 @@ from tillmark.functions.money import to_cents, total
 from tillmark.functions.segments import EVERYONE, segment_and_everyone
 from tillmark.operators.order_statistics import QUARTILES, OrderStatistics, as_series
 from tillmark.operators.ranking import summary_rank
+from tillmark.operators.scaling import Scaler
 
 GRID_POINTS = 200
 WHISKER_REACH = Fraction(3, 2)
@@ -23,6 +24,12 @@ AXIS_LEVEL = Fraction(95, 100)
 # kernel is cut off at ten bandwidths, where it has fallen by a factor of 1e21.
 _BINS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10
+_GRID = {
+    "size": "double(count(*))",
+    "low": "min(value)",
+    "step": f"(max(value) - min(value)) / {GRID_POINTS - 1}",
+    "bandwidth": "stddev_samp(value) * pow(count(*), -0.2)",
+}
 
 
 def automatic_bin_count(size: int, extent: Fraction, quartile_range: Fraction) -> int:
@@ -44,7 +51,7 @@ def histograms(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     types = dict(frame.dtypes)
     if any(types[column] == "double" for column in columns):
-        kind, unit, as_value = "DOUBLE", 1, lambda column: F.col(column).cast("double")
+        kind, unit, as_value = "DOUBLE", 1, _as_double
         bins_below = "floor((value - low) / (high - low) * bin_count)"
     else:
         kind, unit, as_value = "BIGINT", 100, to_cents
@@ -74,42 +81,19 @@ def histograms(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def density_curves(
-    frame: DataFrame, columns: Sequence[str], points: int = GRID_POINTS
-) -> DataFrame:
+def density_curves(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth, on a grid over each column's range.
 
-    Values are first merged into narrow bins; each bin then adds to the grid points near it.
     Constant columns have no curve.
     """
-    rows = frame.select(as_series(**{column: F.col(column).cast("double") for column in columns}))
-    grid = {
-        "size": "double(count(*))",
-        "low": "min(value)",
-        "step": f"(max(value) - min(value)) / {points - 1}",
-        "bandwidth": "stddev_samp(value) * pow(count(*), -0.2)",
-    }
-    measured = rows.groupBy("series").agg(*(F.expr(f"{sql} AS {n}") for n, sql in grid.items()))
-    grids = [row.asDict() for row in measured.where("step > 0").collect()]
-    grid_columns = ", ".join(f"{name} DOUBLE" for name in grid)
-
-    narrow_bin = F.expr(f"floor((value - low) / bandwidth * {_BINS_PER_BANDWIDTH})")
-    bins = (
-        join_literals(rows, "series", grids, grid_columns)
-        .groupBy("series", *grid, narrow_bin)
-        .agg(F.count("*").alias("weight"), F.avg("value").alias("value"))
-    )
-    first = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - low) / step), 0)"
-    last = f"least(ceil((value + {_KERNEL_REACH} * bandwidth - low) / step), {points - 1})"
-    kernel = f"exp(-pow((low + point * step - value) / bandwidth, 2) / 2) / {sqrt(2 * pi)}D"
-    densities = (
-        bins.selectExpr("*", f"explode(sequence({first}, {last})) AS point")
-        .groupBy("series", "point")
-        .agg(F.expr(f"sum(weight / size * {kernel} / bandwidth) AS density"))
-    )
+    rows = frame.select(as_series(**{column: _as_double(column) for column in columns}))
+    measures = (F.expr(f"{sql} AS {name}") for name, sql in _GRID.items())
+    grids = [row.asDict() for row in rows.groupBy("series").agg(*measures).collect() if row.step]
+    grid_columns = ", ".join(f"{name} DOUBLE" for name in _GRID)
+    densities = _kernel_sums(join_literals(rows, "series", grids, grid_columns))
     return (
         literal_frame(frame.sparkSession, grids, f"series STRING, {grid_columns}")
-        .selectExpr("*", f"explode(sequence(0L, {points - 1})) AS point")
+        .selectExpr("*", f"explode(sequence(0L, {GRID_POINTS - 1})) AS point")
         .join(F.broadcast(densities), ["series", "point"], "left")
         .selectExpr(
             "series AS metric",
@@ -121,6 +105,26 @@ def density_curves(
     )
 
 
+def _as_double(column: str) -> Column:
+    return F.col(column).cast("double")
+
+
+def _kernel_sums(values: DataFrame) -> DataFrame:
+    """Merge values that carry their grid into narrow bins, and add each to the points near it."""
+    narrow_bin = F.expr(f"floor((value - low) / bandwidth * {_BINS_PER_BANDWIDTH})")
+    bins = values.groupBy("series", *_GRID, narrow_bin).agg(
+        F.count("*").alias("weight"), F.avg("value").alias("value")
+    )
+    first = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - low) / step), 0)"
+    last = f"least(ceil((value + {_KERNEL_REACH} * bandwidth - low) / step), {GRID_POINTS - 1})"
+    kernel = f"exp(-pow((low + point * step - value) / bandwidth, 2) / 2) / {sqrt(2 * pi)}D"
+    return (
+        bins.selectExpr("*", f"explode(sequence({first}, {last})) AS point")
+        .groupBy("series", "point")
+        .agg(F.expr(f"sum(weight / size * {kernel} / bandwidth) AS density"))
+    )
+
+
 def spend_boxes(segments: DataFrame) -> DataFrame:
     """Box-plot statistics of spend per segment, ranked by median, with the chart's axis limit."""
     cents = to_cents("monetary")
@@ -181,17 +185,18 @@ def scatter_points(segments: DataFrame) -> DataFrame:
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every ordered pair of columns; null where one is constant."""
-    pairs = [(a, b) for a in columns for b in columns]
-    moments = frame.selectExpr(
-        *(f"min({a}) < max({a}) AS varies_{a}" for a in columns),
-        *(f"covar_pop({a}, {b}) AS {a}_by_{b}" for a, b in pairs if a <= b),
+    standardized = Scaler.fit(frame, columns).transform(frame)
+    products = standardized.selectExpr(
+        *(f"sum(z_{a} * z_{b}) AS {a}_by_{b}" for a in columns for b in columns if a <= b)
     )
-    rows = ", ".join(
-        f"'{a}', '{b}', varies_{a} AND varies_{b}, {min(a, b)}_by_{max(a, b)}, "
-        f"{a}_by_{a} * {b}_by_{b}"
-        for a, b in pairs
+    # A constant column is standardized to zeros, which leaves nothing to divide by.
+    cells = [
+        f"'{a}', '{b}', {min(a, b)}_by_{max(a, b)}, {a}_by_{a}, {b}_by_{b}"
+        for a in columns
+        for b in columns
+    ]
+    return products.selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) AS (metric_a, metric_b, ab, aa, bb)"
+    ).selectExpr(
+        "metric_a", "metric_b", "try_divide(ab, greatest(sqrt(aa * bb), abs(ab))) AS correlation"
     )
-    correlation = "greatest(-1, least(1, covariance / sqrt(variances)))"
-    return moments.selectExpr(
-        f"stack({len(pairs)}, {rows}) AS (metric_a, metric_b, both_vary, covariance, variances)"
-    ).selectExpr("metric_a", "metric_b", f"if(both_vary, {correlation}, NULL) AS correlation")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models import clusters
+from tillmark.models import clusters, segment_fit
 from tillmark.models.points import AXES, with_points, with_principal_components
 from tillmark.operators.scoring import scorable
 from tillmark.plans import modelling
@@ -65,12 +65,12 @@ def segment_cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_seeded_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the segments settle into natural clusters, to see who lies closer to another group."""
-    return clusters.settle_segments(DataFolder(spark, data_dir).segments())
+    return segment_fit.settle(DataFolder(spark, data_dir).segments())
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the rule segments are, on the same scale as the learned clusters."""
-    return clusters.segment_silhouettes(DataFolder(spark, data_dir).segments())
+    return segment_fit.silhouettes(DataFolder(spark, data_dir).segments())
 
 
 def _train(spark: SparkSession, data_dir: str) -> clusters.ClusterResult:

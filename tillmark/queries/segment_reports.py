@@ -83,8 +83,8 @@ WHERE invoice_date IS NOT NULL GROUP BY ALL"""
 
 def segment_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading countries for each setting of the segment filter."""
-    orders = sales.staged_orders(DataFolder(spark, data_dir).lines())
-    return segment_sales.top_countries(orders, rfm.segment_customers(orders))
+    data = DataFolder(spark, data_dir)
+    return segment_sales.top_countries(data.sales(), data.segments())
 
 
 SEGMENT_TOP_COUNTRIES_SQL = f"""
