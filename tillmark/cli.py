@@ -57,6 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillmark", description="Customer analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = _Commands(parser)
     _add_loading(commands)
     _add_publishing(commands)
@@ -148,7 +151,8 @@ def _add_queries(commands: _Commands) -> None:
 
 
 def _session(options: Options) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(options.master)
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    return SparkSession.getActiveSession() or build_session(options.master, settings)
 
 
 def _run_job(job: Job, show: bool, options: Options) -> None:

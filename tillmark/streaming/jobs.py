@@ -20,7 +20,8 @@ from tillmark.sources.warehouse import SEGMENTS, Warehouse
 from tillmark.streaming import arrivals
 from tillmark.streaming.sinks import GrowingTable, RunningTable
 
-STATE_SETTINGS = {
+# The state outgrows any heap, so it goes to disk unless the session says otherwise.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,7 +46,8 @@ class StreamJob(ABC):
         bytes_per_batch: int = arrivals.BYTES_PER_BATCH,
     ) -> StreamingQuery:
         """Look for files every `interval`, such as `1 minute`, or only take those there now."""
-        session = side_session(self.warehouse.spark, STATE_SETTINGS)
+        spark = self.warehouse.spark
+        session = side_session(spark, STATE_DEFAULTS | spark.conf.getAll)
         raw = arrivals.read_raw_stream(session, inbox, bytes_per_batch)
         checkpoint = self.warehouse.location(f"{self.folder}/checkpoint")
         return (
