@@ -10,22 +10,14 @@ from tests.comparison import as_pandas, run_sql
 from tillmark.operators import distributions
 from tillmark.operators.scoring import METRICS
 from tillmark.queries.exploration import rfm_density_curves
-from tillmark.queries.revenue import approx_distinct_counts
+from tillmark.queries.revenue import EXACT_DISTINCT_COUNTS_SQL, approx_distinct_counts
 from tillmark.queries.segmentation import RFM_SCORES_SQL
 
-EXACT_COUNTS = """
-SELECT ['month_country', 'month', 'country', 'total'][1 + grouping(year_month, country)] AS grain,
-       year_month, country, sum(total_price), count(DISTINCT customer_id),
-       count(DISTINCT invoice_no)
-FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS year_month FROM loaded_transactions)
-WHERE year_month IS NOT NULL AND country IS NOT NULL
-GROUP BY CUBE (year_month, country) HAVING count(*) > 0"""
-
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 def test_distinct_counts_are_close_and_revenue_exact(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    rows = (tuple(row.values()) for row in run_sql(EXACT_COUNTS, data_dir).to_pylist())
+    rows = (tuple(row.values()) for row in run_sql(EXACT_DISTINCT_COUNTS_SQL, data_dir).to_pylist())
     exact = {row[:3]: row[3:] for row in rows}
     found = {row[:3]: row[3:] for row in approx_distinct_counts(spark, data_dir).collect()}
     assert found.keys() == exact.keys()

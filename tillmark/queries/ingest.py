@@ -1,5 +1,7 @@
 """Reading, cleaning and loading deliveries, and the audits of each step."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import schemas
@@ -12,6 +14,8 @@ from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
 from tillmark.queries.sql_helpers import over_lines
 from tillmark.sources import export_files
 
+log = logging.getLogger(__name__)
+
 _RECORD = ",".join(["""("(?:[^"]|"")*"|[^",][^,]*|)"""] * 8)
 _FIELDS = ", ".join(f"regexp_extract(text, '^{_RECORD}$', {number})" for number in range(1, 9))
 _PARSED_LINES_SQL = f"""
@@ -182,7 +186,8 @@ def files_to_segments_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     try:
         return full_run.run_all(data.empty_warehouse(), data.deliveries())
-    except EmptyInputError:
+    except EmptyInputError as error:
+        log.warning("%s", error)
         return empty_frame(spark, schemas.SEGMENTS)
 
 

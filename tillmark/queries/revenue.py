@@ -118,3 +118,13 @@ FROM loaded_transactions GROUP BY stock_code QUALIFY rank_no <= 20"""
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers and orders by month and country, with all subtotals."""
     return revenue.approximate_reach(DataFolder(spark, data_dir).sales())
+
+
+# What the estimates are measured against.
+EXACT_DISTINCT_COUNTS_SQL = """
+SELECT ['month_country', 'month', 'country', 'total'][1 + grouping(year_month, country)] AS grain,
+       year_month, country, sum(total_price), count(DISTINCT customer_id),
+       count(DISTINCT invoice_no)
+FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS year_month FROM loaded_transactions)
+WHERE year_month IS NOT NULL AND country IS NOT NULL
+GROUP BY CUBE (year_month, country) HAVING count(*) > 0"""

@@ -1,5 +1,7 @@
 """Customer values, scores and segments."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import schemas
@@ -10,6 +12,8 @@ from tillmark.plans import segmentation
 from tillmark.queries.inputs import DataFolder
 from tillmark.sources.warehouse import SCORES, SEGMENTS, VALUES
 
+log = logging.getLogger(__name__)
+
 SEGMENT_NAME_SQL = """
 CASE WHEN greatest(r_score, f_score, m_score) = 1 THEN 'Lost'
      WHEN least(f_score, m_score) >= 4 AND r_score <= 2 THEN 'Can''t Lose Them'
@@ -70,7 +74,8 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace(VALUES, data.values())
     try:
         return segmentation.store_scores(warehouse)
-    except EmptyInputError:
+    except EmptyInputError as error:
+        log.warning("%s", error)
         return empty_frame(spark, schemas.SCORES)
 
 
