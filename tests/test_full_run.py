@@ -8,7 +8,7 @@ from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tillmark import schemas
 from tillmark.errors import EmptyInputError, MissingInputError
-from tillmark.plans import full_run, ingest, segmentation
+from tillmark.plans import deliveries, full_run, ingest, segmentation
 from tillmark.queries.ingest import FILES_TO_SEGMENTS_RUN_SQL
 from tillmark.sources import catalog
 from tillmark.sources.warehouse import LINES, SCORES, SEGMENTS, VALUES, Warehouse
@@ -71,6 +71,16 @@ def test_a_run_stopped_in_mid_load_resumes_there(
         assert_same_rows(warehouse.read(name), finished.read(name))
 
 
+def test_running_again_keeps_the_deliveries_merged_since(spark, warehouse, delivery):
+    loading = full_run.STAGE_NAMES[:3]
+    assert all(full_run.run_stage(warehouse, stage, [delivery]) for stage in loading)
+    loaded = warehouse.read(LINES).count()
+    deliveries.merge(warehouse, samples.frame(spark, [samples.raw_row()], schemas.RAW_LINES))
+    deliveries.update_values(warehouse)
+    assert not any(full_run.run_stage(warehouse, stage, [delivery]) for stage in loading)
+    assert warehouse.read(LINES).count() == loaded + 1
+
+
 def test_a_changed_delivery_is_read_again(warehouse, tmp_path):
     folder = samples.write_files(tmp_path / "in", {"a.csv": samples.AWKWARD_FILE_LINES[:2]})
     for runs in (True, False):

@@ -157,7 +157,7 @@ def _session(options: Options) -> SparkSession:
 
 def _run_job(job: Job, show: bool, options: Options) -> None:
     warehouse = Warehouse(_session(options), options.warehouse, options.history)
-    common = ("master", "handler", "warehouse", "history")
+    common = ("master", "conf", "handler", "warehouse", "history")
     result = job(warehouse, **{k: v for k, v in vars(options).items() if k not in common})
     if show:
         _show(result)

@@ -45,7 +45,8 @@ def _export(warehouse: Warehouse) -> None:
 READ = "read"
 _LATER_STAGES = {
     "clean": Stage(_clean, [ingest.RAW], [ingest.CLEANED]),
-    "load": Stage(ingest.load, [ingest.CLEANED], [LINES, VALUES]),
+    # A merge replaces the values, and that must not lead to a new load, which would undo it.
+    "load": Stage(ingest.load, [ingest.CLEANED], [LINES]),
     "score": Stage(segmentation.store_scores, [VALUES], [SCORES]),
     "segment": Stage(segmentation.store_segments, [SCORES], [SEGMENTS]),
     "charts": Stage(_charts, [LINES, SEGMENTS], [CHART_MANIFEST]),

@@ -15,13 +15,13 @@ def run_unless_finished(
     input_versions: Sequence[str],
     outputs: Sequence[str],
 ) -> bool:
-    """Run a step, unless it finished on the same inputs and its outputs are as it left them.
+    """Run a step, unless it finished on the same inputs and nothing has replaced its outputs.
 
     Returns whether it ran. The note is written last, so a step that stops halfway is run again.
     """
 
     def state() -> str:
-        return "\n".join([name, *input_versions, *map(warehouse.version, outputs)])
+        return "\n".join([name, *input_versions, *map(warehouse.origin, outputs)])
 
     note = warehouse.note(name)
     if all(map(warehouse.has, outputs)) and note.read_text() == state():

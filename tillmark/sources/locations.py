@@ -87,4 +87,5 @@ def first_existing(spark: SparkSession, uris: Iterable[str | os.PathLike]) -> Lo
     for location in candidates:
         if location.exists():
             return location
-    raise MissingInputError(f"no input found; looked for {', '.join(map(str, candidates))}")
+    places = ", ".join(map(str, candidates))
+    raise MissingInputError(f"no input found at {places}" if places else "no input was given")

@@ -24,6 +24,8 @@ SEGMENTS = "customer_segments"
 CUSTOMER_TABLES = {VALUES: schemas.VALUES, SCORES: schemas.SCORES, SEGMENTS: schemas.SEGMENTS}
 
 _MARK = "_WAREHOUSE"
+# Some clusters turn the `_SUCCESS` files off, but here they say which datasets are whole.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _DATASET_NAME = re.compile(r"[a-z]\w*(/[a-z]\w*)*")
 
 
@@ -56,13 +58,17 @@ class Warehouse:
         """Whether the dataset was written to the end."""
         return self.lines.exists() if name == LINES else self._success_mark(name).exists()
 
-    def version(self, name: str) -> str:
-        """A text that changes whenever the dataset is written."""
+    def origin(self, name: str) -> str:
+        """A text that changes whenever the dataset is replaced."""
         if name == LINES:
-            return self.lines.version()
+            return self.lines.origin()
         self._require(name)
         return f"{name}@{self._success_mark(name).modified_at()}"
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever the dataset is replaced or added to."""
+        return self.lines.version() if name == LINES else self.origin(name)
+
     def read(self, name: str) -> DataFrame:
         """A stored Parquet dataset."""
         if name == LINES:
@@ -104,7 +110,7 @@ class Warehouse:
         # Rows are counted in the job's last stage, where a retried task still counts only once.
         seen = Observation()
         counted = frame.observe(seen, F.expr("count(*) AS rows"))
-        writer(counted).save(self.location(name).uri, mode="overwrite")
+        writer(counted).option(_MARK_SUCCESS, True).save(self.location(name).uri, mode="overwrite")
         rows = seen.get["rows"]
         log.info("%s: %d rows stored", name, rows)
         return rows
