@@ -6,6 +6,8 @@ A staged frame outlives the loss of any executor, and later passes read only the
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +15,7 @@ from tillmark.errors import ConfigurationError
 from tillmark.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
@@ -52,3 +55,17 @@ def stage_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return stage(frame.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection.
+
+    It suits a chain of staged steps, none of which reads an earlier step's shuffle again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
