@@ -114,7 +114,7 @@ class Scanner:
         dictionary = zstandard.ZstdCompressionDict(
             "\n".join(spellings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
         )
-        self._compressor = zstandard.ZstdCompressor(level=15, dict_data=dictionary)
+        self._compressor = zstandard.ZstdCompressor(level=6, dict_data=dictionary)
         self._min_novelty = min_novelty
 
     def scan(self, text: str) -> list[Finding]:
