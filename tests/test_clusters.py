@@ -1,13 +1,17 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import brute_force, samples
 from tests.comparison import as_pandas, assert_same_rows, only_row
-from tillmark.models import clusters, kmeans, points, segment_fit
+from tillmark.errors import AccuracyError
+from tillmark.models import clusters, kmeans, points, segment_fit, silhouette
 from tillmark.models.clusters import Trial
+from tillmark.models.seeding import starting_centres
 from tillmark.operators.scoring import METRICS
 from tillmark.queries import clusters as queries
+from tillmark.queries.inputs import DataFolder
 
 
 @pytest.fixture(scope="module")
@@ -79,11 +83,53 @@ def test_a_centre_without_points_is_given_some(spark):
     assert kmeans.fit(places, {3: start})[3].sizes.all()
 
 
-def test_a_grid_with_too_many_cells_is_made_coarser(spark):
+def test_a_summary_or_a_fit_that_cannot_be_finished_raises(spark, monkeypatch):
     places = points.with_points(samples.values(spark, range(1, 201), [1] * 200, [5] * 200))
-    grids = {0: points.Grid(np.zeros(3), 1.0, 40)}
-    cells = points.summarize(places.selectExpr("*", "0 AS group"), grids, 30)[0]
-    assert 10 < len(cells.weights) <= 30 and cells.weights.sum() == 200
+    grid = points.Grid(np.zeros(3), 1.0, 40)
+    assert points.summarize(places, grid).weights.sum() == 200
+    monkeypatch.setattr(points, "CELL_LIMIT", 30)
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 2)
+    with pytest.raises(AccuracyError, match="30 cells"):
+        points.summarize(places, grid)
+    with pytest.raises(AccuracyError, match="did not settle"):
+        kmeans.fit(places, {2: np.array([[-1.7, 0, 0], [-1.6, 0, 0]])})
+
+
+def test_pair_counts_beyond_a_bigint_raise(spark, monkeypatch):
+    monkeypatch.setattr(clusters.Contingency, "pair_counts", lambda _: (2**63, 1, 1))
+    result = clusters.ClusterResult([], spark.sql("SELECT 'Lost' AS segment, 0 AS cluster_id"))
+    with pytest.raises(AccuracyError, match="too many"):
+        result.segment_agreement()
+
+
+@pytest.mark.parametrize("customers", ["sample", "lopsided"])
+def test_the_silhouettes_of_all_nine_partitions_match_all_pairs(spark, medium_data, customers):
+    if customers == "sample":
+        everyone = points.with_points(DataFolder(spark, medium_data).segments())
+    else:
+        everyone = points.with_points(samples.lopsided_segments(spark, 3000))
+    places = brute_force.matrix(everyone.toArrow().to_pandas(), points.AXES)
+    partitions = kmeans.fit(everyone, starting_centres(everyone, clusters.CLUSTER_COUNTS, 42))
+    trials = clusters.evaluate(everyone, partitions)
+    assert [trial.k for trial in trials] == list(range(2, 11))
+    for trial in trials:
+        labels = brute_force.distances(places, partitions[trial.k].centres).argmin(axis=1)
+        assert abs(trial.silhouette - brute_force.silhouettes(places, labels).mean()) < 0.01
+
+
+@pytest.mark.parametrize("max_error", [0.025, 0.001])
+def test_the_stated_error_holds_for_tiny_and_large_groups_and_an_outlier(spark, max_error):
+    labels = np.repeat(range(5), [1, 2, 7, 300, 2000])
+    places = np.random.default_rng(0).lognormal(size=(len(labels), 3)) + labels[:, None]
+    places[-1] *= 1e4
+    rows = pd.DataFrame(places, columns=points.AXES).assign(trial=0, group=labels)
+    grouped = spark.createDataFrame(pa.Table.from_pandas(rows))
+    found = silhouette.group_silhouettes(grouped, silhouette.measure_grids(grouped), max_error)
+    exact = brute_force.silhouettes(places, labels)
+    for group in range(5):
+        size, mean, error = found[group]
+        assert size == (labels == group).sum() and error <= max_error
+        assert abs(mean - exact[labels == group].mean()) <= error + 1e-12
 
 
 def test_profiles_and_centres_are_the_clusters_means(results, members):

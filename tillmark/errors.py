@@ -27,3 +27,7 @@ class DuplicateKeyError(TillmarkError):
 
 class IncompleteOutputError(TillmarkError):
     """A job went on after a failure, and so stored only part of its results."""
+
+
+class AccuracyError(TillmarkError):
+    """A result cannot be computed or represented as exactly as it is promised."""

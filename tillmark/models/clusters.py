@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.errors import AccuracyError
 from tillmark.functions.literals import literal, literal_frame
 from tillmark.models import kmeans, silhouette
 from tillmark.models.metrics import Contingency
-from tillmark.models.points import AXES, summarize, with_points, with_principal_components
+from tillmark.models.points import AXES, Grid, with_points, with_principal_components
 from tillmark.models.seeding import starting_centres
 from tillmark.operators.sampling import SEED
 from tillmark.operators.scoring import METRICS, SCORE_COLUMNS
@@ -108,12 +109,13 @@ class ClusterResult:
         """One row: the adjusted Rand index of clusters and segments, and the counts behind it."""
         table = self._contingency
         pairs = ("same_segment_pairs", "same_cluster_pairs", "same_both_pairs")
+        if max(table.pair_counts()) >= 2**63:
+            raise AccuracyError(f"the pairs among {table.size} customers are too many for a BIGINT")
         row = {
             "customer_count": table.size,
             "segment_count": len(table.first_sizes),
             "cluster_count": len(table.second_sizes),
-            # Beyond four billion customers a count of pairs may not fit; the index stays exact.
-            **{name: count for name, count in zip(pairs, table.pair_counts()) if count < 2**63},
+            **dict(zip(pairs, table.pair_counts())),
             "adjusted_rand": table.adjusted_rand(),
         }
         columns = (
@@ -181,26 +183,27 @@ def train(
     customers = with_points(segments)
     with kmeans.held_in_memory(customers) as points:
         partitions = kmeans.fit(points, starting_centres(points, counts, seed))
-        trials = _evaluate(points, partitions) if partitions else []
+        trials = evaluate(points, partitions) if partitions else []
     best = best_trial(trials)
     centres = partitions[best.k].centres if best else np.zeros((1, len(AXES)))
     members = kmeans.with_nearest(customers, centres).withColumnRenamed("cluster", "cluster_id")
     return ClusterResult(trials, members)
 
 
-def _evaluate(points: DataFrame, partitions: dict[int, kmeans.Partition]) -> list[Trial]:
-    """The silhouettes of all partitions, from one pass."""
+def evaluate(points: DataFrame, partitions: dict[int, kmeans.Partition]) -> list[Trial]:
+    """The silhouettes of all partitions, from shared passes."""
     stride = max(partitions)
     centres = {k: partition.centres for k, partition in partitions.items()}
     placed = kmeans.with_nearest_per_k(points, cluster=centres)
     grids = {
-        k * stride + cluster: silhouette.grid_for(p.means[cluster], p.radii[cluster], size)
-        for k, p in partitions.items()
-        for cluster, size in enumerate(p.sizes)
+        k * stride + cluster: Grid(mean, radius, silhouette.FIRST_RESOLUTION)
+        for k, partition in partitions.items()
+        for cluster, (mean, radius) in enumerate(zip(partition.means, partition.radii))
     }
-    cells = summarize(placed.selectExpr(f"k * {stride} + cluster AS group", *AXES), grids)
+    groups = placed.selectExpr("k AS trial", f"k * {stride} + cluster AS group", *AXES)
+    found = silhouette.group_silhouettes(groups, grids)
     trials = []
     for k, partition in sorted(partitions.items()):
-        sums = silhouette.silhouette_sums([cells[k * stride + cluster] for cluster in range(k)])
-        trials.append(Trial(k, partition.inertia, sum(sums) / int(partition.sizes.sum())))
+        everyone = silhouette.overall([found[k * stride + cluster] for cluster in range(k)])
+        trials.append(Trial(k, partition.inertia, everyone.mean))
     return trials

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillmark.errors import AccuracyError
 from tillmark.models.points import AXES
 from tillmark.operators.scaling import sql_double
 
@@ -117,7 +118,7 @@ def fit(points: DataFrame, starts: CentreSets) -> dict[int, Partition]:
     """Refine each start until no cluster is empty and nearly all points are nearest their mean.
 
     A partition is accepted by the pass after its own, which counts the points that its means would
-    take from each other.
+    take from each other. If one has not settled after `MAX_ITERATIONS`, an error is raised.
     """
     fitted: dict[int, Partition] = {}
     pending = dict(starts)
@@ -133,6 +134,8 @@ def fit(points: DataFrame, starts: CentreSets) -> dict[int, Partition]:
             else:
                 fitted.pop(k, None)
                 pending[k] = _refill(points, partition)
+    if pending:
+        raise AccuracyError(f"k-means did not settle for k in {sorted(pending)}")
     return fitted
 
 

@@ -7,14 +7,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.errors import AccuracyError
 from tillmark.functions.literals import join_literals
 from tillmark.operators.scaling import Scaler, sql_double
 from tillmark.operators.scoring import METRICS
+from tillmark.sources.scratch import stage_and_measure
 
 AXES = tuple(f"z_{metric}" for metric in METRICS)
 
-# No grid summary has more cells than this, however many customers there are.
-CELL_LIMIT = 100_000
+# Cells are broadcast or collected. A summary that would need more than this is refused.
+CELL_LIMIT = 1_000_000
 
 
 def with_points(customers: DataFrame) -> DataFrame:
@@ -44,6 +46,9 @@ class Grid(NamedTuple):
     radius: float
     resolution: float
 
+    def refined(self, factor: float) -> "Grid":
+        return self._replace(resolution=factor * self.resolution)
+
 
 class Cells(NamedTuple):
     """Occupied grid cells: their points' number, mean, and mean squared distance from that mean."""
@@ -53,12 +58,10 @@ class Cells(NamedTuple):
     scatter: np.ndarray
 
 
-def summarize(
-    points: DataFrame, grids: Mapping[Hashable, Grid], limit: int = CELL_LIMIT
-) -> dict[Hashable, Cells]:
-    """Reduce the points of each `group` to the cells of its grid; every point counts.
+def grid_cells(points: DataFrame, grids: Mapping[Hashable, Grid], *labels: str) -> DataFrame:
+    """The `weight`, `scatter` and mean of each occupied cell of each `group`; every point counts.
 
-    Grids that turn out to have more than `limit` occupied cells are made coarser.
+    The cells are computed here and checked to be at most `CELL_LIMIT`.
     """
     table = (
         {"group": group, "centre": centre.tolist(), "radius": radius or 1.0, "steps": steps}
@@ -69,26 +72,27 @@ def summarize(
         for i, axis in enumerate(AXES)
     )
     scatter = " + ".join(f"if(min({axis}) < max({axis}), var_pop({axis}), 0)" for axis in AXES)
-    found = (
+    cells, measured = stage_and_measure(
         join_literals(points, "group", table, "centre ARRAY<DOUBLE>, radius DOUBLE, steps DOUBLE")
-        .groupBy("group", *cell)
+        .groupBy(*labels, "group", *cell)
         .agg(
             F.count("*").alias("weight"),
             F.expr(scatter).alias("scatter"),
-            *(F.avg(axis).alias(axis) for axis in AXES),
-        )
-        .limit(limit + 1)
-        .toArrow()
+            # Rounding must not move the mean of equal points away from them.
+            *(F.expr(f"least(greatest(avg({a}), min({a})), max({a})) AS {a}") for a in AXES),
+        ),
+        cells=F.count("*"),
     )
-    if found.num_rows > limit:
-        coarser = {g: grid._replace(resolution=grid.resolution / 2) for g, grid in grids.items()}
-        return summarize(points, coarser, limit)
+    if measured["cells"] > CELL_LIMIT:
+        raise AccuracyError(f"a close enough summary would take over {CELL_LIMIT} cells")
+    return cells
+
 
+def summarize(points: DataFrame, grid: Grid) -> Cells:
+    """The cells of one grid over all points, in a repeatable order."""
+    found = grid_cells(points.withColumn("group", F.lit(0)), {0: grid}).toArrow()
     cells = found.to_pandas().sort_values([f"cell_{i}" for i in range(len(AXES))])
-    return {
-        group: Cells(own.weight.to_numpy(), own[list(AXES)].to_numpy(), own.scatter.to_numpy())
-        for group, own in cells.groupby("group")
-    }
+    return Cells(cells.weight.to_numpy(), cells[list(AXES)].to_numpy(), cells.scatter.to_numpy())
 
 
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:

@@ -9,16 +9,12 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillmark.models.points import AXES, Cells, Grid, squared_distances, summarize
 
-_RESOLUTIONS = tuple(12 * 4**step for step in range(24))
-# How much of the best inertia may lie hidden inside the cells. While cells are few, a finer grid
-# costs less than the passes over all points that it saves, so the demand is stricter.
-_MANY_CELLS = 500
-_HIDDEN_SHARE, _HIDDEN_SHARE_OF_FEW_CELLS = 0.25, 0.01
-_CELL_LIMIT = 20_000
+_FIRST_GRID = Grid(np.zeros(len(AXES)), radius=1.0, resolution=12)
+# How much of the best inertia may lie hidden inside the cells.
+_HIDDEN_SHARE = 0.05
 _RESTARTS = 5
 _CANDIDATES = 4
 _ITERATIONS = 100
@@ -27,22 +23,17 @@ _ITERATIONS = 100
 def starting_centres(points: DataFrame, counts: Sequence[int], seed: int) -> dict[int, np.ndarray]:
     """Centres for each of `counts` that is below the number of distinct points.
 
-    The grid is refined until the scatter hidden in its cells is small beside the best inertia.
+    The grid is refined until the scatter hidden in its cells is small beside the best inertia, or
+    until no cell holds two different points. If that takes too many cells, an error is raised.
     """
-    grouped = points.withColumn("group", F.lit(0))
-    centres = {}
-    for resolution in _RESOLUTIONS:
-        grid = Grid(np.zeros(len(AXES)), 1.0, resolution)
-        cells = summarize(grouped, {0: grid}, _CELL_LIMIT).get(0)
-        if cells is None:
-            break
+    grid = _FIRST_GRID
+    while True:
+        cells = summarize(points, grid)
         fits = {k: _best_fit(cells, k, seed) for k in counts if k < len(cells.weights)}
-        centres = {k: found for k, (_, found) in fits.items()}
         lowest = min(inertia for inertia, _ in fits.values()) if len(fits) == len(counts) else 0
-        share = _HIDDEN_SHARE if len(cells.weights) >= _MANY_CELLS else _HIDDEN_SHARE_OF_FEW_CELLS
-        if cells.weights @ cells.scatter <= share * lowest:
-            break
-    return centres
+        if cells.weights @ cells.scatter <= _HIDDEN_SHARE * lowest:
+            return {k: centres for k, (_, centres) in fits.items()}
+        grid = grid.refined(4)
 
 
 def _best_fit(cells: Cells, count: int, seed: int) -> tuple[float, np.ndarray]:

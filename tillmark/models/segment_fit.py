@@ -12,15 +12,14 @@ from tillmark.models.points import AXES, with_points
 
 def silhouettes(segments: DataFrame) -> DataFrame:
     """How well separated each rule segment is, and all of them together."""
-    points = with_points(segments).selectExpr("segment AS group", *AXES)
-    cells = silhouette.group_cells(points, silhouette.measure_grids(points))
-    sizes = {segment: int(own.weights.sum()) for segment, own in cells.items()}
-    sums = dict(zip(cells, silhouette.silhouette_sums(list(cells.values()))))
-    if cells:
-        sizes[EVERYONE], sums[EVERYONE] = sum(sizes.values()), sum(sums.values())
+    with kmeans.held_in_memory(with_points(segments), "segment") as customers:
+        points = customers.selectExpr("0 AS trial", "segment AS group", *AXES)
+        found = silhouette.group_silhouettes(points, silhouette.measure_grids(points))
+    if found:
+        found[EVERYONE] = silhouette.overall(list(found.values()))
     rows = (
-        {"segment": segment, "customer_count": size, "mean_silhouette": sums[segment] / size}
-        for segment, size in sizes.items()
+        {"segment": segment, "customer_count": size, "mean_silhouette": mean}
+        for segment, (size, mean, _) in found.items()
     )
     columns = "segment STRING, customer_count BIGINT, mean_silhouette DOUBLE"
     return literal_frame(segments.sparkSession, rows, columns)

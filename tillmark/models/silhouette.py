@@ -1,86 +1,135 @@
 """The mean silhouette on plain Euclidean distances, at a cost linear in the number of customers.
 
 The definition compares all pairs of customers, and Spark's evaluator avoids that only by squaring
-the distances. Here Spark reduces each group to a bounded grid of cells that are small beside the
-group's own spread, and cells stand in for their customers. No customer is left out.
+the distances. Here each group is reduced to the cells of a grid, and the executors measure every
+customer against those cells. A point at distance d from a cell's mean lies on average between d and
+sqrt(d^2 + scatter) from its members. That brackets each silhouette, and grids are refined until the
+brackets are as narrow as the allowed error.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import join_literals
-from tillmark.models.points import AXES, Cells, Grid, squared_distances, summarize
+from tillmark.models.points import AXES, Grid, grid_cells
+
+MAX_ERROR = 0.025
+FIRST_RESOLUTION = 2
 
-_RESOLUTION = 3
-_FEW_CELLS = 50
-# Errors of single cells do not average out in a small group, so its cells hold single points.
-_SMALL_GROUP = 500
-_SMALL_GROUP_RESOLUTION = 1e6
 # The share of a cell's scatter that lies across a line of sight, and so lengthens distances.
 _SIDEWAYS = 2 / 3
-_BLOCK = 128
 
 
-def grid_for(centre: np.ndarray, radius: float, size: int) -> Grid:
-    """The grid for a group, given its mean, its members' mean distance from it, and its size."""
-    return Grid(centre, radius, _RESOLUTION if size > _SMALL_GROUP else _SMALL_GROUP_RESOLUTION)
+class Silhouette(NamedTuple):
+    """A group's size, its members' mean silhouette, and a proven bound on that mean's error."""
+
+    size: int
+    mean: float
+    error: float
+
+
+def overall(groups: list[Silhouette]) -> Silhouette:
+    """Several groups taken together."""
+    sizes, means, errors = np.array(groups).T
+    shares = sizes / sizes.sum()
+    return Silhouette(sum(g.size for g in groups), float(shares @ means), float(shares @ errors))
 
 
 def measure_grids(points: DataFrame) -> dict[Hashable, Grid]:
-    """The grid for each of the few values of `group`, from two passes over the points."""
+    """A grid around each of the few values of `group`, from two passes over the points."""
     means = points.groupBy("group").agg(F.array(*map(F.avg, AXES)).alias("centre")).collect()
     squares = " + ".join(f"pow({axis} - centre[{i}], 2)" for i, axis in enumerate(AXES))
     spreads = (
         join_literals(points, "group", (row.asDict() for row in means), "centre ARRAY<DOUBLE>")
         .groupBy("group")
-        .agg(F.expr(f"avg(sqrt({squares}))"), F.count("*"))
+        .agg(F.expr(f"avg(sqrt({squares}))"))
     )
     centres = dict(means)
     return {
-        group: grid_for(np.array(centres[group]), radius, size)
-        for group, radius, size in spreads.collect()
+        group: Grid(np.array(centres[group]), radius, FIRST_RESOLUTION)
+        for group, radius in spreads.collect()
     }
 
 
-def group_cells(points: DataFrame, grids: Mapping[Hashable, Grid]) -> dict[Hashable, Cells]:
-    """Each group's cells. A group that an outlier has squeezed into few cells gets finer ones."""
-    cells = summarize(points, grids)
-    finer = {
-        group: grid._replace(resolution=4 * grid.resolution)
-        for group, grid in grids.items()
-        if grid.resolution < _SMALL_GROUP_RESOLUTION
-        and len(cells[group].weights) < _FEW_CELLS
-        and cells[group].scatter.any()
-    }
-    return cells | group_cells(points, finer) if finer else cells
-
-
-def silhouette_sums(groups: Sequence[Cells]) -> list[float]:
-    """The summed silhouette of each group's members. Alone, or without a rival group, it is 0."""
-    sizes = np.array([group.weights.sum() for group in groups])
-    sums = []
-    for index, group in enumerate(groups):
-        if sizes[index] == 1 or len(groups) == 1:
-            sums.append(0.0)
-            continue
-        totals = np.array([_summed_distances(group, other) for other in groups])
-        own = totals[index] / (sizes[index] - 1)
-        rival = np.delete(totals / sizes[:, None], index, axis=0).min(axis=0)
-        larger = np.maximum(own, rival)
-        silhouettes = np.divide(rival - own, larger, out=np.zeros_like(own), where=larger > 0)
-        sums.append(float(group.weights @ silhouettes))
-    return sums
-
-
-def _summed_distances(cells: Cells, target: Cells) -> np.ndarray:
-    """From a member of each cell, the sum of the distances to all members of the target."""
-    sums = np.empty(len(cells.weights))
-    for start in range(0, len(sums), _BLOCK):
-        block = slice(start, start + _BLOCK)
-        squares = squared_distances(cells.means[block], target.means)
-        squares += _SIDEWAYS * (cells.scatter[block, None] + target.scatter)
-        sums[block] = np.sqrt(squares) @ target.weights
-    return sums
+def group_silhouettes(
+    points: DataFrame, grids: Mapping[Hashable, Grid], max_error: float = MAX_ERROR
+) -> dict[Hashable, Silhouette]:
+    """The silhouette of each `group` among the groups of its `trial`, within `max_error`.
+
+    A customer who is alone in its group, or has no rival group, has the silhouette 0.
+    """
+    found, grids = {}, dict(grids)
+    while grids:
+        groups = _bracket(points, grid_cells(points, grids, "trial")).collect()
+        found |= {row.group: Silhouette(row.size, row.mean, row.error) for row in groups}
+        too_wide = [row for row in groups if row.error > max_error]
+        open_trials = {row.trial for row in too_wide}
+        # The error is at most the sum of the relative gaps of the two distances, so each bracket
+        # that is too wide has a gap of over half of it.
+        coarse = {gap.target for row in too_wide for gap in row.gaps if gap.share > max_error / 2}
+        grids = {
+            row.group: grids[row.group].refined(2 if row.group in coarse else 1)
+            for row in groups
+            if row.trial in open_trials
+        }
+    return found
+
+
+def _bracket(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per group its `size`, `mean` and `error`, and the widest relative gaps that led to it."""
+    own, rival = "FILTER (WHERE target = group)", "FILTER (WHERE target != group)"
+    ends = {"low": "low", "high": "high", "likely": f"low + {_SIDEWAYS}D * (high - low)"}
+    gap = "nvl(try_divide(high - low, high), 0)"
+    customers = (
+        _mean_distances(points, cells)
+        .groupBy("trial", "group", *AXES, "copies")
+        .agg(
+            *(F.expr(f"min({sql}) {own} AS a_{end}") for end, sql in ends.items()),
+            *(F.expr(f"min({sql}) {rival} AS b_{end}") for end, sql in ends.items()),
+            F.expr(f"min({gap}) {own} AS a_gap"),
+            F.expr(f"min_by({gap}, low) {rival} AS b_gap"),
+            F.expr(f"min_by(target, low) {rival} AS rival"),
+        )
+    )
+
+    def summed(a: str, b: str) -> str:
+        return f"sum(copies * nvl(try_divide(b_{b} - a_{a}, greatest(a_{a}, b_{b})), 0))"
+
+    by_rival = customers.groupBy("trial", "group", "rival").agg(
+        F.expr("sum(copies) AS size"),
+        F.expr(f"{summed('likely', 'likely')} AS likely"),
+        F.expr(f"{summed('high', 'low')} AS low"),
+        F.expr(f"{summed('low', 'high')} AS high"),
+        F.expr(
+            """array(struct(group AS target, nvl(max(a_gap), 0) AS share),
+                     struct(rival AS target, nvl(max(b_gap), 0) AS share)) AS gaps"""
+        ),
+    )
+    return by_rival.groupBy("trial", "group").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("sum(likely) / sum(size) AS mean"),
+        F.expr("greatest(sum(high - likely), sum(likely - low)) / sum(size) AS error"),
+        F.expr("flatten(collect_list(gaps)) AS gaps"),
+    )
+
+
+def _mean_distances(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """Bounds on each distinct point's mean distance to the other members of each `target` group."""
+    means = (f"{axis} AS mean_{axis}" for axis in AXES)
+    targets = cells.selectExpr("trial", "group AS target", "weight", "scatter", *means)
+    square = " + ".join(f"({axis} - mean_{axis}) * ({axis} - mean_{axis})" for axis in AXES)
+    others = "sum(weight) - int(target = group)"
+    return (
+        points.groupBy("trial", "group", *AXES)
+        .agg(F.count("*").alias("copies"))
+        .join(F.broadcast(targets), "trial")
+        .groupBy("trial", "group", *AXES, "copies", "target")
+        .agg(
+            F.expr(f"try_divide(sum(weight * sqrt({square})), {others}) AS low"),
+            F.expr(f"try_divide(sum(weight * sqrt({square} + scatter)), {others}) AS high"),
+        )
+    )

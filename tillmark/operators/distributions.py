@@ -20,10 +20,8 @@ GRID_POINTS = 200
 WHISKER_REACH = Fraction(3, 2)
 AXIS_LEVEL = Fraction(95, 100)
 
-# Values are merged within a 64th of the bandwidth, which moves a density by under 0.2%, and a
-# kernel is cut off at ten bandwidths, where it has fallen by a factor of 1e21.
+# Values are merged within a 64th of the bandwidth, which moves a density by under 0.2%.
 _BINS_PER_BANDWIDTH = 64
-_KERNEL_REACH = 10
 _GRID = {
     "size": "double(count(*))",
     "low": "min(value)",
@@ -110,16 +108,14 @@ def _as_double(column: str) -> Column:
 
 
 def _kernel_sums(values: DataFrame) -> DataFrame:
-    """Merge values that carry their grid into narrow bins, and add each to the points near it."""
+    """Merge values that carry their grid into narrow bins, and add each to every point."""
     narrow_bin = F.expr(f"floor((value - low) / bandwidth * {_BINS_PER_BANDWIDTH})")
     bins = values.groupBy("series", *_GRID, narrow_bin).agg(
         F.count("*").alias("weight"), F.avg("value").alias("value")
     )
-    first = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - low) / step), 0)"
-    last = f"least(ceil((value + {_KERNEL_REACH} * bandwidth - low) / step), {GRID_POINTS - 1})"
     kernel = f"exp(-pow((low + point * step - value) / bandwidth, 2) / 2) / {sqrt(2 * pi)}D"
     return (
-        bins.selectExpr("*", f"explode(sequence({first}, {last})) AS point")
+        bins.selectExpr("*", f"explode(sequence(0L, {GRID_POINTS - 1})) AS point")
         .groupBy("series", "point")
         .agg(F.expr(f"sum(weight / size * {kernel} / bandwidth) AS density"))
     )
