@@ -17,6 +17,8 @@ FIRST, SECOND, OTHER = samples.prose(1, 60), samples.prose(2, 45), samples.prose
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 EXPECTED = f"Title\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">section {n}</a>' for n in range(6))
+# Pieces of deliberately broken markup, made up for the tests.
+FRAGMENTS = [*'<>/&"= x', "<p>", "</div>", "<a href>", "<![", "<!--", "&#", "9" * 5000]
 
 LAYOUTS = {
     "no hints at all": f"""<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div><div>{STORY}</div>
@@ -32,9 +34,17 @@ LAYOUTS = {
         <p>{SECOND}</div></div><div>{OTHER}</div>""",
     "two parts": f"""<div><div><h1>Title</h1><p>{FIRST}</div></div><ul>{LINKS}</ul>
         <div><div><p>Short.<p>{SECOND}</div></div><div>{OTHER}</div>""",
+    "uneven sections": f"""<div><h1>Title</h1><div class=part><p>{FIRST}</div>
+        <div class=part><h2>Short.</h2><p>{SECOND}</div><div class=x7>{LINKS}</div></div>""",
+    "unnamed comments": f"""<div class=a1>{STORY}</div><div class=b2>
+        {f"<div><a href=u>name</a><p>{SECOND}</p></div>" * 5}</div>""",
+    "more links than story": f"<div>{STORY}<ul>{LINKS * 60}</ul></div>",
+    "a post's header": f"""<div><div class="post-header"><h1>Title</h1></div><p>{FIRST}<p>Short.
+        <p>{SECOND}</div>""",
     "line breaks": f"<ul>{LINKS}</ul><div><h1>Title</h1>{FIRST}<br><br>Short.<br>{SECOND}</div>",
-    "scripts": f"""<head><title>T</title><style>p {{}}</style></head><script>a = "</p>{FIRST}"</script>
-        <!-- <p>{FIRST}</p> --><main>{STORY}<noscript>{OTHER}</noscript></main>""",
+    "scripts": f"""<head><title>T</title><style>p {{}}</style></head>
+        <script>a = "</p>{FIRST}"</script><!-- <p>{FIRST}</p> -->
+        <main>{STORY}<noscript>{OTHER}</noscript></main>""",
 }
 
 
@@ -44,12 +54,12 @@ def test_the_article_is_found_in(layout):
 
 
 def test_references_are_decoded_once_and_inline_markup_joins_up():
-    page = "<p> A&amp;lt;B &#x1F600;\n\t un<b>break</b>able <a href=x>link</a>,<script>1</script> end"
+    page = "<p> A&amp;lt;B &#x1F600;\n\t un<b>break</b>able <a href=x>link</a>,<svg>1</svg> end"
     assert main_text(page) == "A&lt;B 😀 unbreakable link, end"
 
 
 def test_density_follows_its_formula():
-    nodes = parse(f"<div><p>{'x' * 30}</p><p>{'y' * 6}<a href=z>link</a></p></div><p>{'w' * 10}</p>")
+    nodes = parse(f"<div><p>{'x' * 30}<p>{'y' * 6}<a href=z>link</a></div><p>{'w' * 10}")
     measure(nodes)
     block = nodes[1]
     assert (block.chars, block.link_chars, block.tags, block.links) == (40, 4, 3, 1)
@@ -58,11 +68,7 @@ def test_density_follows_its_formula():
     assert block.density_sum == pytest.approx(sum(child.density for child in block.children))
 
 
-@given(
-    st.lists(
-        st.sampled_from([*"<>/&\"= x", "<p>", "</div>", "<a href>", "<![", "<!--", "&#", "9" * 5000])
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 @settings(deadline=None, database=None, max_examples=300)
 def test_broken_markup_gives_trimmed_blocks(page):
     text = main_text(page)

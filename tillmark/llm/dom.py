@@ -49,15 +49,16 @@ TEXT = "#text"
 
 
 class Node:
-    """A block element, or one run of text. The counts are filled in for the whole subtree."""
+    """A block element with its class as `style`, or a run of text. Counts cover the subtree."""
 
-    def __init__(self, tag: str, parent: "Node | None", *, furniture: bool = False):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: "Node | None", style: str = ""):
+        self.tag, self.parent, self.style = tag, parent, style
+        self.furniture = False
         self.children: list[Node] = []
         self.text = ""
         self.hidden = tag in _UNREADABLE or (parent is not None and parent.hidden)
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
-        self.chars = self.link_chars = self.tags = self.links = 0
+        self.chars = self.link_chars = self.tags = self.links = self.longest_plain = 0
         self.density = self.density_sum = 0.0
 
 
@@ -145,7 +146,7 @@ class _TreeBuilder(HTMLParser):
 
     def _mutes(self, tag: str, attributes: dict) -> bool:
         """Whether an inline element is hidden or furniture; its text is skipped until it ends."""
-        if not attributes or tag in ("html", "body"):
+        if not attributes or tag in ("html", "body") or self._open["pre"]:
             return False
         return _is_hidden(attributes) or _is_furniture(tag, attributes, self._current.in_article)
 
@@ -155,7 +156,8 @@ class _TreeBuilder(HTMLParser):
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._close_block()
         furniture = _is_furniture(tag, attributes, self._current.in_article)
-        self._current = Node(tag, self._current, furniture=furniture)
+        self._current = Node(tag, self._current, attributes.get("class") or "")
+        self._current.furniture = furniture
         self._current.hidden |= _is_hidden(attributes)
         self.nodes.append(self._current)
         self._open[tag] += 1
@@ -181,9 +183,9 @@ def _is_hidden(attributes: dict) -> bool:
 def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
     """An article's own header holds its title, and is not the header of the page."""
     marks = {tag} & _FURNITURE_TAGS
-    if attributes:
+    if attributes and not (in_article and tag in HEADINGS):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        words = _CLASS_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-        marks |= _FURNITURE_ROLES & {attributes.get("role")}
+        words = set(map(str.lower, _CLASS_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+        marks |= _FURNITURE_WORDS & words | _FURNITURE_ROLES & {attributes.get("role")}
+        in_article |= not words.isdisjoint(("article", "entry", "post", "story"))
     return bool(marks - {"header"} if in_article else marks)

@@ -6,8 +6,9 @@ the node whose children's densities add up highest is the heart of the page. See
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import e, log
-from operator import attrgetter
+from operator import attrgetter, indexOf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +19,11 @@ from tillmark.llm.dom import HEADINGS, TEXT, Node, parse
 
 # A second part of the article must have this share of the density sum of the first.
 _MIN_SHARE = 0.5
-# Within the article, this many links that make up this much of the text are a menu.
-_MENU_LINKS, _MENU_SHARE = 3, 0.7
+# Within the article, a menu has this many links, which make up this much of its text, and no run
+# of other text as long as a sentence.
+_MENU_LINKS, _MENU_SHARE, _SENTENCE_CHARS = 3, 0.7, 50
+# Elements that are part of an article, never the whole of one.
+_PARTS = {"p", "pre", "blockquote", "li", "ul", "ol", "dl", "dd", *HEADINGS}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,12 +46,10 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse(html)
     measure(nodes)
-    content = set(_content_roots(nodes))
+    content = {root for root in _content_roots(nodes) if root.link_chars < root.chars}
     for node in nodes:
-        if node.parent in content:
+        if node.parent in content and not _is_menu(node):
             content.add(node)
-        if node.links >= _MENU_LINKS and node.link_chars > _MENU_SHARE * node.chars:
-            content.discard(node)
     return "\n".join(node.text for node in nodes if node.text and node in content)
 
 
@@ -59,6 +61,9 @@ def measure(nodes: list[Node]) -> None:
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.links += node.links
+        if node.tag == TEXT:
+            node.longest_plain = node.chars - node.link_chars
+        parent.longest_plain = max(parent.longest_plain, node.longest_plain)
         parent.tags += node.tags + (node.tag != TEXT)
     link_share = max(1, body.link_chars) / max(1, body.chars)
     for node in nodes:
@@ -80,7 +85,7 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     """The subtree with the highest density sum, and those that continue it.
 
     The lowest density on the path from the body to that subtree is the threshold. A branch off the
-    path that reaches it adds its own best subtree, if that is substantial or the article's title.
+    path that reaches it adds its own best subtree, if that is substantial and marked up alike.
     """
     best = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
@@ -88,32 +93,42 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     heart = best[nodes[0]]
     path = list(_up_from(heart))
     threshold = min(node.density for node in path)
-    article = _whole_article(path)
-    yield article
-
-    for inner in path[path.index(article) : -1]:
-        siblings = inner.parent.children
-        for branch in siblings:
-            substantial = best[branch].density_sum >= _MIN_SHARE * heart.density_sum
-            alike = best[branch].in_article == heart.in_article
-            if branch is not inner and branch.density >= threshold and substantial and alike:
-                yield best[branch]
-        if inner is article:
-            for branch in reversed(siblings[: siblings.index(inner)]):
-                if branch.tag in HEADINGS and not branch.link_chars:
-                    yield branch
-                    break
+    is_whole = (n.tag == "article" if heart.in_article else n.tag not in _PARTS for n in path)
+    path = path[indexOf(is_whole, True) :]
+    yield path[0]
+    yield from _beside(path[0], threshold)
+
+    for inner, outer in pairwise(path):
+        for branch in outer.children:
+            part = best[branch]
+            substantial = part.density_sum >= _MIN_SHARE * heart.density_sum and _alike(part, heart)
+            if branch is not inner and branch.density >= threshold and substantial:
+                yield part
+
+
+def _beside(article: Node, threshold: float) -> Iterator[Node]:
+    """The siblings that belong to an article: its title, a lead after that, and like sections."""
+    siblings = article.parent.children if article.parent else [article]
+    place = siblings.index(article)
+    title = max((at for at in range(place) if siblings[at].tag in HEADINGS), default=None)
+    if title is not None:
+        yield siblings[title]
+        yield from (lead for lead in siblings[title:place] if lead.density >= threshold)
+    if not article.in_article and (title is not None or article.style or article.tag == "section"):
+        sections = (node for node in siblings[title:] if _alike(node, article))
+        yield from (node for node in sections if node.longest_plain >= _SENTENCE_CHARS)
+
+
+def _alike(one: Node, other: Node) -> bool:
+    return (one.tag, one.style, one.in_article) == (other.tag, other.style, other.in_article)
+
+
+def _is_menu(node: Node) -> bool:
+    mostly_links = node.links >= _MENU_LINKS and node.link_chars > _MENU_SHARE * node.chars
+    return mostly_links and node.longest_plain < _SENTENCE_CHARS
 
 
 def _up_from(node: Node | None) -> Iterator[Node]:
     while node:
         yield node
         node = node.parent
-
-
-def _whole_article(path: list[Node]) -> Node:
-    """The heart, widened to the `<article>` around it, or at least beyond a paragraph or list."""
-    parts = {"p", "pre", "blockquote", "li", "ul", "ol", "dl", "dd", "section", *HEADINGS}
-    if path[0].in_article:
-        return next(node for node in path if node.tag == "article")
-    return next(node for node in path if node.tag not in parts)
