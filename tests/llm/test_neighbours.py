@@ -42,7 +42,7 @@ def test_blocks_copies_and_uneven_norms_lose_nothing(spark):
     rows = embeddings(spark, range(600), list(vectors))
     index = neighbours.build_index(rows)
     found = neighbours.search(index, rows.where("vec_id % 20 = 0"), 5, 4.0, block_bytes=8_000)
-    assert {tuple(row[:3]): row.score for row in found.collect()} == nearest_by_brute_force(vectors, 5)
+    assert {row[:3]: row.score for row in found.collect()} == nearest_by_brute_force(vectors, 5)
 
 
 def test_estimates_are_unbiased_and_their_errors_as_stated(spark):
@@ -62,7 +62,8 @@ def test_odd_vectors_and_ids(spark):
     usable = {0: [1.0, 0.0], 1: [2.0, 5.0], 2: [2.0, -1.0], 3: [-(2.0**100), 0.0], 4: [1.0] * 3}
     ids = [*usable, 1, 1, None, *range(10, 16)]
     rows = embeddings(spark, ids, [*usable.values(), [2.0, 5.0], [1.5, 0.0], [9.0, 9.0], *unusable])
-    found = neighbours.search(neighbours.build_index(rows), rows.where("vec_id NOT IN (1, 2, 3)"), 20)
+    asked = rows.where("vec_id NOT IN (1, 2, 3)")
+    found = neighbours.search(neighbours.build_index(rows), asked, 20)
     assert sorted(samples.bag(found).elements()) == [
         (0, 1, 1, 2.0),
         (0, 2, 2, 2.0),

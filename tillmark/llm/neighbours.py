@@ -15,14 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import binary_array, chunks, joined_bytes, run_starts
 
 CODE_BITS = 256
 CONFIDENCE = 3.0
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**25
 
 _CODES = "vec_id long, vector array<double>, code binary, scale double, spread double"
 _NUMBERS_AT_ONCE = 2**20
@@ -86,9 +86,11 @@ def search(
     """
     queries = _usable(queries)
     size = queries.agg(F.sum(_working_bytes(F.size("vector"), 0))).first()[0] or 0
-    query_blocks, code_blocks = size // block_bytes + 1, index.size // block_bytes + 1
+    code_blocks = index.size // block_bytes + 1
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    query_blocks = max(size // block_bytes + 1, -(-cores // code_blocks))
 
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, copies: int):
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, copies: int) -> GroupedData:
         tile = {
             "length": F.size("vector"),
             own: F.pmod(F.hash("vec_id"), F.lit(blocks)),
@@ -125,7 +127,7 @@ def estimate(
         yield part, agreement * scale * norms + (queries[part] @ centre)[:, None], norms * spread
 
 
-def _working_bytes(length, code_bits: int):
+def _working_bytes(length: int | Column, code_bits: int) -> int | Column:
     """What a vector takes up in a task: its id, its components and its unpacked signs."""
     return 8 + 12 * length + 4 * code_bits
 
