@@ -3,7 +3,6 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,7 +53,7 @@ def test_the_index_locates_every_occurrence(text, phrase, sample_rate):
 
 
 def test_the_query_matches_brute_force(spark, small_data, corpus):
-    items = [(*item.values(),) for item in pq.read_table(f"{small_data}/benchmark.parquet").to_pylist()]
+    items = queries.read_table(spark, small_data, "benchmark").collect()
     expected = Counter(
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in overlap_by_brute_force(corpus, items)

@@ -55,12 +55,13 @@ def test_the_lattice_sums_over_all_segmentations():
 def test_scoring_by_word_equals_one_forward_pass_over_the_text(model, vocabulary):
     number_of = {piece: number for number, piece in enumerate(read_pieces(vocabulary))}
     text = " skvi røck, λομα skvi 42".encode()
-    for language, found in enumerate(log_likelihoods(model, pa.array(["Skvi  RØCK,\nλομα skvi 42"]))[0]):
+    totals = log_likelihoods(model, pa.array(["Skvi  RØCK,\nλομα skvi 42"]))[0]
+    for found, log_probabilities in zip(totals, model.log_probabilities.T, strict=True):
         reached = [1.0] + [0.0] * len(text)
         for end in range(1, len(text) + 1):
             for start in range(end):
                 if (piece := number_of.get(text[start:end])) is not None:
-                    reached[end] += reached[start] * math.exp(model.log_probabilities[piece, language])
+                    reached[end] += reached[start] * math.exp(log_probabilities[piece])
         assert found == pytest.approx(math.log(reached[-1]))
     assert np.allclose(np.exp(model.log_probabilities.astype(float)).sum(axis=0), 1)
 
@@ -79,7 +80,8 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
 def test_held_out_documents_are_identified(spark, medium_data):
     found = queries.document_languages(spark, medium_data).toArrow().to_pandas()
     assert list(found.held_out) == [zlib.crc32(b"%d" % n) % 4 == 2 for n in found.doc_id]
-    held_out = found[found.held_out].merge(pq.read_table(f"{medium_data}/documents.parquet").to_pandas())
+    truth = pq.read_table(f"{medium_data}/documents.parquet").to_pandas()
+    held_out = found[found.held_out].merge(truth)
     assert (held_out.lang_pred == held_out.lang).mean() >= 0.95
 
 

@@ -13,7 +13,7 @@ from tillmark.llm import queries, tiers, tokenizing
 from tillmark.llm.corpus import vocabulary_file
 from tillmark.llm.packing import pack_documents
 
-FRAGMENTS = [*"aZ.,'s9 \t\n\x00\x1c\x85\xa0́ éÉİΣß漢😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZ.,'s9 \t\n\x00\x1c\x85\xa0\u0301\u2028éÉİΣß漢😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,8 @@ def test_steps_have_one_tier_and_balanced_devices():
     lengths = np.random.default_rng(4).lognormal(6.3, 1, 8000).astype(int) + 1
     sizes, devices = (1024, 2048, 4096), 8
     costs, tokens, tier_of = defaultdict(Counter), defaultdict(Counter), {}
-    for step, device, sequence in tiers.balance(tiers.pack(lengths.tolist(), sizes), sizes, devices):
+    sequences = tiers.pack(lengths.tolist(), sizes)
+    for step, device, sequence in tiers.balance(sequences, sizes, devices):
         assert tier_of.setdefault(step, sequence.tier) == sequence.tier
         costs[step][device] += sequence.attention_cost()
         tokens[step][device] += sequence.tier
@@ -79,7 +80,7 @@ def test_steps_have_one_tier_and_balanced_devices():
     assert sum(costs[step].total() for step in full) > 0.99 * waited_for
 
 
-def test_the_query_places_every_token_once_with_hardly_any_padding(spark, small_data, corpus, ids_of):
+def test_the_query_places_every_token_once_and_fills_sequences(spark, small_data, corpus, ids_of):
     pieces = queries.packed_sequences(spark, small_data).orderBy("start").collect()
     ids, placed = {doc_id: ids_of(text) for doc_id, text in corpus}, Counter()
     for piece in pieces:

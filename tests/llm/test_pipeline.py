@@ -28,7 +28,7 @@ def clean_texts(spark, small_data) -> list[str]:
     return [" ".join(reversed(text.replace("token", "").split())) for text in sorted(set(texts))]
 
 
-def test_each_stage_acts_on_its_own_case_and_passes_odd_rows_on(spark, small_data, corpus, clean_texts):
+def test_each_stage_acts_on_its_case_among_odd_rows(spark, small_data, corpus, clean_texts):
     item = read_table(spark, small_data, "benchmark").first().text
     # The junk and the credential are made up for the test.
     planted = {

@@ -40,7 +40,8 @@ def test_the_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
     weights = attention.initial_weights(5, chance)
     weights.classifier[:] = chance.normal(size=len(weights.classifier))
-    passages, offsets, labels = chance.normal(size=(9, 5)), np.array([0, 1, 4, 9]), np.array([1, 0, 1])
+    passages = chance.normal(size=(9, 5))
+    offsets, labels = np.array([0, 1, 4, 9]), np.array([1, 0, 1])
 
     def loss() -> float:
         probability = attention.forward(weights, passages, offsets).probability
@@ -67,7 +68,8 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(spark, model)
     good, bad = score_quality(documents, model).orderBy("doc_id").collect()
     assert (good.predicted, bad.predicted) == (1, 0)
     assert sum(bad.attention) == pytest.approx(1) and sum(bad.attention[-2:]) > 0.5
-    assert samples.bag(drop_low_quality(documents, model)) == samples.bag(documents.where("doc_id = 1"))
+    kept = drop_low_quality(documents, model)
+    assert samples.bag(kept) == samples.bag(documents.where("doc_id = 1"))
 
 
 def test_the_model_depends_on_neither_row_order_nor_repeats(spark, model):

@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,10 @@ def maximal_repeats_by_brute_force(texts: list[bytes], min_length: int) -> dict[
                 places[text[start:end]].add((number, start))
 
     def diverse(found: set, shift: int) -> bool:
-        beside = {texts[t][s + shift] if 0 <= s + shift < len(texts[t]) else -t - 1 for t, s in found}
-        return len(beside) > 1
+        beside = ((t, s + shift) for t, s in found)
+        return len({texts[t][s] if 0 <= s < len(texts[t]) else -t - 1 for t, s in beside}) > 1
 
-    return {s: found for s, found in places.items() if diverse(found, -1) and diverse(found, len(s))}
+    return {s: own for s, own in places.items() if diverse(own, -1) and diverse(own, len(s))}
 
 
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=200))
@@ -58,7 +59,7 @@ def maximal_repeats_by_brute_force(texts: list[bytes], min_length: int) -> dict[
 def test_suffixes_and_their_common_prefixes_match_plain_sorting(symbols):
     order = sort_suffixes(np.array(symbols))
     assert order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])]
+    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in pairwise(order)]
     assert common_prefixes(np.array(symbols), order).tolist() == [0, *shared]
 
 

@@ -40,10 +40,8 @@ def test_rows_land_where_walking_the_ring_one_by_one_puts_them(spark):
 
 @pytest.mark.parametrize("slack, most_moved", [(0.0, 0.08), (0.25, 0.05)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
-    before, after = (
-        dict(assign_shards(spark.range(30_000), ["id"], n, slack=slack).drop("slot", "hops").collect())
-        for n in (24, 25)
-    )
+    placed = (assign_shards(spark.range(30_000), ["id"], n, slack=slack) for n in (24, 25))
+    before, after = (dict(rows.select("id", "shard").collect()) for rows in placed)
     assert max(Counter(before.values()).values()) <= 30_000 / 24 * (1 + slack) + 1
     assert sum(before[key] != after[key] for key in before) < most_moved * len(before)
 

@@ -63,7 +63,8 @@ def test_blocks_find_every_close_pair_in_a_dense_cluster(spark, distance):
     unstable = np.array([0, 1, 2, 3, 5, 7, 11, 12, 13, 17, 19, 20, 40, 63])
     values = np.unique((chance.integers(2, size=(900, 14)) << unstable).sum(axis=1)).tolist()
     found = close_pairs(spark.createDataFrame(pa.table({"fingerprint": values * 2})), distance)
-    expected = [(b, a) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    expected = [(b, a) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     assert samples.bag(found) == Counter(expected)
 
 
