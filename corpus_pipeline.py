@@ -31,7 +31,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and recount `n_chars` there. Other rows are unchanged."""
+    """Replace credentials by a placeholder and recount `n_chars` there. Other rows stay as is."""
     text = redacted_text()
     changes = {"text": text}
     if "n_chars" in docs.columns:
