@@ -26,13 +26,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folders() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(data_folders) -> str:
+    return str(data_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_folders) -> str:
+    return str(data_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")
