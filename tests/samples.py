@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillmark import schemas
 from tillmark.operators.rfm import with_segment
 from tillmark.operators.scoring import score
-from tillmark.sources.export_files import HEADER
+from tillmark.sources.export_format import HEADER
 from tillmark.sources.scratch import stage
 
 SCHEMAS = {

@@ -25,6 +25,10 @@ def test_a_warehouse_is_built_step_by_step_and_then_takes_a_delivery(
     capsys.readouterr()
     assert main(["search", root, "--text", "10995"]) == 0
     assert str(2**40) in capsys.readouterr().out
+    assert main(["path", root, SEGMENTS]) == 0
+    assert capsys.readouterr().out == f"{root}/{SEGMENTS}/v000002\n"
+    assert main(["load", root, "--discard-deliveries"]) == 0
+    assert warehouse.read(LINES).count() == before[LINES]
 
 
 def test_a_missing_input_ends_with_a_message_and_a_status(warehouse, caplog):
@@ -36,7 +40,7 @@ def test_a_failed_statement_fails_the_command_after_the_rest_ran(warehouse, tmp_
     script = tmp_path / "script.sql"
     script.write_text("SELECT nothing; SELECT 1 AS one")
     assert main(["sql", warehouse.root.uri, str(script)]) == 1
-    assert warehouse.has("sql_results/statement_2")
+    assert warehouse.has("sql_results/run_1/statement_2")
 
 
 def test_queries_are_listed_and_run(small_data, tmp_path, capsys):

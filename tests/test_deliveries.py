@@ -1,16 +1,23 @@
 """Merging a delivery and updating what depends on it, repeatedly and with stops in between."""
 
+import logging
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tillmark import schemas
+from tillmark.operators import joins, line_ids
 from tillmark.plans import deliveries, segmentation
+from tillmark.queries import deliveries as queries
 from tillmark.queries.deliveries import MERGE_NEW_TRANSACTIONS_SQL
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.revenue import DAILY_REVENUE_SQL
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
 from tillmark.queries.sql_helpers import over_lines
+from tillmark.sources import warehouse as warehouse_module
 from tillmark.sources.locations import Location
 from tillmark.sources.warehouse import LINES, SEGMENTS, VALUES, Warehouse
 
@@ -77,23 +84,68 @@ def test_a_load_without_its_receipt_is_invisible_and_redone(loaded, data, monkey
     assert_holds_the_merged_lines(loaded, data)
 
 
-@pytest.mark.parametrize("table", DERIVED)
-def test_a_stop_while_a_table_is_replaced_is_repaired(loaded, data, monkeypatch, table):
-    replace = Warehouse.replace
-
-    def stop_halfway(warehouse, name, rows):
-        if name != table:
-            return replace(warehouse, name, rows)
-        replace(warehouse, name, rows.limit(3))
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace", stop_halfway)
-        deliveries.take_in(loaded, data.raw())
+def test_a_failure_inside_each_write_in_turn_changes_no_report(loaded, data, monkeypatch):
+    loaded.replace(SEGMENTS, data.segments())
+    write, failed = warehouse_module._write, []
+
+    def fail_the_first_time(name, rows, save):
+        if name not in failed:
+            failed.append(name)
+            rows = rows.where("monotonically_increasing_id() = 0 OR raise_error('stopped')")
+        return write(name, rows, save)
+
+    monkeypatch.setattr(warehouse_module, "_write", fail_the_first_time)
+    deliveries.merge(loaded, data.raw())
+    migration = None
+    while migration is None:
+        try:
+            deliveries.restate_daily_revenue(loaded)
+            migration = deliveries.refresh_segments(loaded)
+        except Exception as error:
+            assert "stopped" in str(error)
+
+    def stored(report: str):
+        return loaded.read(deliveries.latest(loaded, report))
+
+    changed = f"SELECT * FROM ({queries.RFM_VALUES_UPSERT_SQL}) WHERE change_type != 'kept'"
+    assert len(failed) == 9
+    assert_same_rows(migration, run_sql(queries.SEGMENT_MIGRATION_SQL, data.data_dir))
     deliveries.take_in(loaded, data.raw())
+    assert_same_rows(stored(deliveries.MIGRATION), migration)
+    assert_same_rows(stored(deliveries.VALUE_CHANGES), run_sql(changed, data.data_dir))
+    restated = run_sql(queries.DAILY_REVENUE_RESTATEMENT_SQL, data.data_dir)
+    assert_same_rows(stored(deliveries.RESTATEMENT), restated)
     assert_holds_the_merged_lines(loaded, data)
 
 
+def test_a_delivery_too_large_to_broadcast_gives_the_same(loaded, data, monkeypatch, caplog):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with caplog.at_level(logging.INFO, "tillmark"):
+        deliveries.merge(loaded, data.raw())
+        changes = deliveries.update_values(loaded)
+    assert caplog.text.count("to broadcast") == 2
+    assert_same_rows(changes, run_sql(queries.RFM_VALUES_UPSERT_SQL, data.data_dir))
+
+
+def test_a_small_load_has_one_file_per_month(loaded, data):
+    deliveries.merge(loaded, data.raw().repartition(3))
+    months = list(Path(loaded.lines.folder.uri).glob("load_no=1/order_month=*"))
+    assert len(months) > 3 and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+
+
+def test_line_ids_are_unique_and_repeatable_and_split_a_large_customer(data):
+    lines = data.lines().drop("line_id").withColumn("invoice_date", F.lit(None).cast("date"))
+    first, second = (
+        line_ids.numbered(lines.repartition(parts), 900, after=5, lines_per_cell=10)
+        for parts in (1, 3)
+    )
+    assert_same_rows(first, second)
+    ids = [row.line_id for row in first.collect()]
+    assert len(set(ids)) == lines.count() and min(ids) > 5
+    cells = first.where("customer_id = 7").groupBy(F.expr("(line_id - 5) DIV 64")).count()
+    assert cells.count() == 10
+
+
 def test_lines_loaded_anew_make_derived_tables_start_over(spark, loaded):
     only = samples.frame(spark, samples.numbered([samples.line()]), schemas.STORED_LINES)
     loaded.lines.replace(only)

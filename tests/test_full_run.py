@@ -1,13 +1,14 @@
 """The chain from files to exports: what it stores, and that stopping it does no harm."""
 
 import logging
+import os
 
 import pytest
 
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tillmark import schemas
-from tillmark.errors import EmptyInputError, MissingInputError
+from tillmark.errors import ConfigurationError, EmptyInputError, MissingInputError
 from tillmark.plans import deliveries, full_run, ingest, segmentation
 from tillmark.queries.ingest import FILES_TO_SEGMENTS_RUN_SQL
 from tillmark.sources import catalog
@@ -81,6 +82,26 @@ def test_running_again_keeps_the_deliveries_merged_since(spark, warehouse, deliv
     assert warehouse.read(LINES).count() == loaded + 1
 
 
+def test_touched_or_changed_files_never_erase_merged_deliveries(spark, warehouse, tmp_path):
+    folder = samples.write_files(tmp_path / "in", {"a.csv": samples.AWKWARD_FILE_LINES[:3]})
+
+    def lines_after_loading(**options) -> int:
+        for stage in full_run.STAGE_NAMES[:3]:
+            full_run.run_stage(warehouse, stage, [folder], **options)
+        return spark.table(f"{catalog.database_name(warehouse)}.{LINES}").count()
+
+    assert lines_after_loading() == 2
+    deliveries.merge(warehouse, samples.frame(spark, [samples.raw_row()], schemas.RAW_LINES))
+    os.utime(folder / "a.csv", (0, 0))
+    assert lines_after_loading() == 3
+
+    samples.write_files(folder, {"a.csv": samples.AWKWARD_FILE_LINES[:2]})
+    with pytest.raises(ConfigurationError, match="--discard-deliveries"):
+        lines_after_loading()
+    assert warehouse.read(LINES).count() == 3
+    assert lines_after_loading(discard_deliveries=True) == 1
+
+
 def test_a_changed_delivery_is_read_again(warehouse, tmp_path):
     folder = samples.write_files(tmp_path / "in", {"a.csv": samples.AWKWARD_FILE_LINES[:2]})
     for runs in (True, False):

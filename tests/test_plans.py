@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether a query still runs on very large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tillmark.operators import cleaning
+from tests import samples
+from tillmark.operators import cleaning, line_ids
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.registry import all_queries
+from tillmark.sources.export_files import open_delivery
 
 
 @pytest.fixture
@@ -58,3 +61,27 @@ def test_search_cuts_each_page_before_the_shuffle_and_has_no_cross_join(plan_of,
     plan = plan_of(run("customer_search", data))
     assert re.search(r"row_number\(\), 100, Partial", plan)
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+def test_days_of_a_history_table_are_ranges_at_the_scan(plan_of, data):
+    days = [date(2024, 3, 1), date(2024, 2, 29), date(2024, 12, 31), None]
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(data.warehouse().lines.read_days(days)))
+    assert "IsNull(invoice_date)" in pushed
+    assert re.findall(r"(\w+)\(invoice_date,([\d-]+)T00:00\)", pushed) == [
+        ("GreaterThanOrEqual", "2024-02-29"),
+        ("LessThan", "2024-03-02"),
+        ("GreaterThanOrEqual", "2024-12-31"),
+        ("LessThan", "2025-01-01"),
+    ]
+
+
+def test_lines_get_their_ids_in_one_scan_and_one_shuffle(plan_of, data):
+    plan = plan_of(line_ids.numbered(data.lines().drop("line_id"), 1000))
+    assert re.findall(r"Arguments: (\w+)partitioning", plan) == ["hash"]
+    assert plan.count("ReadSchema") == 1 and "loaded_transactions" in plan
+
+
+def test_records_come_straight_from_the_delivered_files(plan_of, spark, tmp_path):
+    files = {name: lines for name, lines in samples.awkward_files().items() if "week" in name}
+    plan = plan_of(open_delivery(spark, [samples.write_files(tmp_path, files)]).records())
+    assert "Scan text" in plan and not re.search("Join|Exchange|parquet", plan)

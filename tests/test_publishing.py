@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
@@ -68,6 +69,14 @@ def test_exported_files_hold_plain_numbers_and_iso_dates(shop, data):
     assert all(re.fullmatch(r"\d{4}-\d\d-\d\d,-?\d+\.\d\d,\d+", record) for record in records)
 
 
+def test_an_exported_dataset_is_computed_once(spark, shop, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: calls.add(1) or "row")
+    dataset = spark.range(1, numPartitions=1).select(counted("id").alias("text"))
+    monkeypatch.setattr(bi, "EXPORTS", {"counted": lambda _: dataset})
+    assert bi.export(shop).first().row_count == calls.value == 1
+
+
 def test_an_empty_dataset_is_skipped_and_leaves_no_earlier_rows(spark, data):
     warehouse = data.warehouse()
     warehouse.replace_csv("bi_export/rfm_scores", samples.segments(spark, [1], [1], [1]))
@@ -133,6 +142,31 @@ def test_a_script_splits_only_at_real_semicolons():
     assert sql_script.statements(script) == ["SELECT 'a;\\'', `b;` /* c; */ FROM t", 'SELECT "e;"']
 
 
+def test_nested_comments_and_raw_strings_split_as_spark_reads_them(spark):
+    expected = ["SELECT /* a /* b */ ; */ 1", "SELECT r'\\'", "SELECT 1 > 2 or'\\';' = ''"]
+    assert sql_script.statements(";".join(expected)) == expected
+    assert [spark.sql(sql).first()[0] for sql in expected] == [1, "\\", False]
+
+
+def test_truncating_and_refilling_keeps_one_row_per_customer(data):
+    warehouse = data.warehouse()
+    customers = segmentation.store_values(warehouse).count()
+    fill = """INSERT INTO `RFM_values` (customer_id, monetary) SELECT customer_id, sum(total_price)
+              FROM transactions GROUP BY customer_id HAVING sum(total_price) > 0;"""
+    script = f"TRUNCATE TABLE rfm_values; {fill} {fill} SELECT * FROM rfm_values"
+    for _ in range(2):
+        outcomes = sql_script.run_script(warehouse, script).collect()
+        assert [row.status for row in outcomes] == ["ok", "ok", "failed", "ok"]
+        assert "customer_id more than once" in outcomes[2].error
+        assert outcomes[3].row_count == warehouse.read(VALUES).count() == customers
+
+
+def test_a_failed_statement_does_not_serve_an_earlier_scripts_rows(warehouse):
+    assert sql_script.run_script(warehouse, "SELECT 1").first().dataset_name
+    assert sql_script.run_script(warehouse, "SELECT nothing").first().dataset_name is None
+    assert [warehouse.has(f"sql_results/run_{run}/statement_1") for run in (1, 2)] == [True, False]
+
+
 def test_a_script_goes_on_after_failures_and_can_fill_tables(spark, data, caplog):
     warehouse = data.warehouse()
     outcomes = sql_script.run_script(
@@ -149,7 +183,7 @@ def test_a_script_goes_on_after_failures_and_can_fill_tables(spark, data, caplog
     ).collect()
     assert [row.status for row in outcomes] == ["failed"] * 4 + ["ok"] * 3
     assert all(f"statement {number} failed" in caplog.text for number in (1, 2, 3, 4))
-    assert warehouse.read("sql_results/statement_7").collect() == [(1, 1, None)]
+    assert warehouse.read(outcomes[6].dataset_name).collect() == [(1, 1, None)]
     assert warehouse.read(VALUES).count() == data.lines().select("customer_id").distinct().count()
     assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
     assert spark.catalog.currentDatabase() == "default"

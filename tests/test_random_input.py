@@ -58,7 +58,8 @@ def test_damaged_lines_are_read_like_a_character_by_character_parser_reads_them(
     originals = [line.decode("latin-1") for line in samples.AWKWARD_FILE_LINES]
     lines = [damaged(chance.choice(originals), chance, '"",,-.09 \\\xff\n') for _ in range(CASES)]
     rows = samples.file_lines({"a.csv": [b"", *(line.encode("latin-1") for line in lines)]})
-    found = export_files.records(samples.frame(spark, rows, schemas.FILE_LINES)).collect()
+    delivery = export_files.LineDelivery(samples.frame(spark, rows, schemas.FILE_LINES))
+    found = delivery.records().collect()
     assert CASES / 10 < len(found) < CASES / 2
     assert Counter(row[1:] for row in found) == Counter(filter(None, map(read_by_hand, lines)))
 

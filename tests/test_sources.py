@@ -12,28 +12,44 @@ from tillmark import schemas
 from tillmark.errors import ConfigurationError, MissingInputError, SchemaError
 from tillmark.operators import cleaning
 from tillmark.session import side_session
-from tillmark.sources import export_files, scratch
+from tillmark.sources import export_files, scratch, versions
 from tillmark.sources.tables import read_table
 from tillmark.sources.warehouse import LINES, Warehouse
 
 
 @pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
-def test_files_are_numbered_by_line_even_when_split_over_tasks(spark, tmp_path, line_end):
-    files = samples.awkward_files()
+def test_files_read_like_the_table_of_their_lines_even_when_split(spark, tmp_path, line_end):
+    files = samples.awkward_files() | {
+        "_site.csv": samples.AWKWARD_FILE_LINES[1:],
+        "blank_start.csv": [b"", b'1,A,"two\rlines",1,,1,1,x', *samples.AWKWARD_FILE_LINES * 3],
+    }
     folder = samples.write_files(tmp_path / "delivery", files, line_end)
     session = side_session(spark, {"spark.sql.files.maxPartitionBytes": "700"})
-    found = export_files.read_file_lines(session, [tmp_path / "absent", folder])
-    assert_same_rows(found, samples.table(samples.file_lines(files), schemas.FILE_LINES))
+    found = export_files.open_delivery(session, [tmp_path / "absent", folder])
+    lines = samples.frame(spark, samples.file_lines(files), schemas.FILE_LINES)
+    expected = export_files.LineDelivery(lines)
+    assert_same_rows(found.records(), expected.records())
+    assert_same_rows(found.malformed_lines(), expected.malformed_lines())
+    assert_same_rows(found.audit(), expected.audit())
+    assert expected.records().where("description = 'two\rlines'").count() == 1
+
+
+def test_files_without_a_byte_appear_in_the_audit(spark, tmp_path):
+    folder = samples.write_files(tmp_path / "delivery", {"50% a+b.csv": [], "_hidden.csv": []})
+    assert sorted(export_files.open_delivery(spark, [folder]).audit().collect()) == [
+        ("50% a+b.csv", False, 0, 0, 0, 0),
+        ("_hidden.csv", False, 0, 0, 0, 0),
+    ]
 
 
 def test_no_input_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="first.*second"):
-        export_files.read_file_lines(spark, [tmp_path / "first", tmp_path / "second"])
+        export_files.open_delivery(spark, [tmp_path / "first", tmp_path / "second"])
 
 
 def records(spark, lines: list[bytes]):
     rows = samples.file_lines({"a.csv": [b"header", *lines]})
-    return export_files.records(samples.frame(spark, rows, schemas.FILE_LINES))
+    return export_files.LineDelivery(samples.frame(spark, rows, schemas.FILE_LINES)).records()
 
 
 def test_fields_are_unquoted_and_typed(spark):
@@ -76,7 +92,8 @@ def test_missing_columns_are_named(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly_here_and_elsewhere(spark, warehouse):
-    rows = samples.awkward_lines()
+    precise = samples.line(line_id=-99, invoice_date=datetime(2025, 1, 2, 3, 4, 5, 678901))
+    rows = [*samples.awkward_lines(), precise]
     lines = samples.frame(spark, rows, schemas.STORED_LINES)
     assert warehouse.replace_csv("lines", lines) == len(rows)
     assert_same_rows(warehouse.read_csv("lines", lines.schema), lines)
@@ -106,12 +123,31 @@ def test_a_dataset_that_failed_halfway_counts_as_missing(spark, warehouse):
         warehouse.read("numbers")
 
 
+def test_a_failed_replacement_leaves_the_dataset_and_its_label(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3), label="first")
+    failing = spark.range(9).where("id < 8 OR raise_error('stopped')")
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("numbers", failing, label="second")
+    assert (warehouse.read("numbers").count(), warehouse.label("numbers")) == (3, "first")
+
+
+def test_a_run_drops_only_its_own_older_versions(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    versions._written_by_this_run.clear()
+    for size in range(2, 7):
+        warehouse.replace("numbers", spark.range(size))
+    kept = sorted(int(folder.name[1:]) for folder in warehouse.location("numbers").matching("v*"))
+    assert kept == [1, 4, 5, 6] and warehouse.read("numbers").count() == 6
+
+
 def test_lines_of_a_day_come_from_its_month_alone(spark, warehouse):
     rows = samples.awkward_lines()
     warehouse.lines.replace(samples.frame(spark, rows, schemas.STORED_LINES))
     days = [date(2025, 3, 14), None]
     # Made-up damage: reading any other month would now fail.
-    for part in Path(warehouse.location(LINES).uri).glob("*/order_month=2024*/*.parquet"):
+    others = list(Path(warehouse.lines.folder.uri).glob("*/order_month=2024*/*.parquet"))
+    assert others
+    for part in others:
         part.write_bytes(b"unreadable")
     wanted = [row for row in rows if (row["invoice_date"] and row["invoice_date"].date()) in days]
     assert_same_rows(warehouse.lines.read_days(days), samples.table(wanted, schemas.STORED_LINES))

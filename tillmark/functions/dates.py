@@ -6,6 +6,7 @@ time zone, so results are the same wherever the cluster runs.
 
 from collections.abc import Collection
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ def is_one_of(day: str, days: Collection[date | None]) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
+def falls_on(time: str, days: Collection[date | None]) -> Column:
+    """Whether a time column lies on one of the days, where None stands for null.
+
+    Runs of days become ranges of the bare column, which a Parquet scan can skip files by.
+    """
+    ordered = enumerate(sorted({day for day in days if day}))
+    tests = [f"{time} IS NULL"] if None in days else []
+    for _, run in groupby(ordered, lambda entry: entry[1].toordinal() - entry[0]):
+        own = [day for _, day in run]
+        first, last = f"TIMESTAMP_NTZ '{own[0]}'", f"TIMESTAMP_NTZ '{own[-1]}'"
+        tests.append(f"{time} >= {first} AND {time} < {last} + INTERVAL 1 DAY")
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -26,10 +26,11 @@ def unseen_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     # Structs compare their nulls as equal, and the hash before them makes the join's sort cheap.
     line = F.struct(*schemas.CLEAN_LINES.names)
     key = F.xxhash64(line).alias("hash"), line.alias("line")
-    # The distinct merges a line's many copies on the map side and partitions as the join needs.
-    known = stored.select(*key).distinct()
-    doubtful = delivery.where(may_be_known).select("line_id", *key)
-    unknown = doubtful.join(known, known.columns, "left_anti").select("line_id", "line.*")
+    doubtful = delivery.where(may_be_known).select(*key)
+    # Only stored lines with a delivered line's hash are shuffled. The distinct merges a line's many
+    # copies on the map side and partitions as the join needs.
+    known = narrow_to(stored.select(*key), doubtful.select("hash")).distinct()
+    unknown = doubtful.join(known, known.columns, "left_anti").select("line.*")
     return delivery.where(~may_be_known).unionByName(unknown)
 
 

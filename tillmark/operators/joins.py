@@ -1,10 +1,14 @@
 """Joining many rows to a dimension of unknown size, when one key may hold most of the rows."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 50_000
 
@@ -20,7 +24,8 @@ def narrow_to(frame: DataFrame, keys: DataFrame) -> DataFrame:
 
     It spares a later shuffle the rows that cannot matter, without costing a shuffle itself.
     """
-    if not _fits_broadcast(keys):
+    if not _fits_broadcast(keys, BROADCAST_BYTES):
+        log.info("too many values of %s to broadcast; all rows are shuffled", keys.columns)
         return frame
     return frame.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -61,7 +66,7 @@ def lookup_join(
     return spread.join(copied, [key, "salt"], how).drop("salt")
 
 
-def _fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+def _fits_broadcast(frame: DataFrame, limit: int) -> bool:
     """Measure whether the rows would take up at most `limit` bytes in a hash table."""
     texts = [f"coalesce(octet_length({c}), 0)" for c, kind in frame.dtypes if kind == "string"]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])

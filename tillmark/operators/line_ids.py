@@ -1,25 +1,37 @@
-"""Giving cleaned lines their `line_id`."""
+"""Giving cleaned lines their `line_id`, in the one shuffle that also lays them out for storing."""
 
-from pyspark.sql import DataFrame
+from math import isqrt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark import schemas
-from tillmark.functions.dates import month_start
-from tillmark.operators.ranking import number_rows
 
+LINES_PER_CELL = 2**22
 
-def in_table_order(lines: DataFrame) -> DataFrame:
-    """Number the lines of a first load from 1 by month, customer and content.
+# The months of the years 1 to 9999, after one for undated lines.
+_MONTHS = 12 * 9999 + 1
+# Ids come in consecutive runs of this length, which keeps them cheap to store and to check.
+_RUN = 64
 
-    The same lines get the same ids however they arrive, which keeps samples repeatable, and each
-    stored file comes to hold one range of customers.
-    """
-    others = [name for name in schemas.CLEAN_LINES.names if name != "customer_id"]
-    order = [month_start(F.to_date("invoice_date")), "customer_id", *others]
-    return number_rows(lines, order).rows.withColumnRenamed("row_no", "line_id")
 
+def numbered(
+    lines: DataFrame, count: int, after: int = 0, lines_per_cell: int = LINES_PER_CELL
+) -> DataFrame:
+    """Give about `count` lines unique ids above `after`, with gaps.
 
-def as_they_come(lines: DataFrame, after: int) -> DataFrame:
-    """Number the lines of a later delivery above `after`, without sorting them."""
-    numbered = number_rows(lines).rows
-    return numbered.withColumn("line_id", F.col("row_no") + after).drop("row_no")
+    Lines are dealt into cells by month, a bucket of customers and a hash of their content, which
+    splits a customer with very many lines. Each cell numbers its own lines in order of content, so
+    the same lines get the same ids however they arrive, and samples stay repeatable.
+    """
+    content = sorted(schemas.CLEAN_LINES.names, key=lambda name: name != "customer_id")
+    ways = isqrt(count // lines_per_cell) + 1
+    month = F.expr("nvl(12L * (year(invoice_date) - 1) + month(invoice_date), 0)")
+    bucket, salt = (F.pmod(F.xxhash64(*key), F.lit(ways)) for key in (content[:1], content))
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(*content))
+    run = f"(rank DIV {_RUN}) * {_MONTHS * ways**2} + cell"
+    return (
+        lines.withColumn("cell", (F.pmod(month, F.lit(_MONTHS)) * ways + bucket) * ways + salt)
+        .withColumn("rank", rank)
+        .selectExpr(f"{after} + ({run}) * {_RUN} + rank % {_RUN} AS line_id", *lines.columns)
+    )

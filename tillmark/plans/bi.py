@@ -11,6 +11,7 @@ from tillmark.operators.keys import require_unique
 from tillmark.operators.sampling import exact_sample
 from tillmark.plans.batches import Dataset, Snapshot
 from tillmark.session import together
+from tillmark.sources.scratch import stage
 from tillmark.sources.warehouse import LINES, SEGMENTS, Warehouse
 
 EXPORT_FOLDER = "bi_export"
@@ -26,6 +27,8 @@ EXPORTS: dict[str, Dataset] = {
     "daily_revenue": lambda data: revenue.by_day(data.orders()),
 }
 
+# The other datasets are computed once, before it is seen whether they are empty.
+_STORED_ALREADY = ("rfm_scores", "customer_segments")
 _REVENUE_COLUMNS = ("monetary", "revenue", "total_revenue")
 
 
@@ -42,6 +45,8 @@ def export(warehouse: Warehouse) -> DataFrame:
 def _export(snapshot: Snapshot, name: str) -> dict:
     warehouse, folder = snapshot.warehouse, f"{EXPORT_FOLDER}/{name}"
     dataset = EXPORTS[name](snapshot)
+    if name not in _STORED_ALREADY:
+        dataset = stage(dataset)
     is_written = not dataset.isEmpty()
     # An empty dataset gets no folder, but must not leave an earlier export's rows behind.
     if is_written or warehouse.has(folder):

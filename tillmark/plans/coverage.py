@@ -2,37 +2,32 @@
 
 from pyspark.sql import DataFrame
 
+from tillmark.sources import catalog
 from tillmark.sources.warehouse import Warehouse
 
 
 class Coverage:
     """The high-water mark of one derived table.
 
-    Create it before reading the lines. The mark is cleared while the table is being replaced, so a
-    table that was left half written is rebuilt in full.
+    Create it before reading the lines. The mark is the label of the table's version, so the two
+    change together or not at all.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._warehouse, self._name = warehouse, name
-        self._note = warehouse.note(f"covered_by/{name}")
         self._origin, self._last_load = warehouse.lines.origin(), warehouse.lines.last_load()
 
     def last_load(self) -> int | None:
         """The latest load in the table; None if the table or the lines were replaced since."""
-        if not self._warehouse.has(self._name):
-            return None
-        subject, _, load_no = self._note.read_text().rpartition("\n")
-        return int(load_no) if subject == self._subject() else None
+        origin, _, load_no = self._warehouse.label(self._name).rpartition("\n")
+        return int(load_no) if origin == self._origin else None
 
     def is_current(self) -> bool:
         """Whether the table reflects every load."""
         return self.last_load() == self._last_load
 
-    def replace(self, table: DataFrame) -> None:
+    def replace(self, table: DataFrame) -> DataFrame:
         """Store the table as reflecting every load that there was when this object was made."""
-        self._note.write_text("")
-        self._warehouse.replace(self._name, table)
-        self._note.write_text(f"{self._subject()}\n{self._last_load}")
-
-    def _subject(self) -> str:
-        return f"{self._origin}\n{self._warehouse.version(self._name)}"
+        self._warehouse.replace(self._name, table, f"{self._origin}\n{self._last_load}")
+        catalog.refresh_table(self._warehouse, self._name)
+        return self._warehouse.read(self._name)

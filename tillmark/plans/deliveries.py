@@ -1,7 +1,8 @@
 """Taking in a new delivery: merge its lines, then bring the tables that depend on them up to date.
 
 Each job knows by itself which loads it has not seen yet, so they can be run, stopped and repeated
-independently.
+independently. It stores its report under the latest load's number before it replaces its table,
+so a restart can neither lose that report nor write another over it.
 """
 
 import logging
@@ -18,31 +19,37 @@ from tillmark.plans.coverage import Coverage
 from tillmark.plans.segmentation import publish_scores, publish_segments, store_values
 from tillmark.session import together
 from tillmark.sources import catalog
-from tillmark.sources.scratch import stage
+from tillmark.sources.scratch import stage, stage_and_measure
 from tillmark.sources.warehouse import LINES, SEGMENTS, VALUES, Warehouse
 
 log = logging.getLogger(__name__)
 
 DAILY_REVENUE = "daily_revenue"
 MIGRATION = "reports/segment_migration"
+RESTATEMENT = "reports/daily_revenue_restatement"
+VALUE_CHANGES = "reports/value_changes"
+
+
+def latest(warehouse: Warehouse, report: str) -> str:
+    """The name of the dataset that holds one of the three reports for the latest load."""
+    return f"{report}/load_{warehouse.lines.last_load()}"
 
 
 def take_in(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Do everything that a delivery calls for, and return how customers moved between segments."""
     merge(warehouse, raw)
     restate_daily_revenue(warehouse)
-    migration = refresh_segments(warehouse)
-    catalog.refresh_database(warehouse)
-    return migration
+    return refresh_segments(warehouse)
 
 
 def merge(warehouse: Warehouse, raw: DataFrame) -> int:
     """Clean a delivery, store the lines that are not stored yet, and return how many they are."""
     lines = warehouse.lines
-    delivery = line_ids.as_they_come(cleaning.clean(raw), after=lines.highest_id())
+    delivery, measured = stage_and_measure(cleaning.clean(raw), count=F.count("*"))
     # A line can only equal a stored line of the same day, so other months are not even read.
     unseen = increments.unseen_lines(delivery, lines.read_days(increments.days_of(delivery)))
-    inserted = lines.append(unseen)
+    inserted = lines.append(line_ids.numbered(unseen, measured["count"], after=lines.highest_id()))
+    catalog.refresh_table(warehouse, LINES)
     log.info("%d lines inserted; %s now holds %d", inserted, LINES, lines.read().count())
     return inserted
 
@@ -53,11 +60,13 @@ def update_values(warehouse: Warehouse) -> DataFrame:
     covered = coverage.last_load()
     if covered is None:
         return store_values(warehouse).withColumn("change_type", F.lit("inserted"))
+    if coverage.is_current():
+        return warehouse.read(VALUES).withColumn("change_type", F.lit("kept"))
     lines, new_lines = warehouse.read(LINES), warehouse.lines.read_after(covered)
     changes = stage(increments.updated_values(warehouse.read(VALUES), lines, new_lines))
     require_unique(changes, "customer_id", VALUES)
-    if not coverage.is_current():
-        coverage.replace(changes.drop("change_type"))
+    warehouse.replace(latest(warehouse, VALUE_CHANGES), changes.where("change_type != 'kept'"))
+    coverage.replace(changes.drop("change_type"))
     return changes
 
 
@@ -75,10 +84,11 @@ def restate_daily_revenue(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.read(DAILY_REVENUE)
     new_lines = warehouse.lines.read_after(coverage.last_load())
     day_lines = warehouse.lines.read_days([day for day in increments.days_of(new_lines) if day])
-    restated = stage(increments.restated_days(stored, day_lines, new_lines))
+    restated = increments.restated_days(stored, day_lines, new_lines)
     if not coverage.is_current():
+        restated = Coverage(warehouse, latest(warehouse, RESTATEMENT)).replace(restated)
         untouched = stored.join(restated, "order_date", "left_anti")
-        coverage.replace(stage(untouched.unionByName(restated.select(*stored.columns))))
+        coverage.replace(untouched.unionByName(restated.select(*stored.columns)))
     return restated
 
 
@@ -86,14 +96,21 @@ def refresh_segments(warehouse: Warehouse) -> DataFrame:
     """Score and segment the up-to-date values, and return how customers moved between segments."""
     nobody = empty_frame(warehouse.spark, schemas.SEGMENTS)
     before = warehouse.read(SEGMENTS) if warehouse.has(SEGMENTS) else nobody
-    is_current = Coverage(warehouse, VALUES).is_current()
-    values = warehouse.read(VALUES) if is_current else update_values(warehouse).drop("change_type")
-    scores = score(values)
+    scores = score(update_values(warehouse).drop("change_type"))
     after = rfm.with_segment(scores)
-    warehouse.replace(MIGRATION, segment_reports.migration(before, after))
+    name, finished = latest(warehouse, MIGRATION), warehouse.note("segments_refreshed")
+    report = Coverage(warehouse, name)
+    if not report.is_current():
+        migration = report.replace(segment_reports.migration(before, after))
+    elif finished.read_text() != warehouse.lines.version():
+        # The run that stored the report stopped, perhaps after it had replaced the segments.
+        migration = warehouse.read(name)
+    else:
+        migration = stage(segment_reports.migration(before, after))
     together(
         warehouse.spark,
         lambda: publish_scores(warehouse, scores),
         lambda: publish_segments(warehouse, after),
     )
-    return warehouse.read(MIGRATION)
+    finished.write_text(warehouse.lines.version())
+    return migration

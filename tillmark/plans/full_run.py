@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ EXPORT_MANIFEST = "manifests/bi_export"
 class Stage(NamedTuple):
     """A job with the datasets that it reads and writes."""
 
-    job: Callable[[Warehouse], object]
+    job: Callable[..., object]
     inputs: Sequence[str]
     outputs: Sequence[str]
 
@@ -45,7 +46,7 @@ def _export(warehouse: Warehouse) -> None:
 READ = "read"
 _LATER_STAGES = {
     "clean": Stage(_clean, [ingest.RAW], [ingest.CLEANED]),
-    # A merge replaces the values, and that must not lead to a new load, which would undo it.
+    # A merge replaces the values, and that is no reason to load again.
     "load": Stage(ingest.load, [ingest.CLEANED], [LINES]),
     "score": Stage(segmentation.store_scores, [VALUES], [SCORES]),
     "segment": Stage(segmentation.store_segments, [SCORES], [SEGMENTS]),
@@ -55,10 +56,12 @@ _LATER_STAGES = {
 STAGE_NAMES = (READ, *_LATER_STAGES)
 
 
-def run_all(warehouse: Warehouse, inputs: Sequence[str | os.PathLike]) -> DataFrame:
+def run_all(
+    warehouse: Warehouse, inputs: Sequence[str | os.PathLike], *, discard_deliveries: bool = False
+) -> DataFrame:
     """Run every stage that has not finished on its present input, and return the segments."""
     for name in STAGE_NAMES:
-        run_stage(warehouse, name, inputs)
+        run_stage(warehouse, name, inputs, discard_deliveries=discard_deliveries)
     return warehouse.read(SEGMENTS)
 
 
@@ -68,10 +71,12 @@ def run_stage(
     inputs: Sequence[str | os.PathLike] = (),
     *,
     again: bool = False,
+    discard_deliveries: bool = False,
 ) -> bool:
     """Run one stage, even a finished one if `again` is set, and return whether it ran.
 
-    Only the first stage needs `inputs`, the candidate places of the delivered files.
+    Only the first stage needs `inputs`, the candidate places of the delivered files. If their lines
+    have changed after deliveries were merged, loading stops unless `discard_deliveries` is set.
     """
     if name not in STAGE_NAMES:
         raise ConfigurationError(f"no stage {name}; there are {', '.join(STAGE_NAMES)}")
@@ -88,6 +93,6 @@ def run_stage(
         )
     stage = _LATER_STAGES[name]
     versions = [warehouse.version(dataset) for dataset in stage.inputs]
-    return run_unless_finished(
-        warehouse, name, lambda: stage.job(warehouse), versions, stage.outputs
-    )
+    options = {"discard_deliveries": discard_deliveries} if stage.job is ingest.load else {}
+    job = partial(stage.job, warehouse, **options)
+    return run_unless_finished(warehouse, name, job, versions, stage.outputs)

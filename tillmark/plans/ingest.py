@@ -21,13 +21,15 @@ CLEANED = "csv/cleaned_transactions"
 MALFORMED = "quarantine/malformed_lines"
 REJECTED = "quarantine/rejected_transactions"
 
+_CLEANED_COUNT = "cleaned_line_count"
+
 
 def read_delivery(warehouse: Warehouse, candidates: Iterable[str | os.PathLike]) -> DataFrame:
     """The records of the first input that exists. Its malformed lines go into quarantine."""
-    file_lines = export_files.read_file_lines(warehouse.spark, candidates)
-    malformed = warehouse.replace(MALFORMED, export_files.malformed_lines(file_lines))
-    log.info("%d malformed lines set aside in %s", malformed, warehouse.location(MALFORMED))
-    return export_files.records(file_lines)
+    delivery = export_files.open_delivery(warehouse.spark, candidates)
+    malformed = warehouse.replace(MALFORMED, delivery.malformed_lines())
+    log.info("%d malformed lines set aside in %s", malformed, warehouse.current_folder(MALFORMED))
+    return delivery.records()
 
 
 def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         lambda: warehouse.replace_csv(CLEANED, cleaned),
         raw.selectExpr("count(*)", "count(customer_id)").first,
     )
+    warehouse.note(_CLEANED_COUNT).write_text(str(kept))
     log.info(
         "%d rows read, %d removed, %d of them without a customer; columns: %s",
         read,
@@ -54,11 +57,19 @@ def store_rejected(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.read(REJECTED)
 
 
-def load(warehouse: Warehouse) -> DataFrame:
-    """Replace the lines by the cleaned CSV files, compute the values, and return control totals."""
-    cleaned = warehouse.read_csv(CLEANED, schemas.CLEAN_LINES)
-    catalog.create_database(warehouse)
-    log.info("%d lines loaded", warehouse.lines.replace(line_ids.in_table_order(cleaned)))
+def load(warehouse: Warehouse, discard_deliveries: bool = False) -> DataFrame:
+    """Replace the lines by the cleaned CSV files, compute the values, and return control totals.
+
+    Deliveries merged since the last load are lost only if that is asked for. Otherwise the same
+    cleaned lines leave the table as it is, and other ones are refused.
+    """
+    cleaned, lines = warehouse.read_csv(CLEANED, schemas.CLEAN_LINES), warehouse.lines
+    if lines.last_load() and not discard_deliveries and lines.began_with(cleaned):
+        log.info("these lines are loaded already; the deliveries merged since are kept")
+    else:
+        count = int(warehouse.note(_CLEANED_COUNT).read_text() or cleaned.count())
+        numbered = line_ids.numbered(cleaned, count)
+        log.info("%d lines loaded", lines.replace(numbered, discard_deliveries=discard_deliveries))
     values = store_values(warehouse)
-    catalog.refresh_database(warehouse)
+    catalog.create_database(warehouse)
     return table_totals(warehouse.read(LINES), LINES).union(table_totals(values, VALUES))

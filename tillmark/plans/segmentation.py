@@ -14,14 +14,14 @@ from tillmark.operators.scoring import score
 from tillmark.plans.coverage import Coverage
 from tillmark.plans.reporting import report
 from tillmark.session import together
+from tillmark.sources import catalog
 from tillmark.sources.warehouse import LINES, SCORES, SEGMENTS, VALUES, Warehouse
 
 
 def store_values(warehouse: Warehouse) -> DataFrame:
     """Compute the values table afresh from all stored lines."""
     coverage = Coverage(warehouse, VALUES)
-    coverage.replace(rfm.customer_values(sales.of_lines(warehouse.read(LINES))))
-    values = warehouse.read(VALUES)
+    values = coverage.replace(rfm.customer_values(sales.of_lines(warehouse.read(LINES))))
     require_unique(values, "customer_id", VALUES)
     return values
 
@@ -63,6 +63,7 @@ def _publish(
     summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     warehouse.replace(name, table)
+    catalog.refresh_table(warehouse, name)
     stored = warehouse.read(name)
     together(
         warehouse.spark,

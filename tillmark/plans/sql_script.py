@@ -7,53 +7,122 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tillmark.functions.literals import literal_frame
+from tillmark.errors import DuplicateKeyError
+from tillmark.functions.literals import empty_frame, literal_frame
+from tillmark.operators.keys import require_unique
 from tillmark.session import side_session
 from tillmark.sources import catalog
-from tillmark.sources.warehouse import LINES, Warehouse
+from tillmark.sources.scratch import scratch_path
+from tillmark.sources.warehouse import CUSTOMER_TABLES, LINES, Warehouse
 
 log = logging.getLogger(__name__)
 
 FOLDER = "sql_results"
 
-# A semicolon ends a statement only outside quotes and comments.
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_STATEMENT = re.compile(rf"(?:\s|{_COMMENT})*((?:{_COMMENT}|{_QUOTED}|[^;])*)", re.DOTALL)
+# Where a semicolon or a keyword means nothing: comments, raw strings, strings and quoted names.
+_NOT_CODE = re.compile(
+    r"""--[^\n]*|/\*|\b[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""",
+    re.DOTALL,
+)
+_COMMENT_EDGE = re.compile(r"/\*|\*/")
+_OUTCOME_COLUMNS = (
+    "statement_no INT, statement STRING, status STRING, row_count BIGINT, error STRING, "
+    "dataset_name STRING"
+)
 
 
 def statements(script: str) -> list[str]:
     """The statements of a script, without the comments that precede them."""
-    return [text.strip() for text in _STATEMENT.findall(script) if text.strip()]
+    found = re.finditer(r"[^;\s][^;]*", _code_only(script))
+    return [script[match.start() : match.end()].strip() for match in found]
 
 
 def run_script(warehouse: Warehouse, script: str) -> DataFrame:
     """Run the statements in order and return how each went. A failing one is logged and skipped.
 
     The script sees `transactions` (read-only), `rfm_values`, `rfm_scores` and `customer_segments`.
-    The rows of statement N are stored as `sql_results/statement_N`.
+    It may truncate those three and insert into them, unless a customer would be there twice. In the
+    warehouse's Rth run of a script, statement N's rows go to `sql_results/run_R/statement_N`.
     """
     own = warehouse.in_session(side_session(warehouse.spark))
     own.spark.catalog.setCurrentDatabase(catalog.create_database(own))
     if own.has(LINES):
         own.read(LINES).createOrReplaceTempView(LINES)
-    rows = [_run(own, number, sql) for number, sql in enumerate(statements(script), start=1)]
-    columns = "statement_no INT, statement STRING, status STRING, row_count BIGINT, error STRING"
-    return literal_frame(warehouse.spark, rows, columns)
+    earlier = [int(run.name[len("run_") :]) for run in own.location(FOLDER).matching("run_[0-9]*")]
+    folder = f"{FOLDER}/run_{max(earlier, default=0) + 1}"
+    own.location(folder).make_folder()
+    rows = [_run(own, folder, *statement) for statement in enumerate(statements(script), start=1)]
+    for name in CUSTOMER_TABLES:
+        catalog.refresh_table(warehouse, name)
+    return literal_frame(warehouse.spark, rows, _OUTCOME_COLUMNS)
 
 
-def _run(warehouse: Warehouse, number: int, sql: str) -> dict:
+def _code_only(sql: str) -> str:
+    """The same text with blanks for comments, and strings and odd quoted names masked."""
+    masked, done = [], 0
+    while found := _NOT_CODE.search(sql, done):
+        end, filler = found.end(), " " if found[0].startswith(("--", "/*")) else "?"
+        if found[0] == "/*":
+            depth = 1
+            while depth and (edge := _COMMENT_EDGE.search(sql, end)):
+                end, depth = edge.end(), depth + (1 if edge[0] == "/*" else -1)
+            if depth:
+                # A comment that never ends is left for Spark to refuse.
+                end, filler = len(sql), "?"
+        is_plain_name = re.fullmatch(r"`\w+`", found[0])
+        masked.append(sql[done : found.start()])
+        masked.append(found[0] if is_plain_name else filler * (end - found.start()))
+        done = end
+    return "".join([*masked, sql[done:]])
+
+
+def _run(warehouse: Warehouse, folder: str, number: int, sql: str) -> dict:
     outcome = {"statement_no": number, "statement": sql, "status": "ok"}
     try:
-        result = warehouse.spark.sql(sql)
-        if result.columns:
-            outcome["row_count"] = warehouse.replace(f"{FOLDER}/statement_{number}", _named(result))
-    except (PySparkException, Py4JJavaError) as error:
+        result = _execute(warehouse, sql)
+        if result is not None and result.columns:
+            name = f"{folder}/statement_{number}"
+            outcome |= {"row_count": warehouse.replace(name, _named(result)), "dataset_name": name}
+    except (PySparkException, Py4JJavaError, DuplicateKeyError) as error:
         log.error("statement %d failed; going on with the rest\n%s\n%s", number, sql, error)
         outcome |= {"status": "failed", "error": str(error).strip().splitlines()[0]}
     return outcome
 
 
+def _execute(warehouse: Warehouse, sql: str) -> DataFrame | None:
+    """Run one statement. A change to a customer table becomes its next version, once checked."""
+    spark, code = warehouse.spark, _code_only(sql)
+    database = rf"(?:(?:spark_catalog\.)?`?{catalog.database_name(warehouse)}`?\.)?"
+    table = rf"(?P<target>{database}`?(?P<name>{'|'.join(CUSTOMER_TABLES)})\b`?)"
+    if truncate := re.fullmatch(rf"(?i)TRUNCATE\s+(?:TABLE\s+)?{table}\s*", code):
+        name = truncate["name"].lower()
+        _publish(warehouse, name, empty_frame(spark, CUSTOMER_TABLES[name]))
+        return None
+
+    # Each insert is led into an empty draft table, so that it changes no stored file.
+    drafts = []
+    inserts = re.finditer(rf"(?i)\bINSERT\s+(?:INTO|(OVERWRITE))\s+(?:TABLE\s+)?{table}", code)
+    for insert in reversed(list(inserts)):
+        name, path = insert["name"].lower(), scratch_path(spark, "draft")
+        empty_frame(spark, CUSTOMER_TABLES[name]).write.parquet(path)
+        draft = f"draft_{len(drafts)}_of_{name}"
+        spark.read.parquet(path).createOrReplaceTempView(draft)
+        sql = f"{sql[: insert.start('target')]}{draft}{sql[insert.end('target') :]}"
+        drafts.append((name, path, bool(insert[1])))
+    result = spark.sql(sql)
+    for name, path, overwrites in reversed(drafts):
+        rows = spark.read.parquet(path)
+        keeps_rows = warehouse.has(name) and not overwrites
+        _publish(warehouse, name, warehouse.read(name).union(rows) if keeps_rows else rows)
+    return result
+
+
+def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    require_unique(rows, "customer_id", name)
+    warehouse.replace(name, rows)
+    catalog.refresh_table(warehouse, name)
+
+
 def _named(result: DataFrame) -> DataFrame:
     """A query may repeat a column name, but a stored table may not."""
     names = [name.lower() for name in result.columns]

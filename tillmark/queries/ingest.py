@@ -13,6 +13,7 @@ from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
 from tillmark.queries.sql_helpers import over_lines
 from tillmark.sources import export_files
+from tillmark.sources.export_format import HEADER
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +71,11 @@ FROM ({_PARSED_LINES_SQL}) WHERE line_no != 1 AND well_formed"""
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of each delivered file, to spot broken or empty deliveries."""
-    file_lines = export_files.read_file_lines(spark, DataFolder(spark, data_dir).deliveries())
-    return export_files.audit_files(file_lines)
+    return export_files.open_delivery(spark, DataFolder(spark, data_dir).deliveries()).audit()
 
 
 EXPORT_FILE_AUDIT_SQL = f"""
-SELECT file_name, bool_or(line_no = 1 AND text = '{export_files.HEADER}') AS header_ok,
+SELECT file_name, bool_or(line_no = 1 AND text = '{HEADER}') AS header_ok,
        count(*) FILTER (line_no != 1) AS data_lines,
        count(*) FILTER (line_no != 1 AND text = '') AS empty_lines,
        count(*) FILTER (line_no != 1 AND text != '' AND NOT well_formed) AS malformed_lines,

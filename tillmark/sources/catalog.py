@@ -7,6 +7,8 @@ from tillmark.errors import ConfigurationError
 from tillmark.sources import line_table
 from tillmark.sources.warehouse import CUSTOMER_TABLES, LINES, Warehouse
 
+TABLES = {LINES: line_table.SCHEMA, **CUSTOMER_TABLES}
+
 
 def database_name(warehouse: Warehouse) -> str:
     """The database is named after the warehouse's folder."""
@@ -14,37 +16,49 @@ def database_name(warehouse: Warehouse) -> str:
 
 
 def create_database(warehouse: Warehouse) -> str:
-    """Create the database and its four typed tables where missing, and return its name.
+    """Create the database if it is missing, define its four typed tables, and return its name.
 
     The tables are external: dropping one from the catalog leaves its files alone.
     """
-    spark, database, root = warehouse.spark, database_name(warehouse), warehouse.root.absolute()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(root)}")
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE DATABASE `{database}`").collect()}
-    if unquote(details["Location"]) != root:
-        raise ConfigurationError(f"the database {database} already lies in {details['Location']}")
-
-    for table, schema in {LINES: line_table.SCHEMA, **CUSTOMER_TABLES}.items():
-        folder = warehouse.location(table)
-        folder.make_folder()
-        partitions = ", ".join(line_table.PARTITIONS.names)
-        layout = f"PARTITIONED BY ({partitions})" if table == LINES else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.{table} ({schema.toDDL()}) "
-            f"USING PARQUET {layout} LOCATION {_quoted(folder.absolute())}"
-        )
+    database, root = database_name(warehouse), warehouse.root.absolute()
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(root)}")
+    if (found := _database_location(warehouse)) != root:
+        raise ConfigurationError(f"the database {database} already lies in {found}")
+    for table in TABLES:
+        _define(warehouse, table)
     return database
 
 
-def refresh_database(warehouse: Warehouse) -> None:
-    """If the catalog has the database, make it see the files written since it last looked."""
-    spark, database = warehouse.spark, database_name(warehouse)
-    if not spark.catalog.databaseExists(f"`{database}`"):
-        return
-    spark.sql(f"MSCK REPAIR TABLE `{database}`.{LINES} SYNC PARTITIONS")
-    for table in CUSTOMER_TABLES:
-        spark.catalog.refreshTable(f"`{database}`.{table}")
+def refresh_table(warehouse: Warehouse, name: str) -> None:
+    """If the catalog has this dataset as a table, point it at the current version."""
+    if name in TABLES and _database_location(warehouse) == warehouse.root.absolute():
+        _define(warehouse, name)
 
 
 def _quoted(text: str) -> str:
+    """A text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _database_location(warehouse: Warehouse) -> str | None:
+    spark, database = warehouse.spark, f"`{database_name(warehouse)}`"
+    if not spark.catalog.databaseExists(database):
+        return None
+    return unquote(spark.catalog.getDatabase(database).locationUri)
+
+
+def _define(warehouse: Warehouse, name: str) -> None:
+    spark, table = warehouse.spark, f"`{database_name(warehouse)}`.{name}"
+    folder = warehouse.current_folder(name)
+    folder.make_folder()
+    create = f"CREATE TABLE {table} ({TABLES[name].toDDL()}) USING PARQUET"
+    location = f"LOCATION {_quoted(folder.absolute())}"
+    if name == LINES:
+        # Partitions remember their own folders, so moving the table would not move them.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"{create} PARTITIONED BY ({', '.join(line_table.PARTITIONS.names)}) {location}")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    elif spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET {location}")
+    else:
+        spark.sql(f"{create} {location}")

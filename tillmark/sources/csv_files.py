@@ -5,6 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+# A field may hold a line break, so one task reads each file whole.
+RECORDS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -18,8 +21,13 @@ _NEVER_A_FIELD = uuid.uuid4().hex
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer in this dialect. Null is an empty field, and empty text a pair of quotes."""
-    return frame.write.format("csv").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    """A writer in this dialect. Null is an empty field, and empty text a pair of quotes.
+
+    A time has a fraction of a second only where it needs one.
+    """
+    times = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
+    plain = frame.withColumns({name: frame[name].cast("string") for name in times})
+    return plain.write.format("csv").options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

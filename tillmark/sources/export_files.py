@@ -1,145 +1,160 @@
-"""Delivered CSV files: ISO-8859-1 text with a header and one invoice line per physical line.
-
-Spark's CSV reader repairs broken quoting and skips blank lines silently, whereas every delivered
-line has to be accounted for. So files are read as plain lines and checked against a strict pattern.
-"""
+"""A delivery of CSV files, or of a table of their lines: its records and its account."""
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark import schemas
-from tillmark.sources.locations import first_existing
-from tillmark.sources.scratch import stage
+from tillmark.functions.literals import literal_frame
+from tillmark.sources.export_format import HEADER, classified, typed_records
+from tillmark.sources.locations import Location, first_existing
+from tillmark.sources.scratch import scratch_path, stage
 from tillmark.sources.tables import read_table
 
-ENCODING = "ISO-8859-1"
-HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
-
-# A field is either quoted as a whole, with inner quotes doubled, or runs to the next comma.
-_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_NUMBERS = {
-    "quantity": r"-?\d++",
-    "unit_price": r"-?\d++(?:\.\d++)?",
-    "customer_id": r"-?\d++(?:\.0)?",
-}
-# Whole numbers that are short enough to fit their types, whatever the digits.
-_SHORT_NUMBERS = {"quantity": r"-?\d{1,9}+", "customer_id": r"-?\d{1,18}+(?:\.0)?"}
-
-
-def read_file_lines(spark: SparkSession, candidates: Iterable[str | os.PathLike]) -> DataFrame:
-    """The physical lines of the first candidate that exists.
-
-    A candidate is a CSV file, a folder of them, or a `.parquet` table of their lines.
-    """
-    uri = first_existing(spark, candidates).uri
-    if uri.rstrip("/").endswith(".parquet"):
-        return read_table(spark, uri, schemas.FILE_LINES)
-    return _number_lines(spark.read.text(uri))
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, however many tasks read it.
-
-    Within a split, increasing ids are consecutive. A split's first line number follows from the
-    sizes of the splits before it, so the lines themselves are never sorted.
-    """
-    lines = stage(
-        text.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS row_id",
-            "CAST(value AS BINARY) AS line_bytes",
+# Spark does not read files whose names start like this, so they are copied to names that it does.
+_HIDDEN_CSV = "[_.]*.[cC][sS][vV]"
+_SHOWN = "shown"
+
+
+class Delivery(ABC):
+    """The first line of each file is its header. Any other is empty, malformed or a record."""
+
+    @abstractmethod
+    def records(self) -> DataFrame:
+        """The well-formed lines as typed raw rows, with the name of their file."""
+
+    @abstractmethod
+    def _tally(self) -> DataFrame:
+        """Rows that each stand for `count` lines of one `kind`, the first of them at `line_no`.
+
+        A malformed line has a row of its own, with its `text`.
+        """
+
+    def malformed_lines(self) -> DataFrame:
+        """The lines that are not records, with their place and original text."""
+        malformed = self._tally().where("kind = 'malformed' AND line_no IS DISTINCT FROM 1")
+        return malformed.select("file_name", "line_no", "text")
+
+    def audit(self) -> DataFrame:
+        """Per file, whether its header is right and how many lines are of each kind."""
+        data_lines = "count - int(line_no <=> 1)"
+        files = self._tally().groupBy("file_name")
+        return files.agg(
+            F.expr(f"bool_or(line_no <=> 1 AND text <=> '{HEADER}') AS header_ok"),
+            F.expr(f"sum({data_lines}) AS data_lines"),
+            *(
+                F.expr(f"sum(if(kind = '{kind}', {data_lines}, 0)) AS {kind}_lines")
+                for kind in ("empty", "malformed", "well_formed")
+            ),
         )
-    )
-    splits = lines.groupBy("path", "split").agg(
-        F.count("*").alias("size"), F.max("row_id").alias("last_id")
-    )
-    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.select(
-        "path",
-        "split",
-        F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"),
-        (last_line_no - F.col("last_id")).alias("shift"),
-    )
-    return lines.join(shifts, ["path", "split"]).selectExpr(
-        "file_name", "row_id + shift AS line_no", "line_bytes"
-    )
 
 
-def records(file_lines: DataFrame) -> DataFrame:
-    """The well-formed lines as typed raw rows, with the name of their file."""
-    well_formed = _classified(file_lines).where("kind = 'well_formed'")
-    split = well_formed.select("file_name", _fields(F.col("text")).alias("fields"))
-    columns = enumerate(schemas.RAW_LINES.names)
-    return split.select("file_name", *(_typed(split.fields[i], name) for i, name in columns))
+class LineDelivery(Delivery):
+    """A table of `file_name`, `line_no` and `line_bytes`."""
 
+    def __init__(self, file_lines: DataFrame):
+        self._lines = file_lines
 
-def malformed_lines(file_lines: DataFrame) -> DataFrame:
-    """The lines that are not records, with their place and original text."""
-    malformed = _classified(file_lines).where("kind = 'malformed'")
-    return malformed.select("file_name", "line_no", "text")
+    def records(self) -> DataFrame:
+        return typed_records(self._lines.where("line_no IS DISTINCT FROM 1"))
 
+    def _tally(self) -> DataFrame:
+        return classified(self._lines).withColumn("count", F.lit(1))
 
-def audit_files(file_lines: DataFrame) -> DataFrame:
-    """Per file, whether its header is right and how many lines are of each kind."""
-    files = _classified(file_lines).groupBy("file_name")
-    return files.agg(
-        F.expr(f"bool_or(kind = 'header' AND text = '{HEADER}') AS header_ok"),
-        F.expr("count_if(kind != 'header') AS data_lines"),
-        *(
-            F.expr(f"count_if(kind = '{kind}') AS {kind}_lines")
-            for kind in ("empty", "malformed", "well_formed")
-        ),
-    )
 
+class FileDelivery(Delivery):
+    """A CSV file or a folder of them. A line ends at a line feed, with one optional return before.
 
-def _classified(file_lines: DataFrame) -> DataFrame:
-    """Add each line's `text` and its `kind`: `header`, `empty`, `malformed` or `well_formed`."""
-    kind = (
-        F.when(F.col("line_no") == 1, "header")
-        .when(F.length("line_bytes") == 0, "empty")
-        .when(_is_record(F.col("text")), "well_formed")
-        .otherwise("malformed")
-    )
-    return file_lines.withColumn("text", F.decode("line_bytes", ENCODING)).withColumn("kind", kind)
+    Text files carry no line numbers. One pass tallies each split, which is enough to number the
+    malformed lines; records are read straight from the files, without a join or a shuffle.
+    """
 
+    def __init__(self, location: Location):
+        self._spark = location.spark
+        self._sources = {"": self._read(location)}
+        if hidden := location.matching(_HIDDEN_CSV):
+            copies = Location(self._spark, scratch_path(self._spark, "hidden_files"))
+            for file in hidden:
+                file.copy_to(copies / f"{_SHOWN}{file.name}")
+            self._sources[_SHOWN] = self._read(copies)
+
+    def records(self) -> DataFrame:
+        # A proper header is no record anyway. Only a file that starts with one must be numbered.
+        starts = self._tally().where("line_no = 1 AND kind = 'well_formed'").select("path")
+        if not (paths := [row.path for row in starts.collect()]):
+            return typed_records(self._lines())
+        without_header = F.col("path").isin(paths)
+        lines = _placed(self._lines().where(without_header)).withColumn("count", F.lit(1))
+        numbered = LineDelivery(_with_line_no(stage(lines)))
+        return typed_records(self._lines().where(~without_header)).union(numbered.records())
+
+    def _tally(self) -> DataFrame:
+        return _with_line_no(self._tallied_splits).unionByName(self._files(), True)
+
+    @cached_property
+    def _tallied_splits(self) -> DataFrame:
+        own_row = (F.expr(f"if(kind = 'malformed', {c}, NULL) AS own_{c}") for c in ("id", "text"))
+        return stage(
+            classified(_placed(self._lines()))
+            .groupBy("path", "file_name", "split", "kind", *own_row)
+            .agg(F.count("*").alias("count"), F.min("id").alias("id"))
+            .withColumnRenamed("own_text", "text")
+        )
 
-def _is_record(text: Column) -> Column:
-    """One match settles nearly every line. Only very long numbers have to be read to know."""
-    pattern = _record_pattern(_NUMBERS)
-    is_readable = text.rlike(pattern)
-    for column in _SHORT_NUMBERS:
-        field = F.regexp_extract(text, pattern, schemas.RAW_LINES.names.index(column) + 1)
-        digits = F.btrim(field, F.lit('"'))
-        is_readable &= (digits == "") | _typed(digits, column).isNotNull()
-    return text.rlike(_record_pattern(_NUMBERS | _SHORT_NUMBERS)) | is_readable
+    def _read(self, location: Location) -> DataFrame:
+        return self._spark.read.text(location.uri, lineSep="\n")
+
+    def _lines(self) -> DataFrame:
+        content = "CAST(value AS BINARY)"
+        size = f"length({content}) - int(endswith({content}, X'0D'))"
+        parts = (
+            text.selectExpr(
+                "_metadata.file_path AS path",
+                _file_name("_metadata.file_path", prefix),
+                "_metadata.file_block_start AS split",
+                f"substring({content}, 1, {size}) AS line_bytes",
+            )
+            for prefix, text in self._sources.items()
+        )
+        return reduce(DataFrame.union, parts)
+
+    def _files(self) -> DataFrame:
+        """A row of no lines for every file, so that those without a byte are accounted for."""
+        parts = (
+            literal_frame(self._spark, ({"path": p} for p in text.inputFiles()), "path STRING")
+            .selectExpr(_file_name("path", prefix), "0L AS count")
+            for prefix, text in self._sources.items()
+        )
+        return reduce(DataFrame.union, parts)
 
 
-def _record_pattern(numbers: dict[str, str]) -> str:
-    """The pattern of a whole line, with one group per field. Numbers may be quoted or empty."""
-    fields = {column: f'{number}|"(?:{number})?"|' for column, number in numbers.items()}
-    groups = (f"({fields.get(column, _TEXT)})" for column in schemas.RAW_LINES.names)
-    return r"\A" + ",".join(groups) + r"\z"
+def open_delivery(spark: SparkSession, candidates: Iterable[str | os.PathLike]) -> Delivery:
+    """The first candidate that exists: a CSV file, a folder of them, or a `.parquet` table."""
+    location = first_existing(spark, candidates)
+    if location.name.endswith(".parquet"):
+        return LineDelivery(read_table(spark, location.uri, schemas.FILE_LINES))
+    return FileDelivery(location)
 
 
-def _fields(record: Column) -> Column:
-    """A record's fields without their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_TEXT}),"))
-    unquoted = F.transform(quoted, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+def _file_name(uri: str, prefix: str) -> str:
+    name = f"substring(substring_index({uri}, '/', -1), {len(prefix) + 1})"
+    return f"url_decode(replace({name}, '+', '%2B')) AS file_name"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add an `id` that is consecutive within each split of a file."""
+    return lines.withColumn("id", F.monotonically_increasing_id())
 
 
-def _typed(field: Column, column: str) -> Column:
-    """A field as its column's type; null if it is empty or too large."""
-    value = F.nullif(field, F.lit(""))
-    if column == "customer_id":
-        value = F.substring_index(value, ".", 1)
-    return value.try_cast(schemas.RAW_LINES[column].dataType).alias(column)
+def _with_line_no(tally: DataFrame) -> DataFrame:
+    """Turn ids into line numbers: a split starts after the lines of the splits before it."""
+    splits = tally.groupBy("path", "split").agg(
+        F.sum("count").alias("size"), F.min("id").alias("first_id")
+    )
+    before = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
+    shifts = splits.select("path", "split", (before + 1 - F.col("first_id")).alias("shift"))
+    return tally.join(shifts, ["path", "split"]).withColumn("line_no", F.expr("id + shift"))

@@ -3,21 +3,22 @@
 Lines lie in `load_no=N/order_month=M` folders, sorted by customer within each month, so that a
 selection by date skips folders and one by customer skips row groups. A load is never changed
 once written, and counts only when its receipt exists: one that stopped halfway stays invisible
-and is written over by the next.
+and is written over by the next. Loading the table anew starts a new version of it.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillmark import schemas
 from tillmark.errors import ConfigurationError, MissingInputError
-from tillmark.functions.dates import is_one_of, month_start
+from tillmark.functions.dates import falls_on, is_one_of, month_start
 from tillmark.sources.locations import Location
 from tillmark.sources.tables import read_table
+from tillmark.sources.versions import Versions
 
 PARTITIONS = T.StructType().add("load_no", T.IntegerType()).add("order_month", T.DateType())
 SCHEMA = T.StructType([*schemas.STORED_LINES, *PARTITIONS])
@@ -30,16 +31,21 @@ class LineTable:
     """
 
     def __init__(self, folder: Location, history: Location | None = None):
-        self.folder = folder
         self.history = history
+        self._versions = Versions(folder)
         self._spark = folder.spark
 
+    @property
+    def folder(self) -> Location:
+        """Where the loads of the current version lie."""
+        return self._versions.current()
+
     def exists(self) -> bool:
-        return self.history.exists() if self.history else bool(self._receipt(0).read_text())
+        return self.history.exists() if self.history else self._versions.exists()
 
     def last_load(self) -> int:
         """The number of the latest complete load."""
-        latest = self.folder.count("_receipt_[1-9]*")
+        latest = len(self.folder.matching("_receipt_[1-9]*"))
         return latest - 1 if latest and not self._receipt(latest).read_text() else latest
 
     def origin(self) -> str:
@@ -66,7 +72,7 @@ class LineTable:
         return (
             self._read_partitioned()
             .where(is_one_of("order_month", months))
-            .where(is_one_of("to_date(invoice_date)", days))
+            .where(falls_on("invoice_date", days))
             .drop(*PARTITIONS.names)
         )
 
@@ -76,14 +82,27 @@ class LineTable:
             return int(receipt)
         return self.read().agg(F.max("line_id")).first()[0] or 0
 
-    def replace(self, lines: DataFrame) -> int:
-        """Make `lines` the whole content of the table, and return their number."""
+    def began_with(self, lines: DataFrame) -> bool:
+        """Whether load 0 holds these very lines, whatever their order and ids, by a checksum."""
+        first_load = self._read_partitioned().where("load_no = 0")
+        return _checksum(first_load) == _checksum(lines)
+
+    def replace(self, lines: DataFrame, *, discard_deliveries: bool = False) -> int:
+        """Make `lines` the whole content of the table, and return their number.
+
+        That would lose the deliveries merged so far, so it is refused unless they are discarded.
+        """
         if self.history:
             raise ConfigurationError(f"the lines in {self.history} are read-only")
-        self._receipt(0).write_text("")
+        if (merged := self.last_load()) and not discard_deliveries:
+            raise ConfigurationError(
+                f"loading other lines would lose the {merged} deliveries merged since the last "
+                "load; merge the new files instead, or pass --discard-deliveries"
+            )
         first_load = _with_month(lines).withColumn("load_no", F.lit(0))
-        count, highest_id = _write(first_load, self.folder, PARTITIONS.names)
-        self._receipt(0).write_text(str(highest_id or 0))
+        with self._versions.writing() as folder:
+            count, highest_id = _write(first_load, folder, PARTITIONS.names)
+            (folder / "_receipt_0").write_text(str(highest_id or 0))
         return count
 
     def append(self, lines: DataFrame) -> int:
@@ -118,6 +137,11 @@ class LineTable:
         return loads.where(f"load_no <= {last_load}")
 
 
+def _checksum(lines: DataFrame) -> Row:
+    line = F.concat_ws("|", F.to_json(F.struct(*schemas.CLEAN_LINES.names)), "invoice_date")
+    return lines.agg(F.count("*"), F.sum(F.xxhash64(line).cast("decimal(38, 0)"))).first()
+
+
 def _with_month(lines: DataFrame) -> DataFrame:
     month = month_start(F.to_date("invoice_date")).alias("order_month")
     return lines.select(*schemas.STORED_LINES.names, month)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -24,6 +25,10 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -44,9 +49,20 @@ class Location:
         listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
         return "{} files, checksum {}".format(*listing.first())
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._file_system.globStatus((self / pattern)._path) or ())
+    def matching(self, pattern: str) -> list[Location]:
+        """What lies below this folder and matches a glob pattern."""
+        glob = Location(self.spark, f"{escape_glob(self.uri.rstrip('/'))}/{pattern}")
+        found = self._file_system.globStatus(glob._path) or ()
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
+    def copy_to(self, target: Location) -> None:
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        settings = self.spark._jsc.hadoopConfiguration()
+        copy(self._file_system, self._path, target._file_system, target._path, False, settings)
+
+    def remove(self) -> None:
+        """Delete a folder. It is only for those that this run has made itself."""
+        self._file_system.delete(self._path, True)
 
     def make_folder(self, *, remove_on_exit: bool = False) -> None:
         """Create the folder. Only one that did not exist before is ever removed on exit."""
@@ -81,6 +97,11 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def first_existing(spark: SparkSession, uris: Iterable[str | os.PathLike]) -> Location:
     """The first of several candidate inputs that exists."""
     candidates = [Location(spark, uri) for uri in uris]

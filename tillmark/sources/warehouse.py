@@ -5,7 +5,7 @@ import os
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from tillmark.errors import ConfigurationError, MissingInputError
 from tillmark.sources.csv_files import csv_writer, read_csv
 from tillmark.sources.line_table import LineTable
 from tillmark.sources.locations import Location
+from tillmark.sources.versions import Versions, label_of
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ SEGMENTS = "customer_segments"
 CUSTOMER_TABLES = {VALUES: schemas.VALUES, SCORES: schemas.SCORES, SEGMENTS: schemas.SEGMENTS}
 
 _MARK = "_WAREHOUSE"
-# Some clusters turn the `_SUCCESS` files off, but here they say which datasets are whole.
+# Some clusters turn the `_SUCCESS` files off, but here they say which CSV folders are whole.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _DATASET_NAME = re.compile(r"[a-z]\w*(/[a-z]\w*)*")
 
@@ -32,8 +33,10 @@ _DATASET_NAME = re.compile(r"[a-z]\w*(/[a-z]\w*)*")
 class Warehouse:
     """Named Parquet and CSV datasets below `root`, and the table of lines.
 
-    Writing a dataset replaces the subfolder of that name and nothing else. `history` names an
-    existing Parquet table of lines to use in place, instead of loading a copy of it.
+    A Parquet dataset is replaced by writing its next version, so the earlier one stays whole and
+    readable, even if the job fails. A CSV dataset is a copy for other tools, and is written over
+    at a fixed path. `history` names an existing Parquet table of lines to use in place, instead of
+    loading a copy of it.
     """
 
     def __init__(
@@ -54,16 +57,27 @@ class Warehouse:
             raise ConfigurationError(f"{name!r} is not a dataset name")
         return self.root / name
 
+    def current_folder(self, name: str) -> Location:
+        """The folder that holds the files of a Parquet dataset's current version."""
+        return self._versions(name).current()
+
     def has(self, name: str) -> bool:
         """Whether the dataset was written to the end."""
-        return self.lines.exists() if name == LINES else self._success_mark(name).exists()
+        if name == LINES:
+            return self.lines.exists()
+        return self._versions(name).exists() or self._csv_mark(name).exists()
+
+    def label(self, name: str) -> str:
+        """What was noted with the current version of a Parquet dataset; empty if nothing was."""
+        return label_of(self.current_folder(name))
 
     def origin(self, name: str) -> str:
         """A text that changes whenever the dataset is replaced."""
         if name == LINES:
             return self.lines.origin()
         self._require(name)
-        return f"{name}@{self._success_mark(name).modified_at()}"
+        mark = self._csv_mark(name)
+        return f"{name}@{mark.modified_at() if mark.exists() else self.current_folder(name).name}"
 
     def version(self, name: str) -> str:
         """A text that changes whenever the dataset is replaced or added to."""
@@ -77,20 +91,26 @@ class Warehouse:
         reader = self.spark.read
         if name in CUSTOMER_TABLES:
             reader = reader.schema(CUSTOMER_TABLES[name])
-        return reader.parquet(self.location(name).uri)
+        return reader.parquet(self.current_folder(name).uri)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         """A stored CSV dataset, with the given types."""
         self._require(name)
         return read_csv(self.spark, self.location(name).uri, schema)
 
-    def replace(self, name: str, frame: DataFrame) -> int:
-        """Store a frame as Parquet in place of the earlier one, and return its row count."""
-        return self._write(name, frame, lambda rows: rows.write.format("parquet"))
+    def replace(self, name: str, frame: DataFrame, label: str = "") -> int:
+        """Store a frame as the next version of a Parquet dataset, and return its row count."""
+        with self._versions(name).writing(label) as folder:
+            return _write(name, frame, lambda rows: rows.write.parquet(folder.uri))
 
     def replace_csv(self, name: str, frame: DataFrame) -> int:
         """Store a frame as CSV in place of the earlier one, and return its row count."""
-        return self._write(name, frame, csv_writer)
+
+        def save(rows: DataFrame) -> None:
+            writer = csv_writer(rows).option(_MARK_SUCCESS, True)
+            writer.save(self.location(name).uri, mode="overwrite")
+
+        return _write(name, frame, save)
 
     def note(self, name: str) -> Location:
         """A small text file in which a job records how far it has come."""
@@ -100,22 +120,14 @@ class Warehouse:
         """Mark a new or empty folder as a warehouse. Any other might hold somebody's files."""
         mark = self.root / _MARK
         if not mark.exists():
-            if self.root.count("*"):
+            if self.root.matching("*"):
                 raise ConfigurationError(f"{self.root} is neither a warehouse nor an empty folder")
             mark.write_text("")
 
-    def _write(
-        self, name: str, frame: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]
-    ) -> int:
-        # Rows are counted in the job's last stage, where a retried task still counts only once.
-        seen = Observation()
-        counted = frame.observe(seen, F.expr("count(*) AS rows"))
-        writer(counted).option(_MARK_SUCCESS, True).save(self.location(name).uri, mode="overwrite")
-        rows = seen.get["rows"]
-        log.info("%s: %d rows stored", name, rows)
-        return rows
-
-    def _success_mark(self, name: str) -> Location:
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.location(name))
+
+    def _csv_mark(self, name: str) -> Location:
         return self.location(name) / "_SUCCESS"
 
     def _require(self, name: str) -> None:
@@ -123,3 +135,12 @@ class Warehouse:
             raise MissingInputError(
                 f"{name} is missing at {self.location(name)}; run the job that writes it first"
             )
+
+
+def _write(name: str, frame: DataFrame, save: Callable[[DataFrame], None]) -> int:
+    # Rows are counted in the job's last stage, where a retried task still counts only once.
+    seen = Observation()
+    save(frame.observe(seen, F.expr("count(*) AS rows")))
+    rows = seen.get["rows"]
+    log.info("%s: %d rows stored", name, rows)
+    return rows
