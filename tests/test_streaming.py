@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from tillmark import schemas
 from tillmark.queries import streams
 from tillmark.queries.inputs import DataFolder
 from tillmark.sources.warehouse import SEGMENTS
-from tillmark.streaming import jobs
+from tillmark.streaming import jobs, sinks
 
 EXPECTED = {
     jobs.CleanIngest: streams.STREAM_CLEAN_INGEST_SQL,
@@ -37,7 +38,11 @@ def deliver(inbox, *numbers: int):
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_a_replayed_batch_and_later_files_count_once(spark, awkward_data, tmp_path, job):
+def test_a_replayed_batch_and_later_files_count_once(
+    spark, awkward_data, tmp_path, monkeypatch, job
+):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
+
     class Stopping(job):
         def _write(self, batch, batch_id):
             super()._write(batch, batch_id)
@@ -70,3 +75,33 @@ def test_a_running_stream_picks_up_files_as_they_come(warehouse, awkward_data, t
     finally:
         stream.stop()
     assert_same_rows(job.read(), run_sql(streams.STREAM_DAILY_REVENUE_SQL, awkward_data))
+
+
+def test_a_batch_stores_only_its_customers_and_disturbs_no_reader(warehouse, tmp_path):
+    def stored_rows() -> int:
+        files = Path(warehouse.root.uri).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    inbox, job = tmp_path / "inbox", jobs.CustomerValues(warehouse)
+    inbox.mkdir()
+    everyone = [samples.raw_row(customer_id=number) for number in range(50)]
+    pq.write_table(samples.table(everyone, schemas.RAW_LINES), inbox / "first.parquet")
+    before = job.catch_up(inbox)
+    job.publish()
+    published, size = warehouse.read(f"{job.folder}/current"), stored_rows()
+
+    later = [samples.raw_row(invoice_no="9002", invoice_date="3/20/2025 9:05")]
+    pq.write_table(samples.table(later, schemas.RAW_LINES), inbox / "second.parquet")
+    after = job.catch_up(inbox).groupBy("recency", "frequency").count()
+    assert stored_rows() == size + 1 and sorted(after.collect()) == [(1, 2, 1), (7, 1, 49)]
+    job.publish()
+    assert_same_rows(before, published)
+    assert {row.recency for row in published.collect()} == {1}
+
+
+def test_the_state_holds_digests_and_no_text(spark, warehouse, awkward_data):
+    job = jobs.CleanIngest(warehouse)
+    job.catch_up(f"{awkward_data}/raw_transactions.parquet")
+    state = spark.read.format("statestore").load(warehouse.location(f"{job.folder}/checkpoint").uri)
+    assert state.schema["key"].dataType.names == ["digest"]
+    assert "string" not in state.schema.simpleString()

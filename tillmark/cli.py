@@ -101,7 +101,10 @@ def _add_loading(commands: _Commands) -> None:
         command = commands.job(name, purpose, job, show=True)
         command.add_argument("delivery", help="CSV files, or a .parquet table of raw rows")
 
-    commands.job("load", "load the cleaned lines and compute the values", ingest.load, show=True)
+    load = commands.job("load", "load the cleaned lines and compute values", ingest.load, show=True)
+    for command in (run, load):
+        purpose = "load changed lines even though the deliveries merged so far are lost"
+        command.add_argument("--discard-deliveries", action="store_true", help=purpose)
     commands.job("values", "recompute the customer values", segmentation.store_values)
     commands.job("score", "score the customer values", segmentation.store_scores)
     commands.job("segment", "assign the segments", segmentation.store_segments)
@@ -111,6 +114,8 @@ def _add_loading(commands: _Commands) -> None:
     stream.add_argument("table", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="the folder in which Parquet files of raw rows arrive")
     stream.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
+    snapshot = commands.job("snapshot", "store a stream's table as it now stands", _snapshot)
+    snapshot.add_argument("table", choices=STREAM_JOBS)
 
 
 def _add_publishing(commands: _Commands) -> None:
@@ -122,6 +127,8 @@ def _add_publishing(commands: _Commands) -> None:
     star = commands.job("star", "store the star schema", _star)
     star.add_argument("regions", help="a Parquet table of country and region_name")
     commands.job("dashboard", "precompute the dashboard", dashboard.refresh)
+    path = commands.job("path", "show the folder of a dataset's current version", _path)
+    path.add_argument("dataset")
 
     page = commands.job("search", "show a page of the customer table", _search, show=True)
     page.add_argument("--text", default="", help="part of a customer number")
@@ -174,11 +181,11 @@ def _show_outcomes(outcomes: DataFrame, has_failed: str) -> None:
         raise IncompleteOutputError(f"{failures} of {outcomes.count()} failed; see the log above")
 
 
-def _run_chain(warehouse: Warehouse, inputs: list[str], stage: str | None) -> None:
+def _run_chain(warehouse: Warehouse, inputs: list[str], stage: str | None, **options: bool) -> None:
     if stage:
-        full_run.run_stage(warehouse, stage, inputs, again=True)
+        full_run.run_stage(warehouse, stage, inputs, again=True, **options)
     else:
-        full_run.run_all(warehouse, inputs)
+        full_run.run_all(warehouse, inputs, **options)
 
 
 def _raw_rows(warehouse: Warehouse, delivery: str) -> DataFrame:
@@ -207,6 +214,15 @@ def _stream(warehouse: Warehouse, table: str, inbox: str, every: str | None) ->
     STREAM_JOBS[table](warehouse).start(inbox, every).awaitTermination()
 
 
+def _snapshot(warehouse: Warehouse, table: str) -> None:
+    STREAM_JOBS[table](warehouse).publish()
+
+
+def _path(warehouse: Warehouse, dataset: str) -> None:
+    warehouse.read(dataset)
+    print(warehouse.current_folder(dataset))
+
+
 def _reports(warehouse: Warehouse, names: list[str]) -> None:
     _show_outcomes(reports.run_reports(warehouse, names), "status = 'failed'")
 

@@ -1,11 +1,10 @@
 """Raw rows as a stream, and telling what in it has not been seen before.
 
 A copy may come weeks after its original and no row may be dropped for being late, so there is no
-watermark: the state keeps one key per distinct row, on the executors' disks.
+watermark: the state keeps one digest per distinct row, on the executors' disks.
 """
 
 import os
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from tillmark import schemas
 from tillmark.functions.dates import month_start
 from tillmark.functions.money import to_cents
 from tillmark.operators import cleaning
-from tillmark.sources.locations import first_existing
+from tillmark.sources.locations import escape_glob, first_existing
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -25,7 +24,7 @@ def read_raw_stream(
 ) -> DataFrame:
     """The raw rows of the Parquet files that arrive in a folder, or of a single file."""
     location = first_existing(spark, [inbox])
-    path = re.sub(r"([*?\[\]{}])", r"\\\1", location.absolute())
+    path = escape_glob(location.absolute())
     if location.is_file():
         # The file source takes a folder or a pattern, so one file becomes a pattern of its name.
         path = "{}/{{{}}}".format(*path.rsplit("/", 1))
@@ -49,9 +48,21 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def new_lines(raw: DataFrame) -> DataFrame:
-    """The cleaned lines, each once."""
-    return cleaning.typed_lines(first_sightings(cleaning.valid_rows(raw)))
+def rows_and_new_digests(raw: DataFrame) -> DataFrame:
+    """The stream of every valid `row` with its `digest`, and of each new digest without a row.
+
+    Only the digests pass through the state. `new_lines` puts the two together in each batch.
+    """
+    rows = _with_digest(raw).select("digest", F.struct(*schemas.RAW_LINES.names).alias("row"))
+    return rows.unionByName(first_sightings(rows.select("digest")), allowMissingColumns=True)
+
+
+def new_lines(batch: DataFrame) -> DataFrame:
+    """The cleaned lines that a batch of `rows_and_new_digests` brings for the first time."""
+    distinct = batch.groupBy("digest").agg(
+        F.first("row", ignorenulls=True).alias("row"), F.bool_or(F.isnull("row")).alias("is_new")
+    )
+    return cleaning.typed_lines(distinct.where("is_new").select("row.*"))
 
 
 def new_sales(raw: DataFrame, distinct: Sequence[str]) -> DataFrame:
@@ -61,11 +72,8 @@ def new_sales(raw: DataFrame, distinct: Sequence[str]) -> DataFrame:
     combination of the `distinct` columns gives a row with a `first_count` of 1, unless the last of
     these columns, the one being counted, is null.
     """
-    # The row itself is not needed again, so the state remembers only its SHA-256 digest.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.RAW_LINES.names)), 256))
-    rows = cleaning.valid_rows(raw).withColumn("digest", digest)
     day = F.to_date("invoice_date")
-    lines = cleaning.typed_lines(rows).withColumns(
+    lines = cleaning.typed_lines(_with_digest(raw)).withColumns(
         {"order_date": day, "order_month": month_start(day), "cents": to_cents("total_price")}
     )
     sightings = lines.selectExpr("*", "explode(array(true, false)) AS is_line").selectExpr(
@@ -77,3 +85,9 @@ def new_sales(raw: DataFrame, distinct: Sequence[str]) -> DataFrame:
         f"bigint(NOT is_line AND {distinct[-1]} IS NOT NULL) AS first_count",
     )
     return first_sightings(sightings).drop("digest")
+
+
+def _with_digest(raw: DataFrame) -> DataFrame:
+    """The valid rows with their SHA-256 digest, which is all that the state remembers of them."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.RAW_LINES.names)), 256))
+    return cleaning.valid_rows(raw).withColumn("digest", digest)

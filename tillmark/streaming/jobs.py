@@ -66,6 +66,10 @@ class StreamJob(ABC):
         self.start(inbox, bytes_per_batch=bytes_per_batch).awaitTermination()
         return self.read()
 
+    def publish(self) -> None:
+        """Store the table as it now stands as the dataset `streams/<name>/current`."""
+        self.warehouse.replace(f"{self.folder}/current", self.read())
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the latest finished batch."""
@@ -92,20 +96,21 @@ class CleanIngest(StreamJob):
         return self._table.read()
 
     def _select(self, raw: DataFrame) -> DataFrame:
-        return arrivals.new_lines(raw)
+        return arrivals.rows_and_new_digests(raw)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write(batch, batch_id)
+        self._table.write(arrivals.new_lines(batch), batch_id)
 
 
 class _SalesTotals(StreamJob):
     """Keeps cents, lines, the last day and one exact distinct count for each value of `keys`.
 
-    After every batch the totals are published in their final form as the dataset `current`.
+    A table that the calendar bounds is also published after every batch.
     """
 
     keys: ClassVar[dict[str, str]]
     distinct: ClassVar[tuple[str, ...]]
+    is_small: ClassVar[bool] = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -116,11 +121,8 @@ class _SalesTotals(StreamJob):
         self._totals = RunningTable(
             warehouse, f"{self.folder}/totals", schema, lambda rows: _add_up(rows, *self.keys)
         )
-        self._published = f"{self.folder}/current"
 
     def read(self) -> DataFrame:
-        if self.warehouse.has(self._published):
-            return self.warehouse.read(self._published)
         return self._present(self._totals.read())
 
     def _select(self, raw: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ class _SalesTotals(StreamJob):
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         self._totals.write(batch.drop(*set(self.distinct) - set(self.keys)), batch_id)
-        self.warehouse.replace(self._published, self._present(self._totals.read()))
+        if self.is_small:
+            self.publish()
 
     @abstractmethod
     def _present(self, totals: DataFrame) -> DataFrame:
@@ -141,9 +144,13 @@ def _add_up(sales: DataFrame, *keys: str) -> DataFrame:
 
 
 class CustomerValues(_SalesTotals):
-    """Keeps every customer's recency, frequency and monetary value current."""
+    """Keeps every customer's recency, frequency and monetary value current.
+
+    A batch stores only the customers that it touches; everyone's recency is worked out on reading.
+    """
 
     name = "rfm_values"
+    is_small = False
     keys = {"customer_id": "BIGINT"}
     distinct = ("customer_id", "invoice_no")
 

@@ -1,6 +1,7 @@
 """Tables that a stream writes so that a batch replayed after a stop changes nothing."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -8,8 +9,11 @@ from pyspark.sql.types import StructType
 from tillmark.errors import MissingInputError
 from tillmark.functions.literals import empty_frame
 from tillmark.sources.locations import Location
+from tillmark.sources.versions import label_of
 from tillmark.sources.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 64
+
 
 class GrowingTable:
     """Rows that are only ever added. Each batch owns a folder, which its replay writes over."""
@@ -29,10 +33,11 @@ class GrowingTable:
 
 
 class RunningTable:
-    """Totals that every batch updates.
+    """Totals that every batch adds to.
 
-    Two copies take turns: a batch reads the one that the batch before it wrote and replaces the
-    other. A replay therefore starts from the same totals, and one copy is always whole.
+    A batch stores only the totals of its own rows, and readers add those to the last compaction.
+    A replay stores a new version of its batch. No file is ever changed, so a reader is not
+    disturbed by the next batch.
     """
 
     def __init__(
@@ -42,31 +47,35 @@ class RunningTable:
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
     ):
-        """`combine` reduces the stored totals and a batch's changes to the new totals."""
+        """`combine` reduces any rows of changes or totals to one row per key."""
         self._warehouse, self._name, self._schema, self._combine = warehouse, name, schema, combine
+        self._compacted = f"{name}/compacted"
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the totals after one batch."""
-        if batch_id > 0:
-            changes = changes.unionByName(self._after(batch_id - 1))
-        self._batch_note(batch_id).write_text("")
-        self._warehouse.replace(self._copy(batch_id), self._combine(changes))
-        self._batch_note(batch_id).write_text(str(batch_id))
+        """Store one batch, and fold the batches so far together when they have become many."""
+        self._warehouse.replace(self._batch(batch_id), self._combine(changes))
+        first, end = self._open_batches()
+        if end <= batch_id:
+            raise MissingInputError(f"{self._name} lacks the totals of batch {end}")
+        if end - first >= BATCHES_PER_COMPACTION:
+            self._warehouse.replace(self._compacted, self.read(), label=str(end))
 
     def read(self) -> DataFrame:
         """The totals after the latest finished batch."""
-        finished = [int(text) for turn in (0, 1) if (text := self._batch_note(turn).read_text())]
-        if not finished:
+        compacted = self._warehouse.current_folder(self._compacted)
+        first, end = self._open_batches(compacted)
+        folders = [self._warehouse.current_folder(self._batch(n)) for n in range(first, end)]
+        paths = [folder.uri for folder in ([compacted] if first else []) + folders]
+        if not paths:
             return empty_frame(self._warehouse.spark, self._schema)
-        return self._after(max(finished))
-
-    def _after(self, batch_id: int) -> DataFrame:
-        if self._batch_note(batch_id).read_text() != str(batch_id):
-            raise MissingInputError(f"{self._name} lacks the totals after batch {batch_id}")
-        return self._warehouse.read(self._copy(batch_id))
+        parts = self._warehouse.spark.read.schema(self._schema).parquet(*paths)
+        return self._combine(parts) if len(paths) > 1 else parts
 
-    def _copy(self, batch_id: int) -> str:
-        return f"{self._name}/copy_{batch_id % 2}"
+    def _open_batches(self, compacted: Location | None = None) -> tuple[int, int]:
+        """The first batch that a compaction does not hold, and the first that is not stored."""
+        compacted = compacted or self._warehouse.current_folder(self._compacted)
+        first = int(label_of(compacted) or 0)
+        return first, next(n for n in count(first) if not self._warehouse.has(self._batch(n)))
 
-    def _batch_note(self, batch_id: int) -> Location:
-        return self._warehouse.note(self._copy(batch_id))
+    def _batch(self, batch_id: int) -> str:
+        return f"{self._name}/batch_{batch_id}"
