@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import samples
 from tillmark.errors import ConfigurationError
-from tillmark.llm import queries
+from tillmark.llm import queries, sharding
 from tillmark.llm.sharding import assign_shards, ring_nodes
 
 
@@ -58,7 +58,8 @@ def test_the_query_balances_rows_without_python(spark, small_data, corpus):
     assert not any(word in plan for word in ("Python", "Arrow", "RDD", "SinglePartition"))
 
 
-def test_odd_rows_and_a_hot_key_stay_balanced(spark):
+def test_odd_rows_and_a_hot_key_stay_balanced(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MIN_LANE_ROWS", 10)
     documents = samples.documents(spark, samples.odd_rows() + [(4, str(n % 9)) for n in range(90)])
     placed = assign_shards(documents.withColumn("Shard", F.lit("old")), ["doc_id"], 7)
     assert placed.columns == [*documents.columns, "shard", "slot", "hops"]

@@ -7,11 +7,12 @@ Zadimoghaddam, "Consistent hashing with bounded loads" (2018).
 Rows are not placed one by one. The ring is cut into *slices* at every node and along an even grid;
 Spark counts the rows of each slice, and those counts decide which ranks of a slice stop at which
 shard. Ranking within slices is the only shuffle of the rows, and no Python runs on the executors.
+A slice that a frequent key has swollen is salted into *lanes*, which are counted and ranked apart.
 """
 
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ from tillmark.functions.literals import literal_frame
 
 VIRTUAL_NODES = 256
 GRID_BITS = 14
+MIN_LANE_ROWS = 10_000
 
-# Slices are collected and broadcast, so their number has a bound that the data cannot move.
+# Counts are collected and broadcast. The data cannot move this bound, and lanes at most double it.
 MAX_SLICES = 2**20
 
+_STOPS = "slice LONG, lane LONG, first LONG, last LONG, shard INT, first_slot LONG, hops INT"
+
 
 def assign_shards(
     rows: DataFrame,
@@ -42,7 +46,7 @@ def assign_shards(
     twice, so stage them first if they are costly or random.
 
     Null is a key like any other. Rows with equal keys meet at one point of the ring, are ranked by
-    their content and overflow like the rest; so name `key` columns that tell most rows apart.
+    their content and overflow like the rest, so even a third of all rows may share a key.
     Other columns pass through, unless they have one of the three new names. No rows give no rows.
     """
     if min(shards, virtual_nodes, grid_bits) < 1 or slack < 0:
@@ -56,17 +60,14 @@ def assign_shards(
         .withColumn("cell", F.shiftright("position", shift))
         .join(F.broadcast(_points_by_cell(ring, shift)), "cell", "left")
         .select("row", "position", _slice_end(shift).alias("slice"))
+        .withColumn("content", F.xxhash64(F.to_json("row")))
     )
-    sizes = dict(placed.groupBy("slice").count().collect())
-    stops = literal_frame(
-        spark,
-        _stops(sizes, sorted(ring.collect()), shards, slack),
-        "slice BIGINT, first BIGINT, last BIGINT, shard INT, first_slot BIGINT, hops INT",
-    )
-    clockwise = Window.partitionBy("slice").orderBy("position", F.xxhash64(F.to_json("row")))
+    placed, sizes = _with_lanes(placed, 2**grid_bits)
+    stops = literal_frame(spark, _stops(sizes, sorted(ring.collect()), shards, slack), _STOPS)
+    clockwise = Window.partitionBy("slice", "lane").orderBy("position", "content")
     return (
         placed.withColumn("rank", F.row_number().over(clockwise) - 1)
-        .join(F.broadcast(stops), "slice")
+        .join(F.broadcast(stops), ["slice", "lane"])
         .where("rank BETWEEN first AND last")
         .select(
             *(F.col("row")[name].alias(name) for name in rows.columns if not _is_added(name)),
@@ -99,25 +100,38 @@ def _slice_end(shift: int) -> Column:
     return F.coalesce(next_node, F.col("position").bitwiseOR(2**shift - 1))
 
 
+def _with_lanes(placed: DataFrame, cells: int) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """Add each row's `lane`, and count the rows: (slice, lane, rows)."""
+    sizes = placed.groupBy("slice").count().collect()
+    most = max(MIN_LANE_ROWS, 2 * sum(size for _, size in sizes) // cells)
+    swollen = [{"slice": end, "lanes": -(-size // most)} for end, size in sizes if size > most]
+    if not swollen:
+        return placed.withColumn("lane", F.lit(0)), [(end, 0, size) for end, size in sizes]
+    lanes = F.broadcast(literal_frame(placed.sparkSession, swollen, "slice LONG, lanes LONG"))
+    lane = F.expr("pmod(content, nvl(lanes, 1))")
+    salted = placed.join(lanes, "slice", "left").withColumn("lane", lane)
+    return salted, salted.groupBy("slice", "lane").count().collect()
+
+
 def _stops(
-    sizes: Mapping[int, int], nodes: list[tuple[int, int]], shards: int, slack: float
+    sizes: list[tuple[int, int, int]], nodes: list[tuple[int, int]], shards: int, slack: float
 ) -> Iterator[dict]:
-    """Which ranks of each slice stop at which shard. There is one more entry per full shard.
+    """Which ranks of each lane stop at which shard. There is one more entry per full shard.
 
     All rows try their own node before any tries its second, so a row that overflows never takes
     the place of one that is at home.
     """
-    total, points = sum(sizes.values()), [point for point, _ in nodes]
+    total, points = sum(size for *_, size in sizes), [point for point, _ in nodes]
     capacity, spare = divmod(total + int(total * slack), shards)
     limits = [capacity + (shard < spare) for shard in range(shards)]
     loads = [0] * shards
-    moving = deque((end, 0, 0) for end in sorted(sizes))
+    moving = deque((*counted, 0, 0) for counted in sorted(sizes))
     while moving:
-        end, first, hops = moving.popleft()
+        end, lane, size, first, hops = moving.popleft()
         _, shard = nodes[(bisect_left(points, end) + hops) % len(nodes)]
-        if taken := min(sizes[end] - first, limits[shard] - loads[shard]):
-            ranks = {"slice": end, "first": first, "last": first + taken - 1}
+        if taken := min(size - first, limits[shard] - loads[shard]):
+            ranks = {"slice": end, "lane": lane, "first": first, "last": first + taken - 1}
             yield {**ranks, "shard": shard, "first_slot": loads[shard], "hops": hops}
             loads[shard] += taken
-        if first + taken < sizes[end]:
-            moving.append((end, first + taken, hops + 1))
+        if first + taken < size:
+            moving.append((end, lane, size, first + taken, hops + 1))
