@@ -73,6 +73,7 @@ def test_random_strings_in_a_sensitive_context_are_reported(template, padding):
         "signature: a1a1a1a1a1a1a1a1a1a1a1",
         "The author wrote of Donaudampfschifffahrtsgesellschaft in a session.",
         f"image = {made_up_secret(1)}",
+        f"A key point: {samples.prose(1, 30)} in video {made_up_secret(1)}",
     ],
 )
 def test_names_placeholders_and_harmless_contexts_are_not(text):

@@ -59,9 +59,11 @@ _MIN_ASSIGNED = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# What makes the rest of a line sensitive, and the other sensitive places: a password in a URL and
-# the body of a private key.
+# What makes the next characters of a line sensitive, and the other sensitive places: a password in
+# a URL and the body of a private key.
+_CUE_REACH = 80
 _CUE = r"auth|bearer|credential|key|pass(?:w|phrase|\b)|pwd|secret|session|signature|token|webhook"
+_ANY_CUE = re.compile(_CUE, re.IGNORECASE | re.ASCII)
 _AFTER_CUE = re.compile(rf"(?:{_CUE})[a-z0-9_]*([^\n]*)", re.IGNORECASE | re.ASCII)
 _URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
 _KEY_BODY = re.compile(r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]+)-----END")
@@ -153,7 +155,9 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     for context in (_AFTER_CUE, _URL_PASSWORD, _KEY_BODY):
         for place in context.finditer(text):
             for match in _CANDIDATE.finditer(text, *place.span(1)):
-                if len(_CHANGE.findall(match[0])) * _CHARS_PER_CHANGE >= len(match[0]):
+                before = max(0, match.start() - _CUE_REACH), match.start()
+                is_near = context is not _AFTER_CUE or _ANY_CUE.search(text, *before)
+                if is_near and len(_CHANGE.findall(match[0])) * _CHARS_PER_CHANGE >= len(match[0]):
                     yield match.span()
 
 
