@@ -159,6 +159,9 @@ def test_truncating_and_refilling_keeps_one_row_per_customer(data):
         assert [row.status for row in outcomes] == ["ok", "ok", "failed", "ok"]
         assert "customer_id more than once" in outcomes[2].error
         assert outcomes[3].row_count == warehouse.read(VALUES).count() == customers
+    unnamed = sql_script.run_script(warehouse, "INSERT INTO rfm_values (monetary) VALUES (1)")
+    assert "without a customer_id" in unnamed.first().error
+    assert warehouse.read(VALUES).count() == customers
 
 
 def test_a_failed_statement_does_not_serve_an_earlier_scripts_rows(warehouse):

@@ -18,7 +18,7 @@ class EmptyInputError(TillmarkError):
 
 
 class SchemaError(TillmarkError):
-    """An input lacks expected columns."""
+    """An input lacks expected columns, or a value that it must have."""
 
 
 class DuplicateKeyError(TillmarkError):

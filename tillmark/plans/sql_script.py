@@ -7,13 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tillmark.errors import DuplicateKeyError
+from tillmark.errors import SchemaError, TillmarkError
 from tillmark.functions.literals import empty_frame, literal_frame
 from tillmark.operators.keys import require_unique
 from tillmark.session import side_session
 from tillmark.sources import catalog
 from tillmark.sources.scratch import scratch_path
-from tillmark.sources.warehouse import CUSTOMER_TABLES, LINES, Warehouse
+from tillmark.sources.warehouse import CUSTOMER_TABLES, LINES, VALUES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ def run_script(warehouse: Warehouse, script: str) -> DataFrame:
     """Run the statements in order and return how each went. A failing one is logged and skipped.
 
     The script sees `transactions` (read-only), `rfm_values`, `rfm_scores` and `customer_segments`.
-    It may truncate those three and insert into them, unless a customer would be there twice. In the
-    warehouse's Rth run of a script, statement N's rows go to `sql_results/run_R/statement_N`.
+    It may truncate those three and insert into them, but not a null or repeated `customer_id`. In
+    the warehouse's Rth run of a script, statement N's rows go to `sql_results/run_R/statement_N`.
     """
     own = warehouse.in_session(side_session(warehouse.spark))
     own.spark.catalog.setCurrentDatabase(catalog.create_database(own))
@@ -54,6 +54,8 @@ def run_script(warehouse: Warehouse, script: str) -> DataFrame:
     rows = [_run(own, folder, *statement) for statement in enumerate(statements(script), start=1)]
     for name in CUSTOMER_TABLES:
         catalog.refresh_table(warehouse, name)
+    for name in filter(warehouse.has, (LINES, VALUES)):
+        log.info("%s holds %d rows", name, warehouse.read(name).count())
     return literal_frame(warehouse.spark, rows, _OUTCOME_COLUMNS)
 
 
@@ -83,7 +85,7 @@ def _run(warehouse: Warehouse, folder: str, number: int, sql: str) -> dict:
         if result is not None and result.columns:
             name = f"{folder}/statement_{number}"
             outcome |= {"row_count": warehouse.replace(name, _named(result)), "dataset_name": name}
-    except (PySparkException, Py4JJavaError, DuplicateKeyError) as error:
+    except (PySparkException, Py4JJavaError, TillmarkError) as error:
         log.error("statement %d failed; going on with the rest\n%s\n%s", number, sql, error)
         outcome |= {"status": "failed", "error": str(error).strip().splitlines()[0]}
     return outcome
@@ -118,6 +120,8 @@ def _execute(warehouse: Warehouse, sql: str) -> DataFrame | None:
 
 
 def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    if not rows.where("customer_id IS NULL").isEmpty():
+        raise SchemaError(f"{name} cannot hold a row without a customer_id")
     require_unique(rows, "customer_id", name)
     warehouse.replace(name, rows)
     catalog.refresh_table(warehouse, name)

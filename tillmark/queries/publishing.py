@@ -4,13 +4,19 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import sampling, star
+from tillmark.errors import IncompleteOutputError
+from tillmark.operators import cleaning, line_ids, sampling, star
 from tillmark.plans import bi, reports, sql_script
 from tillmark.queries import customers, revenue, segment_reports
+from tillmark.queries.ingest import CLEAN_TRANSACTIONS_SQL
 from tillmark.queries.inputs import DataFolder
-from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL
+from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
+from tillmark.queries.sql_helpers import over_lines
+from tillmark.session import together
+from tillmark.sources.warehouse import VALUES
 
 EXAMPLE_SCRIPT = resources.files(__package__) / "weekly_review.sql"
+REFRESH_SCRIPT = resources.files(__package__) / "refresh_values.sql"
 
 
 def analysis_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +54,24 @@ def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_script.run_script(warehouse, EXAMPLE_SCRIPT.read_text(encoding="utf-8"))
 
 
+def sql_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh stale customer values from newly loaded lines, by a truncate-and-insert script."""
+    data = DataFolder(spark, data_dir)
+    warehouse, raw = data.empty_warehouse(), data.raw()
+    together(
+        spark,
+        lambda: warehouse.lines.replace(line_ids.numbered(cleaning.clean(raw), raw.count())),
+        lambda: warehouse.replace(VALUES, data.values()),
+    )
+    outcomes = sql_script.run_script(warehouse, REFRESH_SCRIPT.read_text(encoding="utf-8"))
+    if failure := outcomes.where("status = 'failed'").first():
+        raise IncompleteOutputError(failure.error)
+    return warehouse.read(VALUES)
+
+
+SQL_TABLE_REFRESH_SQL = over_lines(RFM_VALUES_SQL, CLEAN_TRANSACTIONS_SQL)
+
+
 def transactions_sample(spark: SparkSession, data_dir: str, seed: int = sampling.SEED) -> DataFrame:
     """A repeatable random sample of 50,000 lines, small enough for a BI tool to import."""
     return sampling.exact_sample(DataFolder(spark, data_dir).lines(), "line_id", seed=seed)
