@@ -10,9 +10,10 @@ from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tillmark import schemas
 from tillmark.operators import joins, line_ids
-from tillmark.plans import deliveries, segmentation
+from tillmark.plans import deliveries, repair, segmentation
 from tillmark.queries import deliveries as queries
 from tillmark.queries.deliveries import MERGE_NEW_TRANSACTIONS_SQL
+from tillmark.queries.ingest import DOUBLE_LOAD_REPAIR_SQL
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.revenue import DAILY_REVENUE_SQL
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
@@ -151,3 +152,19 @@ def test_lines_loaded_anew_make_derived_tables_start_over(spark, loaded):
     loaded.lines.replace(only)
     deliveries.take_in(loaded, samples.frame(spark, [samples.raw_row()], schemas.RAW_LINES))
     assert [loaded.read(name).count() for name in (LINES, *DERIVED)] == [1, 1, 1, 1]
+
+
+def test_a_stopped_repair_ends_like_an_unbroken_one(loaded, data, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    loaded.replace(SEGMENTS, data.segments())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repair, "publish_scores", stop)
+        repair.remove_double_loads(loaded)
+    expected = run_sql(DOUBLE_LOAD_REPAIR_SQL, data.data_dir)
+    assert_same_rows(repair.remove_double_loads(loaded), expected)
+    assert loaded.read(LINES).exceptAll(data.lines()).isEmpty()
+    assert loaded.read(LINES).count() == sum(expected["lines_kept"].to_pylist())
+    assert repair.remove_double_loads(loaded).where("lines_removed > 0").isEmpty()
+    assert loaded.lines.has_later_work() and loaded.lines.began_with(data.lines())

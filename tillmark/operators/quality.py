@@ -43,6 +43,24 @@ def double_loads(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """Of the stored lines that differ only in their id, the first, with the number of `copies`."""
+    return lines.groupBy(*schemas.CLEAN_LINES.names).agg(
+        F.min("line_id").alias("line_id"), F.count("*").alias("copies")
+    )
+
+
+def removed_copies(kept: DataFrame) -> DataFrame:
+    """Per customer, the lines and amounts that `first_copies` kept and removed."""
+    customers = kept.groupBy("customer_id")
+    return customers.agg(
+        F.count("*").alias("lines_kept"),
+        F.expr("sum(copies - 1) AS lines_removed"),
+        total("total_price").alias("amount_kept"),
+        total("(copies - 1) * total_price").alias("amount_removed"),
+    )
+
+
 def table_totals(table: DataFrame, name: str) -> DataFrame:
     """One row of control totals for a table of lines or of customers."""
     is_lines = "total_price" in table.columns

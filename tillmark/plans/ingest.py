@@ -64,7 +64,7 @@ def load(warehouse: Warehouse, discard_deliveries: bool = False) -> DataFrame:
     cleaned lines leave the table as it is, and other ones are refused.
     """
     cleaned, lines = warehouse.read_csv(CLEANED, schemas.CLEAN_LINES), warehouse.lines
-    if lines.last_load() and not discard_deliveries and lines.began_with(cleaned):
+    if lines.has_later_work() and not discard_deliveries and lines.began_with(cleaned):
         log.info("these lines are loaded already; the deliveries merged since are kept")
     else:
         count = int(warehouse.note(_CLEANED_COUNT).read_text() or cleaned.count())

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark import schemas
 from tillmark.errors import EmptyInputError
 from tillmark.functions.literals import empty_frame
-from tillmark.operators import cleaning, quality
-from tillmark.plans import full_run, ingest
+from tillmark.operators import cleaning, quality, rfm
+from tillmark.operators.scoring import score
+from tillmark.plans import full_run, ingest, repair
+from tillmark.plans.segmentation import store_values
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.segmentation import CUSTOMER_SEGMENTS_SQL, RFM_VALUES_SQL
 from tillmark.queries.sql_helpers import over_lines
 from tillmark.sources import export_files
 from tillmark.sources.export_format import HEADER
+from tillmark.sources.warehouse import SCORES, SEGMENTS
 
 log = logging.getLogger(__name__)
 
@@ -161,6 +164,34 @@ GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price
 HAVING count(*) > 1"""
 
 
+def double_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove those lines from a copy of the warehouse, and show what changes for each customer."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.empty_warehouse()
+    warehouse.lines.replace(data.lines())
+    scores = score(store_values(warehouse))
+    warehouse.replace(SCORES, scores)
+    warehouse.replace(SEGMENTS, rfm.with_segment(scores))
+    return repair.remove_double_loads(warehouse)
+
+
+_FIRST_COPIES_SQL = "SELECT DISTINCT * EXCLUDE (line_id) FROM loaded_transactions"
+_CUSTOMER_TOTALS_SQL = """
+SELECT customer_id, count(*) AS lines, sum(total_price) AS amount
+FROM loaded_transactions GROUP BY ALL"""
+DOUBLE_LOAD_REPAIR_SQL = f"""
+WITH held AS ({_CUSTOMER_TOTALS_SQL}),
+     kept AS ({over_lines(_CUSTOMER_TOTALS_SQL, _FIRST_COPIES_SQL)}),
+     earlier AS ({CUSTOMER_SEGMENTS_SQL}),
+     later AS ({over_lines(CUSTOMER_SEGMENTS_SQL, _FIRST_COPIES_SQL)})
+SELECT customer_id, kept.lines AS lines_kept, held.lines - kept.lines AS lines_removed,
+       kept.amount::DECIMAL(18, 2) AS amount_kept,
+       (held.amount - kept.amount)::DECIMAL(18, 2) AS amount_removed,
+       earlier.segment AS previous_segment, later.segment
+FROM held JOIN kept USING (customer_id)
+LEFT JOIN earlier USING (customer_id) LEFT JOIN later USING (customer_id)"""
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw rows, load them into a new warehouse, and report what it then holds."""
     data = DataFolder(spark, data_dir)

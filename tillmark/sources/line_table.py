@@ -9,7 +9,7 @@ and is written over by the next. Loading the table anew starts a new version of
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from tillmark.errors import ConfigurationError, MissingInputError
 from tillmark.functions.dates import falls_on, is_one_of, month_start
 from tillmark.sources.locations import Location
 from tillmark.sources.tables import read_table
-from tillmark.sources.versions import Versions
+from tillmark.sources.versions import Versions, label_of
 
 PARTITIONS = T.StructType().add("load_no", T.IntegerType()).add("order_month", T.DateType())
 SCHEMA = T.StructType([*schemas.STORED_LINES, *PARTITIONS])
@@ -82,28 +82,30 @@ class LineTable:
             return int(receipt)
         return self.read().agg(F.max("line_id")).first()[0] or 0
 
+    def has_later_work(self) -> bool:
+        """Whether deliveries were merged or lines amended since the table was loaded."""
+        return bool(self.last_load() or label_of(self.folder))
+
     def began_with(self, lines: DataFrame) -> bool:
-        """Whether load 0 holds these very lines, whatever their order and ids, by a checksum."""
-        first_load = self._read_partitioned().where("load_no = 0")
-        return _checksum(first_load) == _checksum(lines)
+        """Whether the table was loaded with these lines, in any order, going by a checksum."""
+        return self._first_checksum() == _checksum(lines)
 
     def replace(self, lines: DataFrame, *, discard_deliveries: bool = False) -> int:
         """Make `lines` the whole content of the table, and return their number.
 
         That would lose the deliveries merged so far, so it is refused unless they are discarded.
         """
-        if self.history:
-            raise ConfigurationError(f"the lines in {self.history} are read-only")
-        if (merged := self.last_load()) and not discard_deliveries:
+        if self.has_later_work() and not (discard_deliveries or self.history):
             raise ConfigurationError(
-                f"loading other lines would lose the {merged} deliveries merged since the last "
-                "load; merge the new files instead, or pass --discard-deliveries"
+                "loading other lines would lose the deliveries and repairs since the last load; "
+                "merge the new files instead, or pass --discard-deliveries"
             )
-        first_load = _with_month(lines).withColumn("load_no", F.lit(0))
-        with self._versions.writing() as folder:
-            count, highest_id = _write(first_load, folder, PARTITIONS.names)
-            (folder / "_receipt_0").write_text(str(highest_id or 0))
-        return count
+        return self._start_version(_with_month(lines))
+
+    def amend(self, lines: DataFrame) -> int:
+        """Replace all loads by their corrected lines, and return the number of those."""
+        by_month = _with_month(lines).hint("rebalance", "order_month")
+        return self._start_version(by_month, label=self._first_checksum())
 
     def append(self, lines: DataFrame) -> int:
         """Add `lines`, whose ids must exceed `highest_id`, as a load, and return their number."""
@@ -114,6 +116,19 @@ class LineTable:
             self._receipt(load_no).write_text(str(highest_id))
         return count
 
+    def _start_version(self, lines: DataFrame, label: str = "") -> int:
+        if self.history:
+            raise ConfigurationError(f"the lines in {self.history} are read-only")
+        first_load = lines.withColumn("load_no", F.lit(0))
+        with self._versions.writing(label) as folder:
+            count, highest_id = _write(first_load, folder, PARTITIONS.names)
+            (folder / "_receipt_0").write_text(str(highest_id or 0))
+        return count
+
+    def _first_checksum(self) -> str:
+        """That of load 0 as it was loaded. An amended version carries it on as its label."""
+        return label_of(self.folder) or _checksum(self._read_partitioned().where("load_no = 0"))
+
     def _receipt(self, load_no: int) -> Location:
         """The file that marks a load as complete. It holds the load's highest line id."""
         return self.folder / f"_receipt_{load_no}"
@@ -137,9 +152,10 @@ class LineTable:
         return loads.where(f"load_no <= {last_load}")
 
 
-def _checksum(lines: DataFrame) -> Row:
-    line = F.concat_ws("|", F.to_json(F.struct(*schemas.CLEAN_LINES.names)), "invoice_date")
-    return lines.agg(F.count("*"), F.sum(F.xxhash64(line).cast("decimal(38, 0)"))).first()
+def _checksum(lines: DataFrame) -> str:
+    # JSON tells nulls and columns apart, but cuts times off at milliseconds.
+    line = F.xxhash64(F.to_json(F.struct(*schemas.CLEAN_LINES.names)), "invoice_date")
+    return "{} lines, sum {}".format(*lines.agg(F.count("*"), F.sum(line.cast("dec(38)"))).first())
 
 
 def _with_month(lines: DataFrame) -> DataFrame:
