@@ -1,14 +1,20 @@
+import numpy as np
+import pandas as pd
 import pytest
 
-from tests import samples
-from tests.comparison import as_pandas, assert_same_rows
+from tests import brute_force, samples
+from tests.comparison import as_pandas, assert_same_rows, run_sql
+from tillmark.errors import MissingInputError
 from tillmark.models import churn, clusters, lifetime_value
+from tillmark.operators.scoring import METRICS
 from tillmark.plans import modelling
 from tillmark.queries import profiles as queries
 from tillmark.queries.churn import churn_predictions
 from tillmark.queries.clusters import kmeans_clusters
+from tillmark.queries.deliveries import MERGE_NEW_TRANSACTIONS_SQL
+from tillmark.queries.ingest import CLEAN_TRANSACTIONS_SQL
 from tillmark.queries.inputs import DataFolder
-from tillmark.queries.lifetime_value import clv_predictions
+from tillmark.queries.lifetime_value import clv_features, clv_predictions
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +69,68 @@ def test_a_stopped_run_resumes_without_retraining(spark, awkward_data, profiles,
     assert_same_rows(modelling.build_profiles(warehouse), profiles)
     stored = warehouse.read(modelling.CHURN)
     assert_same_rows(warehouse.read_csv(f"csv/{modelling.CHURN}", stored.schema), stored)
+
+
+def test_saved_models_score_new_customers_by_the_old_formulas(spark, awkward_data, tmp_path):
+    found = as_pandas(queries.saved_model_scoring(spark, awkward_data), "customer_id")
+    merged = run_sql(MERGE_NEW_TRANSACTIONS_SQL, awkward_data).to_pylist()
+    later = samples.write_folder(tmp_path, loaded_transactions=samples.numbered(merged))
+    features = as_pandas(clv_features(spark, later), "customer_id").astype(float)
+    data = DataFolder(spark, awkward_data)
+    segments = data.segments()
+    value, before = lifetime_value.train(segments, data.lines()), as_pandas(segments, "customer_id")
+
+    def applied(importance) -> pd.Series:
+        rows = importance.collect()
+        terms = (r.coefficient * (features[r.feature] - r.train_mean) / r.train_scale for r in rows)
+        return rows[0].intercept + sum(terms)
+
+    assert list(found.is_new) == list(~features.index.isin(before.index)) and found.is_new.any()
+    risk = brute_force.sigmoid(applied(churn.train(segments).importance()))
+    assert list(found.churn_probability) == pytest.approx(list(risk), abs=1e-6)
+    assert list(found.predicted_clv) == pytest.approx(list(applied(value.importance())), rel=1e-4)
+    low, high = as_pandas(value.predictions, "customer_id").predicted_clv.quantile([0.25, 0.75])
+    tiers = ["High" if x >= high else "Low" if x <= low else "Medium" for x in found.predicted_clv]
+    assert list(found.clv_tier) == tiers
+
+    groups = as_pandas(clusters.train(segments).profiles(), "cluster_id")
+    old, new = (brute_force.matrix(rows, METRICS) for rows in (before, features))
+    centres = groups.filter(like="centre_").to_numpy()
+    nearest = brute_force.distances((new - old.mean(axis=0)) / old.std(axis=0), centres).argmin(1)
+    assert list(found.cluster_id) == list(nearest)
+    assert list(found.cluster_label) == list(groups.cluster_label[nearest])
+
+
+def test_models_that_were_not_saved_or_not_trained(spark, warehouse, tmp_path):
+    with pytest.raises(MissingInputError, match="saved_models is missing"):
+        modelling.apply_saved_models(warehouse)
+    data_dir = samples.write_folder(tmp_path, raw_transactions=[samples.raw_row()])
+    (row,) = queries.saved_model_scoring(spark, data_dir).collect()
+    assert row.is_new and row[-5:] == (None,) * 5
+    assert queries.prediction_backtest(spark, data_dir).isEmpty()
+
+
+def test_the_backtest_matches_all_pairs_and_plain_ranks(spark, small_data):
+    last_day = "(SELECT max(invoice_date)::DATE FROM loaded_transactions)"
+    later = f"""SELECT customer_id, sum(total_price)::DOUBLE AS spend
+                FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE invoice_date::DATE > {last_day}
+                GROUP BY ALL"""
+    value, risk, spend = (
+        as_pandas(rows, "customer_id")
+        for rows in (
+            clv_predictions(spark, small_data),
+            churn_predictions(spark, small_data),
+            run_sql(later, small_data),
+        )
+    )
+    customers = value.join(risk.churn_probability).join(spend)
+    found = as_pandas(queries.prediction_backtest(spark, small_data), "segment").astype(float)
+    groups = dict([*customers.groupby("segment"), ("All", customers)])
+    assert set(found.index) == set(groups)
+    for segment, own in groups.items():
+        lapsed, chances = own.spend.isna().to_numpy(), own.churn_probability.to_numpy()
+        wins = pd.Series(np.sign(chances[lapsed, None] - chances[~lapsed]).ravel())
+        ranks = own[["predicted_clv", "spend"]].fillna(0).rank()
+        expected = [len(own), lapsed.sum(), own.spend.sum(), chances.mean(), (1 + wins.mean()) / 2]
+        expected.append(ranks.corr().iloc[0, 1])
+        assert list(found.loc[segment]) == pytest.approx(expected, nan_ok=True)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from math import floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import percentage
@@ -58,7 +58,7 @@ def train(scores: DataFrame, seed: int = SEED) -> ChurnResult:
     labelled = scores.withColumn("churned_actual", F.expr(f"int(recency > {floor(median)})"))
     customers = with_holdout(labelled, "customer_id", stratum="churned_actual", seed=seed)
     model = linear.fit_logistic(customers.where("NOT is_test"), FEATURES, "churned_actual")
-    probability = 1 / (1 + F.exp(-model.value())) if model else F.expr("double(NULL)")
+    probability = probability_of(model) if model else F.expr("double(NULL)")
     predictions = customers.select(
         "customer_id",
         "is_test",
@@ -69,6 +69,11 @@ def train(scores: DataFrame, seed: int = SEED) -> ChurnResult:
     return ChurnResult(model, predictions)
 
 
+def probability_of(model: linear.LinearModel) -> Column:
+    """A customer's probability of having churned."""
+    return 1 / (1 + F.exp(-model.value()))
+
+
 def label_summary(scores: DataFrame) -> DataFrame:
     """The churn threshold, the class balance, and how many of the churned also ordered rarely."""
     medians = _medians(scores, "recency", "frequency")

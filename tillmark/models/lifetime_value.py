@@ -72,11 +72,18 @@ class ValueResult:
 
     def with_tiers(self) -> DataFrame:
         """The predictions with `clv_tier`: the top quarter is High and the bottom one Low."""
-        tier = _tier(self.predictions) if self.model else F.expr("string(NULL)")
-        return self.predictions.withColumn("clv_tier", tier).select(
+        own = _own_tier(self.predictions) if self.model else F.expr("string(NULL)")
+        return self.predictions.withColumn("clv_tier", own).select(
             "customer_id", "is_test", "actual_clv", "predicted_clv", "clv_tier", "segment"
         )
 
+    def tier_limits(self) -> list[float]:
+        """The two quantiles that bound the middle tier; none without a model."""
+        if not self.model:
+            return []
+        limits = _statistics(self.predictions).quantiles([LOW_LEVEL, HIGH_LEVEL])[0]
+        return [float(limit) for limit in limits]
+
     def holdout(self) -> DataFrame:
         """Actual value, prediction and residual of the customers that the model has not seen."""
         return self.predictions.where("is_test AND predicted_clv IS NOT NULL").selectExpr(
@@ -110,19 +117,23 @@ def train(segments: DataFrame, lines: DataFrame, seed: int = SEED) -> ValueResul
     return ValueResult(model, customers.withColumn("predicted_clv", predicted).drop(*FEATURES))
 
 
-def _tier(predictions: DataFrame) -> Column:
+def tier(value: Column, low: float, high: float) -> Column:
+    """The tier of a predicted value. Both limits belong to the outer tiers, and High wins a tie."""
+    top, middle, bottom = TIERS
+    return F.when(value >= high, top).when(value <= low, bottom).otherwise(middle)
+
+
+def _statistics(predictions: DataFrame) -> OrderStatistics:
+    return OrderStatistics(predictions.selectExpr("0 AS series", "predicted_clv AS value"))
+
+
+def _own_tier(predictions: DataFrame) -> Column:
     """A prediction reaches an interpolated quantile if it reaches the next actual one beyond it."""
-    statistics = OrderStatistics(predictions.selectExpr("0 AS series", "predicted_clv AS value"))
+    statistics = _statistics(predictions)
     last = statistics.series[0].size - 1
     low, high = floor(LOW_LEVEL * last), ceil(HIGH_LEVEL * last)
     keys = statistics.at({0: [low, high]})[0]
-    value = F.col("predicted_clv")
-    top, middle, bottom = TIERS
-    return (
-        F.when(value >= keys[high].value, top)
-        .when(value <= keys[low].value, bottom)
-        .otherwise(middle)
-    )
+    return tier(F.col("predicted_clv"), keys[low].value, keys[high].value)
 
 
 def tier_crosstab(tiers: DataFrame) -> DataFrame:

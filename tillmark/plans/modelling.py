@@ -9,8 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillmark.models import churn, clusters, lifetime_value, profiles
+from tillmark.models.saved import PREDICTIONS, SavedModels
 from tillmark.operators.keys import require_unique
 from tillmark.operators.sampling import SEED
+from tillmark.operators.scoring import METRICS
 from tillmark.plans.reporting import report
 from tillmark.plans.resume import run_unless_finished
 from tillmark.session import together
@@ -20,6 +22,8 @@ CHURN = "churn_predictions"
 LIFETIME_VALUE = "clv_predictions"
 CLUSTERS = "kmeans_clusters"
 PROFILES = "customer_profiles"
+SAVED_MODELS = "saved_models"
+SAVED_PREDICTIONS = "saved_model_predictions"
 DIAGNOSTICS = "diagnostics"
 
 Datasets = Mapping[str, Callable[[], DataFrame]]
@@ -103,6 +107,30 @@ def build_profiles(warehouse: Warehouse, seed: int = SEED, diagnostics: bool = F
     return stored
 
 
+def save_models(warehouse: Warehouse, seed: int = SEED) -> None:
+    """Train the three models, and store them as the label of the customers that they know."""
+    segments = warehouse.read(SEGMENTS)
+    models = SavedModels.train(segments, warehouse.read(LINES), seed)
+    warehouse.replace(SAVED_MODELS, segments.select("customer_id"), label=models.to_json())
+
+
+def apply_saved_models(warehouse: Warehouse) -> DataFrame:
+    """Store what the saved models predict for today's customers. Nothing is trained."""
+    known = warehouse.read(SAVED_MODELS).selectExpr("customer_id", "false AS is_new")
+    models = SavedModels.from_json(warehouse.label(SAVED_MODELS))
+    predictions = (
+        models.predict(warehouse.read(SEGMENTS), warehouse.read(LINES))
+        .join(known, "customer_id", "left")
+        .fillna({"is_new": True})
+        .select("customer_id", "is_new", *METRICS, "segment", *PREDICTIONS)
+    )
+    warehouse.replace(SAVED_PREDICTIONS, predictions)
+    stored = warehouse.read(SAVED_PREDICTIONS)
+    require_unique(stored, "customer_id", SAVED_PREDICTIONS)
+    warehouse.replace_csv(f"csv/{SAVED_PREDICTIONS}", stored)
+    return stored
+
+
 def _publish(
     warehouse: Warehouse, name: str, predictions: DataFrame, summaries: Datasets, charts: Datasets
 ) -> DataFrame:

@@ -2,24 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models import churn, lifetime_value, profiles
-from tillmark.plans import modelling
+from tillmark.models import backtest, churn, lifetime_value, profiles
+from tillmark.operators import cleaning
+from tillmark.plans import deliveries, modelling
 from tillmark.queries.inputs import DataFolder
 from tillmark.session import together
 
 
 def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much predicted value each segment stands to lose to churn."""
-    data = DataFolder(spark, data_dir)
-    segments = data.segments()
-    predictions = together(
-        spark,
-        lambda: churn.train(segments).predictions,
-        lambda: lifetime_value.train(segments, data.lines()).with_tiers(),
-    )
-    return profiles.risk_by_segment(*predictions)
+    return profiles.risk_by_segment(*_predictions(DataFolder(spark, data_dir)))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three models on one segmentation and return a single profile per customer."""
     return modelling.build_profiles(DataFolder(spark, data_dir).segmented_warehouse())
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the three models, take in the delivery, and score everyone without training again."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.segmented_warehouse()
+    modelling.save_models(warehouse)
+    deliveries.merge(warehouse, data.raw())
+    deliveries.refresh_segments(warehouse)
+    return modelling.apply_saved_models(warehouse)
+
+
+def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well segments, churn and value predictions foresaw the purchases in the raw rows."""
+    data = DataFolder(spark, data_dir)
+    spend = backtest.later_spend(data.lines(), cleaning.clean(data.raw()))
+    return backtest.by_segment(*_predictions(data), spend)
+
+
+def _predictions(data: DataFolder) -> list[DataFrame]:
+    """Those of the churn model and those of the value model."""
+    segments = data.segments()
+    return together(
+        data.spark,
+        lambda: churn.train(segments).predictions,
+        lambda: lifetime_value.train(segments, data.lines()).with_tiers(),
+    )
