@@ -20,6 +20,7 @@ from tillmark.plans import (
     full_run,
     ingest,
     modelling,
+    repair,
     reports,
     segmentation,
     sql_script,
@@ -109,6 +110,7 @@ def _add_loading(commands: _Commands) -> None:
     commands.job("score", "score the customer values", segmentation.store_scores)
     commands.job("segment", "assign the segments", segmentation.store_segments)
     commands.job("reconcile", "check keys and totals across the tables", _reconcile, show=True)
+    commands.job("repair", "remove lines that were loaded twice", repair.remove_double_loads)
 
     stream = commands.job("stream", "keep a table current as raw rows arrive", _stream)
     stream.add_argument("table", choices=STREAM_JOBS)
@@ -147,6 +149,9 @@ def _add_models(commands: _Commands) -> None:
         command = commands.job(name, purpose, job)
         command.add_argument("--seed", type=int, default=SEED)
         command.add_argument("--diagnostics", action="store_true", help="also store chart data")
+    save = commands.job("save-models", "train and keep the three models", modelling.save_models)
+    save.add_argument("--seed", type=int, default=SEED)
+    commands.job("predict", "score everyone with the saved models", modelling.apply_saved_models)
 
 
 def _add_queries(commands: _Commands) -> None:
