@@ -90,11 +90,13 @@ def test_odd_pages(spark):
         None: "",
         "": "",
         f"<nav>{LINKS}</nav>": "",
-        "plain 😀": "plain 😀",
+        "plain 😀 & 1 < 2 &amp": "plain 😀 & 1 < 2 &",
+        "<p>cut short<script>var a": "cut short",
+        "<p>unfinished" + "<a " * 50_000: "unfinished",
         "<div>" * 20_000 + "deep": "deep",
         "<p>line" * 20_000: "\n".join(["line"] * 20_000),
     }
-    pages = samples.documents(spark, [(None, "old")] * 12, html=[*texts] * 2)
+    pages = samples.documents(spark, [(None, "old")] * 2 * len(texts), html=[*texts] * 2)
     found = samples.bag(extract_main_text(pages), "text", "n_chars")
     assert found == Counter((text, len(text)) for text in [*texts.values()] * 2)
     assert extract_main_text(samples.documents(spark, [], html=[])).isEmpty()

@@ -67,7 +67,6 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     builder.close()
-    builder.end_run()
     return _without_furniture(builder.nodes)
 
 
@@ -132,6 +131,14 @@ class _TreeBuilder(HTMLParser):
         """Browsers read `<![...>` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do. Retries take quadratic time."""
+        if not re.match(r"<[A-Za-z/!?]", self.rawdata):
+            super().close()
+        while self._current.parent:
+            self._close_block()
+        self.end_run()
+
     def end_run(self) -> None:
         """Make a node of the text since the last block boundary."""
         if self._current.hidden:

@@ -66,7 +66,7 @@ _CUE = r"auth|bearer|credential|key|pass(?:w|phrase|\b)|pwd|secret|session|signa
 _ANY_CUE = re.compile(_CUE, re.IGNORECASE | re.ASCII)
 _AFTER_CUE = re.compile(rf"(?:{_CUE})[a-z0-9_]*([^\n]*)", re.IGNORECASE | re.ASCII)
 _URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
-_KEY_BODY = re.compile(r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]+)-----END")
+_KEY_BODY = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_.~!#$%^*-]{10,}[A-Za-z0-9+/]=*")
 # A generated string keeps changing between small letters, capitals and digits. A rare word may
 # compress as badly, but does not do that.
