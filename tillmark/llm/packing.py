@@ -87,11 +87,15 @@ def _pack_pools(
         first_id = pool << 32
         for _, documents in parts:
             ids, offsets = encoder.encode(documents["text"])
+            # Arrow would hold on to the memory of its hash tables, which numpy cannot reuse.
+            pa.default_memory_pool().release_unused()
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             sequences = pack(np.diff(offsets).tolist(), tiers)
             layout = _layout(balance(sequences, tiers, devices), first_id)
             yield from _pieces(documents["doc_id"], ids, offsets, layout)
             first_id += len(sequences)
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _bounded_pools(
