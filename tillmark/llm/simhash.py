@@ -61,9 +61,10 @@ def near_duplicate_classes(
     too, but names a class only if no other id is in it. Other columns are ignored.
     """
     members = _members(documents, shingle_words, max_distance)
-    names = stage(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    classes = members.groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("size"))
+    names = stage(classes.where("size > 1").drop("size"))
     named = lookup_join(members, names, "root", spread_by="key")
-    return named.select("doc_id", "fingerprint", "component_id")
+    return named.select("doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
