@@ -16,6 +16,7 @@ from tillmark.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_FILE = 16
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
@@ -50,6 +51,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def in_fewer_files(frame: DataFrame) -> DataFrame:
+    """For a result that is a small part of the shuffle before it: one file per several partitions.
+
+    No rows move, and every core still gets work.
+    """
+    spark = frame.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+    return frame.coalesce(max(files, 2 * spark.sparkContext.defaultParallelism))
+
+
 def stage_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Stage a frame and take aggregates of it on the way, without a second pass."""
     observation = Observation()
