@@ -93,6 +93,29 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def flat_fields(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """For lists of structs of numbers: the list that each struct is in, and then every field."""
+    row = owners(offsets_of(lists.value_lengths().to_numpy()))
+    return row, *(field.to_numpy() for field in lists.flatten().flatten())
+
+
+def span_lists(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int) -> pa.ListArray:
+    """One list of (`start`, `end`) per row, from spans that are sorted by their row."""
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(rows + 1)), spans)
+
+
+def without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    """The bytes that remain of each text when its disjoint spans are cut out."""
+    data, offsets = joined_bytes(texts)
+    row, starts, ends = flat_fields(spans)
+    kept = np.ones(len(data), bool)
+    for start, end in zip((offsets[row] + starts).tolist(), (offsets[row] + ends).tolist()):
+        kept[start:end] = False
+    removed = np.bincount(row, ends - starts, len(texts)).astype(np.int64)
+    return binary_array(data[kept], offsets - offsets_of(removed)).cast(pa.binary())
+
+
 class Words(NamedTuple):
     """The words of several texts. Text `t` has words `first[t]` to `first[t + 1]`.
 

@@ -56,20 +56,6 @@ def text_function(
     return in_chunks
 
 
-def without_spans(content: Column, spans: Column) -> Column:
-    """The bytes that remain when ordered, disjoint spans are cut out."""
-
-    def cut(text: bytes, gaps: list[dict]) -> bytes:
-        starts = [0, *(gap["end"] for gap in gaps)]
-        ends = [*(gap["start"] for gap in gaps), len(text)]
-        return b"".join(text[start:end] for start, end in zip(starts, ends))
-
-    def cut_all(texts: pa.Array, gaps: pa.Array) -> pa.Array:
-        return pa.array(map(cut, texts.to_pylist(), gaps.to_pylist()), pa.binary())
-
-    return text_function(cut_all, "binary")(content, spans)
-
-
 def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
     """A public tokenizer's file in `folder`, which defaults to $TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

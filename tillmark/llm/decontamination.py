@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import (
+    flat_fields,
     joined_bytes,
     merge_spans,
     offsets_of,
@@ -23,9 +24,11 @@ from tillmark.llm.arrays import (
     owners,
     ranges,
     run_offsets,
+    span_lists,
     split_words,
+    without_spans,
 )
-from tillmark.llm.corpus import SPANS, text_bytes, text_function, without_spans
+from tillmark.llm.corpus import SPANS, text_bytes, text_function
 from tillmark.llm.fm_index import FmIndex
 from tillmark.sources.scratch import stage
 
@@ -53,7 +56,7 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, **options: int) ->
     columns are ignored. With an empty benchmark nothing is hit. See `_mark` for the options.
     """
     marked = _mark(documents.select("doc_id", "text"), benchmark, **options)
-    kept = without_spans(text_bytes("row.text"), F.col("overlap.spans"))
+    kept = text_function(without_spans, "binary")(text_bytes("row.text"), "overlap.spans")
     return marked.select("row.doc_id", "overlap.*", kept.cast("string").alias("kept_text"))
 
 
@@ -119,11 +122,9 @@ def _add_overlap(
     known = pc.index_in(block["vocabulary"], encoded.dictionary).fill_null(-_FIRST_WORD)
     wanted = (known.to_numpy() + _FIRST_WORD)[block["words"]]
 
-    earlier = so_far.field("spans")
-    row = owners(offsets_of(earlier.value_lengths().to_numpy()))
-    low, high = (field.to_numpy() + offsets[row] for field in earlier.flatten().flatten())
-    starts = np.searchsorted(words.starts, low) + row
-    ends = np.searchsorted(words.ends, high) + row + 1
+    row, low, high = flat_fields(so_far.field("spans"))
+    starts = np.searchsorted(words.starts, offsets[row] + low) + row
+    ends = np.searchsorted(words.ends, offsets[row] + high) + row + 1
     item_ids = [set(ids) for ids in so_far.field("item_ids").to_pylist()]
 
     # Shards overlap by a window, so a document that needs several of them loses no occurrence.
@@ -141,10 +142,7 @@ def _add_overlap(
     overlap = {
         "n_words": np.diff(words.first),
         "n_hit": np.bincount(row, ends - starts, len(texts)).astype(np.int64),
-        "spans": pa.ListArray.from_arrays(
-            np.searchsorted(row, np.arange(len(texts) + 1)),
-            pa.StructArray.from_arrays(bounds, ["start", "end"]),
-        ),
+        "spans": span_lists(row, *bounds, len(texts)),
         "item_ids": pa.array(map(sorted, item_ids), pa.list_(pa.string())),
     }
     return pa.record_batch(overlap).to_struct_array()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import joined_bytes, offsets_of, owner_of, owners, run_starts
+from tillmark.llm.arrays import flat_fields, joined_bytes, owner_of, run_starts
 from tillmark.sources.scratch import stage
 
 _RUNS = "anchor long, piece long, first int, end int, occurrences int"
@@ -109,8 +109,7 @@ def _cut(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     """Join the neighbouring runs of a piece that have the same home, and cut out their text."""
     for batch in batches:
         data, offsets = joined_bytes(batch["text"])
-        row = owners(offsets_of(batch["runs"].value_lengths().to_numpy()))
-        first, end, home = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+        row, first, end, home = flat_fields(batch["runs"])
         order = np.lexsort((first, row))
         first, end, home = first[order], end[order], home[order]
         opens = run_starts(row) | run_starts(home) | (first != np.roll(end, 1))

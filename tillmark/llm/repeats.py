@@ -21,16 +21,17 @@ from tillmark.errors import ConfigurationError
 from tillmark.llm.arrays import (
     byte_lengths,
     chunks,
+    flat_fields,
     joined_bytes,
     merge_spans,
-    offsets_of,
     owner_of,
-    owners,
     run_offsets,
     run_starts,
+    span_lists,
     whole_groups,
+    without_spans,
 )
-from tillmark.llm.corpus import SPANS, document_key, text_bytes, without_spans
+from tillmark.llm.corpus import SPANS, document_key, text_bytes, text_function
 from tillmark.llm.excerpts import shared_excerpts
 from tillmark.llm.interval_tree import IntervalTree
 from tillmark.operators.joins import lookup_join
@@ -85,16 +86,11 @@ def find_repeats(
     key = ["doc", "variant"]
     groups = groups.join(keyed.select("doc_id", *key), key).distinct()
     by_document = spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    merged = by_document.withColumn("spans", F.arrow_udf(_merge_lists, SPANS)("spans"))
-    cuts = F.coalesce("spans", F.array().cast(SPANS))
+    remove = text_function(_remove, f"struct<n_bytes: bigint, spans: {SPANS}, kept: binary>")
+    result = remove("text", F.coalesce("spans", F.array())).alias("result")
     return Repeats(
         groups.select("repeat_id", "length", "doc_id", "start"),
-        keyed.join(merged, key, "left").select(
-            "doc_id",
-            F.length("text").cast("long").alias("n_bytes"),
-            cuts.alias("spans"),
-            without_spans(F.col("text"), cuts).alias("kept"),
-        ),
+        keyed.join(by_document, key, "left").select("doc_id", result).select("doc_id", "result.*"),
     )
 
 
@@ -198,10 +194,10 @@ def _groups(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             )
 
 
-def _merge_lists(spans: pa.Array) -> pa.Array:
-    """The union of the spans of each list."""
-    base = owners(offsets_of(spans.value_lengths().to_numpy())) << 32
-    starts, ends = merge_spans(*(base + field.to_numpy() for field in spans.flatten().flatten()))
-    offsets = np.searchsorted(starts >> 32, np.arange(len(spans) + 1))
-    merged = pa.StructArray.from_arrays([starts % 2**32, ends % 2**32], ["start", "end"])
-    return pa.ListArray.from_arrays(offsets, merged)
+def _remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text's size, the union of its spans, and what is left without them."""
+    row, starts, ends = flat_fields(spans)
+    starts, ends = merge_spans(row << 32 | starts, row << 32 | ends)
+    merged = span_lists(starts >> 32, starts % 2**32, ends % 2**32, len(texts))
+    result = {"n_bytes": byte_lengths(texts), "spans": merged, "kept": without_spans(texts, merged)}
+    return pa.record_batch(result).to_struct_array()
