@@ -14,7 +14,7 @@ from tests.llm import samples
 from tillmark.errors import ConfigurationError
 from tillmark.llm import queries
 from tillmark.llm.interval_tree import IntervalTree
-from tillmark.llm.repeats import find_repeats
+from tillmark.llm.repeats import remove_repeats, repeat_groups
 from tillmark.llm.suffix_array import common_prefixes, sort_suffixes
 
 TEXTS = st.lists(st.text("ab\x00", min_size=1, max_size=14).map(str.encode), min_size=1, max_size=6)
@@ -95,7 +95,7 @@ def test_the_query_matches_brute_force(spark, small_data, corpus):
 
 def test_odd_rows(spark):
     rows = samples.odd_rows()
-    found = find_repeats(samples.documents(spark, rows)).documents
+    found = remove_repeats(samples.documents(spark, rows))
     assert samples.bag(found, "doc_id", "kept") == kept_by_brute_force(rows, 100)
 
 
@@ -105,23 +105,28 @@ def test_salting_frequent_passages_loses_no_repeat(spark):
         (n, samples.prose(chance.randrange(40), 3) + passage[chance.randrange(30) :] + str(n % 7))
         for n in range(300)
     ]
-    found = find_repeats(samples.documents(spark, rows), min_length=20, shard_bytes=4096)
-    assert samples.bag(found.documents, "doc_id", "kept") == kept_by_brute_force(rows, 20)
+    found = remove_repeats(samples.documents(spark, rows), min_length=20, shard_bytes=4096)
+    assert samples.bag(found, "doc_id", "kept") == kept_by_brute_force(rows, 20)
 
 
-def test_a_group_lists_every_occurrence_of_a_passage(spark):
-    passage = samples.prose(6, 50)
-    rows = [(n, f"{'.' * n}{n}{passage}{n}") for n in range(5)]
-    groups = find_repeats(samples.documents(spark, rows)).groups
-    digest = hashlib.sha256(passage.encode()).hexdigest()
-    assert samples.bag(groups) == Counter((digest, len(passage), n, n + 1) for n in range(5))
+def test_groups_are_the_maximal_repeats_even_where_passages_overlap(spark):
+    chance, passage = random.Random(6), samples.prose(6, 40)
+    starts = [chance.randrange(150) for _ in range(14)]
+    texts = [f"{n}{passage[at : at + chance.randrange(30, 140)]}" for n, at in enumerate(starts)]
+    texts += [texts[3], "ab" * 20, passage]
+    expected = Counter(
+        (hashlib.sha256(repeat).hexdigest(), len(repeat), *place)
+        for repeat, places in maximal_repeats_by_brute_force([*map(str.encode, texts)], 20).items()
+        for place in places
+    )
+    assert samples.bag(repeat_groups(samples.documents(spark, enumerate(texts)), 20)) == expected
 
 
-def test_no_documents_give_no_rows(spark):
-    found = find_repeats(samples.documents(spark, []))
-    assert found.documents.isEmpty() and found.groups.isEmpty()
+@pytest.mark.parametrize("operator", [remove_repeats, repeat_groups])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(samples.documents(spark, [])).isEmpty()
 
 
 def test_a_shard_must_hold_several_windows(spark):
     with pytest.raises(ConfigurationError):
-        find_repeats(samples.documents(spark, []), min_length=100, shard_bytes=200)
+        remove_repeats(samples.documents(spark, []), min_length=100, shard_bytes=200)

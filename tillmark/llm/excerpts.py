@@ -17,20 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import flat_fields, joined_bytes, owner_of, run_starts
+from tillmark.llm.arrays import (
+    byte_lengths,
+    chunks,
+    flat_fields,
+    joined_bytes,
+    owner_of,
+    run_starts,
+)
+from tillmark.llm.corpus import CHUNK_BYTES
 from tillmark.sources.scratch import stage
 
 _RUNS = "anchor long, piece long, first int, end int, occurrences int"
-_EXCERPTS = "home long, doc long, variant long, start long, text binary"
+_EXCERPTS = (
+    "home long, doc long, variant long, start long, text binary, before binary, after binary"
+)
 _WINDOWS_AT_ONCE = 2**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_excerpts(pieces: DataFrame, window: int, anchor: int, reach: int) -> DataFrame:
+def shared_excerpts(
+    pieces: DataFrame, window: int, anchor: int, reach: int, context: int
+) -> DataFrame:
     """The excerpts that may hold a repeated window, each with its `home`.
 
     Pieces and excerpts are the `text` at `start` of the document (`doc`, `variant`). A home is a
     stretch of `reach` bytes, and an excerpt has at most that many windows.
+
+    A repeat may run on through windows of other homes. With `context`, an excerpt has up to that
+    many bytes of those `after` it, and the one `before` it, unless they began further back.
     """
     pieces = pieces.withColumn("piece", F.xxhash64("doc", "variant", "start"))
     runs = pieces.select("piece", "text").mapInArrow(partial(_anchor_runs, window, anchor), _RUNS)
@@ -46,7 +61,7 @@ def shared_excerpts(pieces: DataFrame, window: int, anchor: int, reach: int) ->
         .groupBy("piece")
         .agg(F.collect_set(F.struct("first", "end", "home")).alias("runs"))
     )
-    return pieces.join(wanted, "piece").mapInArrow(partial(_cut, window, reach), _EXCERPTS)
+    return pieces.join(wanted, "piece").mapInArrow(partial(_cut, window, reach, context), _EXCERPTS)
 
 
 def _anchor_runs(
@@ -105,30 +120,41 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the neighbouring runs of a piece that have the same home, and cut out their text."""
+def _cut(
+    window: int, reach: int, context: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut out the text of each stretch of windows with one home, at most `reach` at a time."""
     for batch in batches:
-        data, offsets = joined_bytes(batch["text"])
-        row, first, end, home = flat_fields(batch["runs"])
-        order = np.lexsort((first, row))
-        first, end, home = first[order], end[order], home[order]
-        opens = run_starts(row) | run_starts(home) | (first != np.roll(end, 1))
-        joined = np.stack([row[opens], home[opens], first[opens], end[np.roll(opens, -1)]], axis=1)
-
-        rows, homes, starts, texts = [], [], [], []
-        for piece, place, low, high in joined.tolist():
-            text = data[offsets[piece] : offsets[piece + 1]]
-            for start in range(low, high, reach):
-                rows.append(piece)
-                homes.append(place)
-                starts.append(start)
-                texts.append(text[start : min(start + reach, high) + window - 1].tobytes())
-        yield pa.record_batch(
-            {
-                "home": homes,
-                "doc": batch["doc"].take(rows),
-                "variant": batch["variant"].take(rows),
-                "start": batch["start"].to_numpy()[rows] + starts,
-                "text": texts,
-            }
-        )
+        for part in chunks(byte_lengths(batch["text"]), CHUNK_BYTES):
+            pieces, found = batch[part], []
+            texts = pieces["text"].to_pylist()
+            for row, home, low, high, shared_from, shared_to in _stretches(pieces["runs"]):
+                text = texts[row]
+                for first in range(low, high, reach):
+                    end = min(first + reach, high) + window - 1
+                    before = text[first - (0 < first - shared_from < context) : first]
+                    after = text[end : min(end + context, shared_to + window - 1)]
+                    found.append((row, home, first, text[first:end], before, after))
+            rows, homes, firsts, *content = map(list, zip(*found))
+            places = pieces.select(["doc", "variant", "start"]).take(rows)
+            yield pa.record_batch(
+                {
+                    "home": homes,
+                    "doc": places["doc"],
+                    "variant": places["variant"],
+                    "start": places["start"].to_numpy() + firsts,
+                    **dict(zip(("text", "before", "after"), content)),
+                }
+            )
+
+
+def _stretches(runs: pa.ListArray) -> list[list[int]]:
+    """Neighbouring runs with one home: their row, home and windows, and those with any home."""
+    row, first, end, home = flat_fields(runs)
+    order = np.lexsort((first, row))
+    first, end, home = first[order], end[order], home[order]
+    gap = run_starts(row) | (first != np.roll(end, 1))
+    opens = gap | run_starts(home)
+    region = np.cumsum(gap)[opens] - 1
+    own = row[opens], home[opens], first[opens], end[np.roll(opens, -1)]
+    return np.stack([*own, first[gap][region], end[np.roll(gap, -1)][region]], axis=1).tolist()

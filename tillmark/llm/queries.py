@@ -15,7 +15,7 @@ from tillmark.llm.language import fit_languages, identify_languages
 from tillmark.llm.main_text import extract_main_text
 from tillmark.llm.packing import pack_documents
 from tillmark.llm.quality import fit_quality, score_quality
-from tillmark.llm.repeats import find_repeats
+from tillmark.llm.repeats import remove_repeats
 from tillmark.llm.secret_scan import BASE_KINDS, find_secrets
 from tillmark.llm.sharding import assign_shards
 from tillmark.llm.simhash import near_duplicate_classes
@@ -49,7 +49,7 @@ def training_pieces(documents: DataFrame) -> DataFrame:
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 100 bytes that occurred before."""
-    return find_repeats(read_table(spark, data_dir, "documents")).documents.select(
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),

@@ -10,10 +10,10 @@ first time then goes through the same steps again, which leaves a small fraction
 import hashlib
 from collections.abc import Iterator
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,83 +40,87 @@ from tillmark.sources.scratch import releasing_shuffles, stage
 MIN_LENGTH = 100
 SHARD_BYTES = 2**19
 
-_PLACE = ("doc", "variant", "start")
+_DOCUMENT = ["doc", "variant"]
+_PLACE = [*_DOCUMENT, "start"]
 _FINDINGS = "doc long, variant long, start long, end long, text binary"
 _GROUPS = "repeat_id string, length long, doc long, variant long, start long"
 _EXCERPTS_PER_SHARD = 32
 _BYTES_PER_ARRAY = 2**17
 
 
-class Repeats(NamedTuple):
-    """The repeats of a corpus, in two forms. All positions count UTF-8 bytes.
+def remove_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Cut every occurrence but the earliest of each maximal repeat of `min_length` bytes or more.
 
-    `groups` has one row per occurrence of a maximal repeat: `repeat_id` (a digest of its bytes),
-    `length`, `doc_id` and `start`. A repeat that runs on into another shard is given as a chain of
-    overlapping groups. One that was salted has its occurrences listed shard by shard, under one id.
+    Each row gives its `doc_id`, `n_bytes` in UTF-8, the merged `spans` that were cut, and the bytes
+    that are `kept`. An occurrence is earlier if it has a smaller `doc_id`, or starts earlier in the
+    same document. Occurrences may overlap but never cross documents, and a cut may fall inside a
+    character. The result does not depend on `shard_bytes`.
 
-    `documents` has each input row's `doc_id`, `n_bytes`, the ordered `spans` that repeat earlier
-    text, and the bytes that are `kept` without them.
+    A null text is empty. Documents without an id come last, and those that share one are ordered by
+    a hash of their text. Rows that agree in id and text are one document, and each gets its result.
+    Other columns are ignored, and no rows give no rows.
     """
-
-    groups: DataFrame
-    documents: DataFrame
+    keyed = _keyed(documents)
+    with releasing_shuffles(documents.sparkSession):
+        spans = [found for _, found in _passes(keyed, min_length, shard_bytes, in_context=False)]
+    by_document = reduce(DataFrame.union, spans).groupBy(*_DOCUMENT)
+    lists = by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    remove = text_function(_remove, f"struct<n_bytes: bigint, spans: {SPANS}, kept: binary>")
+    cut = remove("text", F.coalesce("spans", F.array())).alias("cut")
+    return keyed.join(lists, _DOCUMENT, "left").select("doc_id", cut).select("doc_id", "cut.*")
 
 
-def find_repeats(
+def repeat_groups(
     documents: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
-) -> Repeats:
-    """Find the repeated strings of `min_length` bytes or more, and cut their later occurrences.
-
-    An occurrence is earlier if it has a smaller `doc_id`, or starts earlier in the same document.
-    Occurrences may overlap but never cross documents, and a cut may fall inside a character. What
-    is cut does not depend on `shard_bytes`.
+) -> DataFrame:
+    """The maximal repeats themselves: `repeat_id`, `length`, and each `doc_id` and byte `start`.
 
-    A null text is empty. Documents without an id come last, and those that share one are ordered by
-    a hash of their text. Rows that agree in id and text are one document, and each gets its result.
-    Other columns are ignored, and no rows give no rows.
+    The id is a digest of the repeated bytes. Two things exceed a shard, and are given in parts that
+    need not be maximal: unbroken repeated text of over `shard_bytes / 32`, and passages whose
+    occurrences fill several shards. Odd rows are read as in `remove_repeats`.
     """
-    if not 0 < 4 * min_length <= shard_bytes <= SHARD_BYTES:
-        raise ConfigurationError(f"expected 0 < 4 * min_length <= shard_bytes <= {SHARD_BYTES}")
-    keyed = documents.select("doc_id", document_key().alias("key"), text_bytes().alias("text"))
-    keyed = keyed.select("doc_id", "key.*", "text")
+    keyed = _keyed(documents)
     with releasing_shuffles(documents.sparkSession):
-        passes = list(_passes(keyed, min_length, shard_bytes))
-    groups, spans = (reduce(DataFrame.union, frames) for frames in zip(*passes))
+        passes = [shards for shards, _ in _passes(keyed, min_length, shard_bytes, in_context=True)]
+    groups = (shards.mapInArrow(partial(_groups, min_length), _GROUPS) for shards in passes)
+    ids = keyed.select("doc_id", *_DOCUMENT).distinct()
+    named = reduce(DataFrame.union, groups).distinct().join(ids, _DOCUMENT)
+    return named.select("repeat_id", "length", "doc_id", "start")
 
-    key = ["doc", "variant"]
-    groups = groups.join(keyed.select("doc_id", *key), key).distinct()
-    by_document = spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    remove = text_function(_remove, f"struct<n_bytes: bigint, spans: {SPANS}, kept: binary>")
-    result = remove("text", F.coalesce("spans", F.array())).alias("result")
-    return Repeats(
-        groups.select("repeat_id", "length", "doc_id", "start"),
-        keyed.join(by_document, key, "left").select("doc_id", result).select("doc_id", "result.*"),
-    )
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    keyed = documents.select("doc_id", document_key().alias("key"), text_bytes().alias("text"))
+    return keyed.select("doc_id", "key.*", "text")
 
 
 def _passes(
-    documents: DataFrame, window: int, shard_bytes: int
+    documents: DataFrame, window: int, shard_bytes: int, in_context: bool
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The groups and the repeated spans that each pass finds, until no home has to be salted."""
-    pieces = documents.select("doc", "variant", F.lit(0).cast("long").alias("start"), "text")
-    anchor, reach = max(1, window * 2 // 5), max(1, shard_bytes // _EXCERPTS_PER_SHARD)
+    """The shards of each pass and the repeated spans in them, until no home has to be salted.
+
+    Cutting needs no context, since the parts of a repeat cover the same bytes as the whole.
+    """
+    if not (window > 0 and max(4 * window, _EXCERPTS_PER_SHARD) <= shard_bytes <= SHARD_BYTES):
+        raise ConfigurationError(f"shards must be from a few windows to {SHARD_BYTES} bytes long")
+    pieces = documents.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), "text")
+    anchor, reach = max(1, window * 2 // 5), shard_bytes // _EXCERPTS_PER_SHARD
+    context = reach if in_context else 0
     while True:
-        excerpts = shared_excerpts(pieces, window, anchor, reach)
-        excerpts = stage(excerpts.withColumn("size", F.length("text")))
+        excerpts = shared_excerpts(pieces, window, anchor, reach, context)
+        excerpts = stage(excerpts.withColumn("size", F.length(F.concat("before", "text", "after"))))
         salts = F.ceil(F.sum("size") / shard_bytes).alias("salts")
         crowded = stage(excerpts.groupBy("home").agg(salts).where("salts > 1"))
         shards = _deal(excerpts, crowded)
         findings = stage(shards.mapInArrow(partial(_findings, window), _FINDINGS))
-        yield (
-            shards.mapInArrow(partial(_groups, window), _GROUPS),
-            findings.where("text IS NULL").drop("text"),
-        )
+        yield shards, findings.where("text IS NULL").drop("text")
         if crowded.isEmpty():
             return
         # With whole windows as anchors, a home this small has fewer different windows than half a
         # shard holds. Every further pass therefore leaves less than it was given.
         pieces = findings.where("text IS NOT NULL").drop("end")
-        anchor, reach = window, shard_bytes // (2 * window)
+        anchor, reach, context = window, shard_bytes // (2 * window), 0
 
 
 def _deal(excerpts: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -124,37 +128,34 @@ def _deal(excerpts: DataFrame, crowded: DataFrame) -> DataFrame:
     shard = F.xxhash64("home", F.pmod(F.xxhash64(*_PLACE), "salts"))
     return (
         lookup_join(excerpts, crowded, "home", spread_by=", ".join(_PLACE))
-        .select(shard.alias("shard"), *_PLACE, "text", F.isnotnull("salts").alias("salted"))
+        .select(shard.alias("shard"), *_PLACE, "before", "text", "after", "salts")
         .repartition("shard")
         .dropDuplicates(["shard", *_PLACE])
         .sortWithinPartitions("shard")
     )
 
 
-def _trees(
-    window: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, IntervalTree]]:
-    """The interval tree of each shard. Small shards share one."""
+def _shards(batches: Iterator[pa.RecordBatch], together: int = 0) -> Iterator[pa.RecordBatch]:
+    """The excerpts of one shard, or of several with up to `together` bytes, in corpus order."""
     for batch in whole_groups(batches, "shard"):
         bounds = run_offsets(batch["shard"].to_numpy())
         sizes = np.add.reduceat(byte_lengths(batch["text"]), bounds[:-1])
-        for shards in chunks(sizes, _BYTES_PER_ARRAY):
+        for shards in chunks(sizes, together):
             excerpts = batch[bounds[shards.start] : bounds[shards.stop]]
-            excerpts = excerpts.sort_by([(name, "ascending") for name in _PLACE])
-            yield excerpts, IntervalTree(excerpts["text"], window)
+            yield excerpts.sort_by([(name, "ascending") for name in _PLACE])
 
 
 def _findings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that repeat earlier text, and with their `text` those a salted shard cannot judge."""
-    for excerpts, tree in _trees(window, batches):
+    for excerpts in _shards(batches, _BYTES_PER_ARRAY):
         doc, variant, start = (excerpts[name].to_numpy() for name in _PLACE)
         data, offsets = joined_bytes(excerpts["text"])
         places = (np.cumsum(run_starts(doc) | run_starts(variant)) << 32) + start
-        text, offset, length = tree.later_occurrences(places)
+        text, offset, length = IntervalTree(excerpts["text"], window).later_occurrences(places)
         firsts = offsets[text] + offset
         repeated = merge_spans(firsts, firsts + length - window + 1)
 
-        salted = excerpts["salted"].to_numpy(zero_copy_only=False)
+        salted = excerpts["salts"].is_valid().to_numpy(zero_copy_only=False)
         judged_from = np.where(salted, offsets[1:] - window + 1, offsets[:-1])
         judged_starts, judged_ends = merge_spans(
             np.concatenate([[0], repeated[0], judged_from]),
@@ -177,12 +178,19 @@ def _findings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _groups(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for excerpts, tree in _trees(window, batches):
+    """The repeats that start in a shard's own windows. Any other belongs to another shard."""
+    for excerpts in _shards(batches):
         doc, variant, start = (excerpts[name].to_numpy() for name in _PLACE)
-        data, offsets = joined_bytes(excerpts["text"])
+        parts = [excerpts[name] for name in ("before", "text", "after")]
+        texts = pc.binary_join_element_wise(*parts, pa.scalar(b"", parts[0].type))
+        lead, windows = byte_lengths(parts[0]), byte_lengths(parts[1]) - window + 1
+        tree, (data, offsets) = IntervalTree(texts, window), joined_bytes(texts)
         for length, first, end in tree.maximal_repeats():
             text, offset = tree.occurrences(first, end)
             content = data[offsets[text[0]] + offset[0] :][:length]
+            offset -= lead[text]
+            own = (offset >= 0) & (offset < windows[text])
+            text, offset = text[own], offset[own]
             yield pa.record_batch(
                 {
                     "repeat_id": pa.repeat(hashlib.sha256(content).hexdigest(), len(text)),
