@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.joins import lookup_join
-from tillmark.sources.scratch import stage, stage_and_measure
+from tillmark.sources.scratch import in_fewer_files, stage, stage_and_measure
 
 _LINKS_PER_TASK = 2**21
 
@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes a logarithmic number of passes (Liu and Tarjan, "Simple concurrent labeling algorithms for
     connected components", 2019). Neighbours are never gathered, so a node may have any number.
     """
-    links, measured = stage_and_measure(links.select("node", "smaller"), links=F.count("*"))
+    links = in_fewer_files(links.select("node", "smaller"))
+    links, measured = stage_and_measure(links, links=F.count("*"))
     cores = links.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, measured["links"] // _LINKS_PER_TASK)
     unsettled = measured["links"] > 0

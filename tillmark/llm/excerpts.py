@@ -26,7 +26,7 @@ from tillmark.llm.arrays import (
     run_starts,
 )
 from tillmark.llm.corpus import CHUNK_BYTES
-from tillmark.sources.scratch import stage
+from tillmark.sources.scratch import in_fewer_files, stage
 
 _RUNS = "anchor long, piece long, first int, end int, occurrences int"
 _EXCERPTS = (
@@ -50,12 +50,10 @@ def shared_excerpts(
     pieces = pieces.withColumn("piece", F.xxhash64("doc", "variant", "start"))
     runs = pieces.select("piece", "text").mapInArrow(partial(_anchor_runs, window, anchor), _RUNS)
     place = F.shiftright("piece", 1) + F.floor(F.col("first") / reach)
-    homes = stage(
-        runs.groupBy("anchor")
-        .agg(F.min(place).alias("home"), F.sum("occurrences").alias("occurrences"))
-        .where("occurrences > 1")
-        .select("anchor", "home")
+    anchors = runs.groupBy("anchor").agg(
+        F.min(place).alias("home"), F.sum("occurrences").alias("occurrences")
     )
+    homes = stage(in_fewer_files(anchors.where("occurrences > 1").select("anchor", "home")))
     wanted = (
         runs.join(homes, "anchor")
         .groupBy("piece")

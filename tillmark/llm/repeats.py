@@ -35,7 +35,7 @@ from tillmark.llm.corpus import SPANS, document_key, text_bytes, text_function
 from tillmark.llm.excerpts import shared_excerpts
 from tillmark.llm.interval_tree import IntervalTree
 from tillmark.operators.joins import lookup_join
-from tillmark.sources.scratch import releasing_shuffles, stage
+from tillmark.sources.scratch import in_fewer_files, releasing_shuffles, stage, stage_and_measure
 
 MIN_LENGTH = 100
 SHARD_BYTES = 2**19
@@ -108,14 +108,13 @@ def _passes(
     anchor, reach = max(1, window * 2 // 5), shard_bytes // _EXCERPTS_PER_SHARD
     context = reach if in_context else 0
     while True:
-        excerpts = shared_excerpts(pieces, window, anchor, reach, context)
-        excerpts = stage(excerpts.withColumn("size", F.length(F.concat("before", "text", "after"))))
-        salts = F.ceil(F.sum("size") / shard_bytes).alias("salts")
-        crowded = stage(excerpts.groupBy("home").agg(salts).where("salts > 1"))
-        shards = _deal(excerpts, crowded)
-        findings = stage(shards.mapInArrow(partial(_findings, window), _FINDINGS))
+        excerpts = in_fewer_files(shared_excerpts(pieces, window, anchor, reach, context))
+        size = F.length(F.concat("before", "text", "after"))
+        shards = _deal(stage(excerpts.withColumn("size", size)), shard_bytes)
+        findings = in_fewer_files(shards.mapInArrow(partial(_findings, window), _FINDINGS))
+        findings, measured = stage_and_measure(findings, undecided=F.count("text"))
         yield shards, findings.where("text IS NULL").drop("text")
-        if crowded.isEmpty():
+        if not measured["undecided"]:
             return
         # With whole windows as anchors, a home this small has fewer different windows than half a
         # shard holds. Every further pass therefore leaves less than it was given.
@@ -123,8 +122,10 @@ def _passes(
         anchor, reach, context = window, shard_bytes // (2 * window), 0
 
 
-def _deal(excerpts: DataFrame, crowded: DataFrame) -> DataFrame:
+def _deal(excerpts: DataFrame, shard_bytes: int) -> DataFrame:
     """The excerpts by shard, each once even if its document's row is repeated."""
+    salts = F.ceil(F.sum("size") / shard_bytes).alias("salts")
+    crowded = excerpts.groupBy("home").agg(salts).where("salts > 1")
     shard = F.xxhash64("home", F.pmod(F.xxhash64(*_PLACE), "salts"))
     return (
         lookup_join(excerpts, crowded, "home", spread_by=", ".join(_PLACE))
