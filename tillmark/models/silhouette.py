@@ -22,6 +22,8 @@ FIRST_RESOLUTION = 2
 
 # The share of a cell's scatter that lies across a line of sight, and so lengthens distances.
 _SIDEWAYS = 2 / 3
+# Adding a row to an aggregate costs as much as a dozen distances, so rows carry several cells.
+_CELLS_PER_ROW = 8
 
 
 class Silhouette(NamedTuple):
@@ -119,17 +121,43 @@ def _bracket(points: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _mean_distances(points: DataFrame, cells: DataFrame) -> DataFrame:
     """Bounds on each distinct point's mean distance to the other members of each `target` group."""
-    means = (f"{axis} AS mean_{axis}" for axis in AXES)
-    targets = cells.selectExpr("trial", "group AS target", "weight", "scatter", *means)
-    square = " + ".join(f"({axis} - mean_{axis}) * ({axis} - mean_{axis})" for axis in AXES)
-    others = "sum(weight) - int(target = group)"
+    spark, slots = points.sparkSession, range(_CELLS_PER_ROW)
+    keys = ["trial", "group", *AXES, "copies", "target"]
+    gaps = ([f"({axis} - {axis}_{slot})" for axis in AXES] for slot in slots)
+    squares = (" + ".join(f"{gap} * {gap}" for gap in own) for own in gaps)
+
+    def mean(term: str) -> str:
+        total = " + ".join(f"weight_{slot} * sqrt({term.format(slot)})" for slot in slots)
+        return f"try_divide(sum({total}), sum(members) - int(target = group))"
+
+    # The points are small beside the work on them, so they must not be merged into fewer tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         points.groupBy("trial", "group", *AXES)
         .agg(F.count("*").alias("copies"))
-        .join(F.broadcast(targets), "trial")
-        .groupBy("trial", "group", *AXES, "copies", "target")
+        .repartition(tasks, *AXES)
+        .join(F.broadcast(_side_by_side(cells)), "trial")
+        .selectExpr("*", *(f"{square} AS square_{slot}" for slot, square in zip(slots, squares)))
+        .groupBy(*keys)
         .agg(
-            F.expr(f"try_divide(sum(weight * sqrt({square})), {others}) AS low"),
-            F.expr(f"try_divide(sum(weight * sqrt({square} + scatter)), {others}) AS high"),
+            F.expr(mean("square_{0}")).alias("low"),
+            F.expr(mean("square_{0} + scatter_{0}")).alias("high"),
+        )
+    )
+
+
+def _side_by_side(cells: DataFrame) -> DataFrame:
+    """Several cells of one `target` group per row, in columns like `weight_0`, padded with 0."""
+    fields, width = ("weight", "scatter", *AXES), _CELLS_PER_ROW
+    rows = f"transform(sequence(1, size(cells), {width}), at -> slice(cells, at, {width}))"
+    return (
+        cells.groupBy("trial", F.col("group").alias("target"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("cells"))
+        .selectExpr("trial", "target", f"explode({rows}) AS row")
+        .selectExpr(
+            "trial",
+            "target",
+            "aggregate(row.weight, 0L, (total, weight) -> total + weight) AS members",
+            *(f"nvl(get(row, {i}).{f}, 0D) AS {f}_{i}" for i in range(width) for f in fields),
         )
     )
