@@ -1,6 +1,8 @@
 """Token ids of many texts, calling the tokenizer once per distinct word where that is exact."""
 
+import re
 from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +14,24 @@ from tillmark.llm.corpus import CHUNK_BYTES
 
 CACHED_WORDS = 2**21
 
+# Latin letters, but for the dotted capital I, whose lower case ends in a mark that splits a word.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]+)([.,]?)")
 _PROBE = "It's 42 Degrees,\tsaid  Élodie.\nThe SAME.. the same,\r\n unbelievably (naïve)! "
 
 
 class Encoder:
     """Encodes texts as the given tokenizer does, without special tokens.
 
-    A tokenizer that ignores case and white space encodes each word on its own. A probe text shows
-    whether this one does; if so, the ids of up to `CACHED_WORDS` words are kept from call to call.
+    A tokenizer that drops white space encodes each word on its own. A probe text shows whether this
+    one does; if so, the ids of up to `CACHED_WORDS` words are kept from call to call.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spellings = {code: self._spelling(chr(code)) for code in range(0x250)}
         self._endings = {ending: self._encode_text(ending) for ending in ("", ".", ",")}
         self._forget()
         by_word, _ = self._encode_by_word(pa.array([_PROBE]))
@@ -76,18 +82,25 @@ class Encoder:
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_word(self, word: bytes) -> list[int]:
-        # Plain letters need neither normalizing nor splitting, which take most of the time.
-        letters, ending = (word[:-1], chr(word[-1])) if word[-1] in b".," else (word, "")
-        if not letters.isalpha():
-            return self._encode_text(word.decode())
-        tokens = self._tokenizer.model.tokenize(letters.lower().decode())
-        return [token.id for token in tokens] + self._endings[ending]
+        """Latin letters are spelled by a table: normalizing and splitting take most time."""
+        text = word.decode()
+        plain = _PLAIN_WORD.fullmatch(text)
+        if not plain:
+            return self._encode_text(text)
+        tokens = self._model.tokenize(plain[1].translate(self._spellings))
+        return [token.id for token in tokens] + self._endings[plain[2]]
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _flattened(lists) -> tuple[np.ndarray, np.ndarray]:
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = array("I"), array("q")
     for own in lists:
         ids.extend(own)
