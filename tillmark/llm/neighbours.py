@@ -123,8 +123,10 @@ def estimate(
     scale, spread = codes["scale"].to_numpy(), codes["spread"].to_numpy()
     for part in chunks(np.full(len(queries), len(codes)), _NUMBERS_AT_ONCE):
         norms = np.linalg.norm(queries[part], axis=1, keepdims=True)
-        agreement = (queries[part] / norms @ rotation).astype(np.float32) @ signs.T
-        yield part, agreement * scale * norms + (queries[part] @ centre)[:, None], norms * spread
+        estimates = (queries[part] / norms @ rotation).astype(np.float32) @ signs.T * scale
+        estimates *= norms
+        estimates += (queries[part] @ centre)[:, None]
+        yield part, estimates, norms * spread
 
 
 def _working_bytes(length: int | Column, code_bits: int) -> int | Column:
@@ -173,26 +175,34 @@ def _search_block(
         # This many rows hold k different ids besides the query's own, if the block has them.
         enough = min(len(codes), k + 1 + len(codes) - len(np.unique(vec_ids)))
         for part, estimates, errors in estimate(quantizer, codes, asked):
-            likely = np.argpartition(estimates, -enough)[:, -enough:]
-            query = np.arange(len(likely)).repeat(enough)
-            reached = _exact(asked[part], vectors, query, likely.ravel()).reshape(likely.shape)
-            rerank = estimates + confidence * errors >= reached.min(axis=1, keepdims=True)
-            rerank[query, likely.ravel()] = True
-            query, row = np.nonzero(rerank & (query_ids[part, None] != vec_ids))
-            scores = _exact(asked[part], vectors, query, row)
-            found.append(_best(query_ids[part][query], vec_ids[row], scores, k))
+            for query_id, query, own, error in zip(query_ids[part], asked[part], estimates, errors):
+                rows, scores = _rerank(query, vectors, own + confidence * error, enough)
+                others = vec_ids[rows] != query_id
+                ids = vec_ids[rows[others]]
+                found.append(_best(np.full(len(ids), query_id), ids, scores[others], k))
     best = _best(*map(np.concatenate, zip(*found)), k)
     return pa.table(list(best), names=["query_id", "vec_id", "score"])
 
 
-def _exact(
-    queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, row: np.ndarray
-) -> np.ndarray:
-    """Inner products of pairs, summed in a fixed order so that copies tie exactly."""
-    scores = np.empty(len(row))
-    for part in chunks(np.full(len(row), vectors.shape[1]), _NUMBERS_AT_ONCE):
-        scores[part] = (queries[query[part]] * vectors[row[part]]).sum(axis=1)
-    return scores
+def _rerank(
+    query: np.ndarray, vectors: np.ndarray, upper_bounds: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best `count` rows, those that tie with them, and their exact scores.
+
+    The rows with the highest bounds are scored first. Then only those whose bound reaches the
+    lowest of these scores can still be among the best.
+    """
+
+    def exact(rows: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, this sums every row in the same order, so copies tie exactly.
+        products = vectors.take(rows, axis=0)
+        return np.multiply(products, query, out=products).sum(axis=1)
+
+    likely = np.argpartition(upper_bounds, -count)[-count:]
+    rows = np.flatnonzero(upper_bounds >= min(exact(likely).min(), upper_bounds[likely].min()))
+    scores = exact(rows)
+    best = scores >= np.partition(scores, -count)[-count]
+    return rows[best], scores[best]
 
 
 def _best(
