@@ -15,6 +15,7 @@ from tillmark.plans import bi, charts, dashboard, modelling, reports, segmentati
 from tillmark.queries.inputs import DataFolder
 from tillmark.queries.publishing import run_sql_script
 from tillmark.queries.registry import all_queries
+from tillmark.sources import catalog
 from tillmark.sources.warehouse import LINES, SEGMENTS, VALUES
 
 
@@ -164,6 +165,11 @@ def test_truncating_and_refilling_keeps_one_row_per_customer(data):
     assert warehouse.read(VALUES).count() == customers
 
 
+def test_a_script_cannot_write_the_lines_by_their_full_name(warehouse):
+    script = f"INSERT INTO {catalog.database_name(warehouse)}.{LINES} (line_id) VALUES (1)"
+    assert "read-only" in sql_script.run_script(warehouse, script).first().error
+
+
 def test_a_failed_statement_does_not_serve_an_earlier_scripts_rows(warehouse):
     assert sql_script.run_script(warehouse, "SELECT 1").first().dataset_name
     assert sql_script.run_script(warehouse, "SELECT nothing").first().dataset_name is None

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tillmark.errors import SchemaError, TillmarkError
+from tillmark.errors import ConfigurationError, SchemaError, TillmarkError
 from tillmark.functions.literals import empty_frame, literal_frame
 from tillmark.operators.keys import require_unique
 from tillmark.session import side_session
@@ -95,22 +95,25 @@ def _execute(warehouse: Warehouse, sql: str) -> DataFrame | None:
     """Run one statement. A change to a customer table becomes its next version, once checked."""
     spark, code = warehouse.spark, _code_only(sql)
     database = rf"(?:(?:spark_catalog\.)?`?{catalog.database_name(warehouse)}`?\.)?"
-    table = rf"(?P<target>{database}`?(?P<name>{'|'.join(CUSTOMER_TABLES)})\b`?)"
-    if truncate := re.fullmatch(rf"(?i)TRUNCATE\s+(?:TABLE\s+)?{table}\s*", code):
-        name = truncate["name"].lower()
-        _publish(warehouse, name, empty_frame(spark, CUSTOMER_TABLES[name]))
-        return None
+    table = rf"(?P<target>{database}`?(?P<name>{'|'.join(catalog.TABLES)})\b`?)"
+    verb = r"(?P<truncate>TRUNCATE)|INSERT\s+(?:INTO|(?P<overwrite>OVERWRITE))"
+    changes = list(re.finditer(rf"(?i)\b(?:{verb})\s+(?:TABLE\s+)?{table}", code))
 
     # Each insert is led into an empty draft table, so that it changes no stored file.
     drafts = []
-    inserts = re.finditer(rf"(?i)\bINSERT\s+(?:INTO|(OVERWRITE))\s+(?:TABLE\s+)?{table}", code)
-    for insert in reversed(list(inserts)):
-        name, path = insert["name"].lower(), scratch_path(spark, "draft")
-        empty_frame(spark, CUSTOMER_TABLES[name]).write.parquet(path)
+    for change in reversed(changes):
+        name, path = change["name"].lower(), scratch_path(spark, "draft")
+        if name == LINES:
+            raise ConfigurationError(f"{LINES} is read-only here; load or merge lines instead")
+        nothing = empty_frame(spark, CUSTOMER_TABLES[name])
+        if change["truncate"] and change[0] == code.strip():
+            _publish(warehouse, name, nothing)
+            return None
+        nothing.write.parquet(path)
         draft = f"draft_{len(drafts)}_of_{name}"
         spark.read.parquet(path).createOrReplaceTempView(draft)
-        sql = f"{sql[: insert.start('target')]}{draft}{sql[insert.end('target') :]}"
-        drafts.append((name, path, bool(insert[1])))
+        sql = f"{sql[: change.start('target')]}{draft}{sql[change.end('target') :]}"
+        drafts.append((name, path, bool(change["overwrite"])))
     result = spark.sql(sql)
     for name, path, overwrites in reversed(drafts):
         rows = spark.read.parquet(path)
