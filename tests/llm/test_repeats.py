@@ -122,6 +122,18 @@ def test_groups_are_the_maximal_repeats_even_where_passages_overlap(spark):
     assert samples.bag(repeat_groups(samples.documents(spark, enumerate(texts)), 20)) == expected
 
 
+def test_groups_that_come_in_parts_still_cover_every_repeated_byte(spark):
+    long, frequent = samples.prose(7, 120), samples.prose(8, 12)
+    texts = [text.encode() for text in (long, f"x{long}", *(f"{n}{frequent}" for n in range(90)))]
+    documents = samples.documents(spark, enumerate(map(bytes.decode, texts)))
+    masks, seen = [np.zeros(len(text), bool) for text in texts], set()
+    for digest, length, doc_id, start in sorted(repeat_groups(documents, 20, 4096).collect()):
+        assert hashlib.sha256(texts[doc_id][start:][:length]).hexdigest() == digest
+        masks[doc_id][start : start + length] |= digest in seen
+        seen.add(digest)
+    assert all(map(np.array_equal, masks, removed_by_brute_force(texts, 20)))
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, repeat_groups])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(samples.documents(spark, [])).isEmpty()

@@ -30,7 +30,8 @@ from tillmark.sources.scratch import in_fewer_files, stage
 
 _RUNS = "anchor long, piece long, first int, end int, occurrences int"
 _EXCERPTS = (
-    "home long, doc long, variant long, start long, text binary, before binary, after binary"
+    "home long, doc long, variant long, start long, text binary, "
+    "before binary, after binary, home_before long"
 )
 _WINDOWS_AT_ONCE = 2**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -45,7 +46,8 @@ def shared_excerpts(
     stretch of `reach` bytes, and an excerpt has at most that many windows.
 
     A repeat may run on through windows of other homes. With `context`, an excerpt has up to that
-    many bytes of those `after` it, and the one `before` it, unless they began further back.
+    many bytes of those `after` it. It has the byte `before` it, whose window has `home_before`,
+    only if it lies within the context of every excerpt that leads up to it.
     """
     pieces = pieces.withColumn("piece", F.xxhash64("doc", "variant", "start"))
     runs = pieces.select("piece", "text").mapInArrow(partial(_anchor_runs, window, anchor), _RUNS)
@@ -130,9 +132,11 @@ def _cut(
                 text = texts[row]
                 for first in range(low, high, reach):
                     end = min(first + reach, high) + window - 1
-                    before = text[first - (0 < first - shared_from < context) : first]
+                    follows = shared_from < first and end < shared_from + context + window
+                    home_before = found[-1][1] if follows else home
+                    before = text[first - follows : first]
                     after = text[end : min(end + context, shared_to + window - 1)]
-                    found.append((row, home, first, text[first:end], before, after))
+                    found.append((row, home, first, text[first:end], before, after, home_before))
             rows, homes, firsts, *content = map(list, zip(*found))
             places = pieces.select(["doc", "variant", "start"]).take(rows)
             yield pa.record_batch(
@@ -141,7 +145,7 @@ def _cut(
                     "doc": places["doc"],
                     "variant": places["variant"],
                     "start": places["start"].to_numpy() + firsts,
-                    **dict(zip(("text", "before", "after"), content)),
+                    **dict(zip(("text", "before", "after", "home_before"), content)),
                 }
             )
 

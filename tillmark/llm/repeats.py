@@ -106,12 +106,14 @@ def _passes(
         raise ConfigurationError(f"shards must be from a few windows to {SHARD_BYTES} bytes long")
     pieces = documents.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), "text")
     anchor, reach = max(1, window * 2 // 5), shard_bytes // _EXCERPTS_PER_SHARD
-    context = reach if in_context else 0
+    # Groups are listed shard by shard, so then no shard may settle what belongs to another.
+    context, together = (reach, 0) if in_context else (0, _BYTES_PER_ARRAY)
+    scan = partial(_findings, window, together)
     while True:
         excerpts = in_fewer_files(shared_excerpts(pieces, window, anchor, reach, context))
         size = F.length(F.concat("before", "text", "after"))
-        shards = _deal(stage(excerpts.withColumn("size", size)), shard_bytes)
-        findings = in_fewer_files(shards.mapInArrow(partial(_findings, window), _FINDINGS))
+        shards = _deal(stage(excerpts.withColumn("size", size)), shard_bytes, context > 0)
+        findings = in_fewer_files(shards.mapInArrow(scan, _FINDINGS))
         findings, measured = stage_and_measure(findings, undecided=F.count("text"))
         yield shards, findings.where("text IS NULL").drop("text")
         if not measured["undecided"]:
@@ -122,10 +124,15 @@ def _passes(
         anchor, reach, context = window, shard_bytes // (2 * window), 0
 
 
-def _deal(excerpts: DataFrame, shard_bytes: int) -> DataFrame:
+def _deal(excerpts: DataFrame, shard_bytes: int, in_context: bool) -> DataFrame:
     """The excerpts by shard, each once even if its document's row is repeated."""
     salts = F.ceil(F.sum("size") / shard_bytes).alias("salts")
     crowded = excerpts.groupBy("home").agg(salts).where("salts > 1")
+    if in_context:
+        # A salted home may miss a repeat, so what follows it must be able to start a group itself.
+        salted = crowded.toDF("home_before", "salts_before")
+        excerpts = lookup_join(excerpts, salted, "home_before", spread_by=", ".join(_PLACE))
+        excerpts = excerpts.withColumn("before", F.expr("if(salts_before IS NULL, before, X'')"))
     shard = F.xxhash64("home", F.pmod(F.xxhash64(*_PLACE), "salts"))
     return (
         lookup_join(excerpts, crowded, "home", spread_by=", ".join(_PLACE))
@@ -146,9 +153,11 @@ def _shards(batches: Iterator[pa.RecordBatch], together: int = 0) -> Iterator[pa
             yield excerpts.sort_by([(name, "ascending") for name in _PLACE])
 
 
-def _findings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that repeat earlier text, and with their `text` those a salted shard cannot judge."""
-    for excerpts in _shards(batches, _BYTES_PER_ARRAY):
+def _findings(
+    window: int, together: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Spans that repeat earlier text, and with their `text` those a salted shard cannot settle."""
+    for excerpts in _shards(batches, together):
         doc, variant, start = (excerpts[name].to_numpy() for name in _PLACE)
         data, offsets = joined_bytes(excerpts["text"])
         places = (np.cumsum(run_starts(doc) | run_starts(variant)) << 32) + start
@@ -157,13 +166,13 @@ def _findings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         repeated = merge_spans(firsts, firsts + length - window + 1)
 
         salted = excerpts["salts"].is_valid().to_numpy(zero_copy_only=False)
-        judged_from = np.where(salted, offsets[1:] - window + 1, offsets[:-1])
-        judged_starts, judged_ends = merge_spans(
-            np.concatenate([[0], repeated[0], judged_from]),
+        settled_from = np.where(salted, offsets[1:] - window + 1, offsets[:-1])
+        settled_starts, settled_ends = merge_spans(
+            np.concatenate([[0], repeated[0], settled_from]),
             np.concatenate([[0], repeated[1], offsets[1:]]),
         )
-        starts = np.append(repeated[0], judged_ends[:-1])
-        ends = np.append(repeated[1], judged_starts[1:]) + window - 1
+        starts = np.append(repeated[0], settled_ends[:-1])
+        ends = np.append(repeated[1], settled_starts[1:]) + window - 1
         count, row = len(repeated[0]), owner_of(offsets, starts)
         open_texts = [data[low:high].tobytes() for low, high in zip(starts[count:], ends[count:])]
         shift = start[row] - offsets[row]
