@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = """anchor attention cell doc findings fingerprint first home judged key label language
+CLASHING = """anchor attention cell doc findings fingerprint first home found key label language
 length overlap piece pool position rank root row score size slice spans start variant""".split()
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()

@@ -52,7 +52,7 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, **options: int) ->
     of those words, the sorted `item_ids` as strings, and the `kept_text` without the spans.
 
     Null and empty texts have no words, on either side. Items that share an id count once, and a
-    null id is the empty string. Every document row is judged on its own, whatever its id. Other
+    null id is the empty string. Every document row is searched on its own, whatever its id. Other
     columns are ignored. With an empty benchmark nothing is hit. See `_mark` for the options.
     """
     marked = _mark(documents.select("doc_id", "text"), benchmark, **options)

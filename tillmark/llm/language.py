@@ -107,14 +107,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's `doc_id`, likeliest language `lang_pred`, and its posterior probability `score`.
 
     A text that is null or has no letter is `und` with the score 0, as is every text if no language
-    was learned. Ties go to the first language by name. Every row is judged by its whole text and
-    nothing else. Other columns are ignored, and no rows give no rows.
+    was learned. Ties go to the first language by name. Only the text counts, and all of it. Null
+    and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     returns = "struct<lang_pred: string, score: double>"
     identify = text_function(partial(_identify, shared), returns, _CHUNK_BYTES)
-    judged = documents.select("doc_id", identify(valid_text()).alias("judged"))
-    return judged.select("doc_id", "judged.*")
+    found = documents.select("doc_id", identify(valid_text()).alias("found"))
+    return found.select("doc_id", "found.*")
 
 
 def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
@@ -162,10 +162,10 @@ def _expected_counts(
 def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:
     model = LanguageModel(*shared.value)
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-    judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if model.languages:
-        joint = log_likelihoods(model, texts)[judged] + model.log_priors
-        best[judged] = joint.argmax(axis=1)
-        score[judged] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        joint = log_likelihoods(model, texts)[lettered] + model.log_priors
+        best[lettered] = joint.argmax(axis=1)
+        score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     names = pa.array([*model.languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])

@@ -68,21 +68,21 @@ def score_quality(documents: DataFrame, model: Weights, threshold: float = THRES
     A null text is empty, and is scored as one empty passage. Every row is scored on its own,
     whatever its id. Other columns are ignored, and no rows give no rows.
     """
-    judged = documents.select("doc_id", _judgement(model).alias("judged"))
-    predicted = (F.col("judged.score") >= threshold).cast("int").alias("predicted")
-    return judged.select("doc_id", "judged.score", predicted, "judged.attention")
+    scored = documents.select("doc_id", _scored(model).alias("scored"))
+    predicted = (F.col("scored.score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", "scored.score", predicted, "scored.attention")
 
 
 def drop_low_quality(
     documents: DataFrame, model: Weights, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score at least `threshold`, with all their columns unchanged."""
-    return documents.where(_judgement(model)["score"] >= threshold)
+    return documents.where(_scored(model)["score"] >= threshold)
 
 
-def _judgement(model: Weights) -> Column:
-    judge = text_function(partial(_judge, model), "struct<score: double, attention: array<float>>")
-    return judge(text_bytes())
+def _scored(model: Weights) -> Column:
+    score = text_function(partial(_score, model), "struct<score: double, attention: array<float>>")
+    return score(text_bytes())
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
@@ -90,7 +90,7 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets * FEATURES, passages.ravel())
 
 
-def _judge(model: Weights, texts: pa.Array) -> pa.Array:
+def _score(model: Weights, texts: pa.Array) -> pa.Array:
     passages, offsets = describe_passages(texts)
     result = forward(model, passages, offsets)
     attention = pa.ListArray.from_arrays(offsets, result.attention.astype(np.float32))

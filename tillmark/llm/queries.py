@@ -59,7 +59,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
+    """Each document's quality score and predicted label, and whether it was held out."""
     documents = read_table(spark, data_dir, "documents")
     scored = score_quality(documents, quality_model(documents, data_dir))
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
