@@ -1,3 +1,3 @@
 """Customer analytics on Spark: from invoice lines to segments, reports and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
