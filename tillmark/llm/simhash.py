@@ -72,9 +72,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of those classes, that with the smallest id, with all its columns."""
     members = _members(documents, shingle_words, max_distance)
-    keepers = members.groupBy("root").agg(F.min("key").alias("key"))
+    keepers = members.groupBy("root").agg(F.min("key").alias("key")).select("key.*")
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(keepers, "key").select("row.*")
+    distinct = rows.select("key.*", "row").dropDuplicates(keepers.columns)
+    return distinct.join(keepers, keepers.columns).select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
