@@ -105,7 +105,7 @@ def train(passages: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: i
     weights = initial_weights(passages.shape[1], random)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in weights]
     for step in range(1, STEPS + 1 if len(labels) else 0):
-        bags = random.integers(len(labels), size=BAGS_PER_STEP)
+        bags = random.choice(len(labels), min(len(labels), BAGS_PER_STEP), replace=False)
         sizes = offsets[bags + 1] - offsets[bags]
         batch = passages[ranges(offsets[bags], sizes)].astype(float)
         slopes = gradient(weights, batch, offsets_of(sizes), labels[bags])

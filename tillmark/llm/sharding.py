@@ -43,7 +43,7 @@ def assign_shards(
 
     Without `slack`, the shards' row counts are at most one apart. With it, a shard may hold that
     share more than the mean, and fewer rows move when rows or shards are added. The rows are read
-    twice, so stage them first if they are costly or random.
+    more than once, so stage them first if they are costly or random.
 
     Null is a key like any other. Rows with equal keys meet at one point of the ring, are ranked by
     their content and overflow like the rest, so even a third of all rows may share a key.
