@@ -37,7 +37,8 @@ def model(spark, vocabulary):
     return fit_languages(samples.documents(spark, rows, lang=langs), vocabulary)
 
 
-def test_the_lattice_sums_over_all_segmentations():
+@pytest.mark.parametrize("section_bytes", [1, 2, 3, 5, 256])
+def test_the_lattice_sums_over_all_segmentations(section_bytes):
     pieces = [b"a", b"b", b"ab", b"ba", b"aa", b"abab", b"bbb"]
     words, weights = [b"ababab", b"a", b"bbbbaab", b"aaaaaaa"], np.array([1, 2, 3, 4])
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(pieces)))
@@ -47,7 +48,7 @@ def test_the_lattice_sums_over_all_segmentations():
         totals.append(sum(probability for _, probability in ways))
         for way, probability in ways:
             np.add.at(counts, way, weight * probability / totals[-1])
-    lattice = Lattice(pa.array(words), build_trie(pieces))
+    lattice = Lattice(pa.array(words), build_trie(pieces), section_bytes)
     assert np.allclose(lattice.log_likelihoods(np.log(probabilities)), np.log(totals))
     assert np.allclose(lattice.expected_counts(np.log(probabilities), weights), counts)
 
@@ -66,6 +67,24 @@ def test_scoring_by_word_equals_one_forward_pass_over_the_text(model, vocabulary
     assert np.allclose(np.exp(model.log_probabilities.astype(float)).sum(axis=0), 1)
 
 
+@pytest.mark.parametrize(
+    "run",
+    ["." * 900, "我们的语言没有空格" * 60, samples.prose(1, 300).replace(" ", "")],
+    ids=["dots", "chinese", "latin"],
+)
+def test_a_long_run_without_spaces_loses_no_segmentation(vocabulary, run):
+    pieces, text = read_pieces(vocabulary), run.encode()
+    log_probabilities = np.log(np.random.default_rng(0).dirichlet(np.ones(len(pieces))))
+    cost, longest = dict(zip(pieces, log_probabilities)), max(map(len, pieces))
+    reached = [0.0]
+    for end in range(1, len(text) + 1):
+        starts = (start for start in range(max(0, end - longest), end) if text[start:end] in cost)
+        reached.append(np.logaddexp.reduce([reached[at] + cost[text[at:end]] for at in starts]))
+    lattice = Lattice(pa.array([text, b"a", text]), build_trie(pieces))
+    expected = [reached[-1], cost[b"a"], reached[-1]]
+    assert lattice.log_likelihoods(log_probabilities) == pytest.approx(expected, rel=1e-12)
+
+
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
     north, south = (samples.prose(99, 3000, SYLLABLES[lang]) for lang in ("north", "south"))
     rows = [(101, f"{north[:2000]} {south}"), (102, north.upper()), (103, "12 + 3 = 15 😀")]

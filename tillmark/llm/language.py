@@ -19,18 +19,9 @@ from pyspark.sql import functions as F
 
 from tillmark.errors import ConfigurationError
 from tillmark.functions.literals import join_literals
-from tillmark.llm.arrays import (
-    binary_array,
-    byte_lengths,
-    chunks,
-    joined_bytes,
-    offsets_of,
-    owners,
-    ranges,
-    split_words,
-)
+from tillmark.llm.arrays import owners, split_words
 from tillmark.llm.corpus import text_function, valid_text
-from tillmark.llm.lattice import Lattice, build_trie, read_pieces
+from tillmark.llm.lattice import Lattice, Trie, build_trie, read_pieces
 from tillmark.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -38,9 +29,6 @@ DOCUMENTS_PER_LANGUAGE = 2_000
 TRAINING_PASSES = 3
 MAX_LANGUAGES = 256
 
-# Longer runs without white space are scored in sections of this size, to bound a lattice's depth.
-SECTION_BYTES = 512
-
 # The share of each model that is spread over all pieces, so that unseen ones cost all alike.
 _SMOOTHING = 0.01
 _LATTICE_BYTES = 2**18
@@ -54,7 +42,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
-    trie: tuple
+    trie: Trie
 
 
 def fit_languages(
@@ -122,26 +110,17 @@ def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     words = split_words(texts, lower=True)
     encoded, text = words.values.dictionary_encode(), owners(words.first)
     occurrences = encoded.indices.to_numpy()
+    lattice = _lattice(encoded.dictionary.cast(pa.string()), model.trie)
     totals = np.zeros((len(texts), len(model.languages)))
     for first in range(0, len(model.languages), _LANGUAGES_AT_ONCE):
         models = model.log_probabilities[:, first : first + _LANGUAGES_AT_ONCE].astype(float)
-        by_word = np.zeros((len(encoded.dictionary), models.shape[1]))
-        for word, lattice in _lattices(encoded.dictionary.cast(pa.string()), model.trie):
-            np.add.at(by_word, word, lattice.log_likelihoods(models))
-        for language, values in enumerate(by_word.T, first):
+        for language, values in enumerate(lattice.log_likelihoods(models).T, first):
             totals[:, language] = np.bincount(text, values[occurrences], len(texts))
     return totals
 
 
-def _lattices(words: pa.Array, trie: tuple) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of a bounded size over the words' sections, and the word of each section."""
-    data, offsets = joined_bytes(pc.binary_join_element_wise("", pc.utf8_lower(words), " "))
-    counts = -(-np.diff(offsets) // SECTION_BYTES)
-    word = owners(offsets_of(counts))
-    starts = offsets[word] + SECTION_BYTES * ranges(np.zeros_like(counts), counts)
-    sections = binary_array(data, np.append(starts, len(data)))
-    for part in chunks(byte_lengths(sections), _LATTICE_BYTES):
-        yield word[part], Lattice(sections[part], trie)
+def _lattice(words: pa.Array, trie: Trie) -> Lattice:
+    return Lattice(pc.binary_join_element_wise("", pc.utf8_lower(words), " "), trie)
 
 
 def _expected_counts(
@@ -153,8 +132,8 @@ def _expected_counts(
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
             own, model = batch.filter(languages == language), log_probabilities[:, language]
-            for word, lattice in _lattices(own["word"], trie):
-                counts[:, language] += lattice.expected_counts(model, own["count"].to_numpy()[word])
+            lattice = _lattice(own["word"], trie)
+            counts[:, language] += lattice.expected_counts(model, own["count"].to_numpy())
     piece, language = np.nonzero(counts)
     yield pa.record_batch({"piece": piece, "language": language, "count": counts[piece, language]})
 

@@ -5,6 +5,7 @@ See Kudo, "Subword regularization" (2018), for the unigram model and its forward
 
 import base64
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,21 @@ import pandas as pd
 import pyarrow as pa
 
 from tillmark.errors import ConfigurationError
-from tillmark.llm.arrays import joined_bytes
+from tillmark.llm.arrays import (
+    chunks,
+    joined_bytes,
+    offsets_of,
+    owner_of,
+    owners,
+    ranges,
+    run_offsets,
+)
+
+SECTION_BYTES = 256
+
+_BYTES_AT_ONCE = 2**18
+
+Trie = tuple[pd.Index, np.ndarray]
 
 
 def read_pieces(path: str | os.PathLike) -> list[bytes]:
@@ -24,7 +39,7 @@ def read_pieces(path: str | os.PathLike) -> list[bytes]:
     return pieces
 
 
-def build_trie(pieces: list[bytes]) -> tuple[pd.Index, np.ndarray]:
+def build_trie(pieces: list[bytes]) -> Trie:
     """The nodes, found by `256 * parent + byte` with -1 as the root, and each one's piece or -1."""
     nodes: dict[int, int] = {}
     ends = []
@@ -39,62 +54,157 @@ def build_trie(pieces: list[bytes]) -> tuple[pd.Index, np.ndarray]:
 
 
 class Lattice:
-    """A state before each byte of each word and after its last, and an edge for every piece.
+    """Every segmentation of some words, none of which is empty.
 
-    The edges of all words that start at one place and have one length form a step. No two edges
-    of a step share a state, so a step is one array operation.
+    A word is cut into sections, so that a long one is worked on in many places at once. A *joint*
+    is the start of a section, or the end of a piece that reaches into it from before. A *link* sums
+    all ways from a joint out of its section to a later joint. Each segmentation follows exactly one
+    chain of links, so the sums are exact whatever `section_bytes` is. A short word is one link.
     """
 
-    def __init__(self, words: pa.Array, trie: tuple[pd.Index, np.ndarray]):
-        nodes, piece_at = trie
-        data, offsets = joined_bytes(words)
-        lengths = np.diff(offsets)
-        self._initial = offsets[:-1] + np.arange(len(words))
-        self._final = self._initial + lengths
-        self._states = len(data) + len(words)
-        self._steps = []
-        long_enough = np.arange(len(words))
-        for start in range(lengths.max(initial=0)):
-            word = long_enough = long_enough[lengths[long_enough] > start]
-            node, end = np.full(len(word), -1), start
-            while len(word):
-                node = nodes.get_indexer(256 * node + data[offsets[word] + end])
-                end += 1
-                piece = np.where(node >= 0, piece_at[node], -1)
-                matched = np.flatnonzero(piece >= 0)
-                self._steps.append((word[matched], start, end, piece[matched]))
-                goes_on = np.flatnonzero((node >= 0) & (lengths[word] > end))
-                word, node = word[goes_on], node[goes_on]
+    def __init__(self, words: pa.Array, trie: Trie, section_bytes: int = SECTION_BYTES):
+        self._data, offsets = joined_bytes(words)
+        self._trie = trie
+        sections = -(-np.diff(offsets) // section_bytes)
+        word, depth = owners(offsets_of(sections)), ranges(np.zeros_like(sections), sections)
+        bounds = np.append(offsets[word] + depth * section_bytes, len(self._data))
+        joints, reach = _joints(self._data, bounds, offsets[word + 1], trie)
+
+        section = owner_of(bounds, joints[:-1])
+        self._starts, self._cuts, self._ends = joints[:-1], bounds[section + 1], reach[section]
+        nearest = np.searchsorted(joints, self._cuts)
+        links = np.searchsorted(joints, self._ends) - nearest + 1
+        self._first_link, target = offsets_of(links), ranges(nearest, links)
+        self._source, self._exits = owners(self._first_link), joints[target]
+
+        # The end of a word is also where the next one starts, so it gets a node of its own.
+        word, depth = word[section[self._source]], depth[section[self._source]]
+        self._initial = np.searchsorted(joints, offsets[:-1])
+        self._final = len(section) + np.arange(len(words))
+        self._target = np.where(self._exits == offsets[word + 1], self._final[word], target)
+        by_depth = np.argsort(depth, kind="stable")
+        self._levels = np.split(by_depth, run_offsets(depth[by_depth])[1:-1])
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations.
 
         `log_probabilities` has a row per piece, and may have a column per model.
         """
-        return self._forward(log_probabilities)[self._final]
+        return self._forward(self._link_sums(log_probabilities))[self._final]
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if words occur `weights` times."""
-        before = self._forward(log_probabilities)
+        sums = self._link_sums(log_probabilities)
+        before = self._forward(sums)
         after = np.full_like(before, -np.inf)
         after[self._final] = np.log(weights) - before[self._final]
+        for links in reversed(self._levels):
+            np.logaddexp.at(after, self._source[links], sums[links] + after[self._target[links]])
+        outside = before[self._source] + after[self._target]
         counts = np.zeros(len(log_probabilities))
-        for word, start, end, piece in reversed(self._steps):
-            state = self._initial[word]
-            onward = log_probabilities[piece] + after[state + end]
-            np.add.at(counts, piece, np.exp(before[state + start] + onward))
-            after[state + start] = _log_add(after[state + start], onward)
+        for links, stretches, exits in self._stretches():
+            counts += stretches.expected_counts(log_probabilities, exits, outside[links])
         return counts
 
-    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        reached = np.full((self._states, *log_probabilities.shape[1:]), -np.inf)
+    def _forward(self, sums: np.ndarray) -> np.ndarray:
+        reached = np.full((len(self._starts) + len(self._final), *sums.shape[1:]), -np.inf)
         reached[self._initial] = 0
-        for word, start, end, piece in self._steps:
-            state = self._initial[word]
-            through = reached.take(state + start, axis=0) + log_probabilities.take(piece, axis=0)
-            reached[state + end] = _log_add(reached.take(state + end, axis=0), through)
+        for links in self._levels:
+            through = reached[self._source[links]] + sums[links]
+            np.logaddexp.at(reached, self._target[links], through)
         return reached
 
+    def _link_sums(self, log_probabilities: np.ndarray) -> np.ndarray:
+        sums = np.empty((len(self._source), *log_probabilities.shape[1:]))
+        for links, stretches, exits in self._stretches():
+            sums[links] = stretches.forward(log_probabilities)[exits]
+        return sums
+
+    def _stretches(self) -> Iterator[tuple[slice, "_Stretches", np.ndarray]]:
+        """For a bounded amount of text at a time: its links, its edges, and each link's exit."""
+        for part in chunks(self._ends - self._starts, _BYTES_AT_ONCE):
+            links = slice(self._first_link[part.start], self._first_link[part.stop])
+            spans = self._starts[part], self._cuts[part], self._ends[part]
+            stretches, source = _Stretches(self._data, *spans, self._trie), self._source[links]
+            covered = self._exits[links] - self._starts[source]
+            yield links, stretches, stretches.first_state[source - part.start] + covered
+
+
+class _Stretches:
+    """A state at each byte from a start to its end, and an edge per piece that starts before a cut.
+
+    The edges of all stretches that start at one place and have one length form a step. No two edges
+    of a step share a state, so a step is one array operation.
+    """
+
+    def __init__(
+        self, data: np.ndarray, starts: np.ndarray, cuts: np.ndarray, ends: np.ndarray, trie: Trie
+    ):
+        self.first_state = offsets_of(ends - starts + 1)
+        self._steps = []
+        stretch, at, state = np.arange(len(starts)), starts, self.first_state[:-1]
+        while len(stretch):
+            for row, length, piece in _pieces_at(data, at, ends[stretch], trie):
+                self._steps.append((state[row], length, piece))
+            goes_on = np.flatnonzero(at + 1 < cuts[stretch])
+            stretch, at, state = stretch[goes_on], at[goes_on] + 1, state[goes_on] + 1
+
+    def forward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each state, the log of the sum over all ways from the start of its stretch."""
+        reached = np.full((self.first_state[-1], *log_probabilities.shape[1:]), -np.inf)
+        reached[self.first_state[:-1]] = 0
+        for state, length, piece in self._steps:
+            through = reached.take(state, axis=0) + log_probabilities.take(piece, axis=0)
+            reached[state + length] = _log_add(reached.take(state + length, axis=0), through)
+        return reached
+
+    def expected_counts(
+        self, log_probabilities: np.ndarray, exits: np.ndarray, log_weights: np.ndarray
+    ) -> np.ndarray:
+        """The uses of each piece, weighting every way by its probability and by its last state."""
+        before = self.forward(log_probabilities)
+        after = np.full_like(before, -np.inf)
+        after[exits] = log_weights
+        counts = np.zeros(len(log_probabilities))
+        for state, length, piece in reversed(self._steps):
+            onward = log_probabilities[piece] + after[state + length]
+            np.add.at(counts, piece, np.exp(before[state] + onward))
+            after[state] = _log_add(after[state], onward)
+        return counts
+
+
+def _joints(
+    data: np.ndarray, bounds: np.ndarray, word_ends: np.ndarray, trie: Trie
+) -> tuple[np.ndarray, np.ndarray]:
+    """All joints in order with the end of the data, and how far each section's pieces reach."""
+    sizes, reach, joints = np.diff(bounds), bounds[1:].copy(), [bounds]
+    continued = np.flatnonzero(reach < word_ends)
+    for part in chunks(sizes[continued], _BYTES_AT_ONCE):
+        own = continued[part]
+        section, starts = np.repeat(own, sizes[own]), ranges(bounds[own], sizes[own])
+        for row, length, _ in _pieces_at(data, starts, word_ends[section], trie):
+            across = row[starts[row] + length > bounds[section[row] + 1]]
+            np.maximum.at(reach, section[across], starts[across] + length)
+            joints.append(starts[across] + length)
+    joints = np.sort(np.concatenate(joints))
+    return joints[run_offsets(joints)[:-1]], reach
+
+
+def _pieces_at(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, trie: Trie
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Length by length: the spans of the data that begin with a piece, that length, the pieces."""
+    nodes, piece_at = trie
+    row, node, room, length = np.arange(len(starts)), np.full(len(starts), -1), ends - starts, 0
+    while len(row):
+        node = nodes.get_indexer(256 * node + data[starts[row] + length])
+        length += 1
+        piece = np.where(node >= 0, piece_at[node], -1)
+        if len(matched := np.flatnonzero(piece >= 0)):
+            yield row[matched], length, piece[matched]
+        goes_on = np.flatnonzero((node >= 0) & (room[row] > length))
+        row, node = row[goes_on], node[goes_on]
+
 
 def _log_add(total: np.ndarray, finite: np.ndarray) -> np.ndarray:
     """`np.logaddexp`, from functions that numpy runs on several values at once."""
