@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm import samples
+from tests.llm import layouts, samples
 from tillmark.llm import queries
 from tillmark.llm.dom import parse
 from tillmark.llm.main_text import extract_main_text, main_text, measure
@@ -38,6 +38,14 @@ LAYOUTS = {
         <div class=part><h2>Short.</h2><p>{SECOND}</div><div class=x7>{LINKS}</div></div>""",
     "unnamed comments": f"""<div class=a1>{STORY}</div><div class=b2>
         {f"<div><a href=u>name</a><p>{SECOND}</p></div>" * 5}</div>""",
+    "unnamed comments inside": f"""<article>{STORY}<div><h3>Two answers</h3>
+        {f"<div><b>name</b><p>{FIRST}</p></div>" * 2}</div></article>""",
+    "nested articles": f"<article>{STORY}<article><p>{FIRST}</article></article>",
+    "a header in main": f"""<main><header><h1>Title</h1></header><div><p>{FIRST}<p>Short.
+        <p>{SECOND}</div></main><div>{OTHER}</div>""",
+    "the site's name as h1": f"""<div><h1>Name of the site</h1>{OTHER}</div>
+        <div>{STORY.replace("h1", "h2")}</div>""",
+    "a longer notice": f"<div>{f'<p>{FIRST}' * 5}</div><article>{STORY}</article>",
     "more links than story": f"<div>{STORY}<ul>{LINKS * 60}</ul></div>",
     "a post's header": f"""<div><div class="post-header"><h1>Title</h1></div><p>{FIRST}<p>Short.
         <p>{SECOND}</div>""",
@@ -53,6 +61,19 @@ def test_the_article_is_found_in(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("marking, least", [*zip(layouts.MARKINGS, (0.99, 0.95, 0.9))])
+def test_articles_are_found_exactly_in_pages_of_many_layouts(marking, least):
+    pages = [layouts.Page(seed, marking) for seed in range(300)]
+    assert sum(main_text(page.html).split("\n") == page.blocks for page in pages) >= least * 300
+
+
+@pytest.mark.parametrize("before, after", [("", ""), (FIRST, SECOND)], ids=["alone", "in between"])
+def test_labelled_steps_of_an_article_are_not_taken_for_comments(before, after):
+    steps = f"<div><b>Step</b><p>{OTHER}</p></div>" * 3
+    text = main_text(f"<article><h1>Title</h1><p>{before}<div>{steps}</div><p>{after}</article>")
+    assert text.split("\n") == [*filter(None, ["Title", before, *["Step", OTHER] * 3, after])]
+
+
 def test_references_are_decoded_once_and_inline_markup_joins_up():
     page = "<p> A&amp;lt;B &#x1F600;\n\t un<b>break</b>able <a href=x>link</a>,<svg>1</svg> end"
     assert main_text(page) == "A&lt;B 😀 unbreakable link, end"

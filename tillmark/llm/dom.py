@@ -22,10 +22,11 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar""".split()
+    """ad adbox ads adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs
+    colophon comment commentlist comments consent cookie cookies copyright disclaimer footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination paywall
+    popup promo related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar""".split()
 )
 # Classes that describe a page's state or topic rather than the element, as `has-sidebar` does.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
@@ -61,15 +62,32 @@ class Node:
         self.chars = self.link_chars = self.tags = self.links = self.longest_plain = 0
         self.density = self.density_sum = 0.0
 
+    def is_like(self, other: "Node") -> bool:
+        """Whether two elements are marked up alike, as the parts of one series are."""
+        same_look = self.tag == other.tag and self.style == other.style
+        return same_look and self.in_article == other.in_article
+
 
 def parse(html: str) -> list[Node]:
     """The nodes in page order, after one for the body. Broken markup is repaired, never refused."""
     builder = _TreeBuilder()
     builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     builder.close()
+    _mark_captioned_furniture(builder.nodes)
     return _without_furniture(builder.nodes)
 
 
+def _mark_captioned_furniture(nodes: list[Node]) -> None:
+    """An element with several pieces of furniture and only subheadings besides is furniture too."""
+    pieces, has_content = Counter(), set()
+    for node in reversed(nodes[1:]):
+        if node.furniture or (node not in has_content and pieces.get(node, 0) > 1):
+            node.furniture = True
+            pieces[node.parent] += 1
+        elif (node.text or node in has_content) and (node.tag == "h1" or node.tag not in HEADINGS):
+            has_content.add(node.parent)
+
+
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Link and keep the other nodes. What holds most text and the title is a wrapper, and stays."""
     size, titled = Counter(), set()
@@ -162,7 +180,10 @@ class _TreeBuilder(HTMLParser):
             self.end_run()
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._close_block()
-        furniture = _is_furniture(tag, attributes, self._current.in_article)
+        # An article within another is a comment on it, or a teaser.
+        nested = tag == "article" and self._current.in_article
+        in_content = self._current.in_article or self._open["main"] > 0
+        furniture = nested or _is_furniture(tag, attributes, in_content)
         self._current = Node(tag, self._current, attributes.get("class") or "")
         self._current.furniture = furniture
         self._current.hidden |= _is_hidden(attributes)

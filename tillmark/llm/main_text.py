@@ -8,7 +8,7 @@ the node whose children's densities add up highest is the heart of the page. See
 from collections.abc import Iterator
 from itertools import pairwise
 from math import e, log
-from operator import attrgetter, indexOf
+from operator import indexOf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.corpus import text_function, valid_text
 from tillmark.llm.dom import HEADINGS, TEXT, Node, parse
+from tillmark.llm.threads import without_threads
 
 # A second part of the article must have this share of the density sum of the first.
 _MIN_SHARE = 0.5
@@ -24,6 +25,10 @@ _MIN_SHARE = 0.5
 _MENU_LINKS, _MENU_SHARE, _SENTENCE_CHARS = 3, 0.7, 50
 # Elements that are part of an article, never the whole of one.
 _PARTS = {"p", "pre", "blockquote", "li", "ul", "ol", "dl", "dd", *HEADINGS}
+# A density sum counts this much for each element that must be left to reach it from the headline,
+# and less still if that element is a landmark, which declares where the content is.
+_LANDMARKS = ("article", "main")
+_BEYOND_ELEMENT, _BEYOND_LANDMARK = 0.5, 0.02
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    nodes = parse(html)
+    nodes = without_threads(parse(html))
     measure(nodes)
     content = {root for root in _content_roots(nodes) if root.link_chars < root.chars}
     for node in nodes:
@@ -84,45 +89,78 @@ def composite_density(node: Node, page_link_share: float) -> float:
 def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     """The subtree with the highest density sum, and those that continue it.
 
+    Sums are weighted by nearness to the headline, so that a long notice beats no short article.
     The lowest density on the path from the body to that subtree is the threshold. A branch off the
     path that reaches it adds its own best subtree, if that is substantial and marked up alike.
     """
+    headline, section = _headline(nodes)
+    weighted = _weighted_sums(nodes, section)
     best = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
-        best[node.parent] = max(best[node.parent], best[node], key=attrgetter("density_sum"))
+        best[node.parent] = max(best[node.parent], best[node], key=weighted.get)
     heart = best[nodes[0]]
     path = list(_up_from(heart))
     threshold = min(node.density for node in path)
-    is_whole = (n.tag == "article" if heart.in_article else n.tag not in _PARTS for n in path)
-    path = path[indexOf(is_whole, True) :]
+    path = path[_article_level(path, section) :]
     yield path[0]
-    yield from _beside(path[0], threshold)
+    yield from _beside(path[0], headline, threshold)
 
     for inner, outer in pairwise(path):
         for branch in outer.children:
             part = best[branch]
-            substantial = part.density_sum >= _MIN_SHARE * heart.density_sum and _alike(part, heart)
+            substantial = part.density_sum >= _MIN_SHARE * heart.density_sum and part.is_like(heart)
             if branch is not inner and branch.density >= threshold and substantial:
                 yield part
 
 
-def _beside(article: Node, threshold: float) -> Iterator[Node]:
+def _headline(nodes: list[Node]) -> tuple[Node | None, Node | None]:
+    """The longest `h1`, or else `main`, and the closest element around it that has more to read."""
+    marks = (n for n in nodes if n.tag in ("h1", "main") and n.link_chars < n.chars)
+    headline = max(marks, key=lambda n: (n.tag == "h1", n.in_article, n.chars), default=None)
+    for node in _up_from(headline):
+        more_to_read = node.chars - node.link_chars - headline.chars >= _SENTENCE_CHARS
+        if more_to_read or node.tag in _LANDMARKS:
+            return headline, node
+    return headline, None
+
+
+def _weighted_sums(nodes: list[Node], section: Node | None) -> dict[Node, float]:
+    weights, weight = {}, 1.0
+    for node in _up_from(section):
+        weights[node] = weight
+        weight *= _BEYOND_LANDMARK if node.tag in _LANDMARKS else _BEYOND_ELEMENT
+    for node in nodes:
+        weights.setdefault(node, weights.get(node.parent, 1.0))
+    return {node: weight * node.density_sum for node, weight in weights.items()}
+
+
+def _article_level(path: list[Node], section: Node | None) -> int:
+    """How far above the best subtree the article is. A table or a box may lie among its text."""
+    is_whole = (n.tag == "article" if path[0].in_article else n.tag not in _PARTS for n in path)
+    levels = [indexOf(is_whole, True)]
+    if section in path[:-1] and not path[0].in_article:
+        inside = enumerate(path[: path.index(section) + 1])
+        levels += (level for level, node in inside if any(c.tag == "p" for c in node.children))
+    return max(levels)
+
+
+def _beside(article: Node, headline: Node | None, threshold: float) -> Iterator[Node]:
     """The siblings that belong to an article: its title, a lead after that, and like sections."""
     siblings = article.parent.children if article.parent else [article]
     place = siblings.index(article)
-    title = max((at for at in range(place) if siblings[at].tag in HEADINGS), default=None)
+    # If the article opens with a heading of its own, a headline elsewhere is the name of the site.
+    has_title = any(child.tag in HEADINGS for child in article.children[:1])
+    titled = {n for n in _up_from(headline) if n.links < _MENU_LINKS and not has_title}
+    titles = (at for at in range(place) if siblings[at].tag in HEADINGS or siblings[at] in titled)
+    title = max(titles, default=None)
     if title is not None:
         yield siblings[title]
         yield from (lead for lead in siblings[title:place] if lead.density >= threshold)
     if not article.in_article and (title is not None or article.style or article.tag == "section"):
-        sections = (node for node in siblings[title:] if _alike(node, article))
+        sections = (node for node in siblings[title:] if node.is_like(article))
         yield from (node for node in sections if node.longest_plain >= _SENTENCE_CHARS)
 
 
-def _alike(one: Node, other: Node) -> bool:
-    return (one.tag, one.style, one.in_article) == (other.tag, other.style, other.in_article)
-
-
 def _is_menu(node: Node) -> bool:
     mostly_links = node.links >= _MENU_LINKS and node.link_chars > _MENU_SHARE * node.chars
     return mostly_links and node.longest_plain < _SENTENCE_CHARS
