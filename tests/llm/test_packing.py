@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm import samples
 from tillmark.llm import queries, tiers, tokenizing
 from tillmark.llm.corpus import vocabulary_file
-from tillmark.llm.packing import pack_documents
+from tillmark.llm.packing import assemble_sequences, pack_documents
 
 FRAGMENTS = [*"aZ.,'s9 \t\n\x00\x1c\x85\xa0\u0301\u2028éÉİΣß漢😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -107,5 +107,21 @@ def test_odd_rows_round_trip_through_many_pools(spark, tokenizer_file, ids_of):
     assert samples.bag(again) == Counter(map(tuple, pieces))
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(spark, tokenizer_file):
+    documents, pad_id = samples.documents(spark, samples.odd_rows()), 70_000
+    pieces = pack_documents(documents, tokenizer_file, 2, tiers=(64, 256))
+    by_sequence = defaultdict(list)
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
+        by_sequence[piece.sequence_id].append(piece)
+    sequences = assemble_sequences(pieces, pad_id).collect()
+    assert len(sequences) == len(by_sequence) and any(sum(s.lengths) < s.tier for s in sequences)
+    for sequence in sequences:
+        own = by_sequence[sequence.sequence_id]
+        assert [*zip(sequence.doc_ids, sequence.lengths)] == [(p.doc_id, p.length) for p in own]
+        padding = np.full(sequence.tier - sum(sequence.lengths), pad_id, "<u4").tobytes()
+        assert sequence.token_ids == b"".join(piece.token_ids for piece in own) + padding
+
+
 def test_no_documents_give_no_rows(spark, tokenizer_file):
-    assert pack_documents(samples.documents(spark, []), tokenizer_file, 2).isEmpty()
+    pieces = pack_documents(samples.documents(spark, []), tokenizer_file, 2)
+    assert pieces.isEmpty() and assemble_sequences(pieces, 0).isEmpty()

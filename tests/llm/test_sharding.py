@@ -2,13 +2,15 @@ import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm import samples
 from tillmark.errors import ConfigurationError
 from tillmark.llm import queries, sharding
-from tillmark.llm.sharding import assign_shards, ring_nodes
+from tillmark.llm.sharding import assign_shards, ring_nodes, write_shards
 
 
 def assert_balanced_and_gapless(rows, shards: int) -> None:
@@ -67,6 +69,18 @@ def test_odd_rows_and_a_hot_key_stay_balanced(spark, monkeypatch):
     assert samples.bag(placed, *documents.columns) == samples.bag(documents)
 
 
+def test_shard_files_hold_consecutive_slots_and_replace_nothing(spark, tmp_path):
+    placed = assign_shards(samples.documents(spark, samples.odd_rows()), ["doc_id"], 2)
+    write_shards(placed, tmp_path / "shards", rows_per_file=3)
+    files = [pq.ParquetFile(file).read() for file in sorted(tmp_path.glob("shards/*/*/*.parquet"))]
+    slots = [file["slot"].to_pylist() for file in files]
+    assert slots == [[0, 1, 2], [3, 4, 5], [6], [0, 1, 2], [3, 4, 5]]
+    stored = Counter((row["doc_id"], row["text"]) for file in files for row in file.to_pylist())
+    assert stored == Counter(samples.odd_rows())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(placed, tmp_path / "shards")
+
+
 def test_no_rows_and_no_shards(spark):
     assert assign_shards(samples.documents(spark, []), ["doc_id"], 24).isEmpty()
     with pytest.raises(ConfigurationError):

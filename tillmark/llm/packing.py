@@ -74,6 +74,25 @@ def pack_documents(
     )
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """Join the pieces of `pack_documents` into the sequences that a trainer reads, one per row.
+
+    `token_ids` is filled up to the `tier` with `pad_id`. `lengths` and `doc_ids` list the pieces in
+    order, for an attention mask that keeps documents apart. A group has at most `tier` tokens.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "token_ids")))
+    place = ["step_id", "device", "sequence_id", "tier"]
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
+    padded = F.rpad(joined, (4 * F.col("tier")).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    sequences = pieces.groupBy(*place).agg(in_order.alias("pieces"))
+    return sequences.select(
+        *place,
+        F.col("pieces.length").alias("lengths"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        padded.alias("token_ids"),
+    )
+
+
 def _pack_pools(
     definition: Broadcast,
     end_id: int,

@@ -10,6 +10,7 @@ shard. Ranking within slices is the only shuffle of the rows, and no Python runs
 A slice that a frequent key has swollen is salted into *lanes*, which are counted and ranked apart.
 """
 
+import os
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,7 @@ from tillmark.functions.literals import literal_frame
 VIRTUAL_NODES = 256
 GRID_BITS = 14
 MIN_LANE_ROWS = 10_000
+ROWS_PER_FILE = 100_000
 
 # Counts are collected and broadcast. The data cannot move this bound, and lanes at most double it.
 MAX_SLICES = 2**20
@@ -78,6 +80,23 @@ def assign_shards(
     )
 
 
+def write_shards(
+    placed: DataFrame, folder: str | os.PathLike, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Store the rows of `assign_shards` as Parquet, in `<folder>/shard=<s>/shard_part=<n>`.
+
+    A part is one file with `rows_per_file` consecutive slots in order, so many tasks write a large
+    shard, and a reader can resume at any slot. The folder must not exist yet. A column that is
+    itself called `shard_part` is replaced.
+    """
+    if rows_per_file < 1:
+        raise ConfigurationError("rows_per_file must be positive")
+    file = ["shard", "shard_part"]
+    parts = placed.withColumn("shard_part", F.expr(f"slot DIV {rows_per_file}"))
+    in_order = parts.repartition(*file).sortWithinPartitions(*file, "slot")
+    in_order.write.partitionBy(*file).parquet(os.fspath(folder))
+
+
 def ring_nodes(spark: SparkSession, shards: int, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
     """The `point` and `shard` of each virtual node. Adding a shard moves no other's points."""
     shard, replica = F.expr(f"int(id DIV {virtual_nodes})"), F.col("id") % virtual_nodes
