@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm import samples
-from tillmark.llm import queries
+from tillmark.llm import queries, simhash
 from tillmark.llm.components import connected_components
 from tillmark.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_classes
 
@@ -44,6 +44,15 @@ def test_the_query_matches_brute_force(spark, small_data, corpus):
     assert samples.bag(queries.near_duplicates(spark, small_data)) == result_by_brute_force(corpus)
 
 
+def test_votes_add_up_over_the_parts_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_SHINGLES_AT_ONCE", 37)
+    texts = [text or "" for _, text in samples.odd_rows()]
+    documents = samples.documents(spark, enumerate(texts))
+    found = documents.select("doc_id", simhash.fingerprint(documents.text)).collect()
+    expected = [fingerprint_by_brute_force(text) for text in texts]
+    assert [value % 2**64 for _, value in sorted(found)] == expected
+
+
 def test_odd_rows_and_near_copies(spark):
     original = samples.prose(7, 900)
     rows = samples.odd_rows() + [(100 + n, f"{original} {samples.prose(n, n)}") for n in range(12)]

@@ -40,6 +40,7 @@ HASH_SEED = 42
 # At a distance of 2 this makes 15 keys of 42 bits or more, enough for a trillion fingerprints.
 _SHARED_BLOCKS = 4
 _COMPARED_DIRECTLY = 32
+_SHINGLES_AT_ONCE = 2**18
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -115,17 +116,25 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     counts = np.where(sizes > 0, np.maximum(sizes - shingle_words + 1, 1), 0)
     text, first = owners(offsets_of(counts)), ranges(words.first[:-1], counts)
     end = np.minimum(first + shingle_words, words.first[text + 1])
-    shingles = [spaced[a:b] for a, b in zip(offsets[first].tolist(), (offsets[end] - 1).tolist())]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    votes = np.zeros((len(texts), 64))
+    for done in range(0, len(text), _SHINGLES_AT_ONCE):
+        part = slice(done, done + _SHINGLES_AT_ONCE)
+        spans = zip(offsets[first[part]].tolist(), (offsets[end[part]] - 1).tolist())
+        votes += _set_bits([spaced[low:high] for low, high in spans], text[part], len(texts))
+    majority = 2 * votes > counts[:, None]
+    return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
+
 
+def _set_bits(shingles: list[bytes], text: np.ndarray, texts: int) -> np.ndarray:
+    """For each text and bit, how many of the text's shingles have that bit set in their hash."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     # Counting the values of each byte takes eight passes, where counting bits would take 64.
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
-    votes = [
-        np.bincount(text * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
+    by_byte = [
+        np.bincount(text * 256 + byte, minlength=texts * 256).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > counts[:, None]
-    return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
+    return np.hstack(by_byte)
 
 
 def _blocks(bits: np.ndarray, count: int) -> list[np.int64]:
