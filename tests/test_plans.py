@@ -57,6 +57,11 @@ def test_scoring_and_segmenting_move_no_customer(plan_of, data):
     assert not re.search("Exchange|Sort|Join|Window|Python", plan_of(data.segments()))
 
 
+def test_buying_habits_take_one_scan_of_the_lines(plan_of, data):
+    scans = re.findall(r"Location: (.*)", plan_of(run("clv_features", data)))
+    assert sum("loaded_transactions" in scan for scan in scans) == 1
+
+
 def test_search_cuts_each_page_before_the_shuffle_and_has_no_cross_join(plan_of, data):
     plan = plan_of(run("customer_search", data))
     assert re.search(r"row_number\(\), 100, Partial", plan)

@@ -29,38 +29,46 @@ SEGMENTS_MARKED = 2
 
 
 def with_habits(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each customer's mean line value, days between purchases and number of products."""
-    baskets = lines.groupBy("customer_id").agg(
-        (F.sum(to_cents("total_price")) / (100 * F.count("*"))).alias("avg_line_value"),
-        F.count_distinct("stock_code").alias("unique_products"),
+    """Add each customer's mean line value, days between purchases and number of products.
+
+    The days between purchases are the mean gap, in whole 24-hour periods, between distinct invoice
+    times. Gaps within a day are all 0, so only each day's first and last time and its number of
+    times matter. The window thus holds one row per calendar day, however busy the customer is.
+    """
+    previous = F.lag("last_time").over(Window.partitionBy("customer_id").orderBy("first_time"))
+    habits = (
+        _customer_days(lines)
+        .withColumn("gap", F.extract(F.lit("DAY"), F.col("first_time") - previous))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(cents) / (100 * sum(lines)) AS avg_line_value"),
+            F.expr("nvl(try_divide(sum(gap), sum(times) - 1), 0) AS avg_days_between_orders"),
+            F.expr("sum(products) AS unique_products"),
+        )
     )
-    joined = customers.join(baskets, "customer_id").join(_purchase_rhythm(lines), "customer_id")
-    return joined.select(*customers.columns, *HABITS)
+    return customers.join(habits, "customer_id").select(*customers.columns, *HABITS)
 
 
-def _purchase_rhythm(lines: DataFrame) -> DataFrame:
-    """The mean gap, in whole 24-hour periods, between a customer's distinct invoice times.
+def _customer_days(lines: DataFrame) -> DataFrame:
+    """From one scan, each customer's distinct times by day, and the products in a row without one.
 
-    Gaps within a day are all 0, so only each day's first and last time and its number of times
-    matter. The window thus holds one row per calendar day, however busy the customer is.
+    Every line counts both by its time and by its product, which leaves cents per line as they are.
     """
-    days = (
-        lines.where("invoice_date IS NOT NULL")
-        .select("customer_id", "invoice_date")
-        .distinct()
+    sets = [["customer_id", "invoice_date"], ["customer_id", "stock_code"]]
+    return (
+        lines.withColumn("cents", to_cents("total_price"))
+        .groupingSets(sets, "customer_id", "invoice_date", "stock_code")
+        .agg(F.expr("sum(cents) AS cents"), F.expr("count(*) AS lines"))
         .groupBy("customer_id", F.to_date("invoice_date"))
         .agg(
-            F.min("invoice_date").alias("first_time"),
-            F.max("invoice_date").alias("last_time"),
-            F.count("*").alias("times"),
+            F.expr("min(invoice_date) AS first_time"),
+            F.expr("max(invoice_date) AS last_time"),
+            F.expr("count(invoice_date) AS times"),
+            F.expr("count(stock_code) AS products"),
+            F.expr("sum(cents) AS cents"),
+            F.expr("sum(lines) AS lines"),
         )
     )
-    previous = F.lag("last_time").over(Window.partitionBy("customer_id").orderBy("first_time"))
-    return (
-        days.withColumn("gap", F.extract(F.lit("DAY"), F.col("first_time") - previous))
-        .groupBy("customer_id")
-        .agg(F.expr("nvl(try_divide(sum(gap), sum(times) - 1), 0) AS avg_days_between_orders"))
-    )
 
 
 @dataclass(frozen=True)
