@@ -21,7 +21,7 @@ def made_up_secret(seed: int, size: int = 24) -> str:
     return "a1" + base64.b64encode(random.Random(seed).randbytes(size)).decode()
 
 
-def base_by_brute_force(text: str) -> list[tuple[str, int, int]]:
+def base_by_brute_force(text: str, *, whole_match: bool = False) -> list[tuple[str, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     rules = [
         ("assign", rf"""(?ai){names}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -29,7 +29,7 @@ def base_by_brute_force(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -93,12 +93,28 @@ def test_the_query_matches_brute_force_and_leaves_clean_documents_alone(spark, m
     found = {row.doc_id: row for row in queries.secret_findings(spark, medium_data).collect()}
     assert len(found) == len(corpus) and any(row.spans for row in found.values())
     for doc_id, text in corpus:
-        base = base_by_brute_force(text)
+        base = base_by_brute_force(text, whole_match=True)
         listed, counts = ",".join("%s:%d:%d" % span for span in base), Counter(s[0] for s in base)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id][1:] == (*(counts[kind] for kind in BASE_KINDS), digest, listed)
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        f"😀 ToKen = '{'0a1b' * 6}'": (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"secret:AKIA{'X' * 16}": (1, 1, 0, "assign:0:27,access:7:27"),
+        f"{'0a1b' * 6}api_key=sesame": (1, 0, 1, "hex:0:25,assign:24:38"),
+        "secret=token:sesame": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    samples.documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in found] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for *counts, spans in expected.values()
+    ]
+
+
 def test_odd_rows_and_redaction(spark):
     tail = f"😀 token='{'0a1b' * 8}' db://me:{made_up_secret(3, 12)}@host"
     rows = [*samples.odd_rows(), (30, f"{samples.prose(1, 20_000)} {tail}")]

@@ -16,7 +16,7 @@ from tillmark.llm.main_text import extract_main_text
 from tillmark.llm.packing import pack_documents
 from tillmark.llm.quality import fit_quality, score_quality
 from tillmark.llm.repeats import remove_repeats
-from tillmark.llm.secret_scan import BASE_KINDS, find_secrets
+from tillmark.llm.secret_scan import BASE_KINDS, KINDS, find_secrets
 from tillmark.llm.sharding import assign_shards
 from tillmark.llm.simhash import near_duplicate_classes
 from tillmark.sources.locations import first_existing
@@ -123,13 +123,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document: counts of the known shapes, and every span found."""
+    """The credentials in each document: counts of the known shapes, and every span found.
+
+    A span is the whole match, so that of an assignment includes the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
+    def whole_match(found: Column) -> Column:
+        order = F.array_position(F.lit(list(KINDS)), found["kind"])
+        rest = (found[field].alias(field) for field in ("end", "kind"))
+        return F.struct(found["match_start"].alias("start"), order.alias("order"), *rest)
+
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        matches = F.sort_array(F.transform(findings, whole_match))
+        spans = F.transform(matches, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
