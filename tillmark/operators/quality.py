@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark import schemas
 from tillmark.functions.money import total
+from tillmark.operators.sizing import frequent_values, task_count
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -25,12 +26,7 @@ def column_profile(frame: DataFrame) -> DataFrame:
 def double_loads(lines: DataFrame) -> DataFrame:
     """Sets of stored lines that differ only in their id, and the revenue that they overstate."""
     return (
-        lines.groupBy(*schemas.CLEAN_LINES.names)
-        .agg(
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-            F.count("*").alias("copies"),
-        )
+        _copy_sets(lines)
         .where("copies > 1")
         .select(
             "first_line_id",
@@ -45,9 +41,30 @@ def double_loads(lines: DataFrame) -> DataFrame:
 
 def first_copies(lines: DataFrame) -> DataFrame:
     """Of the stored lines that differ only in their id, the first, with the number of `copies`."""
-    return lines.groupBy(*schemas.CLEAN_LINES.names).agg(
-        F.min("line_id").alias("line_id"), F.count("*").alias("copies")
-    )
+    content = schemas.CLEAN_LINES.names
+    return _copy_sets(lines).selectExpr(*content, "first_line_id AS line_id", "copies")
+
+
+def _copy_sets(lines: DataFrame) -> DataFrame:
+    """One row per distinct line, with its `first_line_id`, `last_line_id` and number of `copies`.
+
+    Nearly all lines differ, so merging copies before the shuffle would hold all that a task reads
+    in memory, to no avail. Lines are first dealt to tasks of a bounded size instead. Only those
+    with very many copies are merged where they are read, so that they do not meet in one task.
+    """
+    content = schemas.CLEAN_LINES.names
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*content).agg(
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+            F.count("*").alias("copies"),
+        )
+
+    digest = F.xxhash64(*content)
+    is_frequent = digest.isin(frequent_values(lines, digest))
+    dealt = lines.where(~is_frequent).repartition(task_count(lines), *content)
+    return merged(dealt).unionByName(merged(lines.where(is_frequent)))
 
 
 def removed_copies(kept: DataFrame) -> DataFrame:
