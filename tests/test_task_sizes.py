@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
+from tillmark import schemas
+from tillmark.errors import DuplicateKeyError
 from tillmark.operators import quality, sizing
+from tillmark.plans import repair
 from tillmark.queries import ingest
 from tillmark.queries.inputs import DataFolder
+from tillmark.sources.warehouse import LINES, SEGMENTS
 
 ROWS_PER_TASK = 200
 
@@ -29,7 +33,36 @@ def test_copies_are_merged_in_tasks_of_a_bounded_size(data):
     assert sum(sizes) == 3001 and max(sizes) <= 1.5 * ROWS_PER_TASK
 
 
+def test_the_audit_merges_copies_in_tasks_of_a_bounded_size(data):
+    sets = quality.double_loads(data.lines().union(data.lines()))
+    sizes = [size for _, size in sets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3001 and 2 * max(sizes) <= 1.5 * ROWS_PER_TASK
+
+
 def test_a_line_with_very_many_copies_is_set_apart_and_counted_exactly(data):
     assert sizing.frequent_values(data.lines(), F.col("invoice_no")) == [None]
     expected = run_sql(ingest.DOUBLE_LOAD_AUDIT_SQL, data.data_dir)
     assert_same_rows(quality.double_loads(data.lines()), expected)
+
+
+def test_one_large_month_is_stored_and_repaired_in_parts_of_a_bounded_size(warehouse, data):
+    def assert_holds_in_small_files(line_count: int):
+        files = warehouse.read(LINES).select(F.input_file_name().alias("file")).groupBy("file")
+        sizes = [size for _, size in files.count().collect()]
+        assert sum(sizes) == line_count and max(sizes) <= 1.5 * ROWS_PER_TASK
+
+    warehouse.lines.replace(data.lines())
+    assert_holds_in_small_files(4010)
+    warehouse.replace(SEGMENTS, data.segments())
+    expected = run_sql(ingest.DOUBLE_LOAD_REPAIR_SQL, data.data_dir)
+    assert_same_rows(repair.remove_double_loads(warehouse), expected)
+    assert_holds_in_small_files(3001)
+
+
+def test_repaired_lines_do_not_count_until_they_are_checked(spark, warehouse, data):
+    rows = [samples.line(line_id=1, invoice_no=number) for number in "aab"]
+    warehouse.lines.replace(samples.frame(spark, rows, schemas.STORED_LINES))
+    warehouse.replace(SEGMENTS, data.segments())
+    with pytest.raises(DuplicateKeyError, match="line_id"):
+        repair.remove_double_loads(warehouse)
+    assert warehouse.read(LINES).count() == 3 and not warehouse.lines.has_later_work()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark import schemas
+from tillmark.functions.dates import month_start
 from tillmark.functions.money import total
 from tillmark.operators.sizing import frequent_values, task_count
 
@@ -40,12 +41,15 @@ def double_loads(lines: DataFrame) -> DataFrame:
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
-    """Of the stored lines that differ only in their id, the first, with the number of `copies`."""
-    content = schemas.CLEAN_LINES.names
-    return _copy_sets(lines).selectExpr(*content, "first_line_id AS line_id", "copies")
+    """Of the stored lines that differ only in their id, the first, with the number of `copies`.
+
+    They come in ranges of months and customers, and can be stored without another shuffle.
+    """
+    sets = _copy_sets(lines, in_ranges=True)
+    return sets.selectExpr(*schemas.CLEAN_LINES.names, "first_line_id AS line_id", "copies")
 
 
-def _copy_sets(lines: DataFrame) -> DataFrame:
+def _copy_sets(lines: DataFrame, *, in_ranges: bool = False) -> DataFrame:
     """One row per distinct line, with its `first_line_id`, `last_line_id` and number of `copies`.
 
     Nearly all lines differ, so merging copies before the shuffle would hold all that a task reads
@@ -53,28 +57,35 @@ def _copy_sets(lines: DataFrame) -> DataFrame:
     with very many copies are merged where they are read, so that they do not meet in one task.
     """
     content = schemas.CLEAN_LINES.names
+    digest, month = F.xxhash64(*content), month_start(F.to_date("invoice_date"))
+    derived = {"month": month, "digest": digest} if in_ranges else {}
 
     def merged(part: DataFrame) -> DataFrame:
-        return part.groupBy(*content).agg(
+        return part.groupBy(*derived, *content).agg(
             F.min("line_id").alias("first_line_id"),
             F.max("line_id").alias("last_line_id"),
             F.count("*").alias("copies"),
         )
 
-    digest = F.xxhash64(*content)
-    is_frequent = digest.isin(frequent_values(lines, digest))
-    dealt = lines.where(~is_frequent).repartition(task_count(lines), *content)
-    return merged(dealt).unionByName(merged(lines.where(is_frequent)))
+    is_frequent, tasks = digest.isin(frequent_values(lines, digest)), task_count(lines)
+    frequent, rest = (lines.where(own).withColumns(derived) for own in (is_frequent, ~is_frequent))
+    if in_ranges:
+        dealt = rest.repartitionByRange(tasks, "month", "customer_id", "digest")
+    else:
+        dealt = rest.repartition(tasks, *content)
+    return merged(dealt).unionByName(merged(frequent))
 
 
-def removed_copies(kept: DataFrame) -> DataFrame:
-    """Per customer, the lines and amounts that `first_copies` kept and removed."""
-    customers = kept.groupBy("customer_id")
-    return customers.agg(
-        F.count("*").alias("lines_kept"),
-        F.expr("sum(copies - 1) AS lines_removed"),
-        total("total_price").alias("amount_kept"),
-        total("(copies - 1) * total_price").alias("amount_removed"),
+def removed_copies(held: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per customer, the lines and amounts that were kept and removed of those that were held."""
+    lines = held.selectExpr("customer_id", "total_price", "false AS is_kept").union(
+        kept.selectExpr("customer_id", "total_price", "true")
+    )
+    return lines.groupBy("customer_id").agg(
+        F.expr("count_if(is_kept) AS lines_kept"),
+        F.expr("sum(if(is_kept, -1, 1)) AS lines_removed"),
+        total("if(is_kept, total_price, NULL)").alias("amount_kept"),
+        total("if(is_kept, -total_price, total_price)").alias("amount_removed"),
     )
 
 

@@ -69,7 +69,8 @@ def load(warehouse: Warehouse, discard_deliveries: bool = False) -> DataFrame:
     else:
         count = int(warehouse.note(_CLEANED_COUNT).read_text() or cleaned.count())
         numbered = line_ids.numbered(cleaned, count)
-        log.info("%d lines loaded", lines.replace(numbered, discard_deliveries=discard_deliveries))
+        loaded = lines.replace(numbered, discard_deliveries=discard_deliveries, laid_out=True)
+        log.info("%d lines loaded", loaded)
     values = store_values(warehouse)
     catalog.create_database(warehouse)
     return table_totals(warehouse.read(LINES), LINES).union(table_totals(values, VALUES))

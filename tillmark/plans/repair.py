@@ -10,7 +10,6 @@ from tillmark.operators.scoring import score
 from tillmark.plans.segmentation import publish_scores, publish_segments, store_values
 from tillmark.session import together
 from tillmark.sources import catalog
-from tillmark.sources.scratch import stage
 from tillmark.sources.warehouse import LINES, SEGMENTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,13 +24,18 @@ def remove_double_loads(warehouse: Warehouse) -> DataFrame:
     keeps that account, since the lines may have been replaced already.
     """
     lines, segments = warehouse.read(LINES), warehouse.read(SEGMENTS)
-    kept, unfinished = stage(quality.first_copies(lines)), warehouse.note("repair_unfinished")
-    require_unique(kept, "line_id", LINES)
-    if not unfinished.read_text():
-        before = segments.selectExpr("customer_id", "segment AS previous_segment")
-        warehouse.replace(REMOVED, quality.removed_copies(kept).join(before, "customer_id", "left"))
-        unfinished.write_text(REMOVED)
-    log.info("%s held %d lines and now holds %d", LINES, lines.count(), warehouse.lines.amend(kept))
+    unfinished = warehouse.note("repair_unfinished")
+
+    def account_for(kept: DataFrame) -> None:
+        require_unique(kept, "line_id", LINES)
+        if not unfinished.read_text():
+            before = segments.selectExpr("customer_id", "segment AS previous_segment")
+            changes = quality.removed_copies(lines, kept)
+            warehouse.replace(REMOVED, changes.join(before, "customer_id", "left"))
+            unfinished.write_text(REMOVED)
+
+    counts = lines.count(), warehouse.lines.amend(quality.first_copies(lines), account_for)
+    log.info("%s held %d lines and now holds %d", LINES, *counts)
     catalog.refresh_table(warehouse, LINES)
 
     scores = score(store_values(warehouse))

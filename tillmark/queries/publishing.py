@@ -60,7 +60,9 @@ def sql_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = data.empty_warehouse(), data.raw()
     together(
         spark,
-        lambda: warehouse.lines.replace(line_ids.numbered(cleaning.clean(raw), raw.count())),
+        lambda: warehouse.lines.replace(
+            line_ids.numbered(cleaning.clean(raw), raw.count()), laid_out=True
+        ),
         lambda: warehouse.replace(VALUES, data.values()),
     )
     outcomes = sql_script.run_script(warehouse, REFRESH_SCRIPT.read_text(encoding="utf-8"))

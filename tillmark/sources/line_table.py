@@ -6,7 +6,7 @@ once written, and counts only when its receipt exists: one that stopped halfway
 and is written over by the next. Loading the table anew starts a new version of it.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tillmark import schemas
 from tillmark.errors import ConfigurationError, MissingInputError
 from tillmark.functions.dates import falls_on, is_one_of, month_start
+from tillmark.operators.sizing import task_count
 from tillmark.sources.locations import Location
 from tillmark.sources.tables import read_table
 from tillmark.sources.versions import Versions, label_of
@@ -90,22 +91,27 @@ class LineTable:
         """Whether the table was loaded with these lines, in any order, going by a checksum."""
         return self._first_checksum() == _checksum(lines)
 
-    def replace(self, lines: DataFrame, *, discard_deliveries: bool = False) -> int:
+    def replace(
+        self, lines: DataFrame, *, discard_deliveries: bool = False, laid_out: bool = False
+    ) -> int:
         """Make `lines` the whole content of the table, and return their number.
 
         That would lose the deliveries merged so far, so it is refused unless they are discarded.
+        Lines that are `laid_out` already, as `line_ids.numbered` leaves them, are not shuffled.
         """
         if self.has_later_work() and not (discard_deliveries or self.history):
             raise ConfigurationError(
                 "loading other lines would lose the deliveries and repairs since the last load; "
                 "merge the new files instead, or pass --discard-deliveries"
             )
-        return self._start_version(_with_month(lines))
+        return self._start_version(_with_month(lines) if laid_out else _in_ranges(lines))
 
-    def amend(self, lines: DataFrame) -> int:
-        """Replace all loads by their corrected lines, and return the number of those."""
-        by_month = _with_month(lines).hint("rebalance", "order_month")
-        return self._start_version(by_month, label=self._first_checksum())
+    def amend(self, lines: DataFrame, inspect: Callable[[DataFrame], None] | None = None) -> int:
+        """Replace all loads by their corrected lines, laid out already, and return their number.
+
+        `inspect` is given the lines as written, before they count. If it fails, the old ones stay.
+        """
+        return self._start_version(_with_month(lines), self._first_checksum(), inspect)
 
     def append(self, lines: DataFrame) -> int:
         """Add `lines`, whose ids must exceed `highest_id`, as a load, and return their number."""
@@ -116,12 +122,16 @@ class LineTable:
             self._receipt(load_no).write_text(str(highest_id))
         return count
 
-    def _start_version(self, lines: DataFrame, label: str = "") -> int:
+    def _start_version(
+        self, lines: DataFrame, label: str = "", inspect: Callable[[DataFrame], None] | None = None
+    ) -> int:
         if self.history:
             raise ConfigurationError(f"the lines in {self.history} are read-only")
         first_load = lines.withColumn("load_no", F.lit(0))
         with self._versions.writing(label) as folder:
             count, highest_id = _write(first_load, folder, PARTITIONS.names)
+            if inspect:
+                inspect(self._spark.read.schema(SCHEMA).parquet(folder.uri).drop(*PARTITIONS.names))
             (folder / "_receipt_0").write_text(str(highest_id or 0))
         return count
 
@@ -163,6 +173,12 @@ def _with_month(lines: DataFrame) -> DataFrame:
     return lines.select(*schemas.STORED_LINES.names, month)
 
 
+def _in_ranges(lines: DataFrame) -> DataFrame:
+    """Cut the table's order into ranges small enough to sort, even within one month or customer."""
+    order = ("order_month", "customer_id", "line_id")
+    return _with_month(lines).repartitionByRange(task_count(lines), *order)
+
+
 def _write(lines: DataFrame, folder: Location, partitions: list[str]) -> tuple[int, int | None]:
     """Write lines in the table's layout, and return their number and highest id."""
     seen = Observation()
