@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -132,6 +134,17 @@ def test_the_stated_error_holds_for_tiny_and_large_groups_and_an_outlier(spark,
         assert abs(mean - exact[labels == group].mean()) <= error + 1e-12
 
 
+def test_silhouettes_neither_join_nor_shuffle_the_points(spark, monkeypatch, capsys):
+    places = points.with_points(samples.lopsided_segments(spark, 300)).localCheckpoint()
+    grouped = places.selectExpr("0 AS trial", "segment AS group", *points.AXES)
+    grids, collect = silhouette.measure_grids(grouped), type(grouped).collect
+    monkeypatch.setattr(type(grouped), "collect", lambda frame: frame.explain() or collect(frame))
+    found = silhouette.group_silhouettes(grouped, grids)
+    plans = capsys.readouterr().out
+    assert sum(group.size for group in found.values()) == 300
+    assert "Physical Plan" in plans and not re.search("Join|Exchange.*z_recency", plans)
+
+
 def test_profiles_and_centres_are_the_clusters_means(results, members):
     profiles = as_pandas(results["kmeans_cluster_profiles"], "cluster_id")
     labels = members.cluster_id.to_numpy()

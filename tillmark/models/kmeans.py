@@ -8,6 +8,7 @@ one row per cluster.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from math import ceil
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.errors import AccuracyError
+from tillmark.models.distances import cluster_sums
 from tillmark.models.points import AXES
 from tillmark.operators.scaling import sql_double
 
@@ -43,10 +45,11 @@ class Partition:
 
 @contextmanager
 def held_in_memory(points: DataFrame, *labels: str) -> Iterator[DataFrame]:
-    """Cache the points for many passes, in no more tasks than their number warrants."""
-    cached = points.select(*AXES, *labels).persist()
+    """Cache the points for many passes, in as many tasks as their number warrants."""
+    tasks = max(1, ceil(points.count() / _POINTS_PER_TASK))
+    cached = points.select(*AXES, *labels).repartition(tasks).persist()
     try:
-        yield cached.coalesce(max(1, ceil(cached.count() / _POINTS_PER_TASK)))
+        yield cached
     finally:
         cached.unpersist()
 
@@ -143,15 +146,22 @@ def _step(
     points: DataFrame, current: CentreSets, former: CentreSets
 ) -> dict[int, tuple[Partition, int]]:
     """Each k's partition under the current centres, and how many points changed cluster."""
+    sums = (
+        "k BIGINT, cluster BIGINT, size BIGINT, changed BIGINT, "
+        "total ARRAY<DOUBLE>, length DOUBLE, cost DOUBLE"
+    )
+    means = (f"sum(total[{i}]) / sum(size)" for i in range(len(AXES)))
     rows = (
-        with_nearest_per_k(points, cluster=current, former=former)
+        points.select(*AXES)
+        .mapInArrow(partial(cluster_sums, current, former), sums)
+        .where("size > 0")
         .groupBy("k", "cluster")
         .agg(
-            F.expr("count(*) AS size"),
-            F.expr("count_if(cluster != former) AS changed"),
-            F.expr(f"array({', '.join(f'avg({axis})' for axis in AXES)}) AS mean"),
-            F.expr("avg(cluster_distance) AS radius"),
-            F.expr("sum(cluster_distance * cluster_distance) AS cost"),
+            F.expr("sum(size) AS size"),
+            F.expr("sum(changed) AS changed"),
+            F.expr(f"array({', '.join(means)}) AS mean"),
+            F.expr("sum(length) / sum(size) AS radius"),
+            F.expr("sum(cost) AS cost"),
         )
         .collect()
     )

@@ -4,6 +4,7 @@ from collections.abc import Hashable, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,11 +91,22 @@ def grid_cells(points: DataFrame, grids: Mapping[Hashable, Grid], *labels: str)
 
 def summarize(points: DataFrame, grid: Grid) -> Cells:
     """The cells of one grid over all points, in a repeatable order."""
-    found = grid_cells(points.withColumn("group", F.lit(0)), {0: grid}).toArrow()
-    cells = found.to_pandas().sort_values([f"cell_{i}" for i in range(len(AXES))])
-    return Cells(cells.weight.to_numpy(), cells[list(AXES)].to_numpy(), cells.scatter.to_numpy())
+    return _as_cells(_collected(grid_cells(points.withColumn("group", F.lit(0)), {0: grid})))
+
+
+def summarize_trials(
+    points: DataFrame, grids: Mapping[Hashable, Grid]
+) -> dict[Hashable, dict[Hashable, Cells]]:
+    """The cells of each `group` that has a grid, under its `trial`."""
+    return {
+        trial: {group: _as_cells(own) for group, own in cells.groupby("group")}
+        for trial, cells in _collected(grid_cells(points, grids, "trial")).groupby("trial")
+    }
 
 
-def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    """The matrix of squared distances between two short lists of points."""
-    return sum((these[:, None, i] - those[None, :, i]) ** 2 for i in range(these.shape[1]))
+def _collected(cells: DataFrame) -> pd.DataFrame:
+    return cells.toArrow().to_pandas().sort_values([f"cell_{i}" for i in range(len(AXES))])
+
+
+def _as_cells(cells: pd.DataFrame) -> Cells:
+    return Cells(cells.weight.to_numpy(), cells[list(AXES)].to_numpy(), cells.scatter.to_numpy())

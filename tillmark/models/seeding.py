@@ -10,7 +10,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillmark.models.points import AXES, Cells, Grid, squared_distances, summarize
+from tillmark.models.distances import squared_distances
+from tillmark.models.points import AXES, Cells, Grid, summarize
 
 _FIRST_GRID = Grid(np.zeros(len(AXES)), radius=1.0, resolution=12)
 # How much of the best inertia may lie hidden inside the cells.

@@ -8,6 +8,7 @@ brackets are as narrow as the allowed error.
 """
 
 from collections.abc import Hashable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,16 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import join_literals
-from tillmark.models.points import AXES, Grid, grid_cells
+from tillmark.models.distances import distance_bounds
+from tillmark.models.points import AXES, Grid, summarize_trials
 
 MAX_ERROR = 0.025
 FIRST_RESOLUTION = 2
 
-# The share of a cell's scatter that lies across a line of sight, and so lengthens distances.
-_SIDEWAYS = 2 / 3
-# Adding a row to an aggregate costs as much as a dozen distances, so rows carry several cells.
-_CELLS_PER_ROW = 8
-
 
 class Silhouette(NamedTuple):
     """A group's size, its members' mean silhouette, and a proven bound on that mean's error."""
@@ -66,7 +63,7 @@ def group_silhouettes(
     """
     found, grids = {}, dict(grids)
     while grids:
-        groups = _bracket(points, grid_cells(points, grids, "trial")).collect()
+        groups = _bracket(_mean_distances(points, grids)).collect()
         found |= {row.group: Silhouette(row.size, row.mean, row.error) for row in groups}
         too_wide = [row for row in groups if row.error > max_error]
         open_trials = {row.trial for row in too_wide}
@@ -81,28 +78,14 @@ def group_silhouettes(
     return found
 
 
-def _bracket(points: DataFrame, cells: DataFrame) -> DataFrame:
+def _bracket(customers: DataFrame) -> DataFrame:
     """Per group its `size`, `mean` and `error`, and the widest relative gaps that led to it."""
-    own, rival = "FILTER (WHERE target = group)", "FILTER (WHERE target != group)"
-    ends = {"low": "low", "high": "high", "likely": f"low + {_SIDEWAYS}D * (high - low)"}
-    gap = "nvl(try_divide(high - low, high), 0)"
-    customers = (
-        _mean_distances(points, cells)
-        .groupBy("trial", "group", *AXES, "copies")
-        .agg(
-            *(F.expr(f"min({sql}) {own} AS a_{end}") for end, sql in ends.items()),
-            *(F.expr(f"min({sql}) {rival} AS b_{end}") for end, sql in ends.items()),
-            F.expr(f"min({gap}) {own} AS a_gap"),
-            F.expr(f"min_by({gap}, low) {rival} AS b_gap"),
-            F.expr(f"min_by(target, low) {rival} AS rival"),
-        )
-    )
 
     def summed(a: str, b: str) -> str:
-        return f"sum(copies * nvl(try_divide(b_{b} - a_{a}, greatest(a_{a}, b_{b})), 0))"
+        return f"sum(nvl(try_divide(b_{b} - a_{a}, greatest(a_{a}, b_{b})), 0))"
 
     by_rival = customers.groupBy("trial", "group", "rival").agg(
-        F.expr("sum(copies) AS size"),
+        F.expr("count(*) AS size"),
         F.expr(f"{summed('likely', 'likely')} AS likely"),
         F.expr(f"{summed('high', 'low')} AS low"),
         F.expr(f"{summed('low', 'high')} AS high"),
@@ -119,45 +102,16 @@ def _bracket(points: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _mean_distances(points: DataFrame, cells: DataFrame) -> DataFrame:
-    """Bounds on each distinct point's mean distance to the other members of each `target` group."""
-    spark, slots = points.sparkSession, range(_CELLS_PER_ROW)
-    keys = ["trial", "group", *AXES, "copies", "target"]
-    gaps = ([f"({axis} - {axis}_{slot})" for axis in AXES] for slot in slots)
-    squares = (" + ".join(f"{gap} * {gap}" for gap in own) for own in gaps)
-
-    def mean(term: str) -> str:
-        total = " + ".join(f"weight_{slot} * sqrt({term.format(slot)})" for slot in slots)
-        return f"try_divide(sum({total}), sum(members) - int(target = group))"
-
-    # The points are small beside the work on them, so they must not be merged into fewer tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        points.groupBy("trial", "group", *AXES)
-        .agg(F.count("*").alias("copies"))
-        .repartition(tasks, *AXES)
-        .join(F.broadcast(_side_by_side(cells)), "trial")
-        .selectExpr("*", *(f"{square} AS square_{slot}" for slot, square in zip(slots, squares)))
-        .groupBy(*keys)
-        .agg(
-            F.expr(mean("square_{0}")).alias("low"),
-            F.expr(mean("square_{0} + scatter_{0}")).alias("high"),
-        )
-    )
-
-
-def _side_by_side(cells: DataFrame) -> DataFrame:
-    """Several cells of one `target` group per row, in columns like `weight_0`, padded with 0."""
-    fields, width = ("weight", "scatter", *AXES), _CELLS_PER_ROW
-    rows = f"transform(sequence(1, size(cells), {width}), at -> slice(cells, at, {width}))"
+def _mean_distances(points: DataFrame, grids: Mapping[Hashable, Grid]) -> DataFrame:
+    """One row of `distance_bounds` for each point of the trials that have grids."""
+    trials = {
+        trial: {group: tuple(cells) for group, cells in groups.items()}
+        for trial, groups in summarize_trials(points, grids).items()
+    }
+    labels = "trial {trial}, group {group}, rival {group}".format_map(dict(points.dtypes))
+    bounds = (f"{side}_{end} DOUBLE" for end in ("gap", "low", "high", "likely") for side in "ab")
     return (
-        cells.groupBy("trial", F.col("group").alias("target"))
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("cells"))
-        .selectExpr("trial", "target", f"explode({rows}) AS row")
-        .selectExpr(
-            "trial",
-            "target",
-            "aggregate(row.weight, 0L, (total, weight) -> total + weight) AS members",
-            *(f"nvl(get(row, {i}).{f}, 0D) AS {f}_{i}" for i in range(width) for f in fields),
-        )
+        points.where(F.col("trial").isin(list(trials)))
+        .select("trial", "group", *AXES)
+        .mapInArrow(partial(distance_bounds, trials), ", ".join([labels, *bounds]))
     )
