@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,9 +10,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm import samples
-from tillmark.llm import queries, tiers, tokenizing
+from tillmark.llm import packing, queries, tiers, tokenizing
+from tillmark.llm.arrays import byte_lengths
 from tillmark.llm.corpus import vocabulary_file
 from tillmark.llm.packing import assemble_sequences, pack_documents
+from tillmark.session import side_session
 
 FRAGMENTS = [*"aZ.,'s9 \t\n\x00\x1c\x85\xa0\u0301\u2028éÉİΣß漢😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -54,6 +57,34 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     agrees()
 
 
+def test_long_words_do_not_pile_up_in_the_encoder(tokenizer_file, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_BYTES", 2**17)
+    encoder = tokenizing.Encoder(tokenizer_file.read_text(encoding="utf-8"))
+    texts = [f"the {samples.prose(seed, 1000).replace(' ', '')} end" for seed in range(100)]
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for text in texts:
+            assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 3 * tokenizing.CACHED_BYTES
+
+
+def test_a_full_cache_keeps_its_frequent_words(tokenizer_file, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_BYTES", 2**12)
+    monkeypatch.setattr(tokenizing, "CHUNK_BYTES", 2**10)
+    encoder, asked = tokenizing.Encoder(tokenizer_file.read_text(encoding="utf-8")), []
+    encode_word = encoder._encode_word
+    encoder._encode_word = lambda word: asked.append(word) or encode_word(word)
+    texts = [f"frequent {samples.prose(seed, 50)}" for seed in range(60)]
+    texts[30] = texts[59] = "frequent rare"
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [[*own, 2] for own in np.split(ids, offsets[1:-1])] == [*map(ids_of, texts)]
+    assert (asked.count(b"frequent"), asked.count(b"rare")) == (1, 2)
+
+
 def test_gaps_of_a_long_tier_are_filled_from_shorter_ones():
     packed = tiers.pack([27, 3, 2, 7, 4, 1], (4, 8, 16))
     assert [(s.tier, [(p.document, p.start, p.length) for p in s.pieces]) for s in packed] == [
@@ -107,6 +138,34 @@ def test_odd_rows_round_trip_through_many_pools(spark, tokenizer_file, ids_of):
     assert samples.bag(again) == Counter(map(tuple, pieces))
 
 
+def test_a_task_receives_its_pools_one_at_a_time(spark, tokenizer_file, monkeypatch):
+    pool_bytes = 20_000
+    received, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched_lengths(texts):
+        received.add(len(texts))
+        oversized.add(int(texts.get_total_buffer_size() > 2 * pool_bytes))
+        return byte_lengths(texts)
+
+    monkeypatch.setattr(packing, "byte_lengths", watched_lengths)
+    rows = [(i, samples.prose(i, 100)) for i in range(200 * spark.sparkContext.defaultParallelism)]
+    documents = samples.documents(spark, rows)
+    pieces = pack_documents(documents, tokenizer_file, 2, pool_bytes=pool_bytes)
+    assert pieces.where("start = 0").count() == len(rows)
+    assert (received.value, oversized.value) == (len(rows), 0)
+
+
+def test_the_layout_does_not_depend_on_the_size_of_batches(spark, tokenizer_file):
+    rows = [(i, samples.prose(i, 100)) for i in [*range(300), *[7] * 100]]
+
+    def pieces(session, rows):
+        documents = samples.documents(session, rows)
+        return samples.bag(pack_documents(documents, tokenizer_file, 2, pool_bytes=10_000))
+
+    small_batches = side_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    assert pieces(small_batches, reversed(rows)) == pieces(spark, rows)
+
+
 def test_sequences_hold_their_pieces_in_order_and_then_padding(spark, tokenizer_file):
     documents, pad_id = samples.documents(spark, samples.odd_rows()), 70_000
     pieces = pack_documents(documents, tokenizer_file, 2, tiers=(64, 256))

@@ -6,8 +6,7 @@ result depends on the documents alone, not on how they were partitioned.
 """
 
 import os
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -66,11 +65,14 @@ def pack_documents(
     # A task takes several pools, since the words that it has met need not be tokenized again.
     tasks = max(min(pools, context.defaultParallelism), -(-pools // _POOLS_PER_TASK))
     ticket = F.xxhash64("doc_id", "text")
+    # Grouping reuses the shuffle and the order, and ends each Arrow batch with its pool. Otherwise
+    # a batch holds several pools, in copies outside the JVM's heap that Spark cannot spill.
     return (
-        texts.withColumn("pool", F.pmod(ticket, F.lit(pools)))
-        .repartitionById(tasks, F.col("pool").cast("int"))
+        texts.withColumn("pool", F.pmod(ticket, F.lit(pools)).cast("int"))
+        .repartitionById(tasks, "pool")
         .sortWithinPartitions("pool", "doc_id", "text")
-        .mapInArrow(partial(_pack_pools, definition, end_id, tiers, devices, pool_bytes), _PIECES)
+        .groupBy("pool")
+        .applyInArrow(_pool_packer(definition, end_id, tiers, devices, pool_bytes), _PIECES)
     )
 
 
@@ -93,49 +95,42 @@ def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
     )
 
 
-def _pack_pools(
-    definition: Broadcast,
-    end_id: int,
-    tiers: list[int],
-    devices: int,
-    pool_bytes: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value)
-    for pool, parts in groupby(_bounded_pools(batches, 2 * pool_bytes), itemgetter(0)):
-        first_id = pool << 32
-        for _, documents in parts:
+def _pool_packer(
+    definition: Broadcast, end_id: int, tiers: list[int], devices: int, pool_bytes: int
+) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """The function that packs one pool. The pools of a task share its encoder."""
+    encoder = None
+
+    def pack_pool(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        nonlocal encoder
+        encoder = encoder or Encoder(definition.value)
+        first_id = key[0].as_py() << 32
+        for documents in _bounded_parts(batches, 2 * pool_bytes):
             ids, offsets = encoder.encode(documents["text"])
-            # Arrow would hold on to the memory of its hash tables, which numpy cannot reuse.
-            pa.default_memory_pool().release_unused()
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             sequences = pack(np.diff(offsets).tolist(), tiers)
             layout = _layout(balance(sequences, tiers, devices), first_id)
             yield from _pieces(documents["doc_id"], ids, offsets, layout)
             first_id += len(sequences)
-    del encoder
-    pa.default_memory_pool().release_unused()
 
+    return pack_pool
 
-def _bounded_pools(
-    batches: Iterator[pa.RecordBatch], limit: int
-) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of each pool. One swollen by repeated rows comes in parts of `limit` bytes."""
 
-    def slices() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        current, filled = None, 0
+def _bounded_parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a pool together. One swollen by repeated rows comes in parts of `limit` bytes."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        filled = 0
         for batch in batches:
-            pools = batch["pool"].to_numpy()
-            for first, end in pairwise(run_offsets(pools)):
-                rows, pool = batch[first:end], int(pools[first])
-                sizes = offsets_of(byte_lengths(rows["text"]) + _BYTES_PER_DOCUMENT)
-                sizes += filled if pool == current else 0
-                current, filled = pool, sizes[-1]
-                for low, high in pairwise(run_offsets(sizes[:-1] // limit)):
-                    yield (pool, sizes[low] // limit), rows[low:high]
-
-    for (pool, _), own in groupby(slices(), itemgetter(0)):
-        yield pool, pa.concat_batches([rows for _, rows in own])
+            sizes = filled + offsets_of(byte_lengths(batch["text"]) + _BYTES_PER_DOCUMENT)
+            filled = sizes[-1]
+            for low, high in pairwise(run_offsets(sizes[:-1] // limit)):
+                yield sizes[low] // limit, batch[low:high]
+
+    for _, own in groupby(slices(), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in own])
 
 
 def _layout(scheduled: Iterator[tuple], first_id: int) -> np.ndarray:

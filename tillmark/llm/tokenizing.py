@@ -13,7 +13,10 @@ from tillmark.llm.arrays import byte_lengths, chunks, offsets_of, ranges, split_
 from tillmark.llm.corpus import CHUNK_BYTES
 
 CACHED_WORDS = 2**21
+CACHED_BYTES = 2**24
 
+# What a word takes in the cache beside its letters and ids: two offsets and a count.
+_BYTES_PER_WORD = 20
 # Latin letters, but for the dotted capital I, whose lower case ends in a mark that splits a word.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]+)([.,]?)")
 _PROBE = "It's 42 Degrees,\tsaid  Élodie.\nThe SAME.. the same,\r\n unbelievably (naïve)! "
@@ -23,7 +26,8 @@ class Encoder:
     """Encodes texts as the given tokenizer does, without special tokens.
 
     A tokenizer that drops white space encodes each word on its own. A probe text shows whether this
-    one does; if so, the ids of up to `CACHED_WORDS` words are kept from call to call.
+    one does; if so, the ids of words are kept from call to call. Beyond `CACHED_WORDS` words or
+    `CACHED_BYTES`, the rarer ones are dropped. Texts are read about `CHUNK_BYTES` at a time.
     """
 
     def __init__(self, definition: str):
@@ -33,39 +37,35 @@ class Encoder:
         self._model = self._tokenizer.model
         self._spellings = {code: self._spelling(chr(code)) for code in range(0x250)}
         self._endings = {ending: self._encode_text(ending) for ending in ("", ".", ",")}
-        self._forget()
+        self._words, self._uses = pa.array([], pa.large_binary()), np.zeros(0, np.int32)
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         by_word, _ = self._encode_by_word(pa.array([_PROBE]))
         self._by_word = by_word.tolist() == self._encode_text(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts, end to end, and the offset of each text among them."""
-        if self._by_word:
-            return self._encode_by_word(texts)
-        ids, lengths = _flattened(map(self._encode_text, texts.to_pylist()))
-        return ids, offsets_of(lengths)
+        encode = self._encode_by_word if self._by_word else self._encode_by_text
+        parts = chunks(byte_lengths(texts), CHUNK_BYTES)
+        ids, lengths = zip(*(encode(texts[part]) for part in parts))
+        # Arrow would hold on to the memory of its hash tables, which numpy cannot reuse.
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _encode_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flattened(map(self._encode_text, texts.to_pylist()))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = []
-        for part in chunks(byte_lengths(texts), CHUNK_BYTES):
-            words = split_words(texts[part])
-            parts.append((words.values.dictionary_encode(), words.first))
-        distinct = pa.concat_arrays([words.dictionary for words, _ in parts]).dictionary_encode()
-        entries = self._entries(distinct.dictionary)[distinct.indices.to_numpy()]
-
-        ids, lengths = [], []
-        for words, first in parts:
-            own, entries = np.split(entries, [len(words.dictionary)])
-            starts, sizes = self._offsets[own], self._offsets[own + 1] - self._offsets[own]
-            occurrences = words.indices.to_numpy()
-            starts, sizes = starts[occurrences], sizes[occurrences]
-            ids.append(self._ids[ranges(starts, sizes)])
-            lengths.append(np.diff(offsets_of(sizes)[first]))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        self._forget_rare_words()
+        words = split_words(texts)
+        distinct = words.values.dictionary_encode()
+        entries = self._entries(distinct.dictionary)
+        starts, sizes = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
+        occurrences = distinct.indices.to_numpy()
+        starts, sizes = starts[occurrences], sizes[occurrences]
+        return self._ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[words.first])
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The place of each of these distinct words in the cache, after adding the new ones."""
-        if len(self._words) > CACHED_WORDS:
-            self._forget()
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
@@ -75,11 +75,22 @@ class Encoder:
         self._words = pa.concat_arrays([self._words, new])
         self._offsets = np.append(self._offsets[:-1], len(self._ids) + offsets_of(lengths))
         self._ids = np.append(self._ids, ids)
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
         return entries
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    def _forget_rare_words(self) -> None:
+        """Cut a full cache to half of its limits, keeping the words that most chunks have had."""
+        held = self._words.nbytes + self._ids.nbytes + self._offsets.nbytes + self._uses.nbytes
+        if len(self._words) <= CACHED_WORDS and held <= CACHED_BYTES:
+            return
+        lengths = np.diff(self._offsets)
+        sizes = byte_lengths(self._words) + self._ids.itemsize * lengths + _BYTES_PER_WORD
+        ranked = np.argsort(-self._uses, kind="stable")[: CACHED_WORDS // 2]
+        kept = np.zeros(len(lengths), bool)
+        kept[ranked] = np.cumsum(sizes[ranked]) <= CACHED_BYTES // 2
+        self._words, self._uses = self._words.filter(kept), self._uses[kept]
+        self._ids, self._offsets = self._ids[np.repeat(kept, lengths)], offsets_of(lengths[kept])
 
     def _encode_word(self, word: bytes) -> list[int]:
         """Latin letters are spelled by a table: normalizing and splitting take most time."""
